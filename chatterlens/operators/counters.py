@@ -1,0 +1,31 @@
+"""Row counters that ride along with a job instead of costing another scan."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class Counters:
+    """Counts the rows that meet each named condition, during the first action on ``self.rows``.
+
+    They are diagnostics: rows that Spark reads again after losing an executor may count again.
+    """
+
+    def __init__(self, rows: DataFrame, conditions: Mapping[str, Column]) -> None:
+        self._source = rows
+        self._counts = [F.count_if(test).alias(name) for name, test in conditions.items()]
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *self._counts)
+
+    def values(self) -> dict[str, int]:
+        """The counts. Call this only after an action has used ``self.rows``."""
+        try:
+            counts = self._observation.get
+        except Py4JJavaError:
+            counts = {}
+        # Spark discards a branch that turns out to yield no rows, and its counters with it.
+        return counts or self._source.agg(*self._counts).first().asDict()
