@@ -1,0 +1,50 @@
+"""A per-user summary that takes in each new dump without rereading the old ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatterlens.functions.times import utc_month
+from chatterlens.functions.values import fingerprint, sums
+from chatterlens.plans.incremental.loads import catch_up
+from chatterlens.plans.reports.post_summary import (
+    TOTALS_SCHEMA,
+    measure_posts,
+    total_by_user,
+    with_average_length,
+)
+from chatterlens.sources.posts import parse_posts
+from chatterlens.sources.tables import read_table
+from chatterlens.storage.layout import Table, by_column, by_hash
+from chatterlens.storage.scratch import fresh_folder
+from chatterlens.storage.store import Update
+
+USER_TOTALS = Table("user_totals", TOTALS_SCHEMA, by_hash("user_id"))
+SEEN_POSTS = Table("seen_posts", "fingerprint binary, month date", by_column("month"))
+
+
+def merge_user_totals(store: Update, lines: DataFrame) -> None:
+    """Add the posts that no load has brought before to their users' totals.
+
+    A digest of each line is remembered under the month of the post. Identical lines share that
+    month, so a load is only checked against the months that it touches.
+    """
+    identity = [fingerprint("line").alias("fingerprint"), utc_month("created").alias("month")]
+    posts = measure_posts(parse_posts(lines), *identity).distinct()
+    unseen = store.insert_new(SEEN_POSTS, posts, ["fingerprint"])
+    store.merge(USER_TOTALS, total_by_user(unseen), _combine_totals)
+
+
+def user_post_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the per-user summary dump by dump, counting redelivered rows once."""
+    lines, folder = read_table(spark, data_dir, "post_lines"), fresh_folder(spark, "user_totals")
+    return with_average_length(catch_up(lines, folder, merge_user_totals).read(USER_TOTALS))
+
+
+def _combine_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        *sums("n_posts", "total_length"),
+        F.min("first_post").alias("first_post"),
+        F.max("last_post").alias("last_post"),
+    )

@@ -1,0 +1,97 @@
+"""Each handle's current profile, and the history of where it said it lived."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from chatterlens.operators.ranking import last_per_key
+from chatterlens.plans.incremental.loads import applied_dates, catch_up
+from chatterlens.sources.profiles import located_lines, parse_profiles, real_profiles
+from chatterlens.sources.tables import read_table
+from chatterlens.storage.layout import Table, by_hash
+from chatterlens.storage.scratch import fresh_folder
+from chatterlens.storage.store import Update
+
+CURRENT_PROFILES = Table(
+    "current_profiles",
+    "handle string, line_id bigint, location string, followers int, following int, "
+    "first_load date, last_load date, n_lines bigint",
+    by_hash("handle"),
+)
+LOCATION_HISTORY = Table(
+    "location_history",
+    "handle string, version int, location string, valid_from date, valid_to date",
+    by_hash("handle"),
+)
+
+
+def merge_current_profiles(store: Update, lines: DataFrame) -> None:
+    """Insert new handles and update known ones. Loads may come in any order."""
+    load_date = F.col("load_date")
+    changes = located_lines(real_profiles(parse_profiles(lines))).withColumns(
+        {"first_load": load_date, "last_load": load_date, "n_lines": F.lit(1)}
+    )
+    store.merge(CURRENT_PROFILES, changes, _combine_profiles)
+
+
+def stated_locations(profiles: DataFrame) -> DataFrame:
+    """The last ``location`` that each handle gave on each load date, named ``valid_from``."""
+    stated = located_lines(real_profiles(profiles)).select(
+        "handle", F.col("load_date").alias("valid_from"), "line_id", "location"
+    )
+    return last_per_key(stated, ["handle", "valid_from"], ["line_id"]).drop("line_id")
+
+
+def location_versions(stated: DataFrame) -> DataFrame:
+    """One numbered version per change of location, valid until the next one begins.
+
+    The windows see at most one row per handle and load date, however often a profile is repeated.
+    """
+    by_date = Window.partitionBy("handle").orderBy("valid_from")
+    moved = ~F.col("location").eqNullSafe(F.lag("location").over(by_date))
+    return (
+        stated.withColumn("moved", moved)
+        .where("moved")
+        .select(
+            "handle",
+            F.row_number().over(by_date).alias("version"),
+            "location",
+            "valid_from",
+            F.lead("valid_from").over(by_date).alias("valid_to"),
+        )
+    )
+
+
+def merge_location_history(store: Update, lines: DataFrame) -> None:
+    """Close the versions of the handles that moved, and open new ones.
+
+    Loads must come in date order, since the history forgets lines that only confirmed a location.
+    """
+    latest = max(applied_dates(store), default=None)
+    if latest and not lines.where(F.col("load_date") < latest).isEmpty():
+        raise ValueError(f"the history already holds {latest}, so it cannot take an earlier load")
+    changes = location_versions(stated_locations(parse_profiles(lines)))
+    store.merge(LOCATION_HISTORY, changes, location_versions)
+
+
+def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of current profiles, load by load."""
+    lines, folder = read_table(spark, data_dir, "profile_lines"), fresh_folder(spark, "profiles")
+    return catch_up(lines, folder, merge_current_profiles).read(CURRENT_PROFILES)
+
+
+def profile_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history of each handle's locations, load by load."""
+    lines, folder = read_table(spark, data_dir, "profile_lines"), fresh_folder(spark, "history")
+    return catch_up(lines, folder, merge_location_history).read(LOCATION_HISTORY)
+
+
+def _combine_profiles(rows: DataFrame) -> DataFrame:
+    current = F.max(F.struct("last_load", "line_id", "location", "followers", "following"))
+    combined = rows.groupBy("handle").agg(
+        current.alias("current"),
+        F.min("first_load").alias("first_load"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+    return combined.select("handle", "current.*", "first_load", "n_lines")

@@ -1,0 +1,92 @@
+"""One current row per tweet, and each handle's daily activity."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatterlens.functions.text import word_count
+from chatterlens.functions.values import sums
+from chatterlens.plans.incremental.loads import catch_up
+from chatterlens.sources.tables import LINE_SCHEMA, read_table
+from chatterlens.sources.tweets import dated_tweets, parse_tweets, real_tweets
+from chatterlens.storage.layout import Table, by_column, by_id_range, by_month
+from chatterlens.storage.scratch import fresh_folder
+from chatterlens.storage.store import Update
+
+CURRENT_TWEETS = Table(
+    "current_tweets",
+    "tweet_id bigint, handle string, text string, created timestamp, favs int, n_copies bigint, "
+    "last_load date, first_copy struct<load_date date, line_id bigint>, "
+    "favs_copy struct<load_date date, line_id bigint>",
+    by_id_range("tweet_id"),
+)
+UNIDENTIFIED_TWEETS = Table("unidentified_tweets", LINE_SCHEMA, by_month("load_date"))
+DAILY_ACTIVITY = Table(
+    "daily_activity",
+    "day date, handle string, n_tweets bigint, n_words bigint, n_late bigint, last_load date",
+    by_column("day"),
+)
+
+
+def merge_current_tweets(store: Update, lines: DataFrame) -> None:
+    """Keep each tweet as first delivered, with the favourites of its last copy that has any.
+
+    ``first_copy`` and ``favs_copy`` record where those values came from, so that loads may come
+    in any order. Tweets without a valid id are set aside in their own table.
+    """
+    tweets = real_tweets(parse_tweets(lines))
+    has_id = F.col("tweet_id").isNotNull()
+    copy = F.struct("load_date", "line_id")
+    copies = tweets.where(has_id).withColumns(
+        {
+            "n_copies": F.lit(1),
+            "last_load": F.col("load_date"),
+            "first_copy": copy,
+            "favs_copy": F.when(F.col("favs").isNotNull(), copy),
+        }
+    )
+    store.merge(CURRENT_TWEETS, copies, _combine_copies)
+    store.append(UNIDENTIFIED_TWEETS, tweets.where(~has_id))
+
+
+def merge_daily_activity(store: Update, lines: DataFrame) -> None:
+    """Add a load to the days on which its tweets were written; other days are not rewritten."""
+    changes = dated_tweets(parse_tweets(lines)).withColumns(
+        {
+            "n_tweets": F.lit(1),
+            "n_words": word_count("text"),
+            "n_late": (F.col("load_date") > F.col("day")).cast("int"),
+            "last_load": F.col("load_date"),
+        }
+    )
+    store.merge(DAILY_ACTIVITY, changes, _combine_activity)
+
+
+def tweet_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge redelivered and re-crawled tweets into one row each, load by load."""
+    lines, folder = read_table(spark, data_dir, "tweet_lines"), fresh_folder(spark, "tweets")
+    stored = catch_up(lines, folder, merge_current_tweets).read(CURRENT_TWEETS)
+    return stored.drop("first_copy", "favs_copy")
+
+
+def daily_activity_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each handle's daily activity load by load, correcting past days for late tweets."""
+    lines, folder = read_table(spark, data_dir, "tweet_lines"), fresh_folder(spark, "activity")
+    return catch_up(lines, folder, merge_daily_activity).read(DAILY_ACTIVITY)
+
+
+def _combine_copies(rows: DataFrame) -> DataFrame:
+    combined = rows.groupBy("tweet_id").agg(
+        F.min(F.struct("first_copy", "handle", "text", "created")).alias("first"),
+        F.max(F.struct("favs_copy", "favs")).alias("latest"),
+        F.sum("n_copies").alias("n_copies"),
+        F.max("last_load").alias("last_load"),
+    )
+    return combined.select("tweet_id", "first.*", "latest.*", "n_copies", "last_load")
+
+
+def _combine_activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "handle").agg(
+        *sums("n_tweets", "n_words", "n_late"), F.max("last_load").alias("last_load")
+    )

@@ -1,0 +1,34 @@
+"""Conversations: each tweet traced up its chain of replies."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatterlens.operators.graph.forests import find_roots
+from chatterlens.operators.joins import with_group_values
+from chatterlens.sources.tweets import load_tweets, real_tweets
+
+
+def trace_replies(tweets: DataFrame) -> DataFrame:
+    """``tweet_id``, ``root_id``, ``depth`` and ``thread_size``, going by each tweet's first line.
+
+    A tweet can only answer one with a smaller id that is present, so there are no cycles, and a
+    reply to itself or to a missing tweet begins a thread of its own.
+    """
+    earlier = F.when(F.col("reply_to") < F.col("tweet_id"), F.col("reply_to"))
+    parents = (
+        real_tweets(tweets)
+        .dropna(subset=["tweet_id"])
+        .groupBy(F.col("tweet_id").alias("node"))
+        .agg(F.min_by(earlier, "line_id").alias("parent"))
+    )
+    sized = with_group_values(find_roots(parents), ["root"], ["node"], thread_size=F.count("*"))
+    return sized.select(
+        F.col("node").alias("tweet_id"), F.col("root").alias("root_id"), "depth", "thread_size"
+    )
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every tweet up its reply chain to the tweet that began the conversation."""
+    return trace_replies(load_tweets(spark, data_dir))
