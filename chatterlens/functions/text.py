@@ -79,6 +79,11 @@ def mentions(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"@(\w+)"), 1)
 
 
+def prose(text: ColumnOrName) -> Column:
+    """A tweet's text without its mentions and links, whose letters are not words."""
+    return F.regexp_replace(text, r"@\w+|https?://\S+", " ")
+
+
 def blank_non_letters(text: ColumnOrName) -> Column:
     """``text`` with one space in place of each character that is not an ASCII letter."""
     return F.regexp_replace(text, "[^A-Za-z ]", " ")

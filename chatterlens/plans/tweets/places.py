@@ -11,7 +11,7 @@ from chatterlens.operators.joins import lookup_join, with_group_values
 from chatterlens.operators.ordering import with_running_totals
 from chatterlens.operators.quantiles import describe
 from chatterlens.operators.ranking import top_per_group, top_scores
-from chatterlens.plans.incremental.profiles import location_versions, stated_locations
+from chatterlens.plans.incremental.profile_merges import location_versions, stated_locations
 from chatterlens.plans.reports.buckets import activity_bucket, tweet_counts
 from chatterlens.plans.reports.favourites import TOP_TWEETS
 from chatterlens.sources.handles import load_handles

@@ -19,6 +19,7 @@ from chatterlens.sources.tables import read_table
 QUESTION, RESPONSE, TAGS = "1", "2", "3"
 QUESTION_EDIT, RESPONSE_EDIT, TAGS_EDIT = "4", "5", "6"
 CLOSED, REOPENED, DELETED = "10", "11", "12"
+UPKEEP_TYPES = (TAGS, QUESTION_EDIT, RESPONSE_EDIT, TAGS_EDIT, CLOSED, REOPENED, DELETED)
 
 # The attributes that become columns.
 ATTRIBUTES = ("Id", "PostId", "PostHistoryTypeId", "UserId", "CreationDate", "Text")
