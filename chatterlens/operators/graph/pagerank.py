@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import total
@@ -10,54 +12,73 @@ from chatterlens.operators.graph.edges import degrees
 from chatterlens.operators.joins import SkewedFacts
 from chatterlens.storage.scratch import Scratch, materialise
 
+STEPS_PER_STRIDE = 4
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 0.01
 ) -> DataFrame:
     """``node``, ``in_degree``, ``out_degree`` and ``score``. The scores add up to 1.
 
-    A node without edges shares its score with all nodes. In each step every node gets the same
-    ``base`` plus what its edges bring, and the true scores are proportional to the fixed point
-    for any base. So if no score changes by more than ``e * base``, each is within a factor
+    A node without edges shares its score with all nodes, so in each step every node gets the same
+    ``base`` plus what its edges bring. The true scores are proportional to the fixed point for any
+    base. If a stride of steps changes no score by more than ``e * base``, each is within a factor
     ``1 +- e`` of that fixed point, and within ``2e / (1 - e)`` of the truth once they add up to 1.
     The iteration stops as soon as that proves ``relative_error``.
+
+    Closed circles of nodes converge only as fast as the damping. When they are all that is left,
+    their geometric series is summed at once (power extrapolation; Haveliwala et al., 2003).
     """
     if not 0 <= damping < 1 or relative_error <= 0:
         raise ValueError("damping must lie in [0, 1) and relative_error must be positive")
     outgoing = SkewedFacts(edges, ["src"], spread_by=["dst"])
-    stranded = total(F.when(F.col("out_degree") == 0, F.col("score")))
+    slowest = damping**STEPS_PER_STRIDE
+    score, moved = F.col("score"), F.col("score") - F.col("previous")
     with Scratch(nodes.sparkSession) as scratch:
-        scores, measured = scratch.save_measured(
-            degrees(nodes, edges).withColumn("score", F.lit(1.0)),
-            n_nodes=F.count("*"),
-            stranded=stranded,
+        start = degrees(nodes, edges).withColumn("score", F.lit(1.0))
+        scores, sums = scratch.save_measured(start, **_sums())
+        change, extrapolated = math.inf, False
+        while sums["n_nodes"]:
+            base = ((1 - damping) * sums["mass"] + damping * sums["stranded"]) / sums["n_nodes"]
+            stride = _stride(scores, outgoing, base, damping)
+            scores, sums = scratch.save_measured(stride, change=F.max(F.abs(moved)), **_sums())
+            if sums["change"] <= base * relative_error / (2 + relative_error):
+                break
+            is_slow, change = sums["change"] > 0.9 * slowest * change, sums["change"]
+            if is_slow and not extrapolated:
+                limit = scores.withColumn("score", score + moved * slowest / (1 - slowest))
+                scores, sums = scratch.save_measured(limit, **_sums())
+                extrapolated = True
+        return materialise(scores.withColumn("score", score / sums["mass"]).drop("previous"))
+
+
+def _sums() -> dict[str, Column]:
+    return {
+        "n_nodes": F.count("*"),
+        "mass": total("score"),
+        "stranded": total(F.when(F.col("out_degree") == 0, F.abs("score"))),
+    }
+
+
+def _stride(start: DataFrame, outgoing: SkewedFacts, base: float, damping: float) -> DataFrame:
+    """Several steps in one plan, which shuffles the edges only once.
+
+    A node's own row is aggregated along with its incoming shares, which saves a join per step.
+    """
+    scores = start
+    for _ in range(STEPS_PER_STRIDE):
+        shares = scores.select(
+            F.col("node").alias("src"), F.try_divide("score", "out_degree").alias("share")
         )
-        n_nodes = measured["n_nodes"]
-        while n_nodes:
-            base = 1 - damping + damping * measured["stranded"] / n_nodes
-            scores, measured = scratch.save_measured(
-                _step(scores, outgoing, base, damping),
-                change=F.max(F.abs(F.col("score") - F.col("previous"))),
-                stranded=stranded,
+        received = outgoing.join(shares).select(F.col("dst").alias("node"), "share")
+        scores = (
+            start.unionByName(received, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.max("in_degree").alias("in_degree"),
+                F.max("out_degree").alias("out_degree"),
+                F.max("score").alias("previous"),
+                (base + damping * total("share")).alias("score"),
             )
-            if measured["change"] <= base * relative_error / (2 + relative_error):
-                break
-        return materialise(scores.withColumn("score", F.col("score") / n_nodes).drop("previous"))
-
-
-def _step(scores: DataFrame, outgoing: SkewedFacts, base: float, damping: float) -> DataFrame:
-    """A node's own row is aggregated along with its incoming shares, which saves a second join."""
-    shares = scores.where(F.col("out_degree") > 0).select(
-        F.col("node").alias("src"), (F.col("score") / F.col("out_degree")).alias("share")
-    )
-    received = outgoing.join(shares).select(F.col("dst").alias("node"), "share")
-    return (
-        scores.unionByName(received, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("in_degree").alias("in_degree"),
-            F.max("out_degree").alias("out_degree"),
-            F.max("score").alias("previous"),
-            (base + damping * total("share")).alias("score"),
         )
-    )
+    return scores

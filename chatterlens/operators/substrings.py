@@ -9,7 +9,7 @@ not grow with the number of needles that share a prefix.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,9 @@ def _stretch_patterns(sized: DataFrame) -> list[tuple[int, str]]:
     return sorted(patterns)
 
 
-def _one_of(letters: Iterable[str]) -> str:
-    members = (r"\P{ASCII}" if c == _NON_ASCII else regex_literal(c) for c in sorted(letters))
-    return f"[{''.join(members)}]"
+def _one_of(letters: Collection[str]) -> str:
+    """A character class as a plain list, which Java matches fastest."""
+    if _NON_ASCII not in letters:
+        return f"[{regex_literal(''.join(sorted(letters)))}]"
+    unused = "".join(letter for letter in map(chr, range(0x80)) if letter not in letters)
+    return f"[^{regex_literal(unused)}]" if unused else "(?s:.)"

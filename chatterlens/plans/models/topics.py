@@ -1,42 +1,42 @@
-"""The topics of the tweets, by latent Dirichlet allocation, and each location's mix of them."""
+"""The topics of the tweets, and each location's mix of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import prose, words
-from chatterlens.functions.values import constant
+from chatterlens.functions.values import constant, evaluated_once
+from chatterlens.operators.mixtures import Mixture, fit_mixture, word_ids
 from chatterlens.plans.models.fitting import SEED, Learned, ModelFolder
 from chatterlens.sources.profiles import load_profiles, with_home
 from chatterlens.sources.tweets import load_tweets, real_tweets
 from chatterlens.storage.scratch import Scratch, fresh_folder
 from chatterlens.storage.tables import empty_table, write_table
 
+TOPICS_SCHEMA = "topic int, word string, probability double"
 MIXES_SCHEMA = "location string, topic int, leading_words string, share double, n_tweets bigint"
 
-MAX_WORD_SHARE = 0.03
-
 
 def learn_topics(
     tweets: DataFrame,
     profiles: DataFrame,
     folder: str,
     n_topics: int = 20,
-    n_words: int = 8,
-    vocabulary_size: int = 3_000,
-    max_word_share: float = MAX_WORD_SHARE,
+    vocabulary_size: int = 4_000,
+    max_word_share: float = 0.05,
 ) -> Learned:
-    """One row per location and topic, with the topic's ``n_words`` leading words.
+    """One row per location and topic, with the topic's leading words.
 
     ``share`` is the topic's mean weight in the location's tweets, and ``n_tweets`` counts those
     that it leads. Tweets without a word of the vocabulary say nothing about topics and are not
-    counted. The model's size depends only on ``n_topics`` and ``vocabulary_size``.
+    counted. ``<folder>/topics`` gets each topic's whole word distribution. The quality is the
+    information in bits that a word gives about its tweet's topic.
     """
     spark = tweets.sparkSession
     store = ModelFolder(spark, folder)
@@ -45,34 +45,20 @@ def learn_topics(
         texts, measured = scratch.save_measured(
             real_tweets(tweets).select("line_id", "handle", distinct_words), n=F.count("*")
         )
-        vocabulary = _vocabulary(texts, vocabulary_size, max(2, max_word_share * measured["n"]))
-        if not vocabulary:
-            return store.report(empty_table(spark, MIXES_SCHEMA), {"n_words": 0})
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        lda = LDA(
-            k=n_topics,
-            seed=SEED,
-            maxIter=30,
-            subsamplingRate=0.2,
-            learningOffset=1.0,
-            docConcentration=[0.05],
-            optimizeDocConcentration=False,
-        )
-        topical = texts.where(F.exists("words", lambda word: word.isin(vocabulary)))
-        model = store.fit([counter, lda], topical)
-        mixes = _location_mixes(with_home(model.transform(topical), profiles))
-        leading = constant(leading_words(model, n_words), "array<string>")[F.col("topic")]
-        mixes = write_table(mixes.withColumn("leading_words", leading), f"{folder}/mixes", MIXES_SCHEMA)
-    return store.report(mixes, {"n_words": len(vocabulary)})
-
-
-def leading_words(model: PipelineModel, n_words: int) -> list[str]:
-    """For each topic, the words that are both frequent in it and peculiar to it, best first."""
-    counter, lda = model.stages
-    vocabulary, counts = counter.vocabulary, lda.topicsMatrix().toArray()
-    relevance = counts**2 / counts.sum(axis=1, keepdims=True) ** 1.5
-    best = np.argsort(-relevance, axis=0, kind="stable")[:n_words]
-    return [" ".join(vocabulary[word] for word in topic) for topic in best.T]
+        word_counts = _vocabulary(texts, vocabulary_size, max_word_share * measured["n"])
+        if not word_counts:
+            return store.report(empty_table(spark, MIXES_SCHEMA), {"bits_per_word": None})
+        vocabulary = list(word_counts)
+        ids = evaluated_once(word_ids(F.col("words"), vocabulary)).alias("ids")
+        documents = scratch.save(texts.select("line_id", "handle", ids).where(F.size("ids") > 0))
+        mixture = fit_mixture(documents, list(word_counts.values()), n_topics, SEED)
+        topics = spark.createDataFrame(_distributions(mixture, vocabulary))
+        write_table(topics, f"{folder}/topics", TOPICS_SCHEMA)
+        leading = constant(_leading_words(mixture, vocabulary), "array<string>")[F.col("topic")]
+        mixes = _location_mixes(with_home(documents, profiles), mixture)
+        mixes = mixes.withColumn("leading_words", leading)
+        stored = write_table(mixes, f"{folder}/mixes", MIXES_SCHEMA)
+    return store.report(stored, {"bits_per_word": _information(mixture)})
 
 
 def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +67,37 @@ def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_topics(tweets, profiles, fresh_folder(spark, "topic_model")).rows
 
 
-def _vocabulary(texts: DataFrame, size: int, max_tweets: float) -> list[str]:
+def _vocabulary(texts: DataFrame, size: int, max_tweets: float) -> dict[str, int]:
     """The ``size`` commonest words, apart from stop words and words too common to mark a topic."""
-    stop_words = {w.replace("'", "") for w in StopWordsRemover.loadDefaultStopWords("english")}
+    stop_words = [w.replace("'", "") for w in StopWordsRemover.loadDefaultStopWords("english")]
+    is_stop_word = F.array_contains(constant(stop_words, "array<string>"), F.col("word"))
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(2, max_tweets) & ~F.col("word").isin(stop_words))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(size)]
+    usable = counts.where(F.when(F.col("count").between(2, max_tweets), ~is_stop_word))
+    return dict(usable.orderBy(F.desc("count"), "word").take(size))
+
+
+def _distributions(mixture: Mixture, vocabulary: Sequence[str]) -> pa.Table:
+    word, topic = np.indices(mixture.counts.shape).reshape(2, -1)
+    probability = (mixture.counts / np.maximum(mixture.counts.sum(axis=0), 1e-300)).ravel()
+    return pa.table({"topic": topic, "word": np.take(vocabulary, word), "probability": probability})
+
+
+def _leading_words(mixture: Mixture, vocabulary: Sequence[str], n_words: int = 8) -> list[str]:
+    """For each topic, the words that are both frequent in it and peculiar to it, best first."""
+    peculiarity = mixture.counts / mixture.counts.sum(axis=1, keepdims=True)
+    best = np.argsort(-mixture.counts * peculiarity**2, axis=0, kind="stable")[:n_words]
+    return [" ".join(vocabulary[word] for word in topic) for topic in best.T]
+
+
+def _information(mixture: Mixture) -> float:
+    joint = mixture.counts / mixture.counts.sum()
+    independent = np.outer(joint.sum(axis=1), joint.sum(axis=0))
+    occurs = (joint > 0) & (independent > 0)
+    return float(joint[occurs] @ np.log2(joint[occurs] / independent[occurs]))
 
 
-def _location_mixes(inferred: DataFrame) -> DataFrame:
-    weights = inferred.select("location", vector_to_array("topicDistribution").alias("weights"))
+def _location_mixes(located: DataFrame, mixture: Mixture) -> DataFrame:
+    weights = located.select("location", mixture.weights(F.col("ids")).alias("weights"))
     return (
         weights.withColumn("leader", F.array_position("weights", F.array_max("weights")) - 1)
         .select("location", "leader", F.posexplode_outer("weights").alias("topic", "weight"))

@@ -24,7 +24,7 @@ UPKEEP_TYPES = (TAGS, QUESTION_EDIT, RESPONSE_EDIT, TAGS_EDIT, CLOSED, REOPENED,
 # The attributes that become columns.
 ATTRIBUTES = ("Id", "PostId", "PostHistoryTypeId", "UserId", "CreationDate", "Text")
 
-_ATTRIBUTE = r'\s([^\s="]++="(?!" ?/>\s*\z)[^"]*+)"'
+_ATTRIBUTE = r'\s([^ \t\n\x0B\f\r="]+="(?!" ?/>\s*\z)[^"]*)"'
 _CREATED_SHAPE = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,3}"
 
 
