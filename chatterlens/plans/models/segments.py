@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from statistics import fmean
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +57,21 @@ def learn_segments(tweets: DataFrame, folder: str, k: int = 4) -> Learned:
         placed = materialise(placed.select(*points.columns, F.col("prediction").alias("segment")))
     means = [F.avg(name).alias(name) for name in coordinates]
     segments = placed.groupBy("segment").agg(F.count("*").alias("n_handles"), *means)
-    segments = write_table(segments, f"{folder}/segments", SEGMENTS_SCHEMA)
-    return store.report(placed.drop(*coordinates), {"n_segments": segments.count()})
+    write_table(segments, f"{folder}/segments", SEGMENTS_SCHEMA)
+    quality = {"unexplained_share": _unexplained_share(placed, list(coordinates))}
+    return store.report(placed.drop(*coordinates), quality)
 
 
 def handle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn four behaviour segments of authors in place of a fixed tweet threshold."""
     return learn_segments(load_tweets(spark, data_dir), fresh_folder(spark, "segments")).rows
+
+
+def _unexplained_share(placed: DataFrame, coordinates: Sequence[str]) -> float | None:
+    """The standardised squared distance to the segment means, over that to the overall mean."""
+    squares = F.array(*(F.var_pop(name) * F.count("*") for name in coordinates))
+    by_segment = dict(placed.rollup("segment").agg(squares).collect())
+    overall = by_segment.pop(None, [])
+    within = [sum(parts) for parts in zip(*by_segment.values(), strict=True)]
+    shares = [part / whole for part, whole in zip(within, overall, strict=True) if whole]
+    return fmean(shares) if shares else None

@@ -6,15 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these. UTC makes printed times match the exports, and recording the Python
+# line behind every column operation would double the time taken to build a plan.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Sizing is left to ``spark-submit`` and to ``settings``.
-
-    Results do not depend on the session's time zone; UTC only makes printed times match them.
-    """
+    """Get or create a session. Sizing is left to ``spark-submit`` and to ``settings``."""
     builder = SparkSession.builder.appName("chatterlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +59,13 @@ def line_frame(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
     return frame(spark, rows, LINE_SCHEMA)
 
 
+def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write the rows of each table into a data folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), table_path(str(folder), name))
+    return str(folder)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows in a fixed order, with times as naive UTC."""
     columns = [map(_naive, column.to_pylist()) for column in result.toArrow().columns]
