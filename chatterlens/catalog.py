@@ -58,6 +58,7 @@ _ANALYSES = (
     audits.post_attribute_census,
     typed_tables.clean_post_texts,
     audits.profile_coverage_audit,
+    audits.handle_repairs,
     audits.tweet_load_audit,
     profile_merges.profile_upsert,
     profile_merges.profile_location_history,
@@ -75,10 +76,12 @@ _ANALYSES = (
     hashtags.trending_hashtags,
     hashtags.frequent_hashtag_sets,
     authors.handle_scorecard,
+    authors.follower_growth,
     authors.top_favourited_with_authors,
     places.location_leaderboard,
     places.top_tweets_per_location,
     cohorts.cohort_comparison,
+    cohorts.cohort_rule_comparison,
     places.location_bucket_totals,
     places.location_counts_as_of,
     authors.activity_distribution,
@@ -89,6 +92,7 @@ _ANALYSES = (
     threads.question_response_times,
     users.user_retention,
     threads.tag_top_responders,
+    threads.tag_answer_rates,
     mentions.mention_edges,
     mentions.mention_influence,
     mentions.mention_components,
@@ -97,6 +101,7 @@ _ANALYSES = (
     mentions.cohort_reach,
     mentions.location_inference,
     conversations.reply_threads,
+    conversations.conversation_summaries,
     audiences.approx_location_totals,
     audiences.approx_rolling_active_handles,
     texts.approx_post_length_quantiles,

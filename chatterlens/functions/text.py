@@ -95,7 +95,7 @@ def blank_non_letters(text: ColumnOrName) -> Column:
 
 
 def sanitise(text: ColumnOrName) -> Column:
-    """``text`` reduced to ASCII letters, digits, commas and spaces, freeing ``:`` as a separator."""
+    """Only the ASCII letters, digits, commas and spaces, which frees ``:`` as a separator."""
     return F.regexp_replace(text, f"[^{ascii_letters}{digits}, ]+", "")
 
 

@@ -12,46 +12,38 @@ from chatterlens.storage.scratch import Scratch, materialise
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
-    """``node``, ``root`` and ``depth``, given ``node`` and ``parent`` without cycles.
+    """``node``, ``root`` and ``depth``, given a stored table of ``node`` and ``parent``.
 
-    A node whose parent is null or unknown is a root. In each step a node takes over the pointer
-    of the ancestor that it points to, so a chain of depth ``d`` takes ``log2(d)`` steps, and only
-    the nodes still short of their root are written again.
+    There must be no cycles, and a node whose parent is null or unknown is a root. In each step a
+    node takes over the pointer of the ancestor that it points to, so a chain of depth ``d`` takes
+    ``log2(d)`` steps. Roots take no part in them, and a node that has arrived is left alone.
     """
+    is_open, node = ~F.col("at_root"), F.col("node")
+    known = parents.select(node.alias("parent"))
+    children = lookup_join(parents.dropna(), known, ["parent"], ["node"], "left_semi")
+    start = {"ancestor": F.col("parent"), "depth": F.lit(1), "at_root": F.lit(False)}
     with Scratch(parents.sparkSession) as scratch:
-        pointers = _first_pointers(scratch.save(parents))
-        settled: list[DataFrame] = []
+        pointers = children.withColumns(start).drop("parent")
+        arrived: list[DataFrame] = []
         while True:
-            pointers, measured = scratch.save_measured(pointers, n_open=F.count_if(~F.col("at_root")))
-            everyone = reduce(DataFrame.unionByName, settled, pointers)
+            pointers, measured = scratch.save_measured(pointers, n_open=F.count_if(is_open))
+            descendants = reduce(DataFrame.unionByName, arrived, pointers)
             if not measured["n_open"]:
                 break
-            settled.append(pointers.where("at_root"))
-            pointers = _jump(pointers.where(~F.col("at_root")), everyone)
-        return materialise(everyone.select("node", F.col("ancestor").alias("root"), "depth"))
-
-
-def _first_pointers(parents: DataFrame) -> DataFrame:
-    """A root points to itself, and any other node to its parent."""
-    known = parents.select(F.col("node").alias("parent"), F.lit(1).alias("depth"))
-    has_parent = F.col("parent").isNotNull()
-    children = lookup_join(parents.where(has_parent), known, ["parent"], ["node"], "left")
-    is_root = F.col("depth").isNull()
-    return children.unionByName(parents.where(~has_parent), allowMissingColumns=True).select(
-        "node",
-        F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
-        F.coalesce("depth", F.lit(0)).alias("depth"),
-        is_root.alias("at_root"),
-    )
+            arrived.append(pointers.where(~is_open))
+            pointers = _jump(pointers.where(is_open), descendants)
+        traced = parents.join(descendants, "node", "left").fillna({"depth": 0})
+        return materialise(traced.select(node, F.coalesce("ancestor", node).alias("root"), "depth"))
 
 
-def _jump(pointers: DataFrame, everyone: DataFrame) -> DataFrame:
-    onward = everyone.select(
+def _jump(pointers: DataFrame, descendants: DataFrame) -> DataFrame:
+    """An ancestor that is nobody's descendant is the root."""
+    onward = descendants.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("onward")
     )
-    return lookup_join(pointers, onward, ["ancestor"], spread_by=["node"]).select(
+    return lookup_join(pointers, onward, ["ancestor"], spread_by=["node"], how="left").select(
         "node",
-        "onward.ancestor",
-        (F.col("depth") + F.col("onward.depth")).alias("depth"),
-        "onward.at_root",
+        F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
     )

@@ -18,8 +18,9 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     than ``sqrt(2m)``, and a hub's is nearly empty, so a hub's neighbours are never gathered or
     paired. A triangle is found once, in the lists of its two lower corners.
     """
+    sized = degrees(nodes, links).select("node", F.col("out_degree").alias("degree"))
     with Scratch(nodes.sparkSession) as scratch:
-        sized = scratch.save(degrees(nodes, links).select("node", F.col("out_degree").alias("degree")))
+        sized = scratch.save(sized)
         higher = scratch.save(_higher_neighbours(links, sized))
         theirs = higher.select(F.col("src").alias("dst"), F.col("higher").alias("theirs"))
         sides = higher.withColumn("dst", F.explode("higher"))

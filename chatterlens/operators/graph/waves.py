@@ -9,13 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.joins import SkewedFacts
+from chatterlens.operators.joins import SkewedFacts, lookup_join
 from chatterlens.operators.ranking import first_per_key, last_per_key
 from chatterlens.storage.scratch import Scratch, materialise
 
 Choice = Callable[[DataFrame], DataFrame]
 
-_MAX_PIECES = 8
+WAVES_PER_PRUNING = 4
 
 
 def smallest_label(offers: DataFrame) -> DataFrame:
@@ -33,25 +33,30 @@ def spread_labels(seeds: DataFrame, edges: DataFrame, choose: Choice) -> DataFra
 
     ``seeds`` holds ``node`` and ``label``, and is wave 0. A node is labelled once, by the first
     wave that reaches it, and ``votes`` counts the edges that offered its label then. Only the
-    latest wave makes offers, and waves go on until one labels nobody.
+    latest wave makes offers, and waves go on until one labels nobody. Every few waves the edges
+    into labelled nodes are discarded, so the long tail of small waves reads few of them.
     """
     outgoing = SkewedFacts(edges, ["src"], spread_by=["dst"])
     start = {"votes": F.lit(None).cast("bigint"), "wave": F.lit(0)}
     with Scratch(seeds.sparkSession) as scratch:
-        latest = scratch.save(seeds.select("node", "label").withColumns(start))
-        pieces = [latest]
+        latest = recent = scratch.save(seeds.select("node", "label").withColumns(start))
+        earlier: list[DataFrame] = []
         for wave in count(1):
-            labelled = reduce(DataFrame.unionByName, pieces)
             offers = (
                 outgoing.join(latest.select(F.col("node").alias("src"), "label"))
                 .groupBy(F.col("dst").alias("node"), "label")
                 .agg(F.count("*").alias("votes"))
             )
-            reached = choose(offers).join(labelled, "node", "left_anti")
+            reached = choose(offers).join(recent, "node", "left_anti")
             latest, measured = scratch.save_measured(
                 reached.withColumn("wave", F.lit(wave)), n_nodes=F.count("*")
             )
             if not measured["n_nodes"]:
                 break
-            pieces = [*pieces, latest] if len(pieces) < _MAX_PIECES else [scratch.save(labelled), latest]
-        return materialise(labelled)
+            recent = recent.unionByName(latest)
+            if wave % WAVES_PER_PRUNING == 0:
+                earlier.append(scratch.save(recent))
+                labelled = earlier[-1].select(F.col("node").alias("dst"))
+                edges = scratch.save(lookup_join(edges, labelled, ["dst"], ["src"], "left_anti"))
+                outgoing, recent = SkewedFacts(edges, ["src"], ["dst"]), latest.limit(0)
+        return materialise(reduce(DataFrame.unionByName, earlier, recent))

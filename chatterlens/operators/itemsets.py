@@ -17,7 +17,7 @@ from chatterlens.storage.scratch import Scratch, materialise
 def frequent_sets(
     baskets: DataFrame, max_size: int, min_count: int, min_share: Fraction
 ) -> DataFrame:
-    """The sorted sets of 2 to ``max_size`` ``items`` that enough baskets hold, with ``n`` and ``lift``.
+    """``items``, ``n`` and ``lift`` of the sets of 2 to ``max_size`` that enough baskets hold.
 
     ``baskets`` has one array column, ``items``; empty baskets do not count. Equal baskets are
     handled once, with a weight. A basket only proposes a set made from two of its own frequent

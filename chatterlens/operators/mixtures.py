@@ -69,7 +69,7 @@ class Mixture:
         return Mixture(counts.reshape(n_words, n_topics))
 
     def _posterior(self) -> Callable[[pa.ListArray], np.ndarray]:
-        """A function from documents to ``chances[topic, document]``, which executors can be sent."""
+        """A self-contained function from documents to ``chances[topic, document]``."""
         smoothed = self.counts.T + _SMOOTHING
         sizes = smoothed.sum(axis=1, keepdims=True)
         log_words, log_sizes = np.log(smoothed / sizes), np.log(sizes)

@@ -1 +1 @@
-"""Estimates from mergeable summaries of bounded size, where exact answers would shuffle far more."""
+"""Estimates from mergeable summaries of bounded size, where exact answers would shuffle more."""

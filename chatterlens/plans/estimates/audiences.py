@@ -15,6 +15,7 @@ from chatterlens.functions.sketches import (
     union_of,
 )
 from chatterlens.functions.text import words
+from chatterlens.operators.summaries import summarise
 from chatterlens.plans.tweets.hashtags import hashtag_uses
 from chatterlens.sources.profiles import load_profiles, with_home
 from chatterlens.sources.tweets import dated_tweets, load_tweets, real_tweets
@@ -34,18 +35,25 @@ def estimate_location_totals(tweets: DataFrame, profiles: DataFrame) -> DataFram
         "location", "handle", F.posexplode_outer(words("text")).alias("place", "word")
     )
     author = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("handle"))
-    return located.groupBy("location").agg(
-        F.count(author).alias("n_tweets"),
-        size_of(sketch_of(author)).alias("approx_handles"),
-        size_of(sketch_of("word")).alias("approx_words"),
+    totals = summarise(
+        located,
+        ["location"],
+        n_tweets=(F.count(author), F.sum),
+        approx_handles=(sketch_of(author), union_of),
+        approx_words=(sketch_of("word"), union_of),
     )
+    return totals.withColumns({name: size_of(name) for name in ("approx_handles", "approx_words")})
 
 
 def store_daily_summaries(tweets: DataFrame, path: str) -> DataFrame:
     """Store each day's number of tweets and a sketch of its handles."""
-    days = dated_tweets(tweets).groupBy("day")
-    summaries = days.agg(F.count("*").alias("n_tweets"), sketch_of("handle").alias("handles"))
-    return write_table(summaries, path, DAILY_SCHEMA)
+    days = summarise(
+        dated_tweets(tweets).select("day", "handle"),
+        ["day"],
+        n_tweets=(F.count("*"), F.sum),
+        handles=(sketch_of("handle"), union_of),
+    )
+    return write_table(days, path, DAILY_SCHEMA)
 
 
 def rolling_active_handles(summaries: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -70,11 +78,8 @@ def audience_overlap(tweets: DataFrame, k: int = LEADING_HASHTAGS) -> DataFrame:
     """
     uses = hashtag_uses(real_tweets(tweets)).select("hashtag", "handle")
     leading = uses.groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag").limit(k)
-    audiences = materialise(
-        uses.join(F.broadcast(leading), "hashtag", "left_semi")
-        .groupBy("hashtag")
-        .agg(sketch_of("handle").alias("audience"))
-    )
+    uses = uses.join(F.broadcast(leading), "hashtag", "left_semi")
+    audiences = materialise(summarise(uses, ["hashtag"], audience=(sketch_of("handle"), union_of)))
     names = audiences.agg(F.sort_array(F.collect_list("hashtag")).alias("names"))
     pairs = names.select("names", F.posexplode("names").alias("place", "hashtag_a")).select(
         "hashtag_a", F.explode(F.slice("names", F.col("place") + 2, k)).alias("hashtag_b")

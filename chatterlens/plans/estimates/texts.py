@@ -5,20 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.times import utc_month
-from chatterlens.functions.values import sums
+from chatterlens.operators.summaries import summarise
 from chatterlens.plans.reports.post_summary import measure_posts
 from chatterlens.sources.corpus import load_corpus
 from chatterlens.sources.posts import load_posts, type_label
 
-_MERGE_GROUPS = 256
-
 
 def estimate_length_quantiles(
-    posts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+    posts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Length percentiles per month and label, each off by at most ``1 / accuracy`` in rank."""
     measured = measure_posts(posts, type_label().alias("label")).dropna(subset=["label"])
@@ -32,24 +30,20 @@ def estimate_length_quantiles(
 def estimate_frequent_words(corpus: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every word with ``min_share`` of its source's words, and none with under half of that.
 
-    Each task keeps a Misra-Gries summary of bounded size, and only those are shuffled; they are
-    merged in two levels so that no task receives them all. A summary that tracks ``12 / min_share``
-    words errs by under a quarter of the threshold, so cutting at three quarters is safe both ways.
+    Each task keeps a Misra-Gries summary of bounded size, and only those are shuffled. A summary
+    that tracks ``12 / min_share`` words errs by under a quarter of the threshold, so cutting at
+    three quarters of it is safe both ways.
     """
     tracked, reported = F.lit(math.ceil(12 / min_share)), F.lit(math.ceil(2 / min_share))
-    merged = (
-        corpus.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .select("source", "group", F.explode("words").alias("word"))
-        .groupBy("source", "group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("summary"),
-            F.count("*").alias("total_words"),
-        )
-        .groupBy("source")
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
-            *sums("total_words"),
-        )
+
+    def combine(summaries: str) -> Column:
+        return F.call_function("approx_top_k_combine", F.col(summaries), tracked)
+
+    merged = summarise(
+        corpus.select("source", F.explode("words").alias("word")),
+        ["source"],
+        summary=(F.call_function("approx_top_k_accumulate", F.col("word"), tracked), combine),
+        total_words=(F.count("*"), F.sum),
     )
     estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), reported))
     words = merged.select("source", estimates.alias("word", "approx_n"), "total_words")

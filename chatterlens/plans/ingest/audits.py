@@ -11,7 +11,7 @@ from chatterlens.functions.values import fingerprint, first_true, total
 from chatterlens.operators.joins import lookup_join
 from chatterlens.sources.handles import is_header, load_handles
 from chatterlens.sources.posts import with_attributes
-from chatterlens.sources.profiles import real_profiles
+from chatterlens.sources.profiles import profile_handles, real_profiles
 from chatterlens.sources.tables import read_table
 from chatterlens.sources.tweets import is_tweet, load_tweets, parse_tweets, real_tweets
 
@@ -29,7 +29,8 @@ def attribute_census(post_lines: DataFrame) -> DataFrame:
     )
     is_last_of_name = F.array_position("names", F.col("found.name")) == F.col("place") + 1
     value = F.col("found.value")
-    value_key = F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(fingerprint(value))
+    is_short = F.octet_length(value) < 32
+    value_key = F.when(is_short, value.cast("binary")).otherwise(fingerprint(value))
     values = (
         found.where(is_last_of_name)
         .groupBy(F.col("found.name").alias("attribute"), F.length(value).alias("length"), value_key)
@@ -64,7 +65,7 @@ def audit_coverage(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
         }
     )
     return (
-        lookup_join(handles, near, ["loose"], spread_by=["handle"], how="left")
+        lookup_join(handles, near, ["loose"], ["handle"], "left", store_facts=True)
         .groupBy(status.alias("status"))
         .agg(
             F.count("*").alias("n_handles"),
@@ -74,6 +75,17 @@ def audit_coverage(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def suggest_repairs(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each near match: the smallest ``profile_handle`` that it may mean, and how many may."""
+    listed = profile_handles(profiles)
+    authors = real_tweets(tweets).groupBy("handle").agg(F.count("*").alias("n_tweets"))
+    unmatched = authors.join(listed, "handle", "left_anti").withColumn("loose", _loose_handle())
+    candidates = listed.groupBy(_loose_handle().alias("loose")).agg(
+        F.min("handle").alias("profile_handle"), F.count("*").alias("n_candidates")
+    )
+    return lookup_join(unmatched, candidates, ["loose"], ["handle"], store_facts=True).drop("loose")
+
+
 def audit_loads(tweet_lines: DataFrame) -> DataFrame:
     """For each load date: its rows, and how many are unreadable, headers, repeated or late.
 
@@ -103,10 +115,15 @@ def audit_loads(tweet_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_originals"))
     )
     return loads.join(originals, "load_date", "left").select(
-        *("load_date", "n_rows", "n_null", "n_headers", "n_tweets"),
+        "load_date",
+        "n_rows",
+        "n_null",
+        "n_headers",
+        "n_tweets",
         (F.col("n_tweets") - F.coalesce("n_originals", F.lit(0))).alias("n_repeats"),
         (F.col("n_tweets") - F.col("n_dated")).alias("n_undated"),
-        *("n_late", "max_days_late"),
+        "n_late",
+        "max_days_late",
     )
 
 
@@ -121,6 +138,12 @@ def profile_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_coverage(load_tweets(spark, data_dir), profiles)
 
 
+def handle_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the quoted, padded or re-cased authors, each with the profile that it probably means."""
+    profiles = load_handles(spark, data_dir, "profile_lines")
+    return suggest_repairs(load_tweets(spark, data_dir), profiles)
+
+
 def tweet_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each daily tweet load for unreadable, redelivered and late lines."""
     return audit_loads(read_table(spark, data_dir, "tweet_lines"))

@@ -59,8 +59,9 @@ def learn_post_types(posts: DataFrame, folder: str, test_from: date = FIRST_TEST
     """
     store = ModelFolder(posts.sparkSession, folder)
     candidates = posts.where(F.col("type_id").isNull() | ~is_type(*UPKEEP_TYPES))
-    split = split_of(type_label(), F.col("load_date") >= test_from)
-    examples = _post_terms(candidates).select("line_id", split, type_label().alias("label"), "terms")
+    label = type_label()
+    split = split_of(label, F.col("load_date") >= test_from)
+    examples = _post_terms(candidates).select("line_id", split, label.alias("label"), "terms")
     return _classify(store, examples, F.col("label") == "Question")
 
 
@@ -70,7 +71,7 @@ def score_post_types(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 
 def cohort_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to recognise the Georgia cohort from tweet text, and score authors without a profile."""
+    """Learn to recognise the Georgia cohort from tweet text, and score every author."""
     tweets, profiles = load_tweets(spark, data_dir), load_handles(spark, data_dir, "profile_lines")
     return learn_cohort(tweets, profiles, fresh_folder(spark, "cohort_model")).rows
 

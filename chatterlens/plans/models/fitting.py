@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,6 +17,7 @@ from chatterlens.functions.values import ColumnOrName
 from chatterlens.storage.files import SharedPath
 
 SEED = 7
+FIRST_TEST_LOAD = date(2024, 4, 15)
 QUALITY_FILE = "quality.json"
 
 Quality = Mapping[str, float | None]
@@ -76,7 +78,7 @@ def with_prediction(model: PipelineModel, rows: DataFrame, default: float) -> Da
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``score``, a classifier's chance of the label 1; evens if it had nothing to learn from."""
+    """Add ``score``, a classifier's chance of the label 1; 0.5 if it had nothing to learn from."""
     score = vector_to_array(F.col("probability"))[1] if model.stages else F.lit(0.5)
     return model.transform(rows).select(*rows.columns, score.alias("score"))
 

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.text import hashtags, mentions, word_count
 from chatterlens.operators.joins import lookup_join
-from chatterlens.plans.models.fitting import Learned, ModelFolder, split_of, with_prediction
+from chatterlens.plans.models.fitting import (
+    FIRST_TEST_LOAD,
+    Learned,
+    ModelFolder,
+    split_of,
+    with_prediction,
+)
 from chatterlens.sources.profiles import load_profiles
 from chatterlens.sources.tweets import load_tweets, real_tweets
 from chatterlens.storage.scratch import Scratch, fresh_folder, materialise
 
-FIRST_TEST_LOAD = date(2024, 4, 15)
-
 
 def learn_favourites(
     tweets: DataFrame, profiles: DataFrame, folder: str, test_from: date = FIRST_TEST_LOAD

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from chatterlens.operators.joins import lookup_join
 from chatterlens.operators.ordering import with_position
 from chatterlens.operators.ranking import top_per_group
-from chatterlens.plans.models.popularity import FIRST_TEST_LOAD
 from chatterlens.plans.models.fitting import (
+    FIRST_TEST_LOAD,
     SEED,
     Learned,
     ModelFolder,
@@ -31,6 +31,7 @@ from chatterlens.sources.tweets import load_tweets, real_tweets
 from chatterlens.storage.scratch import Scratch, fresh_folder, materialise
 
 _EVERYONE = -1
+_PLACES_PER_BLOCK = 1_000
 _USE = ["handle", "hashtag"]
 
 
@@ -60,7 +61,8 @@ def learn_recommendations(
             )
         )
         tastes = with_prediction(store.fit(stages, authors), authors, default=0)
-        authors = scratch.save(tastes.select("handle", "n_used", F.col("prediction").alias("taste")))
+        taste = F.col("prediction").alias("taste")
+        authors = scratch.save(tastes.select("handle", "n_used", taste))
         rankings = _rank_hashtags(used, authors, n_tastes)
         picks = scratch.save(_first_unused(rankings, authors, used, k))
         own = picks.where(F.col("taste") != _EVERYONE).select("handle", "rank", "hashtag", "score")
@@ -96,11 +98,17 @@ def _rank_hashtags(used: DataFrame, authors: DataFrame, n_tastes: int) -> DataFr
 
 
 def _first_unused(rankings: DataFrame, authors: DataFrame, used: DataFrame, k: int) -> DataFrame:
-    """Each author's first ``k`` unused hashtags in its taste's ranking, and in everyone's."""
+    """Each author's first ``k`` unused hashtags in its taste's ranking, and in everyone's.
+
+    The places to look at are dealt to the tasks in blocks, since one author may need very many.
+    """
+    first, last = F.col("first"), F.col("n_used") + k
+    block = F.sequence(first, F.least(first + _PLACES_PER_BLOCK - 1, last))
     places = (
-        authors.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("n_used") + k)))
-        .drop("n_used")
+        authors.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
+        .repartition("handle", "first")
+        .withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+        .select("handle", "taste", F.explode(block).alias("position"))
     )
     candidates = lookup_join(places, rankings, ["taste", "position"], spread_by=["handle"])
     unused = candidates.join(used, _USE, "left_anti")

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.functions.text import words
+from chatterlens.functions.text import without, words
 from chatterlens.functions.values import constant, sums, total
 from chatterlens.operators.graph.edges import with_end_values
 from chatterlens.operators.joins import lookup_join, with_group_values
@@ -21,34 +21,33 @@ from chatterlens.sources.corpus import load_corpus
 from chatterlens.sources.parameters import load_search_terms
 from chatterlens.storage.scratch import Scratch, materialise
 
+MIN_DEVIATIONS = 1.5
+
 
 def find_related_words(
-    corpus: DataFrame, terms: Iterable[str], k: int = 10, window: int = 3, min_count: int = 2
+    corpus: DataFrame, terms: Iterable[str], k: int = 10, window: int = 3
 ) -> DataFrame:
     """For each term, the ``k`` most similar words that a search for it does not already find.
 
-    A term stands for its words, so one without a word that the corpus uses has no rows. Words
-    keep company if they stand at most ``window`` places apart at least ``min_count`` times.
+    A term stands for its words, so one without a word that the corpus uses has no rows. A word's
+    company is the words at most ``window`` places away.
     """
     spark = corpus.sparkSession
     listed = F.explode(constant(sorted(set(terms)), "array<string>")).alias("term")
     term_words = spark.range(1).select(listed).withColumn("word", F.explode(words("term")))
     with Scratch(spark) as scratch:
-        described = scratch.save(_describe_words(corpus, window, min_count, scratch))
-        searched = described.join(F.broadcast(term_words), "word").groupBy("term", "context")
-        searched = with_group_values(
-            scratch.save(searched.agg(*sums("weight"))), ["term"], ["context"], norm=_norm()
-        ).select("term", "context", (F.col("weight") / F.col("norm")).alias("term_weight"))
+        described = scratch.save(_describe_words(corpus, window, scratch))
+        searched = scratch.save(_describe_terms(term_words, described, scratch))
         similar = (
-            lookup_join(described, scratch.save(searched), ["context"], spread_by=["word"])
+            lookup_join(described, searched, ["context"], spread_by=["word"])
             .groupBy("term", "word")
             .agg(F.sum(F.col("weight") * F.col("term_weight")).alias("product"))
-            .where(~F.col("word").contains(F.regexp_replace(F.lower("term"), "'", "")))
-            .join(F.broadcast(term_words), ["term", "word"], "left_anti")
             .join(described.groupBy("word").agg(_norm().alias("norm")), "word")
             .withColumn("similarity", F.col("product") / F.col("norm"))
         )
-        best = top_per_group(similar, ["term"], [F.desc("similarity"), "word"], k)
+        is_found = F.col("word").contains(without(F.lower("term"), "'"))
+        new = similar.join(term_words, ["term", "word"], "left_anti").where(~is_found)
+        best = top_per_group(new, ["term"], [F.desc("similarity"), "word"], k)
         return materialise(best.select("term", "rank", "word", "similarity"))
 
 
@@ -58,8 +57,11 @@ def related_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_related_words(load_corpus(spark, data_dir), terms)
 
 
-def _describe_words(corpus: DataFrame, window: int, min_count: int, scratch: Scratch) -> DataFrame:
-    """``word``, ``context`` and ``weight``, where the two meet more often than by chance."""
+def _describe_words(corpus: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """``word``, ``context`` and ``weight``, where the two meet clearly more often than by chance.
+
+    One is added to the number of chance meetings, so that rare words do not get huge weights.
+    """
     ends = ("first", "second")
     meetings = scratch.save(
         corpus.select("words", F.posexplode("words").alias("place", "first"))
@@ -69,18 +71,25 @@ def _describe_words(corpus: DataFrame, window: int, min_count: int, scratch: Scr
     )
     parties = meetings.select(F.explode(F.array("src", "dst")).alias("node"), "n")
     totals, measured = scratch.save_measured(parties.groupBy("node").agg(*sums("n")), n=total("n"))
-    by_chance = F.col("src_n") / max(measured["n"], 1) * F.col("dst_n")
+    n, by_chance = F.col("n"), F.col("src_n") / max(measured["n"], 1) * F.col("dst_n") + 1
+    repeated = meetings.where((n > 1 + MIN_DEVIATIONS) & (F.col("src") != F.col("dst")))
     both_ways = F.array(
         F.struct(F.col("src").alias("word"), F.col("dst").alias("context")),
         F.struct(F.col("dst").alias("word"), F.col("src").alias("context")),
     )
     return (
-        with_end_values(meetings.where(F.col("n") >= min_count), totals, "n")
-        .withColumn("weight", F.log(F.col("n") / (by_chance + 1)))
-        .where(F.col("weight") > 0)
-        .select(F.inline(both_ways), "weight")
+        with_end_values(repeated, totals, "n")
+        .where(n > by_chance + MIN_DEVIATIONS * F.sqrt(by_chance))
+        .select(F.inline(both_ways), F.log(n / by_chance).alias("weight"))
     )
 
 
+def _describe_terms(term_words: DataFrame, described: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sum of the descriptions of a term's words, scaled to length 1."""
+    summed = described.join(term_words, "word").groupBy("term", "context").agg(*sums("weight"))
+    scaled = with_group_values(scratch.save(summed), ["term"], ["context"], norm=_norm())
+    return scaled.select("term", "context", (F.col("weight") / F.col("norm")).alias("term_weight"))
+
+
 def _norm() -> Column:
     return F.sqrt(F.sum(F.col("weight") ** 2))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.times import SECONDS_PER_DAY
@@ -20,7 +20,7 @@ CUT_OFF = datetime(2023, 10, 1, tzinfo=timezone.utc)
 HORIZON = timedelta(days=90)
 TRAINING_PERIODS = 3
 
-_FEATURES = ["log_posts", "log_month_posts", "log_quarter_posts", "log_idle_days", "log_age_days"]
+_MEASURES = ("n_posts", "month_posts", "quarter_posts", "idle_days", "age_days", "missed_posts")
 
 
 def learn_returns(
@@ -34,7 +34,7 @@ def learn_returns(
     store = ModelFolder(posts.sparkSession, folder)
     cut_offs = [cut_off - period * horizon for period in range(TRAINING_PERIODS + 1)]
     stages = [
-        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=[f"log_{name}" for name in _MEASURES], outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4),
     ]
     returned = F.col("returned")
@@ -59,28 +59,30 @@ def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _users_at(posts: DataFrame, cut_offs: Sequence[datetime], horizon: timedelta) -> DataFrame:
     """Each user's past as seen from each cut-off, and whether a post followed, in one pass."""
-    created, cut_off = F.col("created"), F.col("cut_off")
-    seconds_after = (F.unix_millis(created) - F.unix_millis(cut_off)) / 1000
+    seconds_after = (F.unix_millis("created") - F.unix_millis("cut_off")) / 1000
     in_horizon = (seconds_after >= 0) & (seconds_after < horizon.total_seconds())
-    past = F.when(seconds_after < 0, created)
     days_ago = F.when(seconds_after < 0, -seconds_after / SECONDS_PER_DAY)
-    features = (
-        F.count(past),
-        F.count_if(days_ago <= 30),
-        F.count_if(days_ago <= 90),
-        F.min(days_ago),
-        F.max(days_ago),
-    )
     return (
         real_posts(posts)
         .select("user_id", "created")
         .withColumn("cut_off", F.explode(F.lit(list(cut_offs))))
         .groupBy("user_id", "cut_off")
         .agg(
-            F.count(past).alias("n_posts"),
-            F.max(past).alias("last_post"),
             F.bool_or(in_horizon).alias("returned"),
-            *(F.log1p(value).alias(name) for name, value in zip(_FEATURES, features, strict=True)),
+            F.max(F.when(seconds_after < 0, F.col("created"))).alias("last_post"),
+            F.count(days_ago).alias("n_posts"),
+            F.count_if(days_ago <= 30).alias("month_posts"),
+            F.count_if(days_ago <= 90).alias("quarter_posts"),
+            F.min(days_ago).alias("idle_days"),
+            F.max(days_ago).alias("age_days"),
         )
         .where(F.col("n_posts") > 0)
+        .withColumn("missed_posts", _missed_posts())
+        .withColumns({f"log_{name}": F.log1p(name) for name in _MEASURES})
     )
+
+
+def _missed_posts() -> Column:
+    """The posts that a user would have written since the last one, at the earlier pace."""
+    active_days = F.col("age_days") - F.col("idle_days")
+    return F.col("idle_days") * F.col("n_posts") / (active_days + 30)

@@ -1,4 +1,8 @@
-"""Conversations: each tweet traced up its chain of replies."""
+"""Conversations: each tweet traced up its chain of replies.
+
+A tweet is taken as on its first line. It can only answer a tweet with a smaller id that is
+present, so there are no cycles, and a reply to itself or to a missing tweet begins a conversation.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +12,52 @@ from pyspark.sql import functions as F
 from chatterlens.operators.graph.forests import find_roots
 from chatterlens.operators.joins import with_group_values
 from chatterlens.sources.tweets import load_tweets, real_tweets
+from chatterlens.storage.scratch import materialise
 
 
 def trace_replies(tweets: DataFrame) -> DataFrame:
-    """``tweet_id``, ``root_id``, ``depth`` and ``thread_size``, going by each tweet's first line.
-
-    A tweet can only answer one with a smaller id that is present, so there are no cycles, and a
-    reply to itself or to a missing tweet begins a thread of its own.
-    """
-    earlier = F.when(F.col("reply_to") < F.col("tweet_id"), F.col("reply_to"))
-    parents = (
-        real_tweets(tweets)
-        .dropna(subset=["tweet_id"])
-        .groupBy(F.col("tweet_id").alias("node"))
-        .agg(F.min_by(earlier, "line_id").alias("parent"))
-    )
-    sized = with_group_values(find_roots(parents), ["root"], ["node"], thread_size=F.count("*"))
-    return sized.select(
+    """``tweet_id``, ``root_id``, ``depth`` and ``thread_size`` of every tweet that has an id."""
+    roots = find_roots(_first_lines(tweets))
+    return with_group_values(roots, ["root"], ["node"], thread_size=F.count("*")).select(
         F.col("node").alias("tweet_id"), F.col("root").alias("root_id"), "depth", "thread_size"
     )
 
 
+def summarise_conversations(tweets: DataFrame) -> DataFrame:
+    """For each tweet that drew replies: its author, and the size, depth and span of the talk."""
+    nodes = _first_lines(tweets, "handle", "created")
+    return (
+        nodes.join(find_roots(nodes.select("node", "parent")), "node")
+        .groupBy(F.col("root").alias("root_id"))
+        .agg(
+            F.min_by("handle", "depth").alias("starter"),
+            F.count("*").alias("n_tweets"),
+            F.count_distinct("handle").alias("n_handles"),
+            F.max("depth").alias("max_depth"),
+            F.min("created").alias("first_at"),
+            F.max("created").alias("last_at"),
+        )
+        .where(F.col("n_tweets") > 1)
+    )
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every tweet up its reply chain to the tweet that began the conversation."""
     return trace_replies(load_tweets(spark, data_dir))
+
+
+def conversation_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each conversation: who began it, who joined in, and how long it ran."""
+    return summarise_conversations(load_tweets(spark, data_dir))
+
+
+def _first_lines(tweets: DataFrame, *columns: str) -> DataFrame:
+    """A stored table with each tweet's id as ``node``, its ``parent`` and the other columns."""
+    earlier = F.when(F.col("reply_to") < F.col("tweet_id"), F.col("reply_to"))
+    return materialise(
+        real_tweets(tweets)
+        .dropna(subset=["tweet_id"])
+        .withColumn("parent", earlier)
+        .groupBy(F.col("tweet_id").alias("node"))
+        .agg(*(F.min_by(name, "line_id").alias(name) for name in ("parent", *columns)))
+    )

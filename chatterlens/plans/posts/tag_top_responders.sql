@@ -1,17 +1,11 @@
 -- The five users who respond most under each tag.
-WITH latest AS (
-    SELECT post_id, regexp_extract_all(arg_max(text, place), '&lt;([^&]+)&gt;', 1) AS tags
-    FROM thread_events
-    WHERE type_id IN ('3', '6') AND text IS NOT NULL
-    GROUP BY post_id
-)
 SELECT
     tag,
     (row_number() OVER (PARTITION BY tag ORDER BY count(*) DESC, user_id))::INT AS rank,
     user_id,
     count(*) AS n_responses,
     (sum(count(*)) OVER (PARTITION BY tag))::BIGINT AS tag_responses
-FROM (SELECT post_id, unnest(list_distinct(tags)) AS tag FROM latest)
+FROM thread_tags
 JOIN thread_events USING (post_id)
 WHERE type_id = '2' AND user_id IS NOT NULL
 GROUP BY tag, user_id

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.values import first_true
 from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.quantiles import describe
 from chatterlens.operators.ranking import first_per_key, last_per_key, top_per_group
 from chatterlens.sources.posts import (
     CLOSED,
@@ -66,34 +67,15 @@ def current_state(posts: DataFrame) -> DataFrame:
 
 def response_times(posts: DataFrame) -> DataFrame:
     """For each thread's first question: its responses from others, and the wait for the first."""
-    events = materialise(thread_events(posts.where(is_type(QUESTION, RESPONSE))))
-    questions = first_per_key(events.where(is_type(QUESTION)), ["post_id"], _ORDER).select(
-        "post_id", F.col("user_id").alias("asker"), F.col("created").alias("asked_at")
-    )
-    by_asker = F.coalesce(F.col("user_id") == F.col("asker"), F.lit(False))
-    answered = (
-        lookup_join(events.where(is_type(RESPONSE)), questions, ["post_id"], ["line_id"])
-        .where((F.col("created") >= F.col("asked_at")) & ~by_asker)
-        .groupBy("post_id")
-        .agg(
-            F.count("*").alias("n_responses"),
-            F.min_by("user_id", F.struct(*_ORDER)).alias("first_responder"),
-            F.min(F.unix_millis("created") - F.unix_millis("asked_at")).alias("wait_ms"),
-        )
-    )
-    return questions.join(answered, "post_id", "left").fillna({"n_responses": 0})
+    return _waits(materialise(thread_events(posts.where(is_type(QUESTION, RESPONSE)))))
 
 
 def top_responders(posts: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` users with the most responses under each tag, going by a thread's latest tags."""
-    tags = F.array_distinct(F.regexp_extract_all("text", F.lit(_TAG), 1))
-    relevant = posts.where(is_type(RESPONSE, TAGS, TAGS_EDIT))
-    events = materialise(thread_events(relevant, F.when(~is_type(RESPONSE), tags).alias("tags")))
-    tagged = events.dropna(subset=["tags"]).select("post_id", *_ORDER, "tags")
-    latest_tags = last_per_key(tagged, ["post_id"], _ORDER).drop(*_ORDER)
+    events = _events_with_tags(posts, RESPONSE)
     responses = events.where(is_type(RESPONSE)).dropna(subset=["user_id"]).drop("tags")
     counts = materialise(
-        lookup_join(responses, latest_tags, ["post_id"], ["line_id"])
+        lookup_join(responses, _latest_tags(events), ["post_id"], ["line_id"])
         .select(F.explode("tags").alias("tag"), "user_id")
         .groupBy("tag", "user_id")
         .agg(F.count("*").alias("n_responses"))
@@ -103,6 +85,20 @@ def top_responders(posts: DataFrame, k: int = 5) -> DataFrame:
     return best.join(totals, "tag").select("tag", "rank", "user_id", "n_responses", "tag_responses")
 
 
+def answer_rates(posts: DataFrame) -> DataFrame:
+    """Per tag: its questions, those answered by someone else, and their exact median wait."""
+    events = _events_with_tags(posts, QUESTION, RESPONSE)
+    tagged = _waits(events).join(_latest_tags(events), "post_id")
+    waits = materialise(tagged.select(F.explode("tags").alias("tag"), "wait_ms"))
+    counts = waits.groupBy("tag").agg(
+        F.count("*").alias("n_questions"),
+        F.count("wait_ms").alias("n_answered"),
+        (F.count("wait_ms") / F.count("*")).alias("answered_share"),
+    )
+    medians = describe(waits, ["tag"], "wait_ms").select("tag", "median")
+    return counts.join(medians.withColumnRenamed("median", "median_wait_ms"), "tag", "left")
+
+
 def thread_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the post history into one stored current row per thread."""
     state = current_state(load_posts(spark, data_dir))
@@ -119,6 +115,43 @@ def tag_top_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_responders(load_posts(spark, data_dir))
 
 
+def tag_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show under which tags questions go unanswered or wait long."""
+    return answer_rates(load_posts(spark, data_dir))
+
+
+def _waits(events: DataFrame) -> DataFrame:
+    asked = events.where(is_type(QUESTION)).select("post_id", "user_id", *_ORDER)
+    questions = first_per_key(asked, ["post_id"], _ORDER).select(
+        "post_id", F.col("user_id").alias("asker"), F.col("created").alias("asked_at")
+    )
+    by_asker = F.coalesce(F.col("user_id") == F.col("asker"), F.lit(False))
+    answered = (
+        lookup_join(events.where(is_type(RESPONSE)), questions, ["post_id"], ["line_id"])
+        .where((F.col("created") >= F.col("asked_at")) & ~by_asker)
+        .groupBy("post_id")
+        .agg(
+            F.count("*").alias("n_responses"),
+            F.min_by("user_id", F.struct(*_ORDER)).alias("first_responder"),
+            F.min(F.unix_millis("created") - F.unix_millis("asked_at")).alias("wait_ms"),
+        )
+    )
+    return questions.join(answered, "post_id", "left").fillna({"n_responses": 0})
+
+
+def _events_with_tags(posts: DataFrame, *type_ids: str) -> DataFrame:
+    """A stored table of the lines of some types, and of those that set a thread's ``tags``."""
+    tags = F.array_distinct(F.regexp_extract_all("text", F.lit(_TAG), 1))
+    sets_tags = is_type(TAGS, TAGS_EDIT)
+    relevant = posts.where(sets_tags | is_type(*type_ids))
+    return materialise(thread_events(relevant, F.when(sets_tags, tags).alias("tags")))
+
+
+def _latest_tags(events: DataFrame) -> DataFrame:
+    tagged = events.dropna(subset=["tags"]).select("post_id", *_ORDER, "tags")
+    return last_per_key(tagged, ["post_id"], _ORDER).drop(*_ORDER)
+
+
 def _place_if(condition: Column) -> Column:
     """A line's place in its thread, or null, which ``min_by`` and ``max_by`` pass over."""
     return F.when(condition, F.struct(*_ORDER))

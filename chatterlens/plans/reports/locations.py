@@ -79,7 +79,8 @@ def run_location_bin_texts(
 ) -> Report:
     """Write ``location<TAB>bin_text`` and two blank lines per piece to the output ``bins``."""
     report = ReportWriter(spark, "location_bin_texts", output)
-    pieces = materialise(concatenate_bins(bin_lines(*_read_inputs(spark, report, tweets, profiles))))
+    binned = bin_lines(*_read_inputs(spark, report, tweets, profiles))
+    pieces = materialise(concatenate_bins(binned))
     fields = ["location", F.concat("bin_text", F.lit("\n\n"))]
     report.write(pieces, fields, ["location", "piece"], BINS_OUTPUT)
     return report.publish(pieces)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.plans.reports import (
@@ -21,7 +23,7 @@ from chatterlens.plans.reports import (
 )
 from chatterlens.sources.tables import Paths, check_input, table_path
 from chatterlens.storage.files import SharedPath
-from chatterlens.storage.reports import Report, read_receipt
+from chatterlens.storage.reports import Receipt, Report, read_receipt
 from chatterlens.storage.scratch import fresh_folder
 
 _log = logging.getLogger(__name__)
@@ -48,6 +50,10 @@ class ReportJob:
     inputs: tuple[str, ...]
     parameters: tuple[str, ...] = ()
 
+    def select(self, arguments: ReportArguments) -> dict[str, object]:
+        """The arguments that this job takes, by name."""
+        return {name: getattr(arguments, name) for name in self.inputs + self.parameters}
+
 
 _EXPORTS = ("tweets", "profiles")
 
@@ -71,12 +77,17 @@ _ACCOUNT = pa.schema([("output", pa.string()), ("n_records", pa.int64())])
 
 
 def run_reports(
-    spark: SparkSession, arguments: ReportArguments, output: str, jobs: Sequence[str] = FULL_RUN
+    spark: SparkSession,
+    arguments: ReportArguments,
+    output: str,
+    jobs: Sequence[str] = FULL_RUN,
+    at_once: int = 4,
 ) -> DataFrame:
     """Run ``jobs``, each into ``<output>/<job>``, and list every output with its ``n_records``.
 
     Nothing is written until the arguments and inputs of all the jobs have been checked. A job
-    whose report is already complete is not run again, and its receipt gives its counts.
+    whose report is already complete is not run again, and its receipt gives its counts. Running
+    ``at_once`` jobs side by side keeps the cluster busy during each one's small final stages.
     """
     for name in jobs:
         _check(spark, name, arguments)
@@ -85,10 +96,14 @@ def run_reports(
     for name in unfinished:
         SharedPath(spark, f"{output}/{name}").require_absent()
     _log.info("%d of %d reports are still to be written", len(unfinished), len(receipts))
-    for name in unfinished:
+
+    def run(name: str) -> Receipt:
         job = JOBS[name]
-        given = {field: getattr(arguments, field) for field in job.inputs + job.parameters}
-        receipts[name] = job.run(spark, output=f"{output}/{name}", **given).receipt
+        return job.run(spark, output=f"{output}/{name}", **job.select(arguments)).receipt
+
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run), name) for name in unfinished]
+    receipts.update(zip(unfinished, (finished.result() for finished in runs), strict=True))
     account = [
         {"output": name, "n_records": n_records}
         for receipt in receipts.values()
@@ -114,7 +129,7 @@ def _check(spark: SparkSession, name: str, arguments: ReportArguments) -> None:
     if name not in JOBS:
         raise ValueError(f"unknown report {name!r}; choose from {', '.join(JOBS)}")
     job = JOBS[name]
-    missing = [field for field in job.inputs + job.parameters if getattr(arguments, field) is None]
+    missing = [field for field, value in job.select(arguments).items() if value is None]
     if missing:
         raise ValueError(f"{name} needs {' and '.join(missing)}")
     for field in job.inputs:

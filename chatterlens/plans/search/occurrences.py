@@ -12,7 +12,7 @@ from chatterlens.storage.scratch import materialise
 
 
 def count_handle_occurrences(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each profile handle: the raw lines that contain it, its own among them, and their authors."""
+    """Per profile handle: the raw lines that contain it, its own among them, and their authors."""
     needles = materialise(profile_handles(profiles).withColumnRenamed("handle", "needle"))
     lines = tweets.select("line_id", F.col("handle").alias("author"), "line")
     counts = (

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.text import alnum_word_count, word_count
 from chatterlens.functions.times import utc_day
+from chatterlens.functions.values import total
 from chatterlens.operators.ordering import with_running_totals
 from chatterlens.operators.ranking import first_per_key
 from chatterlens.plans.reports.buckets import activity_bucket
 from chatterlens.plans.reports.favourites import TOP_TWEETS, most_favourited
 from chatterlens.sources.handles import load_handles
 from chatterlens.sources.profiles import homes, in_cohort, load_profiles, real_profiles
-from chatterlens.sources.tweets import load_tweets, parse_tweets, real_tweets
+from chatterlens.sources.tweets import dated_tweets, load_tweets, parse_tweets, real_tweets
 from chatterlens.storage.scratch import materialise
 
 EARLIER_RUN = date(2024, 4, 1)
@@ -96,6 +97,33 @@ def bucket_changes(tweets: DataFrame, profiles: DataFrame, since: date = EARLIER
     ).where(F.col("old_bucket") != F.col("new_bucket"))
 
 
+def follower_changes(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Followers at a handle's first and last count, if on different days, and the tweets between.
+
+    A day's last line holds its count. Tweets are counted per day before they meet the profiles.
+    """
+    load_date, line_id = F.col("load_date"), F.col("line_id")
+    counted = (
+        real_profiles(profiles)
+        .where(F.col("followers") >= 0)
+        .groupBy("handle")
+        .agg(
+            F.min(load_date).alias("first_load"),
+            F.max(load_date).alias("last_load"),
+            F.min_by("followers", F.struct(load_date, -line_id)).alias("first_followers"),
+            F.max_by("followers", F.struct(load_date, line_id)).alias("last_followers"),
+        )
+        .where(F.col("first_load") < F.col("last_load"))
+        .withColumn("growth", F.col("last_followers") - F.col("first_followers"))
+    )
+    between = (F.col("day") >= F.col("first_load")) & (F.col("day") < F.col("last_load"))
+    return (
+        counted.join(dated_tweets(tweets).groupBy("handle", "day").count(), "handle", "left")
+        .groupBy(*counted.columns)
+        .agg(total(F.when(between, F.col("count"))).alias("n_tweets"))
+    )
+
+
 def handle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every author's word counts, favourites, active span, home and cohort mark."""
     return score_authors(load_tweets(spark, data_dir), load_profiles(spark, data_dir))
@@ -119,6 +147,11 @@ def activity_bucket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_changes(load_tweets(spark, data_dir), profiles)
 
 
+def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each handle's change in followers beside how much it tweeted meanwhile."""
+    return follower_changes(load_tweets(spark, data_dir), load_profiles(spark, data_dir))
+
+
 def _sightings(tweets: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
     """Tweets and profiles in one table, so that one aggregation does the work of an outer join."""
     tweeted = real_tweets(tweets).select("handle", *columns, F.lit(True).alias("is_tweet"))

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import constant
-from chatterlens.plans.reports.cohort import activity_by_handle, cohort_measures
+from chatterlens.plans.reports.cohort import (
+    activity_by_handle,
+    cohort_measures,
+    cohort_members,
+    member_activity,
+)
 from chatterlens.sources.parameters import load_cohort_markers
 from chatterlens.sources.profiles import load_profiles, real_profiles
 from chatterlens.sources.tweets import load_tweets, real_tweets
@@ -38,7 +44,29 @@ def compare_cohorts(
     )
 
 
+def compare_cohort_rules(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The Georgia report under each way of choosing and counting members that finds a tweet.
+
+    ``searched`` is the profile column that must hold a marker, and ``counted_once`` says whether
+    repeated profiles are ignored. The tweets are read once for all four rules.
+    """
+    rules = [
+        cohort_members(profiles, column=searched, distinct=once).withColumns(
+            {"searched": F.lit(searched), "counted_once": F.lit(once)}
+        )
+        for searched in ("line", "location_raw")
+        for once in (False, True)
+    ]
+    activity = member_activity(tweets, reduce(DataFrame.unionByName, rules))
+    return activity.groupBy("searched", "counted_once").agg(*cohort_measures())
+
+
 def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tweeting averages across all the configured cohorts."""
     tweets, profiles = load_tweets(spark, data_dir), load_profiles(spark, data_dir)
     return compare_cohorts(tweets, profiles, load_cohort_markers(spark, data_dir))
+
+
+def cohort_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far names like MEGA and repeated profiles move the Georgia cohort's averages."""
+    return compare_cohort_rules(load_tweets(spark, data_dir), load_profiles(spark, data_dir))

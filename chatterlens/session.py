@@ -6,11 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. UTC makes printed times match the exports, and recording the Python
-# line behind every column operation would double the time taken to build a plan.
+# No result depends on these. UTC makes printed times match the exports, recording the Python line
+# behind every column operation slows the building of plans, and RocksDB keeps stream state on disk.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

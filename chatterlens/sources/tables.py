@@ -56,7 +56,7 @@ def check_input(spark: SparkSession, paths: Paths) -> None:
     """Raise unless :func:`read_lines` would find something to read at each of the paths."""
     _are_tables(paths)
     for path in _as_list(paths):
-        if not SharedPath(spark, path).matches_anything():
+        if SharedPath(spark, path).last_match() is None:
             raise FileNotFoundError(f"input does not exist: {path}")
 
 

@@ -28,9 +28,10 @@ class SharedPath:
         """Whether a file or folder has exactly this path."""
         return self._fs.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a glob pattern, names a file or folder."""
-        return bool(self._fs.globStatus(self._path))
+    def last_match(self) -> SharedPath | None:
+        """The last path, in name order, that this glob pattern names."""
+        matches = self._fs.globStatus(self._path)
+        return SharedPath(self._spark, matches[-1].getPath().toString()) if matches else None
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

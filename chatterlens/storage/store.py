@@ -21,6 +21,8 @@ from chatterlens.storage.layout import Table
 from chatterlens.storage.scratch import Scratch
 from chatterlens.storage.tables import conform, empty_table
 
+MAX_FOLDERS_PER_PART = 64
+
 _PART = "part"
 
 
@@ -30,9 +32,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = SharedPath(spark, folder)
-        versions = self._folder / "versions"
-        latest = max((name for name in versions.names() if name.endswith(".json")), default=None)
-        state = (versions / latest).read_json() if latest else {}
+        latest = (self._folder / "versions/*.json").last_match()
+        state = latest.read_json() if latest else {}
         self.version: int = state.get("version", 0)
         self.progress: dict[str, Any] = state.get("progress", {})
         self._writes: dict[str, dict[str, list[str]]] = state.get("tables", {})
@@ -54,6 +55,19 @@ class Store:
             return empty_table(self._spark, table.schema)
         return self._spark.read.schema(table.schema).parquet(*folders)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that this version does not use, for a retention job to remove.
+
+        They are still needed by readers of older versions, and by any update that is under way.
+        """
+        return [
+            f"{self._folder}/{name}/{write}/{_PART}={part}"
+            for name, current in self._writes.items()
+            for write in (self._folder / name).names()
+            for part in sorted(_parts_in(self._folder / f"{name}/{write}"))
+            if write not in current.get(part, [])
+        ]
+
 
 class Update(Store):
     """A store being changed. It reads its own writes, which nobody else sees until published."""
@@ -68,21 +82,18 @@ class Update(Store):
         return staged, set(found["parts"])
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
-        """Add rows and return the parts that got some. A large part is written by many tasks."""
-        write = uuid.uuid4().hex
-        target = self._folder / f"{table.name}/{write}"
-        divided = conform(rows, table.schema).withColumn(_PART, table.part())
-        divided.hint("rebalance", _PART).write.partitionBy(_PART).parquet(str(target))
-        parts = {name.partition("=")[2] for name in target.names() if name.startswith(_PART)}
-        for part in parts:
-            self._writes.setdefault(table.name, {}).setdefault(part, []).append(write)
+        """Add rows and return the parts that got some. Much appended parts are compacted."""
+        parts = self._write(table, rows)
+        scattered = {p for p in parts if len(self._writes[table.name][p]) > MAX_FOLDERS_PER_PART}
+        if scattered:
+            self.replace(table, scattered, self.read(table, scattered))
         return parts
 
     def replace(self, table: Table, parts: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the given parts."""
         for part in parts:
             self._writes.get(table.name, {}).pop(part, None)
-        self.append(table, rows)
+        self._write(table, rows)
 
     def merge(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -109,10 +120,12 @@ class Update(Store):
         """Append those of ``rows``, unique by ``key``, that are not stored yet, and return them.
 
         The key must determine the part, because only the parts that rows fall in are searched.
+        Those are first narrowed to the arriving keys, so a small batch does not shuffle them.
         """
         new, parts = self.stage(table, rows)
         if parts.intersection(self.parts(table)):
-            new = self.scratch.save(new.join(self.read(table, parts), list(key), "left_anti"))
+            known = self.read(table, parts).join(new, list(key), "left_semi")
+            new = self.scratch.save(new.join(known, list(key), "left_anti"))
         self.append(table, new)
         return new
 
@@ -125,6 +138,17 @@ class Update(Store):
         )
         pending.rename(self._folder / f"versions/{self.version:012d}.json")
 
+    def _write(self, table: Table, rows: DataFrame) -> set[str]:
+        """The rebalance hint gives a small part one file, and a large part many tasks."""
+        write = uuid.uuid4().hex
+        target = self._folder / f"{table.name}/{write}"
+        divided = conform(rows, table.schema).withColumn(_PART, table.part())
+        divided.hint("rebalance", _PART).write.partitionBy(_PART).parquet(str(target))
+        parts = _parts_in(target)
+        for part in parts:
+            self._writes.setdefault(table.name, {}).setdefault(part, []).append(write)
+        return parts
+
 
 @contextmanager
 def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
@@ -133,3 +157,7 @@ def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
         update = Update(spark, folder, scratch)
         yield update
         update.publish()
+
+
+def _parts_in(write: SharedPath) -> set[str]:
+    return {name.partition("=")[2] for name in write.names() if name.startswith(f"{_PART}=")}

@@ -58,7 +58,8 @@ def alerts_job(tweet_lines: DataFrame, threshold: int = THRESHOLD) -> StreamJob:
         counts = tweets.groupBy(*_HANDLE_DAY).agg(F.count("*").alias("n_tweets"))
         first = top_per_group(tweets, _HANDLE_DAY, ["created"], needed)
         times = first.select(*_HANDLE_DAY, F.array("created").alias("earliest"))
-        days = store.merge(HANDLE_DAYS, counts.unionByName(times, allowMissingColumns=True), combine)
+        changes = counts.unionByName(times, allowMissingColumns=True)
+        days = store.merge(HANDLE_DAYS, changes, combine)
         busy = store.read(HANDLE_DAYS, days).where(F.col("n_tweets") > threshold)
         store.upsert(ALERTS, busy.withColumn("crossed_at", F.array_max("earliest")), _HANDLE_DAY)
 

@@ -28,7 +28,9 @@ COHORT_DAYS = Table(
     "avg_words bigint",
     by_month("day"),
 )
-LOCATION_DAYS = Table("location_days", "day date, location string, n_tweets bigint", by_column("day"))
+LOCATION_DAYS = Table(
+    "location_days", "day date, location string, n_tweets bigint", by_column("day")
+)
 LOCATION_BOARD = Table(
     "location_board", "day date, rank int, location string, n_tweets bigint", by_month("day")
 )

@@ -40,7 +40,7 @@ class StreamJob:
                     self.apply_batch(update, batch)
                     update.progress["batch"] = number
             else:
-                raise RuntimeError(f"{folder} holds batch {applied}, but its checkpoint is at {number}")
+                raise RuntimeError(f"batch {number} cannot follow batch {applied} in {folder}")
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -74,8 +74,9 @@ def quick_replies_job(tweet_lines: DataFrame, within_seconds: int = SECONDS_PER_
         matches = as_replies.unionByName(match_replies(nearby, arrived, within_seconds))
         store.insert_new(QUICK_REPLIES, matches.distinct(), matches.columns)
 
-    tweets = dated_tweets(parse_tweets(tweet_lines)).dropna(subset=["tweet_id"])
-    return StreamJob(tweets.select("tweet_id", "handle", "created", "reply_to"), apply_batch, QUICK_REPLIES)
+    identified = dated_tweets(parse_tweets(tweet_lines)).dropna(subset=["tweet_id"])
+    tweets = identified.select("tweet_id", "handle", "created", "reply_to")
+    return StreamJob(tweets, apply_batch, QUICK_REPLIES)
 
 
 def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:

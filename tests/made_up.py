@@ -9,34 +9,62 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from random import Random
 
-HANDLES = ["ann", "anna", "Ann", "bob", "cy", "dee", "e", "ghost", "x_9", *(f"u{n}" for n in range(24))]
+HANDLES = "ann anna Ann bob cy dee e ghost x_9".split() + [f"u{n}" for n in range(24)]
 ODD_HANDLES = ['"ann"', " ann", "", "Handle", "handle", "é🙂", "a b", '"quillovar_wire"', "a.]^\\"]
-WORDS = [
-    *("the", "The", "other", "thethe", "of", "can't", "'", "a_b", "42", "x[0]", "c++", "a.b"),
-    *("axb", "café", "CAFÉ", "Kelvin", "🙂", "one,two", '"q"', "the\x0bend", "the\xa0end"),
-    *("tab\tthe", "feed\x0cthe", "10:30", "\\E", "～", "https://x.example/1"),
-]
+WORDS = (
+    "the The other thethe of can't ' a_b 42 x[0] c++ a.b axb café CAFÉ \u212aelvin 🙂 one,two "
+    '"q" the\x0bend the\xa0end tab\tthe feed\x0cthe 10:30 \\E \uff5e https://x.example/1'
+).split(" ")
 HASHTAGS = ["#a", "#A", "#b", "#c", "#d_1", "#e#f", "##g", "#", "#é"]
-LOCATIONS = ['"Atlanta, GA"', '"Macon, Georgia"', '"St. Louis, MO"', '"Paris, FR"', "London", '"1, 2"']
+LOCATIONS = [
+    '"Atlanta, GA"',
+    '"Macon, Georgia"',
+    '"St. Louis, MO"',
+    '"Paris, FR"',
+    "London",
+    '"1, 2"',
+]
 ODD_LOCATIONS = [
-    *("", r'"Café Town, GA"', r'"Up\town, X"', r'"Bad\u00g9, X"', r'"Cut, X\u00'),
-    *(r'"A\\u12, 🌳B"', r'"A\\\uzzzz, B"', r'"\"Q\"\/, "x\ud83cy"', '"End, X\\'),
+    "",
+    '"Caf\\u00e9 Town, \\u0047A"',
+    '"Up\\town, X"',
+    '"Bad\\u00g9, X"',
+    '"Cut, X\\u00',
+    '"A\\\\u12, \\ud83c\\udf33B"',
+    '"A\\\\\\uzzzz, B"',
+    '"\\"Q\\"\\/, \\u0022x\\ud83cy"',
+    '"End, X\\',
 ]
 TEXTS = [
-    *("how why", "Can't &amp; won't", "&lt;p&gt;It&#39;s&#xA;", "&amp;lt; &apos; &amp &zorp;"),
-    *("&#65;&#X62;&#0000067;&#x1F642;&#65535;&#65536;&#;&#x;&#1a;", "&Eacute;&AMP;&&lt;", "İx 🙂"),
-    *("", "ends with UserId=", "&#99999999999999999999;&#-5;"),
-]
-TAG_LISTS = ["&lt;sql&gt;&lt;c++&gt;", "&lt;sql&gt;&lt;sql&gt;&lt;SQL&gt;", "&lt;&gt;&lt;a&amp;b&gt;"]
-SEARCH_TERMS = [
-    *(("the", True), ("the", None), ("the", False), ("The", False), ("", True), (None, False)),
-    *(("a.b", True), ("c++", False), ("of the", True), ("café", False), ("🙂", None)),
-    *(("\\E", True), ("can't", None), ("nowhere", True), ("\x0b", True)),
+    "how why",
+    "Can't &amp; won't",
+    "&lt;p&gt;It&#39;s&#xA;",
+    "&amp;lt; &apos; &amp &zorp;",
+    "&#65;&#X62;&#0000067;&#x1F642;&#65535;&#65536;&#;&#x;&#1a;",
+    "&Eacute;&AMP;&&lt;",
+    "İx 🙂",
+    "",
+    "ends with UserId=",
+    "&#99999999999999999999;&#-5;",
 ]
-COHORT_MARKERS = [
-    *(("georgia", "GA"), ("georgia", "GA"), ("georgia", "Georgia"), ("saints", "St. ")),
-    *(("towns", "Atlanta"), ("towns", ""), ("draft", None), (None, "Paris"), ("nobody", "Qx")),
+TAG_LISTS = [
+    "&lt;sql&gt;&lt;c++&gt;",
+    "&lt;sql&gt;&lt;sql&gt;&lt;SQL&gt;",
+    "&lt;&gt;&lt;a&amp;b&gt;",
 ]
+TERMS_BY_CASE_SETTING = {
+    True: ["the", "", "a.b", "of the", "\\E", "nowhere", "\x0b"],
+    False: ["the", "The", None, "c++", "café"],
+    None: ["the", "🙂", "can't"],
+}
+MARKERS_BY_COHORT = {
+    "georgia": ["GA", "GA", "Georgia"],
+    "saints": ["St. "],
+    "towns": ["Atlanta", ""],
+    "draft": [None],
+    "nobody": ["Qx"],
+    None: ["Paris"],
+}
 
 
 def odd_tables(seed: int) -> dict[str, Sequence[tuple]]:
@@ -45,15 +73,15 @@ def odd_tables(seed: int) -> dict[str, Sequence[tuple]]:
     days = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 4, 1), date(2024, 4, 15)]
     dumps = [date(2023, 4, 1), date(2023, 7, 1), date(2023, 10, 1), date(2024, 1, 1)]
     files = ["a.txt", "b c+%41.txt", "_hidden", "x.gz", "", "é/[1]"]
-    prose = [_prose(rng) for _ in range(60)] + ["one\rtwo\r\nthree\n", "cr\r", *["﻿mark"] * 20]
+    prose = [_prose(rng) for _ in range(60)] + ["one\rtwo\r\nthree\n", "cr\r", *["\ufeffmark"] * 20]
     return {
         "tweet_lines": _line_table(rng, _tweets(rng), days, ["tweets.csv"]),
         "profile_lines": _line_table(rng, _profiles(rng), days, ["profiles.csv"]),
         "post_lines": _line_table(rng, _posts(rng), dumps, ["history.xml"]),
         "text_lines": _line_table(rng, prose, days, files),
         "documents": [*enumerate(prose), (-1, None)],
-        "search_terms": SEARCH_TERMS,
-        "cohort_markers": COHORT_MARKERS,
+        "search_terms": [(t, case) for case, ts in TERMS_BY_CASE_SETTING.items() for t in ts],
+        "cohort_markers": [(cohort, m) for cohort, ms in MARKERS_BY_COHORT.items() for m in ms],
     }
 
 
@@ -61,6 +89,10 @@ def _mostly(rng: Random, usual: object, odd: Sequence[object]) -> object:
     return usual if rng.random() < 0.88 else rng.choice(odd)
 
 
+def _a_third(rng: Random, hot: object, others: Sequence[object]) -> object:
+    return rng.choice([hot, *rng.sample(others, 2)])
+
+
 def _line_table(
     rng: Random, lines: list[str], load_dates: Sequence[date], files: Sequence[str]
 ) -> list[tuple]:
@@ -81,25 +113,28 @@ def _tweets(rng: Random) -> list[str]:
     lines = []
     starts = [datetime(2024, 3, 9, 22), datetime(2024, 3, 31, 22)]
     for _ in range(420):
-        handle = _mostly(rng, rng.choice(["quillovar_wire", *rng.sample(HANDLES, 2)]), ODD_HANDLES)
+        handle = _mostly(rng, _a_third(rng, "quillovar_wire", HANDLES), ODD_HANDLES)
         names = [f"@{name}" for name in rng.sample([*HANDLES, "nobody"], rng.choice([0, 0, 0, 1]))]
         text = " ".join([_prose(rng), *names * 2, *rng.sample(HASHTAGS, rng.randrange(4))])
-        created = rng.choice(starts) + timedelta(seconds=1800 * rng.randrange(16) + rng.randrange(2))
+        delay = timedelta(minutes=30 * rng.randrange(16), seconds=rng.randrange(2))
+        created = rng.choice(starts) + delay
+        bad_times = ["", "2024-02-30 10:00:00", "2024-03-09 24:00:00", f"{created} "]
         fields = [
             handle,
             _mostly(rng, text, ["", "Tweet", ",", " "]),
-            _mostly(rng, created, ["", "2024-02-30 10:00:00", "2024-03-09 24:00:00", f"{created} "]),
-            _mostly(rng, rng.randrange(14), ["", "+7", "007", "-1", " 5", "2147483648", "1.0", "٣"]),
+            _mostly(rng, created, bad_times),
+            _mostly(rng, rng.randrange(14), ["", "+7", "007", "-1", " 5", "2147483648", "٣"]),
             _mostly(rng, rng.randrange(150) * 10**13, ["", "x", "1" * 19, "-4", "9" * 18]),
             rng.choice(["", 10**13, rng.randrange(150) * 10**13]),
         ]
         lines.append(",".join(map(str, fields)))
     steady = [f"ten,on the dot,2024-03-10 08:0{minute}:00,1,," for minute in range(10)]
-    return [*lines, *steady, "Handle,Tweet,Created,Favs,Id,ReplyTo", "ann,short,row", "bob", ",,,,,"]
+    no_tweets = ["Handle,Tweet,Created,Favs,Id,ReplyTo", "ann,short,row", "bob", ",,,,,"]
+    return [*lines, *steady, *no_tweets, "cy,a fraction,,1.0,,"]
 
 
 def _profiles(rng: Random) -> list[str]:
-    listed = [h for h in [*HANDLES, *ODD_HANDLES, "quillovar_wire", "silent"] if h not in ("ghost", " ann")]
+    listed = sorted({*HANDLES, *ODD_HANDLES, "quillovar_wire", "silent"} - {"ghost", " ann"})
     places = LOCATIONS * 4 + ODD_LOCATIONS
     lines = [
         f"{handle},{_mostly(rng, 'Name', ['MEGA', 'Last, First', ''])},{rng.choice(places)},"
@@ -118,13 +153,13 @@ def _posts(rng: Random) -> list[str]:
         values = {
             "Id": _mostly(rng, row_id, ["x"]),
             "PostHistoryTypeId": type_id,
-            "PostId": _mostly(rng, rng.choice([1, *rng.sample(range(2, 20), 2)]), ["", " 1"]),
+            "PostId": _mostly(rng, _a_third(rng, 1, range(2, 20)), ["", " 1"]),
             "CreationDate": _mostly(
                 rng,
                 f"{created}.{rng.choice(['5', '05', '500', '999'])}",
                 ["", "yesterday", created, f"{created}.1234", "2023-13-01T00:00:00.000"],
             ),
-            "UserId": _mostly(rng, rng.choice([-1, *rng.sample(range(5, 25), 2)]), ["07", "", "%s"]),
+            "UserId": _mostly(rng, _a_third(rng, -1, range(5, 25)), ["07", "", "%s"]),
             "Text": rng.choice(TAG_LISTS if type_id in ("3", "6") else TEXTS),
         }
         pairs = [pair for pair in values.items() if rng.random() < 0.95]

@@ -135,7 +135,7 @@ def _naive(value: object) -> object:
 
 
 def _order(row: tuple) -> list[tuple]:
-    return [(value is not None, round(value, 6) if type(value) is float else value) for value in row]
+    return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in row]
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -2,31 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.catalog import ANALYSES
 from chatterlens.definitions import defined_results
-from tests.support import STREAM_RESULTS, assert_matches_definition, rows_of
+from tests.support import AS_IF_LARGE, STREAM_RESULTS, assert_matches_definition, rows_of, settings
 
 DEFINED = {name: name for name in ANALYSES if name in defined_results()} | STREAM_RESULTS
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_data(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_definition(ANALYSES[name](spark, data_dir), data_dir, DEFINED[name])
+@contextmanager
+def started(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future[DataFrame]]]:
+    """Run the analyses that a class's selected tests ask for, side by side to save time."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(ANALYSES[name], spark, data_dir) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, samples):
+        with started(request, spark, str(samples / "sf0.01")) as running:
+            yield running
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result(self, results, samples, name):
+        assert_matches_definition(results[name].result(), str(samples / "sf0.01"), DEFINED[name])
+
+
+class TestOddRowsOnThePathsForLargeData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, odd_data):
+        with settings(spark, AS_IF_LARGE), started(request, spark, odd_data) as running:
+            yield running
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result(self, results, odd_data, name):
+        assert_matches_definition(results[name].result(), odd_data, DEFINED[name])
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows_on_the_paths_for_large_data(spark, odd_data, name):
-    assert_matches_definition(ANALYSES[name](spark, odd_data), odd_data, DEFINED[name])
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, empty_data):
+        with started(request, spark, empty_data) as running:
+            yield running
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_empty_tables(spark, empty_data, name):
-    result = ANALYSES[name](spark, empty_data)
-    if name in DEFINED:
-        assert_matches_definition(result, empty_data, DEFINED[name])
-    else:
-        assert rows_of(result) == []
+    @pytest.mark.parametrize("name", ANALYSES)
+    def test_result(self, results, empty_data, name):
+        if name in DEFINED:
+            assert_matches_definition(results[name].result(), empty_data, DEFINED[name])
+        else:
+            assert rows_of(results[name].result()) == []

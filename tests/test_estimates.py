@@ -87,7 +87,8 @@ def test_frequent_words(spark, data_dir):
         exact[source, word] = n
         totals[source] += n
     rows = rows_of(texts.approx_frequent_words(spark, data_dir))
-    assert {row[:2] for row in rows} >= {key for key, n in exact.items() if n * 1000 >= totals[key[0]]}
+    frequent = {(source, word) for (source, word), n in exact.items() if n * 1000 >= totals[source]}
+    assert {row[:2] for row in rows} >= frequent
     for source, word, estimate, total in rows:
         assert total == totals[source]
         assert abs(estimate - exact[source, word]) <= total / 2000 <= exact[source, word]

@@ -14,7 +14,7 @@ from tests.support import frame, line_frame, rows_of, settings
 
 CASES = {
     text.tokens: {" a\tb\x0cc\x0bd\xa0e ": ["a", "b", "c\x0bd\xa0e"], "": []},
-    text.words: {"Can't a_b 4x caf\xe9 Kg": ["cant", "a", "b", "x", "caf", "g"]},
+    text.words: {"Can't a_b 4x caf\xe9 \u212ag": ["cant", "a", "b", "x", "caf", "g"]},
     text.word_count: {"'tis o''clock ' a1b": 4, "42 _": 0},
     text.alnum_word_count: {"snake_case is 42 x[0] can't `^\\ {a}": 7},
     text.hashtags: {"#A#b_1 ## #\xe9 x#y": ["a", "b_1", "y"]},
@@ -25,7 +25,7 @@ CASES = {
     decoding.decode_entities: {
         "&amp;lt;&apos;&amp": "&lt;&apos;&amp",
         "&Eacute;&#233;&#xE9;&#x1f642;": "\xc9\xe9\xe9&#x1f642;",
-        "&#55357;&#56898;": "�",
+        "&#55357;&#56898;": "\ufffd",
     },
     decoding.clean_post_text: {
         "Can't &amp; won't": "cant   wont",
@@ -53,13 +53,21 @@ def test_expression(spark, function, ansi):
 
 
 def test_times_are_utc_even_inside_a_local_clock_change(spark):
-    instants = frame(spark, [(datetime(2024, 3, 10, 2, 30, 9, 999000, timezone.utc),)], "t timestamp")
+    instant = datetime(2024, 3, 10, 2, 30, 9, 999000, timezone.utc)
+    instants = frame(spark, [(instant,)], "t timestamp")
     calendar = instants.select(times.utc_day("t"), times.utc_month("t"), times.report_time("t"))
-    assert rows_of(calendar) == [(date(2024, 3, 10), date(2024, 3, 1), "Sun Mar 10 02:30:09 UTC 2024")]
+    assert rows_of(calendar) == [
+        (date(2024, 3, 10), date(2024, 3, 1), "Sun Mar 10 02:30:09 UTC 2024")
+    ]
 
 
 def test_tweet_fields_are_found_from_both_ends(spark):
-    lines = ['ann,"a, b",2024-02-29 23:59:59,+7,12,', "bob,short,row", None, "cy,x,2023-02-29 00:00:00,,,3"]
+    lines = [
+        'ann,"a, b",2024-02-29 23:59:59,+7,12,',
+        "bob,short,row",
+        None,
+        "cy,x,2023-02-29 00:00:00,,,3",
+    ]
     parsed = parse_tweets(line_frame(spark, lines))
     assert rows_of(parsed.select("handle", "text", "created", "favs", "tweet_id", "reply_to")) == [
         ("ann", '"a b"', datetime(2024, 2, 29, 23, 59, 59), 7, 12, None),

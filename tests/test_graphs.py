@@ -82,7 +82,8 @@ def test_location_inference(spark, graph):
         brute_force.both_ways(authors.edges),
         lambda votes: max(votes, key=lambda location: (votes[location], location)),
     )
-    expected = [(node, *placed.get(node, [None] * 3)) for node in sorted(authors.nodes - set(homes))]
+    unplaced = sorted(authors.nodes - set(homes))
+    expected = [(node, *placed.get(node, [None] * 3)) for node in unplaced]
     assert rows_of(mentions.location_inference(spark, graph.data_dir)) == expected
 
 

@@ -12,8 +12,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chatterlens.plans.models import classifiers, popularity, recommendations, related_words, returning, segments, topics
-from chatterlens.plans.models.fitting import QUALITY_FILE, load_model
+from chatterlens.plans.models import (
+    classifiers,
+    popularity,
+    recommendations,
+    related_words,
+    returning,
+    segments,
+    topics,
+)
+from chatterlens.plans.models.fitting import FIRST_TEST_LOAD, QUALITY_FILE, load_model
 from chatterlens.sources.posts import load_posts
 from chatterlens.sources.profiles import load_profiles, parse_profiles
 from chatterlens.sources.tweets import load_tweets, parse_tweets
@@ -58,7 +66,8 @@ def test_cohort_classifier(spark, data_dir, sample, folder, tmp_path):
     tweets = load_tweets(spark, data_dir)
     learned = classifiers.learn_cohort(tweets, load_profiles(spark, data_dir), folder)
     first_line, member = {}, {}
-    for line_id, handle, marked in sql_rows(data_dir, "real_profiles", "line_id, handle, in_cohort"):
+    marks = sql_rows(data_dir, "real_profiles", "line_id, handle, in_cohort")
+    for line_id, handle, marked in marks:
         first_line.setdefault(handle, line_id)
         member[handle] = member.get(handle) or marked
     split = {handle: "train" if line_id % 5 else "test" for handle, line_id in first_line.items()}
@@ -81,8 +90,9 @@ def test_post_type_classifier(spark, data_dir, sample, folder):
     posts = load_posts(spark, data_dir)
     learned = classifiers.learn_post_types(posts, folder)
     parsed = sql_rows(data_dir, "parsed_posts", "line_id, load_date, type_id, label, text")
+    split = {day: "train" if day < date(2023, 10, 1) else "test" for _, day, *_ in parsed}
     assert rows_of(learned.rows.drop("score")) == [
-        (line_id, ("train" if day < date(2023, 10, 1) else "test") if label else "unlabelled", label)
+        (line_id, split[day] if label else "unlabelled", label)
         for line_id, day, type_id, label, text in parsed
         if text is not None and type_id not in ("3", "4", "5", "6", "10", "11", "12")
     ]
@@ -98,26 +108,28 @@ def test_post_type_classifier(spark, data_dir, sample, folder):
 def test_favourites_model(spark, data_dir, sample, folder):
     tweets, profiles = load_tweets(spark, data_dir), load_profiles(spark, data_dir)
     learned = popularity.learn_favourites(tweets, profiles, folder)
-    assert rows_of(learned.rows.select("line_id", "favs")) == sql_rows(data_dir, "real_tweets", "line_id, favs")
+    expected = sql_rows(data_dir, "real_tweets", "line_id, favs")
+    assert rows_of(learned.rows.select("line_id", "favs")) == expected
     rows = learned.rows.toPandas()
     assert np.isfinite(rows.prediction).all()
     assert ((rows.split != "unlabelled") == (rows.favs >= 0)).all()
-    known = profiles.where(F.col("load_date") < popularity.FIRST_TEST_LOAD)
+    known = profiles.where(F.col("load_date") < FIRST_TEST_LOAD)
     again = popularity.predict_favourites(load_model(folder), tweets, known)
     assert_same_values(learned.rows, again, "line_id", "prediction")
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     error = np.sqrt(np.mean((test.prediction - np.log1p(test.favs)) ** 2))
     baseline = np.sqrt(np.mean((np.log1p(train.favs).mean() - np.log1p(test.favs)) ** 2))
-    assert (learned.quality["rmse"], learned.quality["baseline_rmse"]) == pytest.approx((error, baseline))
+    assert learned.quality["rmse"] == pytest.approx(error)
+    assert learned.quality["baseline_rmse"] == pytest.approx(baseline)
     assert data_dir != sample or error <= 0.75 * baseline
 
 
 def test_held_out_favourites_inform_no_prediction(spark, odd_data, tmp_path):
     tweets, profiles = load_tweets(spark, odd_data), load_profiles(spark, odd_data)
-    is_early = F.col("load_date") < popularity.FIRST_TEST_LOAD
+    is_early = F.col("load_date") < FIRST_TEST_LOAD
     altered = tweets.withColumn("favs", F.when(is_early, F.col("favs")).otherwise(1_000))
-    first = popularity.learn_favourites(tweets, profiles, str(tmp_path / "first"))
-    second = popularity.learn_favourites(altered, profiles.where(is_early), str(tmp_path / "second"))
+    first = popularity.learn_favourites(tweets, profiles, f"{tmp_path}/first")
+    second = popularity.learn_favourites(altered, profiles.where(is_early), f"{tmp_path}/second")
     assert_same_values(first.rows, second.rows, "line_id", "prediction")
 
 
@@ -168,7 +180,8 @@ def test_segments(spark, data_dir, sample, folder):
 def test_recommendations(spark, data_dir, sample, folder):
     learned = recommendations.learn_recommendations(load_tweets(spark, data_dir), folder)
     used, later = defaultdict(set), defaultdict(set)
-    for handle, day, tag in sql_rows(data_dir, "real_tweets", "handle, load_date, unnest(hashtags)"):
+    uses = sql_rows(data_dir, "real_tweets", "handle, load_date, unnest(hashtags)")
+    for handle, day, tag in uses:
         (used if day < date(2024, 4, 15) else later)[handle].add(tag)
     n_users = Counter(tag for tags in used.values() for tag in tags)
     picks = defaultdict(dict)

@@ -78,7 +78,10 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     rng = Random(4)
     baskets = [rng.choices("aaabbcdefgh", k=rng.randrange(8)) for _ in range(120)]
     subsets = Counter(
-        subset for b in baskets for size in (2, 3, 4) for subset in combinations(sorted(set(b)), size)
+        subset
+        for basket in baskets
+        for size in (2, 3, 4)
+        for subset in combinations(sorted(set(basket)), size)
     )
     found = frequent_sets(frame(spark, zip(baskets), "items array<string>"), 4, 3, Fraction(1, 25))
     n_filled = sum(map(bool, baskets))

@@ -154,10 +154,8 @@ def test_receipts_count_records_and_faults(spark, published):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_an_existing_folder_is_refused(spark, arguments, tmp_path, name):
-    job = JOBS[name]
-    given = {field: getattr(arguments, field) for field in job.inputs + job.parameters}
     with pytest.raises(FileExistsError):
-        job.run(spark, output=str(tmp_path), **given)
+        JOBS[name].run(spark, output=str(tmp_path), **JOBS[name].select(arguments))
 
 
 @pytest.mark.parametrize(
@@ -222,7 +220,8 @@ def test_cohort_options_with_every_profile_listed_twice(tweets, profiles, option
 
 def test_a_count_on_the_threshold_is_dropped_unless_kept(tweets, profiles):
     routed = buckets.bucket_handles(tweets, profiles, threshold=1).select("handle", "bucket")
-    assert dict(rows_of(routed)) == {"ann": buckets.ABOVE, "cy": buckets.BELOW, "dee": buckets.BELOW}
+    expected = {"ann": buckets.ABOVE, "cy": buckets.BELOW, "dee": buckets.BELOW}
+    assert dict(rows_of(routed)) == expected
     assert buckets.bucket_handles(tweets, profiles, threshold=1, keep_equal=True).count() == 8
 
 

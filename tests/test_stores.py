@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from chatterlens.cli import MERGES
 from chatterlens.plans.incremental import post_merges, profile_merges, tweet_merges
 from chatterlens.plans.incremental.loads import apply_load
+from chatterlens.plans.ingest.quarantine import COUNTS_FILE, quarantine
 from chatterlens.sources.tables import LINE_SCHEMA, read_table
+from chatterlens.storage.layout import Table
 from chatterlens.storage.scratch import Scratch
-from chatterlens.storage.store import Store, Update
-from tests.support import frame, rows_of, sql_rows
+from chatterlens.storage.store import Store, Update, updating
+from tests.support import frame, line_frame, rows_of, sql_rows
 
-MERGES = {
-    "profile_upsert": ("profile_lines", profile_merges.merge_current_profiles, profile_merges.CURRENT_PROFILES),
-    "profile_location_history": ("profile_lines", profile_merges.merge_location_history, profile_merges.LOCATION_HISTORY),
-    "tweet_upsert": ("tweet_lines", tweet_merges.merge_current_tweets, tweet_merges.CURRENT_TWEETS),
-    "daily_activity_backfill": ("tweet_lines", tweet_merges.merge_daily_activity, tweet_merges.DAILY_ACTIVITY),
-    "user_post_summary_merge": ("post_lines", post_merges.merge_user_totals, post_merges.USER_TOTALS),
-}
+# The table that each merge reads, the table that it keeps, and the definition of its result.
+EXPECTED = [
+    ("profile_lines", profile_merges.CURRENT_PROFILES, "profile_upsert"),
+    ("profile_lines", profile_merges.LOCATION_HISTORY, "profile_location_history"),
+    ("tweet_lines", tweet_merges.CURRENT_TWEETS, "tweet_upsert"),
+    ("tweet_lines", tweet_merges.DAILY_ACTIVITY, "daily_activity_backfill"),
+    ("post_lines", post_merges.USER_TOTALS, "user_post_summary_merge"),
+]
 
 
 def stop(update: Update) -> None:
     raise InterruptedError
 
 
-@pytest.mark.parametrize("name", MERGES)
-def test_loads_can_be_regrouped_repeated_and_stopped(spark, odd_data, tmp_path, monkeypatch, name):
-    source, merge, table = MERGES[name]
+@pytest.mark.parametrize("case", EXPECTED, ids=lambda case: case[1].name)
+def test_loads_can_be_regrouped_repeated_and_stopped(spark, odd_data, tmp_path, monkeypatch, case):
+    source, table, name = case
+    merge = MERGES[table.name]
     lines, folder = read_table(spark, odd_data, source), str(tmp_path)
     dates = [day for (day,) in rows_of(lines.select("load_date").distinct())]
     first_dates = dates[:1] if name == "profile_location_history" else dates[1::2]
@@ -58,10 +64,23 @@ def test_a_late_tweet_rewrites_only_its_own_day(spark, tmp_path):
     after = apply(5, 1).read(tweet_merges.DAILY_ACTIVITY)
     untouched = set(before.inputFiles()) & set(after.inputFiles())
     assert {Path(file).parent.name for file in untouched} == {"part=2024-03-02"}
+    (superseded,) = Store(spark, str(tmp_path)).superseded_folders()
+    assert superseded.endswith("part=2024-03-01")
+    assert all(Path(superseded).parent.name not in f for f in set(after.inputFiles()) - untouched)
     assert [row[2:5] for row in rows_of(after)] == [(2, 2, 2), (1, 1, 0)]
     assert [row[2:5] for row in rows_of(before)] == [(1, 1, 1), (1, 1, 0)]
 
 
+def test_a_much_appended_part_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chatterlens.storage.store.MAX_FOLDERS_PER_PART", 2)
+    table = Table("numbers", "id bigint")
+    for number in range(3):
+        with updating(spark, str(tmp_path)) as update:
+            update.append(table, spark.range(number, number + 1))
+    stored = Store(spark, str(tmp_path)).read(table)
+    assert rows_of(stored) == [(0,), (1,), (2,)] and len(stored.inputFiles()) == 1
+
+
 def test_tweets_without_an_id_are_set_aside(spark, odd_data, tmp_path):
     lines = read_table(spark, odd_data, "tweet_lines")
     store = apply_load(lines, str(tmp_path), tweet_merges.merge_current_tweets)
@@ -71,14 +90,23 @@ def test_tweets_without_an_id_are_set_aside(spark, odd_data, tmp_path):
 
 
 def test_the_history_refuses_an_earlier_load(spark, odd_data, tmp_path):
-    lines, merge = read_table(spark, odd_data, "profile_lines"), profile_merges.merge_location_history
+    lines, merge = read_table(spark, odd_data, "profile_lines"), MERGES["location_history"]
     apply_load(lines.where("load_date >= '2024-04-01'"), str(tmp_path), merge)
     with pytest.raises(ValueError, match="earlier load"):
         apply_load(lines, str(tmp_path), merge)
 
 
+def test_the_quarantine_keeps_its_counts(spark, tmp_path):
+    lines = line_frame(spark, ["ann,short", "bob,short", None, "cy,sound,,1,,"])
+    quarantine({"tweet_lines": lines}, str(tmp_path / "quarantine"))
+    assert json.loads((tmp_path / "quarantine" / COUNTS_FILE).read_text()) == [
+        {"source": "tweet_lines", "reason": "null_line", "count": 1},
+        {"source": "tweet_lines", "reason": "too_few_fields", "count": 2},
+    ]
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     with Scratch(spark) as scratch:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         assert all(shared in file for file in scratch.save(spark.range(3)).inputFiles())
     assert not scratch.exists()

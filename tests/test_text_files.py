@@ -29,7 +29,7 @@ def test_several_paths_and_compressed_files(spark, tmp_path):
     (tmp_path / "folder" / "a.txt").write_bytes(b"one\rtwo\xff\n")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"three\n"))
     lines = read_lines(spark, [str(tmp_path / "b.txt.gz"), str(tmp_path / "folder")])
-    assert [row.line for row in lines.orderBy("line_id").collect()] == ["one", "two�", "three"]
+    assert [row.line for row in lines.orderBy("line_id").collect()] == ["one", "two\ufffd", "three"]
 
 
 def test_tables_and_text_cannot_be_mixed(spark):
