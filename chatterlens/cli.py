@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = {field.name: getattr(arguments, field.name) for field in fields(ReportArguments)}
     jobs = FULL_RUN if arguments.name == "all" else [arguments.name]
-    _show(run_reports(spark, ReportArguments(**given), arguments.output, jobs))
+    _show(run_reports(spark, ReportArguments(**given), arguments.output, jobs, arguments.resume))
 
 
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -121,10 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the analyses")
 
-    report = commands.add_parser("report", help="write text reports; run it again to resume")
+    report = commands.add_parser("report", help="write one text report, or all")
     report.set_defaults(action=_report)
     report.add_argument("name", choices=["all", *JOBS])
     report.add_argument("--output", required=True, help="gets one subfolder per report")
+    report.add_argument("--resume", action="store_true", help="keep the reports that are complete")
     for source in ("text", "tweets", "profiles", "posts"):
         report.add_argument(f"--{source}", nargs="+", help="text files, folders or line tables")
     report.add_argument("--word", help="the word that keyword_count looks for")

@@ -16,7 +16,7 @@ from chatterlens.operators.graph.edges import between_groups, outermost_groups
 from chatterlens.operators.joins import SkewedFacts, lookup_join, with_group_values
 from chatterlens.storage.scratch import Scratch, materialise
 
-MOVING_PERCENT = 70
+MOVING_PERCENT = 60
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Communities:
     modularity: float
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 12) -> Communities:
+def find_communities(links: DataFrame, min_gain: float = 0.02, max_sweeps: int = 8) -> Communities:
     """Divide the nodes that have a link into communities.
 
     A level ends when its moves promise less modularity than ``min_gain``, or after

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -14,12 +13,10 @@ from chatterlens.sources.posts import parse_posts, post_faults
 from chatterlens.sources.profiles import parse_profiles, profile_faults
 from chatterlens.sources.tables import read_table
 from chatterlens.sources.tweets import parse_tweets, tweet_faults
-from chatterlens.storage.files import SharedPath
 from chatterlens.storage.scratch import fresh_folder
-from chatterlens.storage.tables import write_table
+from chatterlens.storage.tables import annotate_table, write_table
 
 QUARANTINE_SCHEMA = "source string, line_id bigint, reason string, line string"
-COUNTS_FILE = "_counts.json"
 
 _FORMATS = {
     "tweet_lines": (parse_tweets, tweet_faults),
@@ -27,8 +24,6 @@ _FORMATS = {
     "post_lines": (parse_posts, post_faults),
 }
 
-_log = logging.getLogger(__name__)
-
 
 def faulty_lines(source: str, lines: DataFrame) -> DataFrame:
     """The faulty rows of one line table, each with the first ``reason`` that applies."""
@@ -52,8 +47,7 @@ def quarantine(sources: Mapping[str, DataFrame], path: str) -> DataFrame:
     faulty = reduce(DataFrame.unionByName, (faulty_lines(*source) for source in sources.items()))
     stored = write_table(faulty, path, QUARANTINE_SCHEMA)
     counts = [row.asDict() for row in sorted(stored.groupBy("source", "reason").count().collect())]
-    (SharedPath(stored.sparkSession, path) / COUNTS_FILE).write_json(counts)
-    _log.info("lines quarantined in %s: %s", path, counts)
+    annotate_table(stored.sparkSession, path, counts)
     return stored
 
 

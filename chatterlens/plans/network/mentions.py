@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +17,13 @@ from chatterlens.sources.handles import load_handles
 from chatterlens.sources.profiles import homes, in_cohort, load_profiles, profile_handles
 from chatterlens.sources.tweets import load_tweets, real_tweets
 from chatterlens.storage.scratch import fresh_folder, materialise
-from chatterlens.storage.tables import write_table
+from chatterlens.storage.tables import annotate_table, write_table
 
 EDGES_SCHEMA = (
     "author string, mentioned string, n_tweets bigint, first_at timestamp, last_at timestamp, "
     "has_profile boolean, mutual boolean"
 )
-
-_log = logging.getLogger(__name__)
+MEMBERS_SCHEMA = "handle string, degree bigint, community string"
 
 
 def mentions_of_others(tweets: DataFrame) -> DataFrame:
@@ -83,6 +80,14 @@ class MentionGraph:
         return edges
 
 
+def store_communities(graph: MentionGraph, path: str) -> DataFrame:
+    """Store each linked handle's community; the modularity is logged and stored with the table."""
+    found = find_communities(graph.links())
+    stored = write_table(found.members.withColumnRenamed("node", "handle"), path, MEMBERS_SCHEMA)
+    annotate_table(stored.sparkSession, path, {"modularity": found.modularity})
+    return stored
+
+
 def reach_of_cohort(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     """The fewest mention ``hops`` from the Georgia cohort to each handle, and from which member."""
     graph = MentionGraph(tweets, profile_handles(profiles))
@@ -132,9 +137,7 @@ def mention_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find communities of handles that mention each other more than they mention outsiders."""
-    found = find_communities(_profile_graph(spark, data_dir).links())
-    _log.info("the mention communities reach a modularity of %.3f", found.modularity)
-    return found.members.withColumnRenamed("node", "handle")
+    return store_communities(_profile_graph(spark, data_dir), fresh_folder(spark, "communities"))
 
 
 def cohort_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,17 +81,19 @@ def run_reports(
     arguments: ReportArguments,
     output: str,
     jobs: Sequence[str] = FULL_RUN,
+    resume: bool = False,
     at_once: int = 4,
 ) -> DataFrame:
     """Run ``jobs``, each into ``<output>/<job>``, and list every output with its ``n_records``.
 
-    Nothing is written until the arguments and inputs of all the jobs have been checked. A job
-    whose report is already complete is not run again, and its receipt gives its counts. Running
-    ``at_once`` jobs side by side keeps the cluster busy during each one's small final stages.
+    Nothing is written until the arguments and inputs of all the jobs have been checked. An existing
+    report is refused unless ``resume`` is set; then complete ones are kept, with the counts of
+    their receipts, and unfinished ones are done again. Running ``at_once`` jobs side by side keeps
+    the cluster busy during each one's small final stages.
     """
     for name in jobs:
         _check(spark, name, arguments)
-    receipts = {name: read_receipt(spark, f"{output}/{name}") for name in jobs}
+    receipts = {name: read_receipt(spark, f"{output}/{name}") if resume else None for name in jobs}
     unfinished = [name for name, receipt in receipts.items() if receipt is None]
     for name in unfinished:
         SharedPath(spark, f"{output}/{name}").require_absent()

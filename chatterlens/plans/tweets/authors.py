@@ -51,8 +51,8 @@ def top_tweets_with_authors(
 ) -> DataFrame:
     """The ``k`` most favourited lines, ties kept, each with its author's first profile line."""
     winners = materialise(parse_tweets(most_favourited(tweets, k, ties="keep")))
-    own = profiles.join(winners, "handle", "left_semi").select("handle", "line_id", "line")
-    first = first_per_key(own, ["handle"], ["line_id"])
+    own = profiles.join(F.broadcast(winners), "handle", "left_semi")
+    first = first_per_key(own.select("handle", "line_id", "line"), ["handle"], ["line_id"])
     user_lines = first.select("handle", F.col("line").alias("user_line"))
     return winners.join(user_lines, "handle", "left").select(
         "rank", "line_id", "handle", "favs", "text", "user_line"

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chatterlens.storage.files import SharedPath
+
+FINDINGS_FILE = "_findings.json"
+
+_log = logging.getLogger(__name__)
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns that a DDL ``schema`` declares, in its order and with its types."""
@@ -27,3 +35,9 @@ def write_table(
     declared = conform(rows, schema)
     declared.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(schema).parquet(path).select(*declared.columns)
+
+
+def annotate_table(spark: SparkSession, path: str, findings: Any) -> None:
+    """Log what a job found out about the table it wrote, and keep that beside the table's files."""
+    (SharedPath(spark, path) / FINDINGS_FILE).write_json(findings)
+    _log.info("%s: %s", path, findings)

@@ -31,6 +31,8 @@ def test_report(run, tmp_path):
     command = ["report", "keyword_count", "--text", tmp_path / "in.txt", "--output", tmp_path]
     assert run(*command) == cli.USAGE_ERROR
     assert run(*command, "--word", "the", "--ignore-case") == 0
+    assert run(*command, "--word", "other") == cli.USAGE_ERROR
+    assert run(*command, "--word", "the", "--ignore-case", "--resume") == 0
     assert report_text(tmp_path / "keyword_count") == "the\t2\n"
 
 

@@ -183,7 +183,9 @@ def test_a_stopped_run_resumes(spark, arguments, tmp_path, monkeypatch):
     kept = sorted((tmp_path / "keyword_count").iterdir())
     assert not (tmp_path / "activity_buckets").exists()
 
-    account = dict(rows_of(run_reports(spark, arguments, str(tmp_path), jobs)))
+    with pytest.raises(FileExistsError):
+        run_reports(spark, arguments, str(tmp_path), jobs)
+    account = dict(rows_of(run_reports(spark, arguments, str(tmp_path), jobs, resume=True)))
     assert account == {"keyword_count": 1, "abovetentweets": 0, "belowtentweets": 8}
     assert sorted((tmp_path / "keyword_count").iterdir()) == kept
     below = "activity_buckets/belowtentweets"

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from chatterlens.cli import MERGES
 from chatterlens.plans.incremental import post_merges, profile_merges, tweet_merges
 from chatterlens.plans.incremental.loads import apply_load
-from chatterlens.plans.ingest.quarantine import COUNTS_FILE, quarantine
+from chatterlens.plans.ingest.quarantine import quarantine
 from chatterlens.sources.tables import LINE_SCHEMA, read_table
 from chatterlens.storage.layout import Table
 from chatterlens.storage.scratch import Scratch
 from chatterlens.storage.store import Store, Update, updating
+from chatterlens.storage.tables import FINDINGS_FILE
 from tests.support import frame, line_frame, rows_of, sql_rows
 
 # The table that each merge reads, the table that it keeps, and the definition of its result.
@@ -99,7 +100,7 @@ def test_the_history_refuses_an_earlier_load(spark, odd_data, tmp_path):
 def test_the_quarantine_keeps_its_counts(spark, tmp_path):
     lines = line_frame(spark, ["ann,short", "bob,short", None, "cy,sound,,1,,"])
     quarantine({"tweet_lines": lines}, str(tmp_path / "quarantine"))
-    assert json.loads((tmp_path / "quarantine" / COUNTS_FILE).read_text()) == [
+    assert json.loads((tmp_path / "quarantine" / FINDINGS_FILE).read_text()) == [
         {"source": "tweet_lines", "reason": "null_line", "count": 1},
         {"source": "tweet_lines", "reason": "too_few_fields", "count": 2},
     ]
