@@ -86,20 +86,25 @@ class Mixture:
 
 def fit_mixture(
     documents: DataFrame,
-    word_counts: Sequence[int],
+    n_words: int,
     n_topics: int,
     seed: int,
     max_passes: int = 20,
     tolerance: float = 0.04,
 ) -> Mixture:
-    """Deal each word's count among the topics at random, then improve on that pass by pass.
+    """Start from random word distributions, and improve on them pass by pass.
 
-    It stops when a pass moves under ``tolerance`` of all word occurrences to another topic.
+    It stops when a pass moves under ``tolerance`` of all word occurrences to another topic. The
+    result does not depend on the order or the partitioning of ``documents``.
     """
-    shares = np.random.default_rng(seed).dirichlet(np.ones(n_topics), len(word_counts))
-    mixture = Mixture(shares * np.array(word_counts)[:, np.newaxis])
+    mixture = Mixture(np.random.default_rng(seed).exponential(size=(n_words, n_topics)))
     for _ in range(max_passes):
         previous, mixture = mixture, mixture.improved(documents)
-        if np.abs(mixture.counts - previous.counts).sum() / 2 < tolerance * sum(word_counts):
+        if np.abs(mixture.counts - previous.counts).sum() / 2 <= tolerance * mixture.counts.sum():
             break
     return mixture
+
+
+def leading_topic(weights: Column) -> Column:
+    """The number of the topic with the greatest weight."""
+    return (F.array_position(weights, F.array_max(weights)) - 1).cast("int")

@@ -1 +1 @@
-"""Learned models. Each ``learn_*`` job stores its model and its quality in a new folder."""
+"""Learned models. Each ``learn_*`` job keeps its quality, and what it fitted, in a new folder."""

@@ -17,7 +17,7 @@ from chatterlens.plans.models.fitting import (
     ModelFolder,
     ranking_quality,
     split_of,
-    term_set,
+    term_codes,
     with_score,
 )
 from chatterlens.sources.handles import load_handles
@@ -29,6 +29,8 @@ from chatterlens.storage.scratch import Scratch, fresh_folder, materialise
 ONE_TEST_AUTHOR_IN = 5
 FIRST_TEST_DUMP = date(2023, 10, 1)
 
+_WORD_CODES = 2**20
+
 
 def learn_cohort(tweets: DataFrame, profiles: DataFrame, folder: str) -> Learned:
     """Score every author's chance of being in the Georgia cohort, from tweet texts alone.
@@ -83,7 +85,7 @@ def post_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _author_terms(tweets: DataFrame) -> DataFrame:
     used = real_tweets(tweets).select("handle", F.explode_outer(words("text")).alias("word"))
-    return used.groupBy("handle").agg(term_set("word").alias("terms"))
+    return used.groupBy("handle").agg(term_codes("word", _WORD_CODES).alias("terms"))
 
 
 def _post_terms(posts: DataFrame) -> DataFrame:

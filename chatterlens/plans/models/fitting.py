@@ -22,8 +22,6 @@ QUALITY_FILE = "quality.json"
 
 Quality = Mapping[str, float | None]
 
-_TERM_CODES = 2**20
-
 _log = logging.getLogger(__name__)
 
 
@@ -92,6 +90,6 @@ def ranking_quality(scored: DataFrame, truth: Column) -> Quality:
     return {"n_test_rows": n_rows, "area_under_roc": area}
 
 
-def term_set(term: ColumnOrName) -> Column:
-    """An aggregate: a group's distinct terms as 20-bit codes, so at most 4 MB for any group."""
-    return F.collect_set(F.pmod(F.hash(term), F.lit(_TERM_CODES)))
+def term_codes(term: ColumnOrName, n_codes: int) -> Column:
+    """An aggregate: a group's distinct terms, hashed to under ``n_codes``, which bounds the set."""
+    return F.collect_set(F.pmod(F.hash(term), F.lit(n_codes)))

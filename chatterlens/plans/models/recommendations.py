@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.mixtures import fit_mixture, leading_topic
 from chatterlens.operators.ordering import with_position
 from chatterlens.operators.ranking import top_per_group
 from chatterlens.plans.models.fitting import (
@@ -23,14 +22,18 @@ from chatterlens.plans.models.fitting import (
     Learned,
     ModelFolder,
     Quality,
-    term_set,
-    with_prediction,
+    term_codes,
 )
 from chatterlens.plans.tweets.hashtags import hashtag_uses
 from chatterlens.sources.tweets import load_tweets, real_tweets
 from chatterlens.storage.scratch import Scratch, fresh_folder, materialise
+from chatterlens.storage.tables import write_table
+
+TASTES_SCHEMA = "handle string, n_used bigint, taste int"
+RANKINGS_SCHEMA = "taste int, position bigint, hashtag string, score double"
 
 _EVERYONE = -1
+_HASHTAG_CODES = 2**14
 _PLACES_PER_BLOCK = 1_000
 _USE = ["handle", "hashtag"]
 
@@ -45,25 +48,23 @@ def learn_recommendations(
     """Recommend ``k`` unused hashtags to each author, from the loads before ``test_from``.
 
     Later loads give the hit rate, which is reported beside that of overall popularity.
+    ``<folder>/tastes`` gets each author's cluster, and ``<folder>/rankings`` their rankings.
     """
     store = ModelFolder(tweets.sparkSession, folder)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=2**14),
-        KMeans(k=n_tastes, distanceMeasure="cosine", seed=SEED, initMode="random", maxIter=10),
-    ]
     in_training = F.bool_or(F.col("load_date") < test_from).alias("in_training")
     with Scratch(tweets.sparkSession) as scratch:
         uses = scratch.save(hashtag_uses(real_tweets(tweets)).groupBy(*_USE).agg(in_training))
         used, taken_up = uses.where("in_training"), uses.where(~F.col("in_training"))
         authors = scratch.save(
             used.groupBy("handle").agg(
-                term_set("hashtag").alias("terms"), F.count("*").alias("n_used")
+                term_codes("hashtag", _HASHTAG_CODES).alias("ids"), F.count("*").alias("n_used")
             )
         )
-        tastes = with_prediction(store.fit(stages, authors), authors, default=0)
-        taste = F.col("prediction").alias("taste")
-        authors = scratch.save(tastes.select("handle", "n_used", taste))
+        mixture = fit_mixture(authors, _HASHTAG_CODES, n_tastes, SEED)
+        taste = leading_topic(mixture.weights(F.col("ids"))).alias("taste")
+        authors = write_table(authors.select("*", taste), f"{folder}/tastes", TASTES_SCHEMA)
         rankings = _rank_hashtags(used, authors, n_tastes)
+        rankings = write_table(rankings, f"{folder}/rankings", RANKINGS_SCHEMA)
         picks = scratch.save(_first_unused(rankings, authors, used, k))
         own = picks.where(F.col("taste") != _EVERYONE).select("handle", "rank", "hashtag", "score")
         return store.report(materialise(own), _hit_rates(picks, authors, taken_up))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.text import prose, words
 from chatterlens.functions.values import constant, evaluated_once
-from chatterlens.operators.mixtures import Mixture, fit_mixture, word_ids
+from chatterlens.operators.mixtures import Mixture, fit_mixture, leading_topic, word_ids
 from chatterlens.plans.models.fitting import SEED, Learned, ModelFolder
 from chatterlens.sources.profiles import load_profiles, with_home
 from chatterlens.sources.tweets import load_tweets, real_tweets
@@ -45,13 +45,12 @@ def learn_topics(
         texts, measured = scratch.save_measured(
             real_tweets(tweets).select("line_id", "handle", distinct_words), n=F.count("*")
         )
-        word_counts = _vocabulary(texts, vocabulary_size, max_word_share * measured["n"])
-        if not word_counts:
+        vocabulary = _vocabulary(texts, vocabulary_size, max_word_share * measured["n"])
+        if not vocabulary:
             return store.report(empty_table(spark, MIXES_SCHEMA), {"bits_per_word": None})
-        vocabulary = list(word_counts)
         ids = evaluated_once(word_ids(F.col("words"), vocabulary)).alias("ids")
         documents = scratch.save(texts.select("line_id", "handle", ids).where(F.size("ids") > 0))
-        mixture = fit_mixture(documents, list(word_counts.values()), n_topics, SEED)
+        mixture = fit_mixture(documents, len(vocabulary), n_topics, SEED)
         topics = spark.createDataFrame(_distributions(mixture, vocabulary))
         write_table(topics, f"{folder}/topics", TOPICS_SCHEMA)
         leading = constant(_leading_words(mixture, vocabulary), "array<string>")[F.col("topic")]
@@ -67,13 +66,13 @@ def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_topics(tweets, profiles, fresh_folder(spark, "topic_model")).rows
 
 
-def _vocabulary(texts: DataFrame, size: int, max_tweets: float) -> dict[str, int]:
+def _vocabulary(texts: DataFrame, size: int, max_tweets: float) -> list[str]:
     """The ``size`` commonest words, apart from stop words and words too common to mark a topic."""
     stop_words = [w.replace("'", "") for w in StopWordsRemover.loadDefaultStopWords("english")]
     is_stop_word = F.array_contains(constant(stop_words, "array<string>"), F.col("word"))
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     usable = counts.where(F.when(F.col("count").between(2, max_tweets), ~is_stop_word))
-    return dict(usable.orderBy(F.desc("count"), "word").take(size))
+    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(size)]
 
 
 def _distributions(mixture: Mixture, vocabulary: Sequence[str]) -> pa.Table:
@@ -99,7 +98,7 @@ def _information(mixture: Mixture) -> float:
 def _location_mixes(located: DataFrame, mixture: Mixture) -> DataFrame:
     weights = located.select("location", mixture.weights(F.col("ids")).alias("weights"))
     return (
-        weights.withColumn("leader", F.array_position("weights", F.array_max("weights")) - 1)
+        weights.withColumn("leader", leading_topic(F.col("weights")))
         .select("location", "leader", F.posexplode_outer("weights").alias("topic", "weight"))
         .groupBy("location", "topic")
         .agg(
