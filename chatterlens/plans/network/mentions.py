@@ -58,11 +58,17 @@ def describe_edges(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 class MentionGraph:
-    """The mentions among a set of distinct ``handles``; other names connect nothing."""
+    """The mentions among a set of distinct ``handles``; other names connect nothing.
+
+    A node is a number that sorts like its handle, since numbers are far cheaper to shuffle and
+    compare in every step of an iteration.
+    """
 
     def __init__(self, tweets: DataFrame, handles: DataFrame) -> None:
         self._tweets = tweets
-        self.nodes = materialise(handles.toDF("node"))
+        in_order = handles.select("handle").orderBy("handle")
+        self._numbers = materialise(in_order.withColumn("node", F.monotonically_increasing_id()))
+        self.nodes = self._numbers.select("node")
 
     def edges(self) -> DataFrame:
         """A stored table with one edge from each author to each handle that it mentions."""
@@ -72,18 +78,31 @@ class MentionGraph:
         """A stored table that links two handles if either mentions the other."""
         return materialise(as_links(self._edges()))
 
+    def to_nodes(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows, one per ``handle``, that are in the graph, by ``node`` instead."""
+        return self._numbers.join(rows, "handle").drop("handle")
+
+    def to_handles(self, rows: DataFrame, *labels: str) -> DataFrame:
+        """Rows, one per ``node``, by ``handle`` instead; ``labels`` are columns that hold nodes."""
+        columns = rows.drop("node").columns
+        for label in labels:
+            named = lookup_join(rows, self._numbers.toDF("name", label), [label], ["node"], "left")
+            rows = named.drop(label).withColumnRenamed("name", label)
+        return rows.join(self._numbers, "node").select("handle", *columns)
+
     def _edges(self) -> DataFrame:
-        edges = mentions_of_others(self._tweets).drop("created").toDF("src", "dst").distinct()
-        for end, other in (("src", "dst"), ("dst", "src")):
-            known = self.nodes.toDF(end)
-            edges = lookup_join(edges, known, [end], [other], "left_semi", store_facts=True)
-        return edges
+        pairs = mentions_of_others(self._tweets).drop("created").distinct()
+        authors = self._numbers.toDF("author", "src")
+        others = self._numbers.toDF("mentioned", "dst")
+        pairs = lookup_join(pairs, authors, ["author"], ["mentioned"], store_facts=True)
+        pairs = lookup_join(pairs.drop("author"), others, ["mentioned"], ["src"], store_facts=True)
+        return pairs.select("src", "dst")
 
 
 def store_communities(graph: MentionGraph, path: str) -> DataFrame:
     """Store each linked handle's community; the modularity is logged and stored with the table."""
     found = find_communities(graph.links())
-    stored = write_table(found.members.withColumnRenamed("node", "handle"), path, MEMBERS_SCHEMA)
+    stored = write_table(graph.to_handles(found.members, "community"), path, MEMBERS_SCHEMA)
     annotate_table(stored.sparkSession, path, {"modularity": found.modularity})
     return stored
 
@@ -91,23 +110,24 @@ def store_communities(graph: MentionGraph, path: str) -> DataFrame:
 def reach_of_cohort(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     """The fewest mention ``hops`` from the Georgia cohort to each handle, and from which member."""
     graph = MentionGraph(tweets, profile_handles(profiles))
-    members = profile_handles(profiles.where(in_cohort()))
-    seeds = members.select(F.col("handle").alias("node"), F.col("handle").alias("label"))
+    members = graph.to_nodes(profile_handles(profiles.where(in_cohort())))
+    seeds = members.withColumn("label", F.col("node"))
     reached = graph.nodes.join(spread_labels(seeds, graph.edges(), smallest_label), "node", "left")
-    return reached.select("node", "wave", "label").toDF("handle", "hops", "origin")
+    paths = reached.select("node", F.col("wave").alias("hops"), F.col("label").alias("origin"))
+    return graph.to_handles(paths, "origin")
 
 
 def infer_locations(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     """Place each author without a usable home where most of its placed neighbours are."""
     graph = MentionGraph(tweets, real_tweets(tweets).select("handle").distinct())
-    seeds = homes(profiles).where(F.col("location") != "").toDF("node", "label")
-    placed = spread_labels(seeds, graph.links(), most_common_label)
-    return (
-        graph.nodes.join(placed, "node", "left")
+    settled = graph.to_nodes(homes(profiles).where(F.col("location") != ""))
+    seeds = settled.withColumnRenamed("location", "label")
+    inferred = (
+        graph.nodes.join(spread_labels(seeds, graph.links(), most_common_label), "node", "left")
         .where(~F.col("wave").eqNullSafe(0))
-        .select("node", "label", "wave", "votes")
-        .toDF("handle", "location", "round", "votes")
+        .select("node", F.col("label").alias("location"), F.col("wave").alias("round"), "votes")
     )
+    return graph.to_handles(inferred)
 
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,19 +140,19 @@ def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each handle's influence in the mention graph, as its PageRank to within 1%."""
     graph = _profile_graph(spark, data_dir)
-    return pagerank(graph.nodes, graph.edges()).withColumnRenamed("node", "handle")
+    return graph.to_handles(pagerank(graph.nodes, graph.edges()))
 
 
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the handles into groups that are connected by mentions."""
     graph = _profile_graph(spark, data_dir)
-    return connected_components(graph.nodes, graph.links()).withColumnRenamed("node", "handle")
+    return graph.to_handles(connected_components(graph.nodes, graph.links()), "component")
 
 
 def mention_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how tightly knit each handle's circle is."""
     graph = _profile_graph(spark, data_dir)
-    return triangle_counts(graph.nodes, graph.links()).withColumnRenamed("node", "handle")
+    return graph.to_handles(triangle_counts(graph.nodes, graph.links()))
 
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
