@@ -86,8 +86,8 @@ def audience_overlap(tweets: DataFrame, k: int = LEADING_HASHTAGS) -> DataFrame:
     )
     union, shared = size_of_either("a", "b"), size_of_both("a", "b")
     return (
-        pairs.join(audiences.toDF("hashtag_a", "a"), "hashtag_a")
-        .join(audiences.toDF("hashtag_b", "b"), "hashtag_b")
+        pairs.join(F.broadcast(audiences.toDF("hashtag_a", "a")), "hashtag_a")
+        .join(F.broadcast(audiences.toDF("hashtag_b", "b")), "hashtag_b")
         .select(
             "hashtag_a",
             "hashtag_b",

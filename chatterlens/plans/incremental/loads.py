@@ -31,12 +31,14 @@ def apply_load(lines: DataFrame, folder: str, merge: Merge) -> Store:
 def catch_up(lines: DataFrame, folder: str, merge: Merge, n_loads: int = CATCH_UP_LOADS) -> Store:
     """Apply a backlog oldest first, as up to ``n_loads`` loads, so that a stop loses only one."""
     spark = lines.sparkSession
+    store = Store(spark, folder)
+    store.require_job(merge.__name__)
     delivered = lines.agg(F.collect_set("load_date")).first()[0]
-    pending = sorted(set(delivered) - set(applied_dates(Store(spark, folder))))
+    pending = sorted(set(delivered) - set(applied_dates(store)))
     per_load = max(1, math.ceil(len(pending) / n_loads))
     for start in range(0, len(pending), per_load):
         dates = pending[start : start + per_load]
-        with updating(spark, folder) as update:
+        with updating(spark, folder, merge.__name__) as update:
             merge(update, lines.where(F.col("load_date").isin(dates)))
             update.progress["load_dates"] = sorted(map(str, [*applied_dates(update), *dates]))
         _log.info("applied the load of %s to %s in %s", dates[0], dates[-1], folder)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import ColumnOrName, first_true
-from chatterlens.operators.counters import Counters
+from chatterlens.storage.counters import Counters
 from chatterlens.storage.files import SharedPath
 
 RECEIPT_FILE = "_receipt.json"

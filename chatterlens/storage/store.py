@@ -38,6 +38,12 @@ class Store:
         self.progress: dict[str, Any] = state.get("progress", {})
         self._writes: dict[str, dict[str, list[str]]] = state.get("tables", {})
 
+    def require_job(self, job: str) -> None:
+        """Refuse the store of another job, whose progress would hide input that is not applied."""
+        owner = self.progress.get("job", job)
+        if owner != job:
+            raise ValueError(f"{self._folder} is the store of {owner}, not of {job}")
+
     def parts(self, table: Table) -> list[str]:
         """The names of the parts of a table that hold rows."""
         return sorted(self._writes.get(table.name, {}))
@@ -151,10 +157,12 @@ class Update(Store):
 
 
 @contextmanager
-def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
-    """Change the store in ``folder``; the changes are published if the block ends normally."""
+def updating(spark: SparkSession, folder: str, job: str) -> Iterator[Update]:
+    """Change a job's store in ``folder``; the changes are published if the block ends normally."""
     with Scratch(spark) as scratch:
         update = Update(spark, folder, scratch)
+        update.require_job(job)
+        update.progress["job"] = job
         yield update
         update.publish()
 

@@ -30,13 +30,14 @@ class StreamJob:
         state advances only then.
         """
         spark = self.rows.sparkSession
+        Store(spark, folder).require_job(self.result.name)
 
         def write(batch: DataFrame, number: int) -> None:
             applied = Store(spark, folder).progress.get("batch", -1)
             if number == applied:
                 batch.write.format("noop").mode("append").save()
             elif number == applied + 1:
-                with updating(spark, folder) as update:
+                with updating(spark, folder, self.result.name) as update:
                     self.apply_batch(update, batch)
                     update.progress["batch"] = number
             else:

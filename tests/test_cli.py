@@ -46,6 +46,7 @@ def test_analyse(spark, run, odd_data, tmp_path):
 def test_merge(spark, run, odd_data, tmp_path):
     lines = table_path(odd_data, "tweet_lines")
     assert run("merge", "daily_activity", "--lines", lines, "--store", tmp_path) == 0
+    assert run("merge", "current_tweets", "--lines", lines, "--store", tmp_path) == cli.USAGE_ERROR
     stored = Store(spark, str(tmp_path)).read(DAILY_ACTIVITY)
     assert_matches_definition(stored, odd_data, "daily_activity_backfill")
 

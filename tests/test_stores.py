@@ -76,7 +76,7 @@ def test_a_much_appended_part_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("chatterlens.storage.store.MAX_FOLDERS_PER_PART", 2)
     table = Table("numbers", "id bigint")
     for number in range(3):
-        with updating(spark, str(tmp_path)) as update:
+        with updating(spark, str(tmp_path), "counting") as update:
             update.append(table, spark.range(number, number + 1))
     stored = Store(spark, str(tmp_path)).read(table)
     assert rows_of(stored) == [(0,), (1,), (2,)] and len(stored.inputFiles()) == 1
