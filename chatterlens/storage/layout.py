@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatterlens.functions.times import utc_day, utc_month
+from chatterlens.functions.times import SECONDS_PER_DAY, utc_day, utc_month
 
 HASH_PARTS = 16
 IDS_PER_PART = 10**15
@@ -62,3 +64,11 @@ def by_id_range(identifier: str) -> Division:
 def by_hash(key: str) -> Division:
     """Parts of even size, for a table whose updates have no locality."""
     return lambda: F.pmod(F.xxhash64(key), F.lit(HASH_PARTS))
+
+
+def days_near(days: Iterable[str], seconds: int) -> set[str]:
+    """The names of the daily parts that hold any time within ``seconds`` of the given days."""
+    reach = math.ceil(seconds / SECONDS_PER_DAY)
+    shifts = range(-reach, reach + 1)
+    ordinals = {date.fromisoformat(day).toordinal() + shift for day in days for shift in shifts}
+    return {str(date.fromordinal(n)) for n in ordinals if 1 <= n <= date.max.toordinal()}

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import word_count
@@ -14,13 +12,23 @@ from chatterlens.operators.ranking import top_per_group
 from chatterlens.operators.sessions import join_spans, slot_spans
 from chatterlens.plans.reports.buckets import THRESHOLD
 from chatterlens.sources.tweets import dated_tweets, parse_tweets
-from chatterlens.storage.layout import Table, by_column, by_month, by_utc_day
+from chatterlens.storage.layout import Table, by_column, by_month, days_near
 from chatterlens.storage.scratch import fresh_folder
 from chatterlens.storage.store import Update
 from chatterlens.streaming.arrivals import replay_table
 from chatterlens.streaming.jobs import StreamJob
 
 SESSION_GAP_SECONDS = 30 * 60
+LONG_SESSION_SECONDS = 12 * 60 * 60
+
+_LONG_PART = "long"
+
+
+def _session_part() -> Column:
+    seconds = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+    first_day = utc_day("session_start").cast("string")
+    return F.when(seconds > LONG_SESSION_SECONDS, _LONG_PART).otherwise(first_day)
+
 
 HANDLE_DAYS = Table(
     "handle_days",
@@ -34,7 +42,7 @@ SESSIONS = Table(
     "sessions",
     "handle string, session_start timestamp, session_end timestamp, n_tweets bigint, "
     "n_words bigint",
-    by_utc_day("session_end"),
+    _session_part,
 )
 
 _HANDLE_DAY = ["handle", "day"]
@@ -70,21 +78,18 @@ def alerts_job(tweet_lines: DataFrame, threshold: int = THRESHOLD) -> StreamJob:
 def sessions_job(tweet_lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
     """Keep each handle's sessions, where a pause of more than ``gap_seconds`` begins a new one.
 
-    Sessions are stored under the day on which they end. A batch can extend or join only those
-    that end no earlier than one gap before its first tweet, so earlier days are left alone.
+    Sessions are stored under the day on which they start, apart from the few long ones, which
+    share one part. So however late a tweet is, only that part and the days around it can change.
     """
 
     def apply_batch(store: Update, tweets: DataFrame) -> None:
-        reach = F.min("session_start") - F.lit(timedelta(seconds=gap_seconds))
         spans, found = store.scratch.save_measured(
             slot_spans(tweets, "handle", "created", gap_seconds, _SESSION_MEASURES),
-            first_day=utc_day(reach).cast("string"),
+            days=F.collect_set(utc_day("session_start").cast("string")),
         )
-        if found["first_day"] is None:
-            return
-        days = {day for day in store.parts(SESSIONS) if day >= found["first_day"]}
-        known = store.read(SESSIONS, days).unionByName(spans)
-        store.replace(SESSIONS, days, join_spans(known, "handle", gap_seconds, _SESSION_MEASURES))
+        parts = {_LONG_PART, *days_near(found["days"], LONG_SESSION_SECONDS + 2 * gap_seconds)}
+        known = store.read(SESSIONS, parts).unionByName(spans)
+        store.replace(SESSIONS, parts, join_spans(known, "handle", gap_seconds, _SESSION_MEASURES))
 
     tweets = dated_tweets(parse_tweets(tweet_lines)).select(
         "handle", "created", F.lit(1).alias("n_tweets"), word_count("text").alias("n_words")

@@ -11,11 +11,15 @@ from chatterlens.storage.scratch import fresh_folder
 
 REPLAY_BATCHES = 3
 _FILES_PER_BATCH = 4
+_ANY_AGE = "36500d"
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a line table's Parquet files as they land in ``folder``, oldest file first."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    """The rows of a line table's Parquet files as they land in ``folder``, oldest file first.
+
+    A file counts whatever its modification time; by default Spark skips one over a week old.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, time_slot
+from chatterlens.functions.times import SECONDS_PER_HOUR, time_slot
 from chatterlens.operators.joins import lookup_join
 from chatterlens.sources.tweets import dated_tweets, parse_tweets
-from chatterlens.storage.layout import Table, by_id_range, by_utc_day
+from chatterlens.storage.layout import Table, by_id_range, by_utc_day, days_near
 from chatterlens.storage.scratch import fresh_folder
 from chatterlens.storage.store import Update
 from chatterlens.streaming.arrivals import replay_table
@@ -69,7 +65,7 @@ def quick_replies_job(tweet_lines: DataFrame, within_seconds: int = SECONDS_PER_
     def apply_batch(store: Update, tweets: DataFrame) -> None:
         arrived = store.scratch.save(tweets.distinct())
         days = store.append(SEEN_TWEETS, arrived)
-        nearby = store.read(SEEN_TWEETS, _days_near(store.parts(SEEN_TWEETS), days, within_seconds))
+        nearby = store.read(SEEN_TWEETS, days_near(days, within_seconds))
         as_replies = match_replies(arrived, nearby, within_seconds)
         matches = as_replies.unionByName(match_replies(nearby, arrived, within_seconds))
         store.insert_new(QUICK_REPLIES, matches.distinct(), matches.columns)
@@ -83,10 +79,3 @@ def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving replies to the tweets that they answer within an hour."""
     lines = replay_table(spark, data_dir, "tweet_lines")
     return quick_replies_job(lines).drain(fresh_folder(spark, "quick_replies"))
-
-
-def _days_near(stored: Iterable[str], days: Iterable[str], seconds: int) -> set[str]:
-    reach = math.ceil(seconds / SECONDS_PER_DAY)
-    shifts = range(-reach, reach + 1)
-    wanted = {date.fromisoformat(day).toordinal() + shift for day in days for shift in shifts}
-    return {day for day in stored if date.fromisoformat(day).toordinal() in wanted}

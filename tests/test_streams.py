@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatterlens.cli import STREAMS
-from chatterlens.sources.tables import table_path
+from chatterlens.sources.tables import read_table, table_path
 from chatterlens.storage.store import Store, Update
-from chatterlens.streaming import activity, landing
+from chatterlens.streaming import activity, boards, landing
 from chatterlens.streaming.arrivals import replay_table, watch_folder
 from tests.support import assert_matches_definition, line_frame, rows_of, sql_rows
 
@@ -43,10 +45,11 @@ def store(tmp_path) -> str:
 
 @pytest.fixture
 def tweet_at(spark, arrivals):
-    """Lands a file with one tweet at each of the given times of one day."""
+    """Lands a file with one tweet at each of the given hours after midnight on 4 March."""
 
-    def land(*times: str) -> None:
-        lines = line_frame(spark, [f"ann,hi,2024-03-04 {time},1,," for time in times])
+    def land(*hours: float) -> None:
+        times = [datetime(2024, 3, 4) + timedelta(hours=hour) for hour in hours]
+        lines = line_frame(spark, [f"ann,hi,{time},1,," for time in times])
         pq.write_table(lines.toArrow(), arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
 
     return land
@@ -80,27 +83,43 @@ def test_failures_before_and_after_publishing(spark, odd_data, arrivals, store,
     assert attempts == [0, 1, 1, 2]
 
 
-def test_a_late_tweet_joins_two_sessions(spark, arrivals, store, tweet_at):
+def test_a_late_tweet_in_an_old_file_joins_two_sessions(spark, arrivals, store, tweet_at):
     def sizes():
         sessions = activity.sessions_job(watch_folder(spark, str(arrivals))).drain(store)
         return [row[3] for row in rows_of(sessions)]
 
-    tweet_at("10:00:00", "11:00:00", "11:30:01")
+    tweet_at(10, 11, 11.5 + 1 / 3600)
     assert sizes() == [1, 1, 1]
-    tweet_at("10:30:00")
+    tweet_at(10.5)
+    os.utime(arrivals / "1.parquet", (1_000, 1_000))
     assert sizes() == [3, 1]
 
 
+def test_a_long_session_grows_without_rewriting_distant_days(spark, arrivals, store, tweet_at):
+    def sessions():
+        return activity.sessions_job(watch_folder(spark, str(arrivals))).drain(store)
+
+    tweet_at(*(n / 2 for n in range(240) if n not in (20, 200)), 900)
+    before = sessions()
+    assert [row[3] for row in rows_of(before)] == [20, 179, 39, 1]
+    tweet_at(10)
+    assert [row[3] for row in rows_of(sessions())] == [200, 39, 1]
+    tweet_at(100, 120)
+    after = sessions()
+    assert [row[3] for row in rows_of(after)] == [241, 1]
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+
+
 def test_an_alert_appears_on_the_eleventh_tweet_and_is_corrected(spark, arrivals, store, tweet_at):
     def alerts():
         stored = activity.alerts_job(watch_folder(spark, str(arrivals))).drain(store)
         return [(f"{crossed_at:%H:%M}", n_tweets) for _, _, crossed_at, n_tweets in rows_of(stored)]
 
-    tweet_at(*["12:00:00"] * 10)
+    tweet_at(*[12] * 10)
     assert alerts() == []
-    tweet_at("15:00:00")
+    tweet_at(15)
     assert alerts() == [("15:00", 11)]
-    tweet_at("09:00:00")
+    tweet_at(9)
     assert alerts() == [("12:00", 12)]
 
 
@@ -111,3 +130,10 @@ def test_a_replay_has_several_batches_and_quarantines_what_is_no_tweet(spark, od
     landed = Store(spark, store)
     assert landed.version == 3
     assert rows_of(landed.read(landing.QUARANTINE).select("line_id")) == sorted(expected)
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, odd_data, tmp_path):
+    lines = read_table(spark, odd_data, "tweet_lines")
+    lines.write.partitionBy("load_date").parquet(table_path(str(tmp_path), "tweet_lines"))
+    board = boards.stream_top_favourited(spark, str(tmp_path))
+    assert_matches_definition(board, odd_data, "favourites_board")
