@@ -27,6 +27,7 @@ def learn_segments(tweets: DataFrame, folder: str, k: int = 4) -> Learned:
 
     The coordinates are the logarithms of its tweets and of its words, hashtags and mentions per
     tweet, standardised over all authors. ``<folder>/segments`` gets each segment's size and means.
+    If all authors are alike there is nothing to fit, and they share segment 0.
     """
     store = ModelFolder(tweets.sparkSession, folder)
     counts = (
@@ -51,9 +52,13 @@ def learn_segments(tweets: DataFrame, folder: str, k: int = 4) -> Learned:
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=k, seed=SEED, maxIter=50, tol=0.01),
     ]
+    point = F.array(*coordinates)
     with Scratch(tweets.sparkSession) as scratch:
-        points = scratch.save(counts.withColumns(coordinates))
-        placed = with_prediction(store.fit(stages, points), points, default=0)
+        points, measured = scratch.save_measured(
+            counts.withColumns(coordinates), differ=F.min(point) != F.max(point)
+        )
+        model = store.fit(stages if measured["differ"] else [], points)
+        placed = with_prediction(model, points, default=0)
         placed = materialise(placed.select(*points.columns, F.col("prediction").alias("segment")))
     means = [F.avg(name).alias(name) for name in coordinates]
     segments = placed.groupBy("segment").agg(F.count("*").alias("n_handles"), *means)

@@ -177,6 +177,14 @@ def test_segments(spark, data_dir, sample, folder):
     assert data_dir != sample or left <= 0.55
 
 
+@pytest.mark.parametrize("texts", [["hi"], ["hi", "ho"], ["hi", "ho", "#hi there"]])
+def test_segments_of_fewer_points_than_segments(spark, folder, texts):
+    lines = line_frame(spark, [f"user{n},{text},,,," for n, text in enumerate(texts)])
+    rows = rows_of(segments.learn_segments(parse_tweets(lines), folder).rows)
+    assert len(rows) == len(texts)
+    assert len({row[-1] for row in rows}) == len({row[1:-1] for row in rows})
+
+
 def test_recommendations(spark, data_dir, sample, folder):
     learned = recommendations.learn_recommendations(load_tweets(spark, data_dir), folder)
     used, later = defaultdict(set), defaultdict(set)
