@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import fmean
 
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ def learn_segments(tweets: DataFrame, folder: str, k: int = 4) -> Learned:
 
     The coordinates are the logarithms of its tweets and of its words, hashtags and mentions per
     tweet, standardised over all authors. ``<folder>/segments`` gets each segment's size and means.
-    If all authors are alike there is nothing to fit, and they share segment 0.
+    With fewer than ``k`` distinct points, there are only as many segments as points.
     """
     store = ModelFolder(tweets.sparkSession, folder)
     counts = (
@@ -47,17 +48,10 @@ def learn_segments(tweets: DataFrame, folder: str, k: int = 4) -> Learned:
         "tagging": F.log1p(F.col("n_hashtags") / n_tweets),
         "mentioning": F.log1p(F.col("n_mentions") / n_tweets),
     }
-    stages = [
-        VectorAssembler(inputCols=list(coordinates), outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=k, seed=SEED, maxIter=50, tol=0.01),
-    ]
-    point = F.array(*coordinates)
     with Scratch(tweets.sparkSession) as scratch:
-        points, measured = scratch.save_measured(
-            counts.withColumns(coordinates), differ=F.min(point) != F.max(point)
-        )
-        model = store.fit(stages if measured["differ"] else [], points)
+        points = scratch.save(counts.withColumns(coordinates))
+        n_segments = len(points.select(*coordinates).distinct().take(k))
+        model = store.fit(_stages(list(coordinates), n_segments), points)
         placed = with_prediction(model, points, default=0)
         placed = materialise(placed.select(*points.columns, F.col("prediction").alias("segment")))
     means = [F.avg(name).alias(name) for name in coordinates]
@@ -72,6 +66,17 @@ def handle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_segments(load_tweets(spark, data_dir), fresh_folder(spark, "segments")).rows
 
 
+def _stages(coordinates: list[str], n_segments: int) -> list[Estimator | Transformer]:
+    """A single segment needs no model."""
+    if n_segments < 2:
+        return []
+    return [
+        VectorAssembler(inputCols=coordinates, outputCol="point"),
+        StandardScaler(inputCol="point", outputCol="features", withMean=True),
+        KMeans(k=n_segments, seed=SEED, initSteps=5, maxIter=50, tol=0.01),
+    ]
+
+
 def _unexplained_share(placed: DataFrame, coordinates: Sequence[str]) -> float | None:
     """The standardised squared distance to the segment means, over that to the overall mean."""
     squares = F.array(*(F.var_pop(name) * F.count("*") for name in coordinates))
