@@ -1,0 +1,131 @@
+"""Running NumPy and Arrow code over a table's texts, a bounded slice at a time."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+from pathlib import Path
+from typing import Any, Generic, TypeVar
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from chatterlens.functions.values import ColumnOrName
+
+SLICE_BYTES = 2 << 20
+SLICE_ROWS = 2048
+
+T = TypeVar("T")
+
+
+def whole_text(text: ColumnOrName = "text") -> Column:
+    """A text as the operators read it: empty if null, with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a model of bounded size to the Python workers, each of which unpacks it only once.
+
+    The workers are also told where this package lies, in case it is not installed.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    return spark.sparkContext.broadcast(value)
+
+
+def with_computed(
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[Any]], schema: str
+) -> DataFrame:
+    """Add the columns of a DDL ``schema``, which ``compute`` makes from a slice of ``source``.
+
+    Only ``source`` travels to Python, nothing is shuffled, and ``compute`` sees each row once
+    however many filters later read the new columns.
+    """
+    struct = StructType.fromDDL(schema)
+    fields = list(to_arrow_schema(struct))
+    shared = share(rows.sparkSession, compute)
+
+    @F.arrow_udf(struct)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch):
+                columns = zip(shared.value(part), fields, strict=True)
+                arrays = [pa.array(values, field.type) for values, field in columns]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+
+    return rows.drop(*struct.names).select("*", F.inline(F.array(computed(source))))
+
+
+def slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of whole values, each of about ``SLICE_BYTES`` plus its first value."""
+    sizes = np.maximum(_sizes(values), SLICE_BYTES // SLICE_ROWS)
+    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
+    for start, end in pairwise([*starts.tolist(), len(values)]):
+        yield values.slice(start, end - start)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The index at which each run of equal values begins."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
+def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
+    """Where each item starts when they are laid end to end, followed by the total size."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
+    """One or more NumPy vectors as an Arrow array of lists."""
+    return pa.ListArray.from_arrays(offsets_of([len(p) for p in parts]), np.concatenate(parts))
+
+
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null Arrow strings laid end to end, and the offsets that divide them."""
+    wide = strings.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+class WordCache(Generic[T]):
+    """Remembers what a costly function of many words gave for each, in bounded memory.
+
+    Once full it takes no more words; the common ones were met early and are in it by then.
+    """
+
+    LONGEST_WORD = 64
+
+    def __init__(self, compute: Callable[[list[str]], Sequence[T]], capacity: int = 600_000):
+        self._compute = compute
+        self._capacity = capacity
+        self._known: dict[str, T] = {}
+
+    def __call__(self, words: list[str]) -> list[T]:
+        values = list(map(self._known.get, words))
+        missing = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(missing, self._compute([words[p] for p in missing]), strict=True):
+            values[place] = value
+            if len(self._known) < self._capacity and len(words[place]) <= self.LONGEST_WORD:
+                self._known[words[place]] = value
+        return values
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    """Roughly the bytes of each value."""
+    if pa.types.is_struct(values.type):
+        return sum(_sizes(field) for field in values.flatten())
+    if pa.types.is_list(values.type):
+        return 4 * pc.list_value_length(values).fill_null(0).to_numpy()
+    if pa.types.is_primitive(values.type):
+        return np.full(len(values), 8)
+    return pc.binary_length(values).fill_null(0).to_numpy()
