@@ -3,4 +3,6 @@
 Nodes are a table with the column ``node``, and edges a stored table of distinct ``src`` and
 ``dst`` without loops. *Links* are edges that are listed in both directions. Every step of an
 iteration is written to the shared folder, and joins at a hub are salted.
+
+An algorithm that is given a ``scratch`` keeps its steps there, and its result reads from them.
 """

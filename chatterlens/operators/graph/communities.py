@@ -12,46 +12,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import sums, total
-from chatterlens.operators.graph.edges import between_groups, outermost_groups
-from chatterlens.operators.joins import SkewedFacts, lookup_join, with_group_values
-from chatterlens.storage.scratch import Scratch, materialise
+from chatterlens.operators.graph.edges import outermost_groups
+from chatterlens.operators.joins import PartitionedFacts, lookup_join, with_group_values
+from chatterlens.storage.scratch import Scratch
 
 MOVING_PERCENT = 60
 
 
 @dataclass(frozen=True)
 class Communities:
-    """``node``, ``degree`` and ``community`` (its smallest node), and the modularity reached."""
+    """``node``, ``degree`` and ``community`` (its smallest node), and the modularity reached.
+
+    ``converged`` is false if the last level ran out of sweeps while moves still promised a gain.
+    """
 
     members: DataFrame
     modularity: float
+    converged: bool
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.02, max_sweeps: int = 8) -> Communities:
+def find_communities(
+    links: DataFrame, scratch: Scratch, min_gain: float = 0.02, max_sweeps: int = 8
+) -> Communities:
     """Divide the nodes that have a link into communities.
 
     A level ends when its moves promise less modularity than ``min_gain``, or after
     ``max_sweeps``; the search ends with the first level that gains less than ``min_gain``.
     """
-    with Scratch(links.sparkSession) as scratch:
-        linked = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-        linked, measured = scratch.save_measured(linked, volume=total("degree"))
-        graph = _Graph(linked, links.withColumn("weight", F.lit(1)), max(measured["volume"], 1))
-        levels: list[DataFrame] = []
-        modularity = 0.0
-        while True:
-            groups = _move_nodes(graph, scratch, min_gain, max_sweeps)
-            graph, reached = _merge_groups(graph, groups, scratch)
-            gain = reached - modularity
-            if gain > 0 or not levels:
-                levels.append(groups)
-                modularity = reached
-            if gain < min_gain:
-                break
-        members = outermost_groups(levels, scratch)
-        named = with_group_values(members, ["group"], ["node"], community=F.min("node"))
-        members = named.join(linked, "node").select("node", "degree", "community")
-        return Communities(materialise(members), modularity)
+    linked = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    linked, measured = scratch.save_measured(linked, volume=total("degree"))
+    graph = _Graph(linked, links.withColumn("weight", F.lit(1)), max(measured["volume"], 1))
+    levels: list[DataFrame] = []
+    modularity = 0.0
+    while True:
+        with PartitionedFacts(graph.links, ["dst"], spread_by=["src"]) as neighbours:
+            groups, converged = _move_nodes(graph, neighbours, scratch, min_gain, max_sweeps)
+            merged, reached = _merge_groups(graph, groups, neighbours, scratch)
+        scratch.release(graph.links)
+        graph, gain = merged, reached - modularity
+        if gain > 0 or not levels:
+            levels.append(groups)
+            modularity = reached
+        if gain < min_gain:
+            break
+    members = outermost_groups(levels, scratch)
+    named = with_group_values(members, ["group"], ["node"], community=F.min("node"))
+    members = named.join(linked, "node").select("node", "degree", "community")
+    return Communities(members, modularity, converged)
 
 
 @dataclass(frozen=True)
@@ -63,30 +70,37 @@ class _Graph:
     volume: int
 
 
-def _move_nodes(graph: _Graph, scratch: Scratch, min_gain: float, max_sweeps: int) -> DataFrame:
-    neighbours = SkewedFacts(graph.links, ["dst"], spread_by=["src"])
-    groups = graph.nodes.withColumn("group", F.col("node"))
+def _move_nodes(
+    graph: _Graph, neighbours: PartitionedFacts, scratch: Scratch, min_gain: float, max_sweeps: int
+) -> tuple[DataFrame, bool]:
+    """The ``group`` of each node, and whether the moves came to rest."""
+    groups = sized = graph.nodes.withColumns({"group": F.col("node"), "volume": F.col("degree")})
     for sweep in range(max_sweeps):
-        moved = _sweep(groups, neighbours, graph.volume, sweep)
-        groups, measured = scratch.save_measured(moved, promised=total("promised"))
+        moved = _sweep(sized, neighbours, graph.volume, sweep)
+        moved, measured = scratch.save_measured(moved, promised=total("promised"))
+        scratch.release(groups)
+        groups = moved
         if 2 * measured["promised"] / graph.volume < min_gain:
-            break
-    return groups.drop("promised")
+            return groups, True
+        sized = with_group_values(groups, ["group"], ["node"], volume=F.sum("degree"))
+    return groups, False
 
 
-def _sweep(groups: DataFrame, neighbours: SkewedFacts, volume: int, sweep: int) -> DataFrame:
-    """Let a random share of the nodes move; if all did, neighbours would swap places for ever."""
-    linked = neighbours.join(groups.select(F.col("node").alias("dst"), "group"))
+def _sweep(groups: DataFrame, neighbours: PartitionedFacts, volume: int, sweep: int) -> DataFrame:
+    """Let a random share of the nodes move; if all did, neighbours would swap places for ever.
+
+    Each node brings its group's ``volume`` to the links, so nothing of their size is joined again.
+    """
+    offered = neighbours.join(groups.select(F.col("node").alias("dst"), "group", "volume"))
+    own = groups.select("node", "group", "volume", F.lit(0).alias("weight"))
     options = (
-        linked.select(F.col("src").alias("node"), "group", "weight")
-        .unionByName(groups.select("node", "group", F.lit(0).alias("weight")))
-        .groupBy("node", "group")
+        offered.select(F.col("src").alias("node"), "group", "volume", "weight")
+        .unionByName(own)
+        .groupBy("node", "group", "volume")
         .agg(*sums("weight"))
     )
-    volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
     current = groups.select("node", "degree", F.col("group").alias("current"))
-    options = lookup_join(options, volumes, ["group"], ["node"], store_facts=True)
-    options = lookup_join(options, current, ["node"], ["group"], store_facts=True)
+    options = lookup_join(options, current, ["node"], ["group"])
 
     stays = F.col("group") == F.col("current")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
@@ -100,15 +114,24 @@ def _sweep(groups: DataFrame, neighbours: SkewedFacts, volume: int, sweep: int)
     return choices.select("node", "degree", group.alias("group"), "promised")
 
 
-def _merge_groups(graph: _Graph, groups: DataFrame, scratch: Scratch) -> tuple[_Graph, float]:
+def _merge_groups(
+    graph: _Graph, groups: DataFrame, neighbours: PartitionedFacts, scratch: Scratch
+) -> tuple[_Graph, float]:
     """The graph whose nodes are the groups, and the modularity of that grouping."""
     share = F.col("degree") / graph.volume
     nodes, of_nodes = scratch.save_measured(
         groups.groupBy(F.col("group").alias("node")).agg(*sums("degree")),
         expected_between=total(share * (1 - share)),
     )
+    at_src, at_dst = (
+        groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
+        for end in ("src", "dst")
+    )
     links, of_links = scratch.save_measured(
-        between_groups(graph.links, groups).groupBy("src", "dst").agg(*sums("weight")),
+        lookup_join(neighbours.join(at_dst), at_src, ["src"], ["dst"])
+        .where(F.col("src_group") != F.col("dst_group"))
+        .groupBy(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+        .agg(*sums("weight")),
         between=total("weight") / graph.volume,
     )
     return _Graph(nodes, links, graph.volume), of_nodes["expected_between"] - of_links["between"]

@@ -7,31 +7,35 @@ from pyspark.sql import functions as F
 
 from chatterlens.operators.graph.edges import between_groups, outermost_groups
 from chatterlens.operators.joins import with_group_values
-from chatterlens.storage.scratch import Scratch, materialise
+from chatterlens.storage.scratch import Scratch
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its smallest node) and the component's ``size``.
+def connected_components(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node``, ``component`` (its smallest node) and its ``size``, read from ``scratch``.
 
     In each step every node joins whichever of itself and its neighbours hashes lowest, and the
     groups become the next step's nodes. That removes a constant share of the nodes on any graph,
-    so even a long chain takes a logarithmic number of steps, each smaller than the last.
+    so even a long chain takes a logarithmic number of steps, each smaller than the last. The first
+    step goes by the nodes' own order instead, which settles at once every group that is linked
+    to its smallest member.
     """
-    with Scratch(nodes.sparkSession) as scratch:
-        levels = [nodes.select("node", F.col("node").alias("group"))]
-        while True:
-            lowest = F.least(F.min(_drawn("dst", len(levels))), _drawn("src", len(levels)))
-            groups = links.groupBy("src").agg(lowest["node"].alias("group"))
-            levels.append(scratch.save(groups.withColumnRenamed("src", "node")))
-            remaining = between_groups(links, levels[-1]).distinct()
-            links, measured = scratch.save_measured(remaining, n_links=F.count("*"))
-            if not measured["n_links"]:
-                break
-        members = outermost_groups(levels, scratch)
-        named = with_group_values(
-            members, ["group"], ["node"], component=F.min("node"), size=F.count("*")
-        )
-        return materialise(named.select("node", "component", "size"))
+    levels = [nodes.select("node", F.col("node").alias("group"))]
+    lowest = F.least(F.min("dst"), "src")
+    while True:
+        groups = links.groupBy("src").agg(lowest.alias("group"))
+        levels.append(scratch.save(groups.withColumnRenamed("src", "node")))
+        remaining = between_groups(links, levels[-1]).distinct()
+        remaining, measured = scratch.save_measured(remaining, n_links=F.count("*"))
+        scratch.release(links)
+        if not measured["n_links"]:
+            break
+        links, step = remaining, len(levels)
+        lowest = F.least(F.min(_drawn("dst", step)), _drawn("src", step))["node"]
+    members = outermost_groups(levels, scratch)
+    named = with_group_values(
+        members, ["group"], ["node"], component=F.min("node"), size=F.count("*")
+    )
+    return named.select("node", "component", "size")
 
 
 def _drawn(node: str, step: int) -> Column:

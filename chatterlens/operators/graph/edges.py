@@ -38,7 +38,7 @@ def with_end_values(edges: DataFrame, nodes: DataFrame, column: str) -> DataFram
         for end in ("src", "dst")
     )
     edges = lookup_join(edges, at_src, ["src"], spread_by=["dst"])
-    return lookup_join(edges, at_dst, ["dst"], spread_by=["src"], store_facts=True)
+    return lookup_join(edges, at_dst, ["dst"], spread_by=["src"])
 
 
 def between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -57,5 +57,5 @@ def outermost_groups(levels: Sequence[DataFrame], scratch: Scratch) -> DataFrame
     for level in reversed(levels[:-1]):
         lookup = outer.select(F.col("node").alias("group"), F.col("group").alias("outer"))
         joined = lookup_join(level, lookup, ["group"], spread_by=["node"], how="left")
-        outer = scratch.save(joined.select("node", F.coalesce("outer", "group").alias("group")))
-    return outer.select("node", "group")
+        outer = joined.select("node", F.coalesce("outer", "group").alias("group"))
+    return scratch.save(outer.select("node", "group"))

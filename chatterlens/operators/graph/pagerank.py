@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.values import total
 from chatterlens.operators.graph.edges import degrees
-from chatterlens.operators.joins import SkewedFacts
-from chatterlens.storage.scratch import Scratch, materialise
+from chatterlens.operators.joins import PartitionedFacts
+from chatterlens.storage.scratch import Scratch
 
 STEPS_PER_STRIDE = 4
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 0.01
+    nodes: DataFrame,
+    edges: DataFrame,
+    scratch: Scratch,
+    damping: float = 0.85,
+    relative_error: float = 0.01,
 ) -> DataFrame:
     """``node``, ``in_degree``, ``out_degree`` and ``score``. The scores add up to 1.
 
@@ -31,17 +35,17 @@ def pagerank(
     """
     if not 0 <= damping < 1 or relative_error <= 0:
         raise ValueError("damping must lie in [0, 1) and relative_error must be positive")
-    outgoing = SkewedFacts(edges, ["src"], spread_by=["dst"])
     slowest = damping**STEPS_PER_STRIDE
     score, moved = F.col("score"), F.col("score") - F.col("previous")
-    with Scratch(nodes.sparkSession) as scratch:
+    with PartitionedFacts(edges, ["src"], spread_by=["dst"]) as outgoing:
         start = degrees(nodes, edges).withColumn("score", F.lit(1.0))
         scores, sums = scratch.save_measured(start, **_sums())
         change, extrapolated = math.inf, False
         while sums["n_nodes"]:
             base = ((1 - damping) * sums["mass"] + damping * sums["stranded"]) / sums["n_nodes"]
-            stride = _stride(scores, outgoing, base, damping)
+            earlier, stride = scores, _stride(scores, outgoing, base, damping)
             scores, sums = scratch.save_measured(stride, change=F.max(F.abs(moved)), **_sums())
+            scratch.release(earlier)
             if sums["change"] <= base * relative_error / (2 + relative_error):
                 break
             is_slow, change = sums["change"] > 0.9 * slowest * change, sums["change"]
@@ -49,7 +53,7 @@ def pagerank(
                 limit = scores.withColumn("score", score + moved * slowest / (1 - slowest))
                 scores, sums = scratch.save_measured(limit, **_sums())
                 extrapolated = True
-        return materialise(scores.withColumn("score", score / sums["mass"]).drop("previous"))
+        return scores.withColumn("score", score / sums["mass"]).drop("previous")
 
 
 def _sums() -> dict[str, Column]:
@@ -60,8 +64,8 @@ def _sums() -> dict[str, Column]:
     }
 
 
-def _stride(start: DataFrame, outgoing: SkewedFacts, base: float, damping: float) -> DataFrame:
-    """Several steps in one plan, which shuffles the edges only once.
+def _stride(start: DataFrame, outgoing: PartitionedFacts, base: float, damping: float) -> DataFrame:
+    """Several steps in one plan, so that the scores are written only once.
 
     A node's own row is aggregated along with its incoming shares, which saves a join per step.
     """

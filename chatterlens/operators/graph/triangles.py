@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chatterlens.functions.values import total
 from chatterlens.operators.graph.edges import degrees, with_end_values
 from chatterlens.operators.joins import lookup_join
-from chatterlens.storage.scratch import Scratch, materialise
+from chatterlens.storage.scratch import Scratch
 
 
-def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def triangle_counts(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node``, ``degree``, ``n_triangles`` and the local ``clustering`` coefficient.
 
     Each node lists only its neighbours of higher degree. With ``m`` links no such list is longer
@@ -19,23 +19,22 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     paired. A triangle is found once, in the lists of its two lower corners.
     """
     sized = degrees(nodes, links).select("node", F.col("out_degree").alias("degree"))
-    with Scratch(nodes.sparkSession) as scratch:
-        sized = scratch.save(sized)
-        higher = scratch.save(_higher_neighbours(links, sized))
-        theirs = higher.select(F.col("src").alias("dst"), F.col("higher").alias("theirs"))
-        sides = higher.withColumn("dst", F.explode("higher"))
-        triangles = lookup_join(sides, theirs, ["dst"], spread_by=["src"]).select(
-            "src", "dst", F.explode(F.array_intersect("higher", "theirs")).alias("apex")
-        )
-        corners = triangles.select(F.explode(F.array("src", "dst", "apex")).alias("node"))
-        counted = (
-            sized.unionByName(corners.withColumn("found", F.lit(1)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("degree").alias("degree"), total("found").alias("n_triangles"))
-        )
-        degree = F.col("degree").cast("double")
-        clustering = F.try_divide(2 * F.col("n_triangles"), degree * (degree - 1))
-        return materialise(counted.withColumn("clustering", F.coalesce(clustering, F.lit(0.0))))
+    sized = scratch.save(sized)
+    higher = scratch.save(_higher_neighbours(links, sized))
+    theirs = higher.select(F.col("src").alias("dst"), F.col("higher").alias("theirs"))
+    sides = higher.withColumn("dst", F.explode("higher"))
+    triangles = lookup_join(sides, theirs, ["dst"], spread_by=["src"]).select(
+        "src", "dst", F.explode(F.array_intersect("higher", "theirs")).alias("apex")
+    )
+    corners = triangles.select(F.explode(F.array("src", "dst", "apex")).alias("node"))
+    counted = (
+        sized.unionByName(corners.withColumn("found", F.lit(1)), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("degree").alias("degree"), total("found").alias("n_triangles"))
+    )
+    degree = F.col("degree").cast("double")
+    clustering = F.try_divide(2 * F.col("n_triangles"), degree * (degree - 1))
+    return counted.withColumn("clustering", F.coalesce(clustering, F.lit(0.0)))
 
 
 def _higher_neighbours(links: DataFrame, sized: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.joins import SkewedFacts, lookup_join
+from chatterlens.operators.joins import PartitionedFacts
 from chatterlens.operators.ranking import first_per_key, last_per_key
-from chatterlens.storage.scratch import Scratch, materialise
+from chatterlens.storage.scratch import Scratch
 
 Choice = Callable[[DataFrame], DataFrame]
 
-WAVES_PER_PRUNING = 4
+WAVES_PER_TABLE = 16
 
 
 def smallest_label(offers: DataFrame) -> DataFrame:
@@ -28,35 +28,34 @@ def most_common_label(offers: DataFrame) -> DataFrame:
     return last_per_key(offers, ["node"], ["votes", "label"])
 
 
-def spread_labels(seeds: DataFrame, edges: DataFrame, choose: Choice) -> DataFrame:
+def spread_labels(
+    seeds: DataFrame, edges: DataFrame, choose: Choice, scratch: Scratch
+) -> DataFrame:
     """``node``, ``label``, ``votes`` and ``wave`` of every node that a path from a seed reaches.
 
     ``seeds`` holds ``node`` and ``label``, and is wave 0. A node is labelled once, by the first
     wave that reaches it, and ``votes`` counts the edges that offered its label then. Only the
-    latest wave makes offers, and waves go on until one labels nobody. Every few waves the edges
-    into labelled nodes are discarded, so the long tail of small waves reads few of them.
+    latest wave makes offers, and waves go on until one labels nobody. The edges are shuffled
+    once, and the tables of many waves are merged so that the plan stays small.
     """
-    outgoing = SkewedFacts(edges, ["src"], spread_by=["dst"])
     start = {"votes": F.lit(None).cast("bigint"), "wave": F.lit(0)}
-    with Scratch(seeds.sparkSession) as scratch:
-        latest = recent = scratch.save(seeds.select("node", "label").withColumns(start))
-        earlier: list[DataFrame] = []
+    with PartitionedFacts(edges, ["src"], spread_by=["dst"]) as outgoing:
+        waves = [scratch.save(seeds.select("node", "label").withColumns(start))]
         for wave in count(1):
+            labelled = reduce(DataFrame.unionByName, waves)
             offers = (
-                outgoing.join(latest.select(F.col("node").alias("src"), "label"))
+                outgoing.join(waves[-1].select(F.col("node").alias("src"), "label"))
                 .groupBy(F.col("dst").alias("node"), "label")
                 .agg(F.count("*").alias("votes"))
             )
-            reached = choose(offers).join(recent, "node", "left_anti")
+            reached = choose(offers).join(labelled, "node", "left_anti")
             latest, measured = scratch.save_measured(
                 reached.withColumn("wave", F.lit(wave)), n_nodes=F.count("*")
             )
             if not measured["n_nodes"]:
                 break
-            recent = recent.unionByName(latest)
-            if wave % WAVES_PER_PRUNING == 0:
-                earlier.append(scratch.save(recent))
-                labelled = earlier[-1].select(F.col("node").alias("dst"))
-                edges = scratch.save(lookup_join(edges, labelled, ["dst"], ["src"], "left_anti"))
-                outgoing, recent = SkewedFacts(edges, ["src"], ["dst"]), latest.limit(0)
-        return materialise(reduce(DataFrame.unionByName, earlier, recent))
+            if len(waves) == WAVES_PER_TABLE:
+                waves, merged = [scratch.save(labelled)], waves
+                scratch.release(*merged)
+            waves.append(latest)
+        return labelled

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.storage.scratch import materialise
+from chatterlens.functions.values import constant
 
 ROWS_PER_SALT_SETTING = "spark.chatterlens.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
@@ -17,6 +16,8 @@ MAX_HOT_KEYS = 10_000
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def lookup_join(
     facts: DataFrame,
@@ -24,17 +25,23 @@ def lookup_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: JoinType = "inner",
-    store_facts: bool = False,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)``, with the facts of a hot key spread over many tasks.
 
-    ``spread_by`` names columns that vary among the facts of one key, such as a row id. Finding
-    the hot keys takes a pass over the facts; ``store_facts`` saves costly ones from being
-    computed a second time for it.
+    ``lookup`` has few rows per key. Adaptive execution splits an oversized partition by itself,
+    but not if the join shares its partitioning with a step before or after it. Joining on a bit of
+    the keys' hash as well rules that out, at no extra pass over the facts.
+
+    Where adaptive execution is off, the hot keys are counted and salted instead; ``spread_by``
+    names columns that vary among the facts of one key, such as a row id.
     """
-    if store_facts and not _is_broadcastable(lookup):
-        facts = materialise(facts)
-    return SkewedFacts(facts, on, spread_by).join(lookup, how)
+    if _splits_skewed_joins(facts.sparkSession):
+        key = _key_hash(facts, on)
+        facts, lookup = facts.withColumn("_salt", key % 2), lookup.withColumn("_salt", key % 2)
+    else:
+        salts = _Salts(facts, on)
+        facts, lookup = salts.dealt(facts, spread_by), salts.copied(lookup)
+    return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_values(
@@ -48,52 +55,71 @@ def with_group_values(
     return lookup_join(rows, values, keys, spread_by)
 
 
-class SkewedFacts:
-    """A table to be joined on the same key many times; its hot keys are found only once.
+class PartitionedFacts:
+    """A table that an iteration joins on the same key again and again, shuffled only once.
 
-    A lookup that Spark finds small enough to broadcast is joined as it is. Otherwise each hot key
-    gets a number of salts in proportion to its rows: its facts are dealt among them, and its few
-    lookup rows are copied to each. Salts are hashes, so a retried task deals its rows the same way.
+    On entry its hot keys are salted, and it is cached partitioned and sorted by key and salt, so
+    each join moves only the lookup. ``facts`` should be a stored table: the share of a lost
+    executor is then rebuilt from it.
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> None:
-        self._facts = facts
-        self._on = list(on)
-        self._spread_by = list(spread_by)
+        self._keys = [*on, "_salt"]
+        self._salts = _Salts(facts, on)
+        n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = self._salts.dealt(facts, spread_by).repartition(n_partitions, *self._keys)
+        self._facts = dealt.sortWithinPartitions(*self._keys)
+
+    def __enter__(self) -> PartitionedFacts:
+        self._facts.persist().write.format("noop").mode("append").save()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._facts.unpersist()
 
     def join(self, lookup: DataFrame, how: JoinType = "inner") -> DataFrame:
-        """Join to a ``lookup`` that has few rows per key, and key columns of the same types."""
-        if _is_broadcastable(lookup) or self._hot_keys is None:
-            return self._facts.join(lookup, self._on, how)
-        salt = F.pmod(F.xxhash64(*self._spread_by), F.col("_n_salts"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
-        facts = self._with_salt_count(self._facts).withColumn("_salt", salt).drop("_n_salts")
-        copies = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_n_salts")
-        return facts.join(copies, [*self._on, "_salt"], how).drop("_salt")
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        """The hash and salt count of each hot key: 16 bytes for each of at most MAX_HOT_KEYS.
-
-        A key beyond that number holds under 1 / MAX_HOT_KEYS of the rows and joins unsalted.
-        """
-        spark = self._facts.sparkSession
+        """Join to a ``lookup`` that has few rows per key."""
+        return self._facts.join(self._salts.copied(lookup), self._keys, how).drop("_salt")
+
+
+class _Salts:
+    """Salts for each hot key of some facts, in proportion to its rows.
+
+    At most MAX_HOT_KEYS are listed, with 16 bytes each. A key beyond that number holds under
+    1 / MAX_HOT_KEYS of the rows and has a single salt.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
+        spark = facts.sparkSession
         rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         max_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(max_salts))
-        sizes = self._facts.groupBy(F.xxhash64(*self._on).alias("_key")).count()
+        self._key = _key_hash(facts, on)
+        sizes = facts.groupBy(self._key.alias("_key")).count()
         hottest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"))
-        hot = hottest.limit(MAX_HOT_KEYS).select("_key", n_salts.alias("_n_salts")).toArrow()
-        return spark.createDataFrame(hot) if hot.num_rows else None
+        hot = hottest.limit(MAX_HOT_KEYS).select("_key", n_salts.alias("_n_salts")).collect()
+        listed = constant([row.asDict() for row in hot], "array<struct<_key:long,_n_salts:long>>")
+        self._hot_keys = spark.range(1).select(F.inline(listed)) if hot else None
+
+    def dealt(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Each fact with one of its key's salts; being a hash, it is the same on a retry."""
+        return self._salted(facts, F.pmod(F.xxhash64(*spread_by), F.col("_n_salts")))
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Each row once with every salt of its key."""
+        return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self._hot_keys is None:
+            return rows.withColumn("_salt", self._key % 2)
+        marked = rows.withColumn("_key", self._key).join(F.broadcast(self._hot_keys), "_key", "left")
+        return marked.fillna({"_n_salts": 1}).withColumn("_salt", salt).drop("_key", "_n_salts")
+
 
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_key", F.xxhash64(*self._on))
-        marked = keyed.join(F.broadcast(self._hot_keys), "_key", "left")
-        return marked.fillna({"_n_salts": 1}).drop("_key")
+def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Equal for equal keys on either side of a join, even if the lookup's have other types."""
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in on))
 
 
-def _is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its threshold for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimate <= threshold
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    return all(spark.conf.get(setting).lower() == "true" for setting in _SKEW_SETTINGS)

@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import ColumnOrName
-from chatterlens.storage.scratch import materialise
+from chatterlens.storage.scratch import Scratch, materialise
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    keys: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Add ``position``, from 1 within each group of non-null ``keys``. ``order`` must be total."""
-    ranges = _sorted_ranges(rows, keys, order)
+    """Add ``position``, from 1 within each group of non-null ``keys``; ties fall in any order.
+
+    The sorted rows are kept in ``scratch`` if there is one, and else for the whole application.
+    """
+    ranges = _sorted_ranges(rows, keys, order, scratch)
     sizes = ranges.groupBy(*keys, "_range").agg(F.count("*").alias("n"), F.min("_row").alias("row"))
     shift = _total_before("n", keys) - F.col("row") + 1
     shifted = ranges.join(sizes.select(*keys, "_range", shift.alias("_shift")), [*keys, "_range"])
@@ -56,11 +62,15 @@ def with_running_totals(
 
 
 def _sorted_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The result is stored because Spark may cut the ranges differently on each evaluation."""
     place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialise(rows.orderBy(*keys, *order).withColumns(place))
+    save = scratch.save if scratch else materialise
+    return save(rows.orderBy(*keys, *order).withColumns(place))
 
 
 def _total_before(amount: str, keys: Sequence[str]) -> Column:

@@ -52,7 +52,7 @@ def find_substrings(rows: DataFrame, text: str, row_id: str, needles: DataFrame)
         .where(F.col("_length") <= F.length("_stretch"))
         .select(*columns, F.left("_stretch", "_length").alias("needle"))
     )
-    found = lookup_join(pieces, needles, ["needle"], [row_id], "left_semi", store_facts=True)
+    found = lookup_join(pieces, needles, ["needle"], [row_id], "left_semi")
     return found.select(*columns, "needle").distinct()
 
 

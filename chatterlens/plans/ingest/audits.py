@@ -65,7 +65,7 @@ def audit_coverage(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
         }
     )
     return (
-        lookup_join(handles, near, ["loose"], ["handle"], "left", store_facts=True)
+        lookup_join(handles, near, ["loose"], ["handle"], "left")
         .groupBy(status.alias("status"))
         .agg(
             F.count("*").alias("n_handles"),
@@ -83,7 +83,7 @@ def suggest_repairs(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     candidates = listed.groupBy(_loose_handle().alias("loose")).agg(
         F.min("handle").alias("profile_handle"), F.count("*").alias("n_candidates")
     )
-    return lookup_join(unmatched, candidates, ["loose"], ["handle"], store_facts=True).drop("loose")
+    return lookup_join(unmatched, candidates, ["loose"], ["handle"]).drop("loose")
 
 
 def audit_loads(tweet_lines: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from chatterlens.operators.joins import lookup_join
 from chatterlens.sources.handles import load_handles
 from chatterlens.sources.profiles import homes, in_cohort, load_profiles, profile_handles
 from chatterlens.sources.tweets import load_tweets, real_tweets
-from chatterlens.storage.scratch import fresh_folder, materialise
+from chatterlens.storage.scratch import Scratch, fresh_folder, materialise
 from chatterlens.storage.tables import annotate_table, write_table
 
 EDGES_SCHEMA = (
@@ -51,7 +54,7 @@ def describe_edges(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     known = profile_handles(profiles).toDF("mentioned").withColumn("has_profile", F.lit(True))
     pair = Window.partitionBy(F.least(*ends), F.greatest(*ends))
     return (
-        lookup_join(edges, known, ["mentioned"], ["author"], "left", store_facts=True)
+        lookup_join(edges, known, ["mentioned"], ["author"], "left")
         .fillna({"has_profile": False})
         .withColumn("mutual", F.count("*").over(pair) == 2)
     )
@@ -61,22 +64,23 @@ class MentionGraph:
     """The mentions among a set of distinct ``handles``; other names connect nothing.
 
     A node is a number that sorts like its handle, since numbers are far cheaper to shuffle and
-    compare in every step of an iteration.
+    compare in every step of an iteration. The graph's tables are kept in ``scratch``.
     """
 
-    def __init__(self, tweets: DataFrame, handles: DataFrame) -> None:
+    def __init__(self, tweets: DataFrame, handles: DataFrame, scratch: Scratch) -> None:
         self._tweets = tweets
+        self.scratch = scratch
         in_order = handles.select("handle").orderBy("handle")
-        self._numbers = materialise(in_order.withColumn("node", F.monotonically_increasing_id()))
+        self._numbers = scratch.save(in_order.withColumn("node", F.monotonically_increasing_id()))
         self.nodes = self._numbers.select("node")
 
     def edges(self) -> DataFrame:
         """A stored table with one edge from each author to each handle that it mentions."""
-        return materialise(self._edges())
+        return self.scratch.save(self._edges())
 
     def links(self) -> DataFrame:
         """A stored table that links two handles if either mentions the other."""
-        return materialise(as_links(self._edges()))
+        return self.scratch.save(as_links(self._edges()))
 
     def to_nodes(self, rows: DataFrame) -> DataFrame:
         """Those of the rows, one per ``handle``, that are in the graph, by ``node`` instead."""
@@ -94,40 +98,46 @@ class MentionGraph:
         pairs = mentions_of_others(self._tweets).drop("created").distinct()
         authors = self._numbers.toDF("author", "src")
         others = self._numbers.toDF("mentioned", "dst")
-        pairs = lookup_join(pairs, authors, ["author"], ["mentioned"], store_facts=True)
-        pairs = lookup_join(pairs.drop("author"), others, ["mentioned"], ["src"], store_facts=True)
+        pairs = lookup_join(pairs, authors, ["author"], ["mentioned"])
+        pairs = lookup_join(pairs.drop("author"), others, ["mentioned"], ["src"])
         return pairs.select("src", "dst")
 
 
 def store_communities(graph: MentionGraph, path: str) -> DataFrame:
     """Store each linked handle's community; the modularity is logged and stored with the table."""
-    found = find_communities(graph.links())
+    found = find_communities(graph.links(), graph.scratch)
     stored = write_table(graph.to_handles(found.members, "community"), path, MEMBERS_SCHEMA)
-    annotate_table(stored.sparkSession, path, {"modularity": found.modularity})
+    findings = {"modularity": found.modularity, "converged": found.converged}
+    annotate_table(stored.sparkSession, path, findings)
     return stored
 
 
 def reach_of_cohort(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     """The fewest mention ``hops`` from the Georgia cohort to each handle, and from which member."""
-    graph = MentionGraph(tweets, profile_handles(profiles))
-    members = graph.to_nodes(profile_handles(profiles.where(in_cohort())))
-    seeds = members.withColumn("label", F.col("node"))
-    reached = graph.nodes.join(spread_labels(seeds, graph.edges(), smallest_label), "node", "left")
-    paths = reached.select("node", F.col("wave").alias("hops"), F.col("label").alias("origin"))
-    return graph.to_handles(paths, "origin")
+    with Scratch(tweets.sparkSession) as scratch:
+        graph = MentionGraph(tweets, profile_handles(profiles), scratch)
+        members = graph.to_nodes(profile_handles(profiles.where(in_cohort())))
+        seeds = members.withColumn("label", F.col("node"))
+        reached = spread_labels(seeds, graph.edges(), smallest_label, scratch)
+        paths = graph.nodes.join(reached, "node", "left").select(
+            "node", F.col("wave").alias("hops"), F.col("label").alias("origin")
+        )
+        return materialise(graph.to_handles(paths, "origin"))
 
 
 def infer_locations(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     """Place each author without a usable home where most of its placed neighbours are."""
-    graph = MentionGraph(tweets, real_tweets(tweets).select("handle").distinct())
-    settled = graph.to_nodes(homes(profiles).where(F.col("location") != ""))
-    seeds = settled.withColumnRenamed("location", "label")
-    inferred = (
-        graph.nodes.join(spread_labels(seeds, graph.links(), most_common_label), "node", "left")
-        .where(~F.col("wave").eqNullSafe(0))
-        .select("node", F.col("label").alias("location"), F.col("wave").alias("round"), "votes")
-    )
-    return graph.to_handles(inferred)
+    with Scratch(tweets.sparkSession) as scratch:
+        graph = MentionGraph(tweets, real_tweets(tweets).select("handle").distinct(), scratch)
+        settled = graph.to_nodes(homes(profiles).where(F.col("location") != ""))
+        seeds = settled.withColumnRenamed("location", "label")
+        placed = spread_labels(seeds, graph.links(), most_common_label, scratch)
+        inferred = (
+            graph.nodes.join(placed, "node", "left")
+            .where(~F.col("wave").eqNullSafe(0))
+            .select("node", F.col("label").alias("location"), F.col("wave").alias("round"), "votes")
+        )
+        return materialise(graph.to_handles(inferred))
 
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,25 +149,28 @@ def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each handle's influence in the mention graph, as its PageRank to within 1%."""
-    graph = _profile_graph(spark, data_dir)
-    return graph.to_handles(pagerank(graph.nodes, graph.edges()))
+    with _profile_graph(spark, data_dir) as graph:
+        return materialise(graph.to_handles(pagerank(graph.nodes, graph.edges(), graph.scratch)))
 
 
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the handles into groups that are connected by mentions."""
-    graph = _profile_graph(spark, data_dir)
-    return graph.to_handles(connected_components(graph.nodes, graph.links()), "component")
+    with _profile_graph(spark, data_dir) as graph:
+        components = connected_components(graph.nodes, graph.links(), graph.scratch)
+        return materialise(graph.to_handles(components, "component"))
 
 
 def mention_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how tightly knit each handle's circle is."""
-    graph = _profile_graph(spark, data_dir)
-    return graph.to_handles(triangle_counts(graph.nodes, graph.links()))
+    with _profile_graph(spark, data_dir) as graph:
+        counted = triangle_counts(graph.nodes, graph.links(), graph.scratch)
+        return materialise(graph.to_handles(counted))
 
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find communities of handles that mention each other more than they mention outsiders."""
-    return store_communities(_profile_graph(spark, data_dir), fresh_folder(spark, "communities"))
+    with _profile_graph(spark, data_dir) as graph:
+        return store_communities(graph, fresh_folder(spark, "communities"))
 
 
 def cohort_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +184,8 @@ def location_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_locations(load_tweets(spark, data_dir), load_profiles(spark, data_dir))
 
 
-def _profile_graph(spark: SparkSession, data_dir: str) -> MentionGraph:
+@contextmanager
+def _profile_graph(spark: SparkSession, data_dir: str) -> Iterator[MentionGraph]:
     handles = profile_handles(load_handles(spark, data_dir, "profile_lines"))
-    return MentionGraph(load_tweets(spark, data_dir), handles)
+    with Scratch(spark) as scratch:
+        yield MentionGraph(load_tweets(spark, data_dir), handles, scratch)

@@ -6,8 +6,11 @@ gives Spark its true size when choosing how to join it.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,12 +18,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from chatterlens.storage.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own place under the shared folder."""
+    return f"{_shared_folder(spark)}/chatterlens/{spark.sparkContext.applicationId}"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path for this application under the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/chatterlens/{application}/{label}-{uuid.uuid4().hex}"
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -28,6 +36,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, fresh_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each write's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of stored steps then needs the disk of its largest step instead of all of them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 class Scratch(SharedPath):
     """A folder for the steps of one computation, made on entry and removed on exit.
 
@@ -36,6 +59,7 @@ class Scratch(SharedPath):
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, fresh_folder(spark, "scratch"))
+        self._saved: dict[DataFrame, SharedPath] = {}
 
     def __enter__(self) -> Scratch:
         self.make_folder()
@@ -46,7 +70,10 @@ class Scratch(SharedPath):
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        return _write_and_read(self._spark, rows, f"{self}/{uuid.uuid4().hex}")
+        folder = self / uuid.uuid4().hex
+        table = _write_and_read(self._spark, rows, str(folder))
+        self._saved[table] = folder
+        return table
 
     def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """As :meth:`save`, also returning named aggregates computed during the same write."""
@@ -54,6 +81,12 @@ class Scratch(SharedPath):
         named = [metric.alias(name) for name, metric in metrics.items()]
         return self.save(rows.observe(observation, *named)), observation.get
 
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that :meth:`save` returned, once no later step reads them."""
+        for table in tables:
+            if folder := self._saved.pop(table, None):
+                self._fs.delete(folder._path, True)
+
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
@@ -61,10 +94,13 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """Only a one-machine session may leave it unset, and then gets one that goes when it exits."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chatterlens-"))
+    own = tempfile.TemporaryDirectory(prefix="chatterlens-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    spark.sparkContext.setCheckpointDir(own.name)
     return spark.sparkContext.getCheckpointDir()

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from chatterlens.session import build_session
 from chatterlens.sources.tables import SCHEMAS
+from chatterlens.storage.scratch import Scratch
 from tests import made_up
 from tests.support import AS_IF_LARGE, settings, write_data_folder
 
@@ -39,6 +40,12 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    with Scratch(spark) as folder:
+        yield folder
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data folders."""

@@ -87,19 +87,19 @@ def test_location_inference(spark, graph):
     assert rows_of(mentions.location_inference(spark, graph.data_dir)) == expected
 
 
-def test_pagerank_on_closed_circles_fed_by_a_hub(spark):
+def test_pagerank_on_closed_circles_fed_by_a_hub(spark, scratch):
     edges = {*pairwise("aba"), *pairwise("cdec"), ("hub", "a"), ("hub", "c"), ("hub", "end")}
     edges |= {(f"fan{n}", "hub") for n in range(200)}
     nodes = {node for edge in edges for node in edge}
-    scores = pagerank(frame(spark, zip(nodes), NODES), frame(spark, edges, EDGES))
+    scores = pagerank(frame(spark, zip(nodes), NODES), frame(spark, edges, EDGES), scratch)
     expected = brute_force.pagerank(nodes, edges)
     assert dict(rows_of(scores.select("node", "score"))) == pytest.approx(expected, rel=0.01)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component(spark, scratch):
     nodes = [f"{n:03}" for n in range(400)]
     links = frame(spark, brute_force.both_ways(list(pairwise(nodes))), EDGES)
-    found = connected_components(frame(spark, zip(nodes), NODES), links)
+    found = connected_components(frame(spark, zip(nodes), NODES), links, scratch)
     assert rows_of(found) == [(node, "000", 400) for node in nodes]
 
 
@@ -108,19 +108,19 @@ def test_a_deep_chain_is_traced_to_its_root(spark):
     assert rows_of(find_roots(parents)) == [(n, 0, n) for n in range(700)]
 
 
-def test_waves_go_on_to_the_end_of_a_chain(spark):
+def test_waves_go_on_to_the_end_of_a_chain(spark, scratch):
     nodes = [f"{n:02}" for n in range(20)]
     seeds = frame(spark, [("00", "start")], "node string, label string")
     links = frame(spark, brute_force.both_ways(list(pairwise(nodes))), EDGES)
-    reached = spread_labels(seeds, links, smallest_label).select("wave", "node")
+    reached = spread_labels(seeds, links, smallest_label, scratch).select("wave", "node")
     assert rows_of(reached) == list(enumerate(nodes))
 
 
-def test_cliques_joined_by_single_links_become_the_communities(spark):
+def test_cliques_joined_by_single_links_become_the_communities(spark, scratch):
     cliques = [[f"{letter}{n}" for n in range(6)] for letter in "abcd"]
     edges = {pair for clique in cliques for pair in combinations(clique, 2)}
     edges |= set(pairwise(clique[0] for clique in cliques))
-    found = find_communities(frame(spark, brute_force.both_ways(edges), EDGES))
+    found = find_communities(frame(spark, brute_force.both_ways(edges), EDGES), scratch)
     community = dict(rows_of(found.members.select("node", "community")))
     assert community == {node: clique[0] for clique in cliques for node in clique}
     assert found.modularity == pytest.approx(brute_force.modularity(edges, community))

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatterlens.operators.itemsets import frequent_sets
-from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.joins import PartitionedFacts, lookup_join
 from chatterlens.operators.ordering import with_position, with_running_totals
 from chatterlens.operators.ranking import top_per_group
 from chatterlens.operators.substrings import find_substrings
@@ -25,25 +25,48 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def skewed(spark):
     """Half of the rows have the key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)
-    return spark.range(2_000, numPartitions=4).select(key.alias("key"), "id")
+    return spark.range(2_000, numPartitions=8).select(key.alias("key"), "id")
+
+
+@pytest.fixture(params=["split", "salted"])
+def skew_handling(request, spark):
+    """Adaptive execution that takes a few hundred rows for a skewed partition, or none at all."""
+    adaptive = {
+        "spark.sql.adaptive.enabled": str(request.param == "split"),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, adaptive):
+        yield
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(spark, skewed, how):
+def test_lookup_join_equals_a_plain_join(spark, skewed, skew_handling, how):
     facts = skewed.union(frame(spark, [(None, -n) for n in range(9)], "key bigint, id bigint"))
     names = [(0, "hot"), (0, "twice"), (1, "one"), (99, "unused"), (None, "null")]
-    lookup = frame(spark, names, "key bigint, name string")
+    lookup = frame(spark, names, "key int, name string")
     joined = lookup_join(facts, lookup, ["key"], ["id"], how)
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_lookup_join_spreads_a_hot_key_over_the_tasks(spark, skewed):
-    joined = lookup_join(skewed, spark.range(50).toDF("key"), ["key"], ["id"])
+def test_lookup_join_spreads_a_hot_key_over_the_tasks(skewed, skew_handling):
+    joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"], ["id"])
     placed = rows_of(joined.select("key", F.spark_partition_id()))
     per_task = Counter(task for key, task in placed if key == 0)
     assert len(per_task) >= 6 and max(per_task.values()) < 350
 
 
+def test_partitioned_facts_are_spread_once_and_never_shuffled_again(spark, skewed):
+    with PartitionedFacts(skewed, ["key"], ["id"]) as facts:
+        joined = facts.join(spark.range(50).toDF("key"))
+        above_cache = physical_plan(joined).partition("InMemoryTableScan")[0]
+        assert "Join" in above_cache and "Exchange" not in above_cache
+        placed = rows_of(joined.select("key", F.spark_partition_id()))
+    per_task = Counter(task for key, task in placed if key == 0)
+    assert len(placed) == 2_000 and len(per_task) >= 6 and max(per_task.values()) < 350
+
+
 def test_positions_and_running_totals_equal_a_window(skewed):
     in_order = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = skewed.withColumn("position", F.row_number().over(in_order))
