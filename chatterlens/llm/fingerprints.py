@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.batches import whole_text, with_computed
+from chatterlens.operators.batches import whole_text, with_computed
 
 DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 8

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.batches import whole_text
+from chatterlens.operators.batches import whole_text
 
 
 @dataclass(frozen=True)

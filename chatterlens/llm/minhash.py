@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chatterlens.llm.batches import run_starts
+from chatterlens.operators.batches import run_starts
 from chatterlens.llm.words import Words, scramble
 
 _SHINGLES_PER_READ = 1024

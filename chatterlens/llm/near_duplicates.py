@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chatterlens.functions.values import unused_name
-from chatterlens.llm.batches import list_array, share, whole_text, with_computed
+from chatterlens.operators.batches import list_array, share, whole_text, with_computed
 from chatterlens.llm.minhash import CirculantMinHash, shingle_sets
 from chatterlens.llm.set_overlaps import (
     are_similar,

@@ -63,7 +63,8 @@ class Normaliser:
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end.
 
-        All bytes made from one character or rule point at its start. The result has plain spaces
+        All bytes made from one character or rule point at its start, and a space that is added in
+        front takes in any characters that the rules deleted there. The result has plain spaces
         where the model's pieces have ``SPACE_MARK``.
         """
         data = np.frombuffer(source, np.uint8)
@@ -71,20 +72,21 @@ class Normaliser:
         if not source.isascii():
             origins[:-1][(data & 0xC0) == 0x80] = 0
             np.maximum.accumulate(origins, out=origins)
-        text, origins = _rewritten(source, origins, self._rewrites(source, data))
+        rewrites = self._rewrites(source, data)
+        text, origins = _rewritten(source, origins, rewrites)
         if self.squeeze_spaces:
             text, origins = _squeezed(text, origins)
-        is_blank = not (text if self.squeeze_spaces else source)
         marks = [(*mark.span(), b" ") for mark in re.finditer(_MARK_BYTES, text)]
         text, origins = _rewritten(text, origins, marks)
         if self.squeeze_spaces:
             text = text.rstrip(b" ")
-            origins, is_blank = origins[: len(text) + 1], not text
-        if is_blank or not self.add_space:
+            origins = origins[: len(text) + 1]
+        if not self.add_space or not (text if self.squeeze_spaces else source):
             return text, origins
         if self.space_is_suffix:
             return text + b" ", np.concatenate([origins, origins[-1:]])
-        return b" " + text, np.concatenate([origins[:1], origins])
+        deleted = (start for start, _, replacement in rewrites if not replacement)
+        return b" " + text, np.insert(origins, 0, min(next(deleted, len(source)), origins[0]))
 
     def _rewrites(self, source: bytes, data: np.ndarray) -> list[Rewrite]:
         by_start = {rule[0]: rule for rule in self.character_map.longest_rules(data)}

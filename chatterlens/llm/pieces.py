@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from io import BytesIO
-from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chatterlens.llm.batches import list_array, offsets_of, whole_text, with_computed
+from chatterlens.operators.batches import list_array, offsets_of, whole_text, with_computed
 from chatterlens.llm.normaliser import SPACE_MARK, CharacterMap, Normaliser
 from chatterlens.llm.tokens import WordwiseEncoder
 
@@ -49,9 +48,9 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text that a row's ``ids`` spell; a null or empty list gives ``''``."""
+    """Add ``decoded``, the text that a row's ``ids`` spell, less any null; no ids give ``''``."""
     decoder = _PieceDecoder(Path(model_path).read_bytes())
-    return with_computed(encoded, F.coalesce("ids", F.array()), decoder, "decoded string")
+    return with_computed(encoded, F.col("ids"), decoder, "decoded string")
 
 
 class PieceEncoder:
@@ -101,8 +100,8 @@ class _PieceDecoder:
         self._processor = SentencePieceProcessor(model_proto=model)
 
     def __call__(self, lists: pa.ListArray) -> list[list[str]]:
-        ids, bounds = lists.values.to_numpy(), lists.offsets.to_pylist()
-        return [[self._processor.decode(ids[a:b].tolist()) or "" for a, b in pairwise(bounds)]]
+        present = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in lists)
+        return [[self._processor.decode(ids) if ids else "" for ids in present]]
 
 
 def _with_spaces(piece: str) -> bytes:

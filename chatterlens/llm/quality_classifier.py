@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.batches import string_bytes, whole_text, with_computed
+from chatterlens.operators.batches import string_bytes, whole_text, with_computed
 from chatterlens.llm.labelled import labelled_sample
 from chatterlens.llm.words import Words, scramble
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import unused_name
-from chatterlens.llm.batches import whole_text, with_computed
+from chatterlens.operators.batches import whole_text, with_computed
 
 SECRETS_SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
 NOVEL = "novel"

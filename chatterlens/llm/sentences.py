@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chatterlens.llm.batches import run_starts
+from chatterlens.operators.batches import run_starts
 from chatterlens.llm.words import Words
 
 # Longer sentences and words are divided, and all of their parts are kept.

@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import numpy as np
 
-from chatterlens.llm.batches import run_starts
+from chatterlens.operators.batches import run_starts
 
 _COLUMNS_PER_PRODUCT = 2048
 

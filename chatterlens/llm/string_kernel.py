@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chatterlens.llm.batches import offsets_of, run_starts
+from chatterlens.operators.batches import offsets_of, run_starts
 from chatterlens.llm.words import scramble
 
 WORDS_PER_BLOCK = 1024

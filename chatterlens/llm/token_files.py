@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chatterlens.llm.batches import offsets_of, share, slices, whole_text
+from chatterlens.operators.batches import offsets_of, share, slices, whole_text
 from chatterlens.llm.tokens import ID_TYPE, DocumentEncoder
 from chatterlens.llm.wavelet import BitPlane, WaveletMatrix
 from chatterlens.storage.files import SharedPath

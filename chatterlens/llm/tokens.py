@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from chatterlens.llm.batches import WordCache, string_bytes
+from chatterlens.llm.words import WordCache
+from chatterlens.operators.batches import string_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import unused_name
-from chatterlens.llm.batches import WordCache, offsets_of, run_starts, whole_text, with_computed
+from chatterlens.llm.words import WordCache
+from chatterlens.operators.batches import offsets_of, run_starts, whole_text, with_computed
 from chatterlens.llm.labelled import labelled_sample
 from chatterlens.llm.sentences import Sentences
 from chatterlens.llm.string_kernel import Landmarks, SubsequenceKernel

@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 
-from chatterlens.llm.batches import offsets_of
+from chatterlens.operators.batches import offsets_of
 from chatterlens.llm.tokens import ID_TYPE
 
 _WORD_BITS = 64

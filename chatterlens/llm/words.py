@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -39,6 +43,29 @@ class Words:
         return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
 
+class WordCache(Generic[T]):
+    """Remembers what a costly function of many words gave for each, in bounded memory.
+
+    Once full it takes no more words; the common ones were met early and are in it by then.
+    """
+
+    LONGEST_WORD = 64
+
+    def __init__(self, compute: Callable[[list[str]], Sequence[T]], capacity: int = 600_000):
+        self._compute = compute
+        self._capacity = capacity
+        self._known: dict[str, T] = {}
+
+    def __call__(self, words: list[str]) -> list[T]:
+        values = list(map(self._known.get, words))
+        missing = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(missing, self._compute([words[p] for p in missing]), strict=True):
+            values[place] = value
+            if len(self._known) < self._capacity and len(words[place]) <= self.LONGEST_WORD:
+                self._known[words[place]] = value
+        return values
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A fixed permutation of the unsigned 64-bit numbers that looks random (SplitMix64)."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
