@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from chatterlens.operators.batches import list_array, offsets_of, whole_text, with_computed
 from chatterlens.llm.normaliser import SPACE_MARK, CharacterMap, Normaliser
-from chatterlens.llm.tokens import WordwiseEncoder
+from chatterlens.llm.tokens import Encoded, WordwiseEncoder, end_to_end
 
 # Field numbers and enumeration values of the SentencePiece model file.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
@@ -71,7 +71,7 @@ class PieceEncoder:
         self._widths = np.array([len(text) for text in spelt])
         self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISATION)
         by_word = trainer.get(_MODEL_TYPE) == _BPE and not any(b" " in s.lstrip(b" ") for s in spelt)
-        self._encode = WordwiseEncoder(self._segment, by_word)
+        self._encode = WordwiseEncoder(self._segment) if by_word else self._segment
 
     def __call__(self, texts: pa.Array) -> list[pa.ListArray]:
         sources = texts.cast(pa.large_binary()).to_pylist()
@@ -85,8 +85,8 @@ class PieceEncoder:
         starts, ends = [each[:-1] for each in edges], [each[1:] for each in edges]
         return [list_array(column) for column in (ids, starts, ends)]
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
-        return self._segmenter.encode(words, num_threads=1)
+    def _segment(self, texts: pa.Array) -> Encoded:
+        return end_to_end(self._segmenter.encode(texts.to_numpy(False).tolist(), num_threads=1))
 
     def _piece_widths(self, text: bytes, ids: np.ndarray) -> np.ndarray | list[int]:
         """Bytes of normalised text per piece. An unknown piece's id does not tell its width."""

@@ -35,7 +35,7 @@ MANIFEST_FILE = "_part_starts.json"
 
 
 def write_token_files(
-    documents: DataFrame, path: str, encoder: DocumentEncoder, shard_tokens: int = 1 << 20
+    documents: DataFrame, path: str, encoder: DocumentEncoder, shard_tokens: int = 1 << 21
 ) -> TokenFiles:
     """Encode the documents into a new folder. A shard is closed once it has ``shard_tokens``.
 
@@ -57,7 +57,7 @@ def write_token_files(
             start += matrix.size
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.orderBy("doc_id", F.xxhash64("text"))
+    ordered = texts.orderBy("doc_id", F.crc32("text"))
     shards = ordered.mapInArrow(build_shards, SHARD_SCHEMA)
     shards.write.option("maxRecordsPerFile", 1).parquet(path, compression="zstd")
     _write_manifest(spark, path)

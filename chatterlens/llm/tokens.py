@@ -1,57 +1,78 @@
-"""Token ids of whole texts, asking the tokenizer only once for each distinct word."""
+"""Token ids of whole texts, asking the tokenizer only about words that it has not just seen."""
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
+import re
 from collections.abc import Callable, Iterable
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from chatterlens.llm.words import WordCache
-from chatterlens.operators.batches import string_bytes
+from chatterlens.llm.words import scramble
+from chatterlens.operators.batches import offsets_of, string_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
+# The ids of several strings laid end to end, and the offsets that divide them.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_WORDS_PER_CALL = 32
+_MARKS = ".,:;!?"
+_IS_LETTER = np.isin(range(256), list(ascii_letters.encode()))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+def end_to_end(lists: Iterable[list[int]]) -> Encoded:
+    """Lay lists of ids end to end."""
+    lists = list(lists)
+    return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
+
+
 class WordwiseEncoder:
-    """Encodes texts by running together the remembered ids of their words.
+    """Encodes non-null texts by running together the remembered ids of their words.
 
-    That gives the tokenizer's own result if no token reaches from a word into the space after it.
-    For other tokenizers pass ``by_word=False``, and each text is encoded in one go.
+    That gives the tokenizer's own result if no token reaches from a word into the space after it,
+    nor from an ASCII letter into one of the ``marks`` that may end a word.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], by_word: bool) -> None:
+    def __init__(self, encode: Callable[[pa.Array], Encoded], marks: str = "") -> None:
         self._encode = encode
-        self._by_word = by_word
-        self._cache = WordCache(self._packed_ids)
+        self._is_mark = np.isin(range(256), list(marks.encode()))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts laid end to end, and the offsets that divide them."""
+    def __call__(self, texts: pa.Array) -> Encoded:
         data, bounds = string_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._by_word:
-            is_cut[_spaces_after_words(data)] = True
+        spaces = _spaces_after_words(data)
+        marks = spaces[self._is_mark[data[spaces - 1]]] - 1
+        is_cut[bounds] = is_cut[spaces] = is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        known = self._cache(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, starts = string_bytes(pa.array(known, pa.large_binary()).take(words.indices))
-        return packed.view(np.uint32), starts[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._encode(words)] if words else []
+        words = _strings(data, cuts).dictionary_encode()
+        keys = self._cache.keys_of(words.dictionary)
+        is_known, known = self._cache.get(keys)
+        missing = np.flatnonzero(~is_known)
+        fresh = self._encode(words.dictionary.take(missing))
+        self._cache.put(keys[missing], fresh)
+        places = np.where(is_known, is_known.cumsum(), is_known.sum() + (~is_known).cumsum()) - 1
+        distinct = [_strings(ids, ends * ID_TYPE.itemsize) for ids, ends in (known, fresh)]
+        packed, starts = string_bytes(pa.concat_arrays(distinct).take(places[words.indices]))
+        return packed.view(ID_TYPE), starts[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+    @cached_property
+    def _cache(self) -> _IdCache:
+        return _IdCache()
 
 
 class DocumentEncoder:
@@ -63,17 +84,88 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._encoder = WordwiseEncoder(self._encode, _splits_at_spaces(json.loads(definition)))
+        self._encoder: Callable[[pa.Array], Encoded] = self._encode_each
+        if _splits_at_spaces(json.loads(definition)):
+            vocabulary = self._tokenizer.get_vocab()
+            self._widths = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
+            self._encoder = WordwiseEncoder(self._encode_words, _MARKS)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts laid end to end, and the offsets that divide them."""
+    def __call__(self, texts: pa.Array) -> Encoded:
         ids, bounds = self._encoder(texts)
-        ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
-        return ended, bounds + np.arange(len(bounds))
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _encode_each(self, texts: pa.Array) -> Encoded:
+        """The library's batch call is the quicker, but would start threads beside Spark's tasks."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = self._tokenizer.encode_batch_fast
+        strings = texts.cast(pa.large_string()).to_pylist()
+        return end_to_end(encode([text], add_special_tokens=False)[0].ids for text in strings)
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """Words that cannot run into each other share a call, and their widths part them again."""
+        data, bounds = string_bytes(words)
+        opens_call = ~np.isin(bounds, _spaces_after_words(data))
+        opens_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_each(_strings(data, bounds[opens_call]))
+        return ids, np.searchsorted(offsets_of(self._widths[ids]), bounds)
+
+
+class _IdCache:
+    """The ids of recent short words, in 128 MB. A word has one slot, which the latest comer takes.
+
+    A slot holds the word's key (its bytes, then its length), the number of its ids and the ids.
+    """
 
-    def _encode(self, words: list[str]) -> Iterable[list[int]]:
-        """One call per word, as the library's batch calls would start threads beside Spark's."""
-        return (self._tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+    SLOT_BITS, KEY_BYTES, MAX_IDS = 21, 24, 9
+
+    _KEY_CELLS = KEY_BYTES // ID_TYPE.itemsize
+    _MASKS = np.tri(KEY_BYTES, k=-1, dtype=np.uint8) * 0xFF
+    _FILLED = np.tri(MAX_IDS + 1, MAX_IDS, -1, dtype=bool)
+
+    def __init__(self) -> None:
+        self._table = np.zeros((1 << self.SLOT_BITS, self._KEY_CELLS + 1 + self.MAX_IDS), ID_TYPE)
+
+    def keys_of(self, words: pa.Array) -> np.ndarray:
+        """A row for each non-empty word; all zeros, which is never stored, if it is too long."""
+        data, bounds = string_bytes(words)
+        lengths = np.diff(bounds)
+        lengths[lengths >= self.KEY_BYTES] = 0
+        keys = sliding_window_view(np.pad(data, (0, self.KEY_BYTES)), self.KEY_BYTES)[bounds[:-1]]
+        keys &= self._MASKS.take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, Encoded]:
+        """Which of the keys are known, and the ids of those."""
+        slots = self._table.take(self._places(keys), axis=0)
+        counts = slots[:, self._KEY_CELLS].copy()
+        for stored, asked in zip(slots.view(np.uint64).T, keys.T, strict=False):
+            counts *= stored == asked
+        ids = slots[:, -self.MAX_IDS :][self._FILLED.take(counts, axis=0)]
+        return counts > 0, (ids, offsets_of(counts[counts > 0]))
+
+    def put(self, keys: np.ndarray, encoded: Encoded) -> None:
+        """Remember those of the words that fit a slot."""
+        ids, bounds = encoded
+        counts = np.diff(bounds).astype(ID_TYPE)
+        fitting = np.flatnonzero((counts <= self.MAX_IDS) & (keys[:, -1] > 0))
+        places, chosen = np.unique(self._places(keys[fitting]), return_index=True)
+        chosen = fitting[chosen]
+        windows = sliding_window_view(np.pad(ids, (0, self.MAX_IDS)), self.MAX_IDS)
+        parts = keys[chosen].view(ID_TYPE), counts[chosen], windows[bounds[chosen]]
+        self._table[places] = np.column_stack(parts)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        mixed = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            mixed = scramble(mixed ^ part)
+        return (mixed >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between consecutive bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _spaces_after_words(data: np.ndarray) -> np.ndarray:
@@ -87,12 +179,16 @@ def _spaces_after_words(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer is of the byte-level kind that starts afresh at a space after a word."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a tokenizer spells a text byte for byte and starts afresh at a space after a word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+    obstacles = (
+        definition.get("normalizer"),
+        splitter.get("add_prefix_space"),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[side] for token in added for side in ("lstrip", "rstrip", "single_word")),
+        *(re.search(f"[^!-~]|[{_MARKS}]", token["content"]) for token in added),
     )
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    has_all_bytes = sum(len(token) == 1 for token in model["vocab"]) == 256
+    return is_byte_level and has_all_bytes and not any(obstacles)
