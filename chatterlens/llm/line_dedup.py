@@ -25,14 +25,15 @@ from chatterlens.operators.ordering import with_position
 from chatterlens.operators.ranking import first_per_key
 from chatterlens.storage.scratch import Scratch, materialise, shuffles_released
 
-# Words are counted in hashed counters of one byte each: so many per document, up to a fixed bound.
-# Words that share a counter only look commoner than they are, which cannot change the result.
-COUNTERS_PER_DOCUMENT, MAX_COUNTERS = 8, 1 << 25
+# Words are counted in hashed counters of one byte each, one per document up to this bound. Words
+# that share a counter only look commoner than they are, which cannot change the result.
+MAX_TABLE_BITS = 25
 
 # A line first tries so many of the earliest lines under each word, then ever more by this factor.
-FIRST_PARTNERS, PARTNER_GROWTH = 2, 16
+FIRST_PARTNERS, PARTNER_GROWTH = 4, 16
 
 _DOCUMENT = ["doc_id", "version"]
+_PLACE = [*_DOCUMENT, "number"]
 _POSTING = ["line", "size", "rest", "low_bits", "high_bits"]
 
 
@@ -45,10 +46,10 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     Every row stays. Lines without words are never removed, so a null or empty text is unchanged; a
     null one has no lines. A row with a null id has no place in the order and is unchanged too.
     Identical rows are one document and get the same result; different texts under one id are
-    ordered by their hash.
+    ordered by their checksums.
     """
     threshold = exact_fraction(similarity)
-    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text").dropna()
+    texts = documents.select("doc_id", _version().alias("version"), "text").dropna()
     spark = documents.sparkSession
     with Scratch(spark) as scratch, shuffles_released(spark):
         sets = scratch.save(_first_of_each_set(texts, threshold, scratch))
@@ -58,65 +59,70 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     return _rewritten(documents, survivors)
 
 
-def _words(line: Column) -> Column:
-    return words_of(F.lower(line))
+def _version() -> Column:
+    """Tells apart different texts under one id."""
+    return F.shiftleft(F.octet_length("text").cast("bigint"), 32) + F.crc32("text")
 
 
-def _commonness(texts: DataFrame, n_counters: int, scratch: Scratch) -> Column:
-    """An array with the logarithm of the count in each counter, over all words of all texts."""
-    counter = F.pmod(F.xxhash64("word"), F.lit(n_counters)).alias("id")
-    counted = texts.select(F.explode(_words(F.col("text"))).alias("word")).select(counter)
-    counts = counted.union(texts.sparkSession.range(n_counters)).groupBy("id").count()
+def _slot(hashed: Column, n_bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - n_bits).cast("int")
+
+
+def _count_table(hashes: DataFrame, n_bits: int, scratch: Scratch) -> Column:
+    """An array with the rough logarithm of one more than the number of hashes in each slot."""
+    every_slot = hashes.sparkSession.range(1 << n_bits).select(F.col("id").cast("int"))
+    slots = every_slot.union(hashes.select(_slot(hashes[0], n_bits)))
     level = F.least(3 * F.log2("count"), F.lit(127)).cast("tinyint").alias("level")
-    pages = counts.groupBy(F.shiftright("id", 14).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("id", level)))["level"].alias("levels")
+    pages = (
+        slots.groupBy("id")
+        .count()
+        .groupBy(F.shiftright("id", 14).alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"].alias("levels"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]
     return scratch.save(pages).agg(F.flatten(in_order)).scalar()
 
 
 def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The earliest line with each set of words; ``line`` numbers them in order.
+    """The earliest line with each set of words, under a short id, ``line``.
 
-    A word's key is its hash behind its commonness, so sorting the keys puts rare words first.
+    A word's key is its hash behind its commonness, so sorting the keys puts rare words first. Any
+    fixed order of words keeps the join exact, so they are counted just as they stand between spaces.
     """
-    n_counters = min(COUNTERS_PER_DOCUMENT * (texts.count() + 1), MAX_COUNTERS)
+    n_bits = min(max(texts.count().bit_length(), 12), MAX_TABLE_BITS)
+    counted = texts.select(F.explode(F.split("text", " "))).select(F.xxhash64("col"))
 
     def key(hashed: Column) -> Column:
-        level = F.col("commonness")[F.pmod(hashed, F.lit(n_counters)).cast("int")]
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        level = F.col("commonness")[_slot(hashed, n_bits)].cast("bigint")
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    hashes = F.array_distinct(F.transform(_words(F.col("content")), lambda word: F.xxhash64(word)))
+    hashes = F.transform(words_of(F.col("content"), lower=True), lambda word: F.xxhash64(word))
     keyed = (
         texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))
-        .withColumn("commonness", _commonness(texts, n_counters, scratch))
-        .select(*_DOCUMENT, "number", F.sort_array(F.transform(hashes, key)).alias("keys"))
-        .select(*_DOCUMENT, "number", evaluated_once(F.col("keys")).alias("keys"))
+        .withColumn("commonness", _count_table(counted, n_bits, scratch))
+        .select(*_PLACE, F.sort_array(F.transform(F.array_distinct(hashes), key)).alias("keys"))
+        .select(*_PLACE, evaluated_once(F.col("keys")).alias("keys"))
     )
-    size = F.size("keys")
-    may_differ = (size.cast("bigint") * (1 - threshold).numerator / (1 - threshold).denominator)
-    prefix = F.slice("keys", 1, may_differ.cast("int") + 1)
+    size, (numerator, denominator) = F.size("keys"), (1 - threshold).as_integer_ratio()
+    may_be_missing = (size.cast("bigint") * numerator / denominator).cast("int")
     sets = keyed.where(size > 0).select(
-        *_DOCUMENT,
-        "number",
+        *_PLACE,
         F.xxhash64("keys").alias("digest"),
         size.alias("size"),
-        _bitmap("keys", 0).alias("low_bits"),
-        _bitmap("keys", 1).alias("high_bits"),
-        F.transform(prefix, lambda each: F.hash(each)).alias("prefix"),
+        _bitmap("(~key >> 6) & 1L").alias("low_bits"),
+        _bitmap("(key >> 6) & 1L").alias("high_bits"),
+        F.transform(F.slice("keys", 1, may_be_missing + 1), lambda k: F.hash(k)).alias("prefix"),
     )
-    order = [*_DOCUMENT, "number"]
-    firsts = first_per_key(sets, ["digest", "low_bits", "high_bits"], order).drop("digest")
-    return firsts.orderBy(*order).withColumn("line", F.monotonically_increasing_id())
+    firsts = first_per_key(sets, ["digest", "low_bits", "high_bits"], _PLACE).drop("digest")
+    return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
-def _bitmap(keys: str, half: int) -> Column:
+def _bitmap(in_half: str) -> Column:
     """One half of 128 bits, of which each key flips one.
 
     Two sets differ in at least as many members as their bitmaps differ in bits.
     """
-    in_half = f"({'' if half else '~'}key >> 6) & 1L"
-    return F.expr(f"aggregate({keys}, 0L, (bits, key) -> bits ^ ({in_half}) << int(key & 63L))")
+    return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ (({in_half}) << int(key & 63L)))")
 
 
 def _may_be_similar(threshold: Fraction) -> Column:
@@ -136,9 +142,8 @@ def _may_be_similar(threshold: Fraction) -> Column:
     return by_length & by_position & by_bitmap
 
 
-def _as_partners(postings: DataFrame, word: str = "word") -> DataFrame:
-    others = (F.col(name).alias(f"other_{name}") for name in _POSTING)
-    return postings.select(F.col("word").alias(word), *others)
+def _as_partners(postings: DataFrame) -> DataFrame:
+    return postings.toDF(*(f"other_{name}" for name in postings.columns))
 
 
 def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -149,8 +154,7 @@ def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("*", F.posexplode("prefix").alias("depth", "word"))
     postings = postings.withColumn("rest", F.col("size") - F.col("depth")).select("word", *_POSTING)
     is_partner = (F.col("word") == F.col("other_word")) & (F.col("line") != F.col("other_line"))
-    partners = _as_partners(postings, "other_word")
-    return postings.join(partners, is_partner & _may_be_similar(threshold), "left_semi")
+    return postings.join(_as_partners(postings), is_partner & _may_be_similar(threshold), "left_semi")
 
 
 def _lines_with_earlier_match(
@@ -158,15 +162,20 @@ def _lines_with_earlier_match(
 ) -> DataFrame:
     """Rounds go on until each line is matched or has tried all earlier lines under its words."""
     promising = scratch.save(_promising_postings(sets, threshold))
-    words = scratch.save(_words_of_lines(sets.join(promising, "line", "left_semi"), texts))
-    ranked = untried = scratch.save(with_position(promising, ["line"], ["word"], scratch))
+    places, measured = scratch.save_measured(
+        sets.select("line", *_PLACE).join(promising, "line", "left_semi"), n=F.count("*")
+    )
+    words = scratch.save(_words_of_lines(places, measured["n"], texts, scratch))
+    ranked = with_position(promising.join(places, "line"), _PLACE, ["word"], scratch)
+    ranked = untried = scratch.save(ranked.drop(*_PLACE))
     matched = ranked.select("line").limit(0)
     position, tried, reach = F.col("position"), 0, FIRST_PARTNERS
     while True:
         partners = _as_partners(ranked.where(position.between(tried + 1, reach)))
+        partners = partners.withColumnRenamed("other_word", "word")
         pairs = (
             lookup_join(untried.where(position > tried + 1), partners, ["word"], ["line"])
-            .where((F.col("other_line") < F.col("line")) & _may_be_similar(threshold))
+            .where((F.col("other_position") < position) & _may_be_similar(threshold))
             .select("line", "other_line")
         )
         found = scratch.save(_verified(pairs.distinct(), words, threshold))
@@ -178,19 +187,19 @@ def _lines_with_earlier_match(
         tried, reach = reach, reach * PARTNER_GROWTH
 
 
-def _words_of_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct ``words`` of each of the lines, fetched from their texts."""
-    wanted = sets.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
-    split = texts.join(wanted, _DOCUMENT).select(
-        "wanted", evaluated_once(lines_of(F.col("text"))).alias("lines")
+def _words_of_lines(
+    places: DataFrame, n_places: int, texts: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The distinct ``words`` of some lines. A table of their hashes spares most others a shuffle."""
+    n_bits, hashed = min((8 * n_places + 1).bit_length(), MAX_TABLE_BITS), F.xxhash64(*_PLACE)
+    return (
+        texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))
+        .where(_count_table(places.select(hashed), n_bits, scratch)[_slot(hashed, n_bits)] > 0)
+        .dropDuplicates(_PLACE)
+        .join(places, _PLACE)
+        .select("line", F.array_distinct(words_of(F.col("content"), lower=True)).alias("words"))
     )
 
-    def with_words(entry: Column) -> Column:
-        words = F.array_distinct(_words(F.col("lines")[entry["number"]]))
-        return F.struct(entry["line"].alias("line"), words.alias("words"))
-
-    return split.select(F.inline(F.transform("wanted", with_words))).dropDuplicates(["line"])
-
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of each pair that is truly similar."""
@@ -206,9 +215,7 @@ def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFr
 def _rewritten(documents: DataFrame, survivors: DataFrame) -> DataFrame:
     """The documents with only their surviving and their wordless lines."""
     found, lines, kept = (unused_name(documents, name) for name in ("found", "lines", "kept"))
-    is_own = (F.col("doc_id") == F.col(found)["doc_id"]) & (
-        F.xxhash64("text") == F.col(found)["version"]
-    )
+    is_own = (F.col("doc_id") == F.col(found)["doc_id"]) & (_version() == F.col(found)["version"])
     exempt = F.transform(lines, lambda line, n: F.when(F.isnull("doc_id") | ~has_words(line), n))
     numbers = F.concat(F.array_compact(exempt), F.coalesce(F.col(found)["numbers"], F.array()))
     return (

@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatterlens.functions.text import contains_any
+
 WHITE_SPACE = " \t\n\v\f\r"
 
+_SELDOM_USED = "\t\v\f\r"
+
 
-def words_of(text: Column) -> Column:
+def words_of(text: Column, lower: bool = False) -> Column:
     """The runs of anything but ASCII white space, in order.
 
     Spark splits at a single character without a regex, which is several times faster.
     """
-    for character in WHITE_SPACE.lstrip(" "):
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    spaced = F.translate(text, _SELDOM_USED, " " * len(_SELDOM_USED))
+    plain = F.when(contains_any(text, _SELDOM_USED), spaced).otherwise(text)
+    one_line = F.replace(F.lower(plain) if lower else plain, F.lit("\n"), F.lit(" "))
+    return F.array_remove(F.split(one_line, " "), "")
 
 
 def has_words(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return text.rlike(f"[^{WHITE_SPACE}]")
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
 
 
 def lines_of(text: Column) -> Column:
