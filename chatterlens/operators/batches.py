@@ -21,6 +21,7 @@ from chatterlens.functions.values import ColumnOrName
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2048
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 T = TypeVar("T")
 
@@ -33,8 +34,12 @@ def whole_text(text: ColumnOrName = "text") -> Column:
 def share(spark: SparkSession, value: T) -> Broadcast[T]:
     """Send a model of bounded size to the Python workers, each of which unpacks it only once.
 
-    The workers are also told where this package lies, in case it is not installed.
+    The workers are also told where this package lies, in case it is not installed. Unless the
+    session sets a size for Arrow batches it gets a small one, since each task holds several copies
+    of a batch outside the heap.
     """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
@@ -65,9 +70,10 @@ def with_computed(
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole values, each of about ``SLICE_BYTES`` plus its first value."""
-    sizes = np.maximum(_sizes(values), SLICE_BYTES // SLICE_ROWS)
-    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
+    """Consecutive runs of whole values, each of about ``SLICE_BYTES`` plus its last value."""
+    offsets = offsets_of(np.maximum(_sizes(values), SLICE_BYTES // SLICE_ROWS))
+    n_slices = max(round(offsets[-1] / SLICE_BYTES), 1)
+    starts = run_starts(offsets[:-1] * n_slices // max(offsets[-1], 1))
     for start, end in pairwise([*starts.tolist(), len(values)]):
         yield values.slice(start, end - start)
 
