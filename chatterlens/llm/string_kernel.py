@@ -39,8 +39,8 @@ class SubsequenceKernel:
     (at most 15), and is weighted by ``decay`` for each.
     """
 
-    decay: float = 0.8
-    max_skipped: int = 2
+    decay: float = 0.9
+    max_skipped: int = 3
     degree: int = 3
 
     def features(self, words: Sequence[str]) -> Features:

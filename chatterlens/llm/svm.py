@@ -15,13 +15,13 @@ Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 _log = logging.getLogger(__name__)
 
 
-def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias of least squared hinge loss, solved in the primal (Chapelle, 2007)."""
     signs = 2.0 * labels - 1
 
     def squared_hinge(outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slack = np.maximum(1 - signs * outputs, 0)
-        return costs * slack**2, -2 * costs * signs * slack, 2 * costs * (slack > 0)
+        return cost * slack**2, -2 * cost * signs * slack, 2 * cost * (slack > 0)
 
     return _fit_linear(features, squared_hinge, penalty=1.0)
 

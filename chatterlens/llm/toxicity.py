@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain, pairwise
 from random import Random
-from string import ascii_lowercase, digits
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +49,16 @@ class ToxicityTraining:
 
     At most ``max_labelled`` documents are used. Each of the ``n_rounds`` takes from them at most
     ``max_sentences`` sentences of either label, and adds ``n_lookalikes`` harmless words as
-    landmarks to the first ``n_landmarks`` telling ones. ``cost`` weighs a sentence on the wrong side
-    of the margin, and ``misspelling_cost`` its copy with a character inserted into the worst word.
+    landmarks to the first ``n_landmarks`` telling ones. ``cost`` weighs a sentence on the wrong
+    side of the margin. Each toxic sentence also counts with a letter put into its worst word.
     """
 
     max_labelled: int = 20_000
     max_sentences: int = 3_000
     n_rounds: int = 3
     n_landmarks: int = 160
-    n_lookalikes: int = 64
-    cost: float = 4.0
-    misspelling_cost: float = 0.5
+    n_lookalikes: int = 96
+    cost: float = 2.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -129,9 +128,7 @@ def fit_toxicity_model(
             lookalikes = _lookalikes(model, hardest, training.n_lookalikes) if round_number else []
             toxic = _sentences(worst, 1, training.max_sentences)
             model = _refitted(model, lookalikes, toxic, clean, training)
-        worst = _worst_sentences(sample, model)
-    slope, intercept = fit_sigmoid(worst["margin"].to_numpy(), worst["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+        return _calibrated(model, _worst_sentences(sample, model), training.max_sentences)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -217,8 +214,7 @@ def _misspelt(model: ToxicityModel, toxic: Sequence[Sentence]) -> list[Sentence]
     for sentence in toxic:
         *others, worst = sorted(sentence, key=margins.get)
         place = rng.randrange(1, max(len(worst), 2))
-        extra = rng.choice([worst[place - 1], rng.choice(ascii_lowercase + digits)])
-        misspelt.append((*others, worst[:place] + extra + worst[place:]))
+        misspelt.append((*others, worst[:place] + rng.choice(ascii_lowercase) + worst[place:]))
     return misspelt
 
 
@@ -239,7 +235,15 @@ def _refitted(
         filled = np.flatnonzero(sizes)
         by_word = landmarks.similarities(list(chain.from_iterable(block)))
         features[first + filled] = np.add.reduceat(by_word, offsets_of(sizes)[filled]) @ to_features
-    sizes = [len(clean), len(toxic), len(toxic)]
-    costs = np.repeat([training.cost, training.cost, training.misspelling_cost], sizes)
-    weights, bias = fit_svm(features, np.repeat([0, 1, 1], sizes), costs)
+    weights, bias = fit_svm(features, np.arange(len(sentences)) >= len(clean), training.cost)
     return ToxicityModel(landmarks, to_features @ weights, bias)
+
+
+def _calibrated(model: ToxicityModel, worst: pa.Table, max_sentences: int) -> ToxicityModel:
+    """Misspelt sentences count here too, or their lower margins would be taken for clean ones."""
+    misspelt = _misspelt(model, _sentences(worst, 1, max_sentences))
+    margins, _ = model.worst_sentences(pa.array(map(" ".join, misspelt), pa.string()))
+    slope, intercept = fit_sigmoid(
+        np.append(worst["margin"], margins), np.append(worst["label"], np.ones(len(margins)))
+    )
+    return replace(model, slope=slope, intercept=intercept)
