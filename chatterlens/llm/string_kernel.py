@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,11 @@ import numpy as np
 from chatterlens.operators.batches import offsets_of, run_starts
 from chatterlens.llm.words import scramble
 
-WORDS_PER_BLOCK = 1024
+WORDS_PER_BLOCK = 128
 
 # One 64-bit number holds a word's index, the hash of a subsequence and the characters it skips.
 _KEY_BITS, _SKIP_BITS = 40, 4
-_FILTER_MASK = (1 << 18) - 1
+_BUCKET_BITS = 17
 
 
 class Features(NamedTuple):
@@ -79,23 +80,23 @@ class Landmarks:
         features = kernel.features(self.words)
         by_key = np.argsort(features.keys, kind="stable")
         self._index = Features(*(column[by_key] for column in features))
-        self._may_hold = np.zeros(_FILTER_MASK + 1, bool)
-        self._may_hold[features.keys & _FILTER_MASK] = True
+        buckets = np.bincount(_bucket(features.keys), minlength=1 << _BUCKET_BITS)
+        self._bucket_starts = offsets_of(buckets).astype(np.int32)
 
     def similarities(self, words: Sequence[str]) -> np.ndarray:
         """The kernel between each word (a row) and each landmark (a column)."""
         features = self.kernel.features(words)
-        asked = np.flatnonzero(self._may_hold[features.keys & _FILTER_MASK])
-        first = np.searchsorted(self._index.keys, features.keys[asked])
-        n_shared = np.searchsorted(self._index.keys, features.keys[asked], "right") - first
-        ours = np.repeat(asked, n_shared)
-        theirs = np.arange(len(ours)) + np.repeat(first - offsets_of(n_shared)[:-1], n_shared)
-        cosines = np.bincount(
-            features.owners[ours] * len(self.words) + self._index.owners[theirs],
-            features.values[ours] * self._index.values[theirs],
-            len(words) * len(self.words),
-        ).astype(np.float32)
-        powers = np.multiply.reduce([cosines] * self.kernel.degree)
+        buckets = _bucket(features.keys)
+        first = self._bucket_starts.take(buckets)
+        sizes = self._bucket_starts[1:].take(buckets) - first
+        asked = np.flatnonzero(sizes > 0)
+        ours = np.repeat(asked, sizes.take(asked))
+        theirs = np.arange(len(ours)) + (first - offsets_of(sizes)[:-1]).take(ours)
+        products = features.values.take(ours) * self._index.values.take(theirs)
+        products *= features.keys.take(ours) == self._index.keys.take(theirs)
+        cells = (features.owners * len(self.words)).take(ours) + self._index.owners.take(theirs)
+        cosines = np.bincount(cells, products, len(words) * len(self.words)).astype(np.float32)
+        powers = reduce(np.multiply, [cosines] * self.kernel.degree)
         return powers.reshape(len(words), len(self.words))
 
     def in_blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
@@ -108,3 +109,7 @@ class Landmarks:
         strengths, directions = np.linalg.eigh(self.similarities(self.words).astype(float))
         usable = strengths > 1e-6
         return directions[:, usable] / np.sqrt(strengths[usable])
+
+
+def _bucket(keys: np.ndarray) -> np.ndarray:
+    return keys >> (_KEY_BITS - _BUCKET_BITS)

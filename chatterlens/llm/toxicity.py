@@ -233,7 +233,7 @@ def _refitted(
         block = sentences[first : first + _SENTENCES_PER_BLOCK]
         sizes = [len(sentence) for sentence in block]
         filled = np.flatnonzero(sizes)
-        by_word = landmarks.similarities(list(chain.from_iterable(block)))
+        by_word = np.concatenate([*landmarks.in_blocks(list(chain.from_iterable(block)))])
         features[first + filled] = np.add.reduceat(by_word, offsets_of(sizes)[filled]) @ to_features
     weights, bias = fit_svm(features, np.arange(len(sentences)) >= len(clean), training.cost)
     return ToxicityModel(landmarks, to_features @ weights, bias)
