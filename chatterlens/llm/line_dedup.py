@@ -87,7 +87,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
     """The earliest line with each set of words, under a short id, ``line``.
 
     A word's key is its hash behind its commonness, so sorting the keys puts rare words first. Any
-    fixed order of words keeps the join exact, so they are counted just as they stand between spaces.
+    fixed order of words keeps the join exact, so they are counted as they stand between spaces.
     """
     n_bits = min(max(texts.count().bit_length(), 12), MAX_TABLE_BITS)
     counted = texts.select(F.explode(F.split("text", " "))).select(F.xxhash64("col"))
@@ -154,7 +154,8 @@ def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("*", F.posexplode("prefix").alias("depth", "word"))
     postings = postings.withColumn("rest", F.col("size") - F.col("depth")).select("word", *_POSTING)
     is_partner = (F.col("word") == F.col("other_word")) & (F.col("line") != F.col("other_line"))
-    return postings.join(_as_partners(postings), is_partner & _may_be_similar(threshold), "left_semi")
+    partners = _as_partners(postings)
+    return postings.join(partners, is_partner & _may_be_similar(threshold), "left_semi")
 
 
 def _lines_with_earlier_match(
@@ -190,7 +191,7 @@ def _lines_with_earlier_match(
 def _words_of_lines(
     places: DataFrame, n_places: int, texts: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The distinct ``words`` of some lines. A table of their hashes spares most others a shuffle."""
+    """The distinct ``words`` of some lines; a table of hashes spares most others a shuffle."""
     n_bits, hashed = min((8 * n_places + 1).bit_length(), MAX_TABLE_BITS), F.xxhash64(*_PLACE)
     return (
         texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chatterlens.functions.values import unused_name
-from chatterlens.operators.batches import list_array, share, whole_text, with_computed
 from chatterlens.llm.minhash import CirculantMinHash, shingle_sets
 from chatterlens.llm.set_overlaps import (
     are_similar,
@@ -31,6 +30,7 @@ from chatterlens.llm.set_overlaps import (
     exact_fraction,
     similar_across,
 )
+from chatterlens.operators.batches import list_array, share, whole_text, with_computed
 from chatterlens.operators.graph.components import connected_components
 from chatterlens.operators.graph.edges import as_links
 from chatterlens.operators.joins import lookup_join, with_group_values
@@ -93,7 +93,7 @@ def _groups(documents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
             .unionByName(_links_between_blocks(members, blocks, candidates, threshold, scratch))
         )
         links = scratch.save(as_links(links))
-        components = connected_components(tested.select(F.col("doc_id").alias("node")), links, scratch)
+        components = connected_components(tested.select("doc_id").toDF("node"), links, scratch)
         nodes = originals.select("digest", F.col("doc_id").alias("node"))
         classes = nodes.join(components, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component")
@@ -154,8 +154,8 @@ def _tested_against_anchors(candidates: DataFrame, threshold: Fraction) -> DataF
     """A candidate is ``settled`` if it is similar to its anchor, or is its own."""
     anchors = candidates.select(F.col("doc_id").alias("anchor"), F.col("shingles").alias("theirs"))
     pairs = lookup_join(candidates, anchors, ["anchor"], ["doc_id"])
-    test = partial(_test_pairs, threshold)
-    tested = with_computed(pairs, F.struct("shingles", "theirs"), test, "size long, settled boolean")
+    sets, test = F.struct("shingles", "theirs"), partial(_test_pairs, threshold)
+    tested = with_computed(pairs, sets, test, "size bigint, settled boolean")
     return tested.select("doc_id", "anchor", "size", "settled")
 
 

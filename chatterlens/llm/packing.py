@@ -15,16 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.batches import whole_text, with_computed
 from chatterlens.llm.packing_plan import Layout, plan_sequences
 from chatterlens.llm.tokens import DocumentEncoder
+from chatterlens.operators.batches import whole_text, with_computed
 from chatterlens.operators.ordering import with_position
 from chatterlens.storage.scratch import Scratch, materialise
 
 CAPACITY = 2048
 
 _PIECES_SCHEMA = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-_SLOT_COLUMNS = ("slot_length", "first", "last", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = ["slot_length", "first", "last", "per_sequence", "first_sequence", "first_offset"]
+_SLOT = pa.struct([(name, pa.int64()) for name in _SLOT_COLUMNS])
 
 
 def cut_pieces(
@@ -56,13 +57,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         counts = dict(rows.groupBy("length").count().take(capacity + 1))
         if not all(length and 0 < length <= capacity for length in counts):
             raise ValueError(f"every piece must have a length from 1 to {capacity}")
-        slots = pa.Table.from_pylist(
-            [dict(zip(_SLOT_COLUMNS, s, strict=True)) for s in _slots(plan_sequences(counts, capacity))],
-            pa.schema([(name, pa.int64()) for name in _SLOT_COLUMNS]),
-        )
+        slots = pa.array(list(_slots(plan_sequences(counts, capacity))), _SLOT)
         order = ["row.doc_id", "row.piece"]
         placed = with_position(rows, order, keys=["length"], scratch=scratch).join(
-            F.broadcast(spark.createDataFrame(slots)),
+            F.broadcast(spark.createDataFrame(pa.table(slots.flatten(), _SLOT_COLUMNS))),
             (F.col("length") == F.col("slot_length"))
             & F.col("position").between(F.col("first"), F.col("last")),
         )
@@ -75,14 +73,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chatterlens.operators.batches import list_array, offsets_of, whole_text, with_computed
 from chatterlens.llm.normaliser import SPACE_MARK, CharacterMap, Normaliser
 from chatterlens.llm.tokens import Encoded, WordwiseEncoder, end_to_end
+from chatterlens.operators.batches import list_array, offsets_of, whole_text, with_computed
 
 # Field numbers and enumeration values of the SentencePiece model file.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
@@ -30,9 +30,8 @@ _CHARACTER_MAP, _ADD_SPACE, _SQUEEZE_SPACES = 2, 3, 4
 _BPE, _USER_DEFINED, _BYTE = 2, 4, 6
 
 # Appended to a model, this empties its character map and turns off added and squeezed spaces.
-_NO_NORMALISATION = bytes(
-    [_NORMALISER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADD_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0]
-)
+_NO_RULES = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
+_NO_NORMALISATION = bytes([_NORMALISER << 3 | 2, len(_NO_RULES)]) + _NO_RULES
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
@@ -70,7 +69,8 @@ class PieceEncoder:
         spelt = [b"?" if kind == _BYTE else _with_spaces(text.decode()) for text, kind in pieces]
         self._widths = np.array([len(text) for text in spelt])
         self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISATION)
-        by_word = trainer.get(_MODEL_TYPE) == _BPE and not any(b" " in s.lstrip(b" ") for s in spelt)
+        spans_words = any(b" " in text.lstrip(b" ") for text in spelt)
+        by_word = trainer.get(_MODEL_TYPE) == _BPE and not spans_words
         self._encode = WordwiseEncoder(self._segment) if by_word else self._segment
 
     def __call__(self, texts: pa.Array) -> list[pa.ListArray]:
@@ -100,7 +100,7 @@ class _PieceDecoder:
         self._processor = SentencePieceProcessor(model_proto=model)
 
     def __call__(self, lists: pa.ListArray) -> list[list[str]]:
-        present = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in lists)
+        present = (row.is_valid and row.values.drop_null().to_numpy().tolist() for row in lists)
         return [[self._processor.decode(ids) if ids else "" for ids in present]]
 
 

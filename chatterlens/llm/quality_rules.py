@@ -141,7 +141,7 @@ def _words_in_repeats(windows: Column) -> Column:
     """Sorting, unlike a search for each window, keeps a very long text to ``n log n`` steps."""
 
     def has_twin(window: Column, place: Column) -> Column:
-        return window["key"].isin(F.get(windows, place - 1)["key"], F.get(windows, place + 1)["key"])
+        return window["key"].isin(*(F.get(windows, place + step)["key"] for step in (-1, 1)))
 
     covered = F.transform(
         F.filter(windows, has_twin),

@@ -24,7 +24,7 @@ from chatterlens.operators.batches import whole_text, with_computed
 SECRETS_SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
 NOVEL = "novel"
 
-# The shapes that are always reported: a pattern whose last group is the secret, and its least length.
+# Shapes that are always reported: a pattern whose last group is the secret, and its least length.
 KNOWN_SHAPES = {
     "assign": (
         re.compile(
@@ -128,10 +128,10 @@ class SecretScanner:
     ) -> float:
         """Other copies of the string are left out: a secret is no safer for being repeated."""
         string = text[start:end]
-        around = text[end : end + self.surroundings] + text[max(start - self.surroundings, 0) : start]
-        context = around.replace(string, "").encode()
-        added = len(compressor.compress(context + string.encode())) - len(compressor.compress(context))
-        return max(added, 0) / len(string)
+        before = text[max(start - self.surroundings, 0) : start]
+        context = (text[end : end + self.surroundings] + before).replace(string, "")
+        alone, extended = (compressor.compress(s.encode()) for s in (context, context + string))
+        return max(len(extended) - len(alone), 0) / len(string)
 
 
 def with_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:
@@ -142,9 +142,7 @@ def with_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner())
     overlap. Each row is scanned on its own, so repeated rows and null ids stay as they are; a null
     or empty text has an empty list.
     """
-    return with_computed(
-        documents, whole_text(), _Scan(scanner).spans, SECRETS_SCHEMA
-    )
+    return with_computed(documents, whole_text(), _Scan(scanner).spans, SECRETS_SCHEMA)
 
 
 def redact_secrets(

@@ -78,7 +78,7 @@ def _by_member(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _incidence(
     members: np.ndarray, owners: np.ndarray, columns: np.ndarray, n_sets: int
 ) -> np.ndarray:
-    part = slice(np.searchsorted(members, columns[0]), np.searchsorted(members, columns[-1], "right"))
+    part = slice(members.searchsorted(columns[0]), members.searchsorted(columns[-1], "right"))
     places = np.searchsorted(columns, members[part])
     held = columns[places] == members[part]
     matrix = np.zeros((n_sets, len(columns)), np.float32)

@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chatterlens.operators.batches import offsets_of, run_starts
 from chatterlens.llm.words import scramble
+from chatterlens.operators.batches import offsets_of, run_starts
 
 WORDS_PER_BLOCK = 128
 
@@ -72,7 +72,7 @@ class SubsequenceKernel:
 
 
 class Landmarks:
-    """Some words, indexed by subsequence so that others can be compared with all of them at once."""
+    """Words indexed by subsequence, so that others can be compared with all of them at once."""
 
     def __init__(self, kernel: SubsequenceKernel, words: Sequence[str]) -> None:
         self.kernel = kernel
@@ -105,7 +105,7 @@ class Landmarks:
             yield self.similarities(words[first : first + WORDS_PER_BLOCK])
 
     def nystrom_map(self) -> np.ndarray:
-        """The matrix that turns similarities into features whose products approximate the kernel."""
+        """The matrix from similarities to features whose products approximate the kernel."""
         strengths, directions = np.linalg.eigh(self.similarities(self.words).astype(float))
         usable = strengths > 1e-6
         return directions[:, usable] / np.sqrt(strengths[usable])

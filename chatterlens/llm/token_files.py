@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chatterlens.operators.batches import offsets_of, share, slices, whole_text
 from chatterlens.llm.tokens import ID_TYPE, DocumentEncoder
 from chatterlens.llm.wavelet import BitPlane, WaveletMatrix
+from chatterlens.operators.batches import offsets_of, share, slices, whole_text
 from chatterlens.storage.files import SharedPath
 
 # A part is what one task wrote; ``start`` counts the tokens before the shard within its part.
@@ -118,7 +118,8 @@ class TokenFiles:
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
-                    columns = zip(read(_Shard.of(row, part_starts.value)), arrow_schema, strict=True)
+                    shard = _Shard.of(row, part_starts.value)
+                    columns = zip(read(shard), arrow_schema, strict=True)
                     arrays = [pa.array(values, field.type) for values, field in columns]
                     yield pa.record_batch(arrays, schema=arrow_schema)
 

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import unused_name
-from chatterlens.llm.words import WordCache
-from chatterlens.operators.batches import offsets_of, run_starts, whole_text, with_computed
 from chatterlens.llm.labelled import labelled_sample
 from chatterlens.llm.sentences import Sentences
 from chatterlens.llm.string_kernel import Landmarks, SubsequenceKernel
 from chatterlens.llm.svm import fit_sigmoid, fit_svm, sigmoid
+from chatterlens.llm.words import WordCache
+from chatterlens.operators.batches import offsets_of, run_starts, whole_text, with_computed
 from chatterlens.storage.scratch import Scratch
 
 THRESHOLD = 0.3
@@ -123,7 +123,8 @@ def fit_toxicity_model(
         clean: list[Sentence] = [()]
         for round_number in range(training.n_rounds):
             worst = _worst_sentences(sample, model)
-            hardest = _sentences(worst.sort_by([("margin", "descending")]), 0, training.max_sentences)
+            by_margin = worst.sort_by([("margin", "descending")])
+            hardest = _sentences(by_margin, 0, training.max_sentences)
             clean = list(dict.fromkeys([*clean, *hardest]))
             lookalikes = _lookalikes(model, hardest, training.n_lookalikes) if round_number else []
             toxic = _sentences(worst, 1, training.max_sentences)
@@ -140,7 +141,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
     return with_computed(documents, whole_text(), model.scores, f"{name} double")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, that score under ``threshold``."""
     score = unused_name(documents, "score")
     return score_toxicity(documents, model, score).where(F.col(score) < threshold).drop(score)

@@ -50,7 +50,7 @@ ODD_TEXTS = [
     " \t\n",
     "one",
     "  two  spaces ,\ttab \n\n \r\nend ",
-    "Émile's naïve 🙂 café  x  y\u0085 z 　 ﬁn",
+    "Émile's naïve 🙂 café\u00a0 x\u2003 y\u0085 z \u3000 ﬁn",
     "a\n <|endoftext|> b<|endoftext|> <s> <unk>",
     "漢字かな交じり文。▁ ▁x \x00\x1c \x0b\x0c",
     "z" * 5_000,

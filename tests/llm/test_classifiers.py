@@ -35,7 +35,7 @@ def toxicity_model(spark):
     rng, texts, labels = Random(1), [], [int(n % 5 == 0) for n in range(900)]
     for label in labels:
         words = prose(rng, 8) + [rng.choice(INSULTS)] * label
-        texts.append(f"{sentences(rng, rng.randrange(4))} {' '.join(rng.sample(words, len(words)))}.")
+        texts.append(" ".join([sentences(rng, rng.randrange(4)), *rng.sample(words, len(words))]))
     return fit_toxicity_model(documents(spark, texts), frame(spark, enumerate(labels), LABELS))
 
 

@@ -18,7 +18,7 @@ from chatterlens.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, odd_documents
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*"    \n\t\x00\x01\xa0　▁̣́​¨aeAé漢🙂ﬁ㍿ｶﾞ①\U000e0041", "the"]
+FRAGMENTS = [*"    \n\t\x00\x01\xa0\u3000▁\u0301\u0323\u200b¨aeAé漢🙂ﬁ㍿ｶﾞ①\U000e0041", "the"]
 
 
 @pytest.fixture(scope="module")

@@ -31,8 +31,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def test_counts_of_random_texts_use_neither_python_nor_a_shuffle(spark):
-    rng = Random(1)
-    texts = ["".join(rng.choices("aaA🙂#<    \n\n\r\v\xa0", k=rng.randrange(50))) for _ in range(500)]
+    rng, characters = Random(1), "aaA🙂#<    \n\n\r\v\xa0"
+    texts = ["".join(rng.choices(characters, k=rng.randrange(50))) for _ in range(500)]
     counted = text_counts(documents(spark, texts)).select("doc_id", *COUNTS)
     assert rows_of(counted) == [(n, *plain_counts(text)) for n, text in enumerate(texts)]
     plan = physical_plan(counted)

@@ -31,7 +31,7 @@ def found(text: str) -> list[tuple[str, str]]:
         ("password=abcde", []),
         ("token=token=abcdef", [("assign", "token=abcdef")]),
         ("token: token = abcdef", []),
-        ("paſsword=abcdef toKen=abcdef secret\t=abcdef", []),
+        ("paſsword=abcdef to\u212aen=abcdef secret\t=abcdef", []),
         (f"x{ACCESS} {ACCESS[:-1]}", [("access", ACCESS)]),
         (f"{HEX[:-1]} g{HEX}G", [("hex", HEX)]),
         (f'token = "{HEX}"', [("assign", HEX), ("hex", HEX)]),

@@ -21,7 +21,7 @@ from chatterlens.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, packed, sentences
 from tests.support import rows_of
 
-FRAGMENTS = [*"   \n\n\t\x1c\x85\xa0 　aé漢🙂1.,!“", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\n\t\x1c\x85\xa0\u2003\u3000aé漢🙂1.,!“", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)
