@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
-they were given, so extra columns pass through; ``n_chars``, if there is one, follows a changed text.
+they were given, so extra columns pass through, and any ``n_chars`` follows a changed text.
 """
 
 from __future__ import annotations
