@@ -16,7 +16,11 @@ from chatterlens.functions.text import blank_non_letters, without
 from chatterlens.functions.values import ColumnOrName, constant
 
 _HTML4_ENTITIES = {f"&{name};": character for name, character in entitydefs.items()}
-_ENTITY_PIECE = r"[^&]+|&#?[0-9A-Za-z]+;|&"
+
+# The numbers of the high (55296 to 56319) and low (56320 to 57343) halves of a surrogate pair.
+_HIGH_HALF = r"0*(?:5529[6-9]|55[3-9]\d\d|56[0-2]\d\d|563[01]\d)|x0*d[89ab]\p{XDigit}{2}"
+_LOW_HALF = r"0*(?:563[2-9]\d|56[4-9]\d\d|57[0-2]\d\d|573[0-3]\d|5734[0-3])|x0*d[c-f]\p{XDigit}{2}"
+_ENTITY_PIECE = rf"[^&]+|&#(?i:{_HIGH_HALF});&#(?i:{_LOW_HALF});|&#?[0-9A-Za-z]+;|&"
 
 # The escapes that stand for control characters.
 _CONTROL_ESCAPES = {r"\b": "\b", r"\t": "\t", r"\n": "\n", r"\f": "\f", r"\r": "\r"}
@@ -24,8 +28,7 @@ _ESCAPED_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _ESCAPE_PIECE = rf"(?s)[^\\]+|{_ESCAPED_PAIR}|\\u.{{0,4}}|\\.?"
 _BAD_ESCAPE = r"(?s)(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4}).{4}"
 
-# UTF-8 cannot hold half of a surrogate pair, so two Unicode non-characters stand for the halves.
-_HIGH_HALF, _LOW_HALF = "\ufdd0", "\ufdd1"
+# UTF-8 cannot hold half of a surrogate pair, so this stands in for it.
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -44,8 +47,7 @@ def decode_entities(text: Column) -> Column:
         )
         return F.coalesce(decoded, piece)
 
-    decoded = _translate_pieces(text, _ENTITY_PIECE, decode)
-    return F.replace(decoded, F.lit(_HIGH_HALF + _LOW_HALF), F.lit(_REPLACEMENT_CHARACTER))
+    return _translate_pieces(text, _ENTITY_PIECE, decode)
 
 
 def decode_escapes(text: Column) -> Column:
@@ -105,7 +107,6 @@ def _utf16_unit(code: Column) -> Column:
     """The character with a 16-bit code; null for larger codes."""
     return (
         F.when(code < 0x80, F.char(code))
-        .when(code.between(0xD800, 0xDBFF), _HIGH_HALF)
-        .when(code.between(0xDC00, 0xDFFF), _LOW_HALF)
+        .when(code.between(0xD800, 0xDFFF), _REPLACEMENT_CHARACTER)
         .when(code <= 0xFFFF, F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"))
     )

@@ -31,6 +31,9 @@ CASES = {
         "Can't &amp; won't": "cant   wont",
         "&lt;P&gt;It&#39;s&#xA;": " p its ",
         "&#65;\U0001f642İ": "A i ",
+        "a&#64976;&#64977;b": "a  b",
+        "a\ufdd0\ufdd1b": "a  b",
+        "a&#xD83D;&#0056898;&#56898;&#55357;&#55357;b": "a    b",
         None: None,
     },
     decoding.decode_escapes: {
