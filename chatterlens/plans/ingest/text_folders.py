@@ -1,53 +1,52 @@
-"""Restoring a line table to a folder of text files, and scanning such a folder."""
+"""Restoring a line table to a folder of text files, and scanning such a folder.
+
+A file system refuses some names, and Spark hides, expands or decompresses others. Each file
+therefore lies in a subfolder with a short generated name, and a table beside them says whose it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.operators.joins import lookup_join
 from chatterlens.sources.tables import read_table
 from chatterlens.sources.text_files import number_lines, read_text_files
 from chatterlens.storage.files import SharedPath
-from chatterlens.storage.scratch import Scratch, fresh_folder
+from chatterlens.storage.scratch import fresh_folder
+from chatterlens.storage.tables import write_table
 
-# Spark hides files that start with "." or "_", expands patterns, and decompresses by suffix.
-_PLAIN_NAME = r"\A(?!.*\.(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z)[A-Za-z0-9][\w.-]*\z"
-_HEX_MARK = "~"
+FILES, NAMES = "files", "names"
+NAMES_SCHEMA = "file string, file_name string"
 
 
 def export_text_files(lines: DataFrame, folder: str) -> None:
     """Write one UTF-8 file per ``file_name``, holding its non-null lines in ``line_id`` order.
 
-    ``folder`` must be new, and on the same file system as the shared folder. A name that readers
-    would not take literally is written as ``~`` and its bytes in hex. Files are written in
-    parallel, but each by one task, which streams it through a sort that can spill to disk.
+    ``folder`` must be new. Files are written in parallel, but each by one task, which streams it
+    through a sort that can spill to disk.
     """
-    target = SharedPath(lines.sparkSession, folder)
-    target.require_absent()
-    name = F.col("file_name")
-    safe_name = F.when(name.rlike(_PLAIN_NAME), name).otherwise(
-        F.concat(F.lit(_HEX_MARK), F.hex(name))
-    )
-    files = lines.dropna(subset=["line"]).withColumn("file", safe_name).repartition("file")
-    ordered = files.sortWithinPartitions("file", "line_id").select("file", "line")
-    with Scratch(lines.sparkSession) as scratch:
-        written = scratch / "files"
-        ordered.write.option("maxRecordsPerFile", 0).partitionBy("file").text(str(written))
-        target.make_folder()
-        for subfolder in (entry for entry in written.names() if entry.startswith("file=")):
-            (part,) = (written / subfolder).names()
-            (written / f"{subfolder}/{part}").rename(target / subfolder.removeprefix("file="))
-
-
-def original_name(exported: Column) -> Column:
-    """The ``file_name`` that :func:`export_text_files` wrote under the name ``exported``."""
-    from_hex = F.unhex(F.substr(exported, F.lit(2))).cast("string")
-    return F.when(exported.startswith(_HEX_MARK), from_hex).otherwise(exported)
+    SharedPath(lines.sparkSession, folder).require_absent()
+    file = F.concat(F.lit("x"), F.md5("file_name")).alias("file")
+    readable = lines.dropna(subset=["line"])
+    files = readable.select(file, "line_id", "line").repartition("file")
+    ordered = files.sortWithinPartitions("file", "line_id").drop("line_id")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file").text(f"{folder}/{FILES}")
+    names = readable.select("file_name").distinct().select(file, "file_name")
+    write_table(names, f"{folder}/{NAMES}", NAMES_SCHEMA)
+
+
+def scan_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``line_number`` and ``line`` from the files of :func:`export_text_files`."""
+    numbered = number_lines(read_text_files(spark, f"{folder}/{FILES}"), by="file_path")
+    file = F.substring_index(F.substring_index("file_path", "/file=", -1), "/", 1)
+    names = spark.read.schema(NAMES_SCHEMA).parquet(f"{folder}/{NAMES}")
+    named = lookup_join(numbered.withColumn("file", file), names, ["file"], ["line_number"])
+    return named.select("file_name", "line_number", "line")
 
 
 def text_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the free text to its files, and read them back as numbered lines."""
     folder = fresh_folder(spark, "text_files")
     export_text_files(read_table(spark, data_dir, "text_lines"), folder)
-    scanned = number_lines(read_text_files(spark, folder))
-    return scanned.withColumn("file_name", original_name(F.col("file_name")))
+    return scan_text_folder(spark, folder)

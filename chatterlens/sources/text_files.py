@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatterlens.storage.scratch import materialise
 
@@ -33,12 +34,20 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def with_stable_ids(lines: DataFrame) -> DataFrame:
+    """The lines, safe to read twice and to join on ``line_id``.
+
+    Lines from text files are stored for that, because a second scan could be split differently.
+    """
+    return materialise(lines) if isinstance(lines.schema["line_id"].dataType, StructType) else lines
+
+
+def number_lines(lines: DataFrame, by: str = "file_name") -> DataFrame:
     """Lines from :func:`read_text_files` as ``file_name``, ``line_number`` and ``line``.
 
     No line is sorted. A task numbers the lines of a split consecutively, and a running sum over
     the splits of each file, one row apiece, shifts those numbers into place. The scan is stored
-    first, because a second one could be split differently.
+    first, because a second one could be split differently. ``by="file_path"`` gives whole paths.
     """
     scanned = materialise(lines.select("line_id.*", "line"))
     splits = scanned.groupBy(*_SPLIT).agg(
@@ -47,4 +56,4 @@ def number_lines(lines: DataFrame) -> DataFrame:
     last_number = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*_SPLIT, (last_number - F.col("last_row")).alias("shift"))
     line_number = (F.col("task_row") + F.col("shift")).alias("line_number")
-    return scanned.join(shifts, _SPLIT).select("file_name", line_number, "line")
+    return scanned.join(shifts, _SPLIT).select(by, line_number, "line")

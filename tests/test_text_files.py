@@ -6,10 +6,10 @@ import gzip
 
 import pytest
 
-from chatterlens.plans.ingest.text_folders import export_text_files
+from chatterlens.plans.ingest.text_folders import export_text_files, scan_text_folder
 from chatterlens.sources.tables import read_lines
 from chatterlens.sources.text_files import number_lines, read_text_files
-from tests.support import line_frame, rows_of, settings
+from tests.support import frame, line_frame, rows_of, settings
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "1000000"])
@@ -40,6 +40,15 @@ def test_tables_and_text_cannot_be_mixed(spark):
 def test_export_writes_one_file_per_name_and_refuses_a_used_folder(spark, tmp_path):
     lines, folder = line_frame(spark, ["b", None, "", "a"]).repartition(3), tmp_path / "files"
     export_text_files(lines, str(folder))
-    assert (folder / "input.txt").read_text() == "b\n\na\n"
+    assert [file.read_text() for file in folder.rglob("part-*.txt")] == ["b\n\na\n"]
     with pytest.raises(FileExistsError):
         export_text_files(lines, str(folder))
+
+
+def test_any_file_name_survives_the_round_trip(spark, tmp_path):
+    names = ["b.txt._COPYING_", "a long name " * 30, "_hidden", ".x", "a/b", "*.gz", "", "é%41"]
+    rows = [(n, name, f"line {n}") for n, name in enumerate(names)]
+    lines = frame(spark, rows, "line_id bigint, file_name string, line string")
+    export_text_files(lines, f"{tmp_path}/export")
+    expected = sorted((name, 1, line) for _, name, line in rows)
+    assert rows_of(scan_text_folder(spark, f"{tmp_path}/export")) == expected
