@@ -13,6 +13,8 @@ from chatterlens.functions.values import total
 from chatterlens.operators.joins import lookup_join
 from chatterlens.storage.scratch import Scratch, materialise
 
+ENDINGS_PER_BLOCK = 128
+
 
 def frequent_sets(
     baskets: DataFrame, max_size: int, min_count: int, min_share: Fraction
@@ -38,7 +40,7 @@ def frequent_sets(
         )
         levels = [scratch.save(_frequent(held, threshold))]
         while len(levels) < max_size:
-            held = _grow(lookup_join(held, levels[-1], ["items"], ["basket"], "left_semi"))
+            held = grow_sets(lookup_join(held, levels[-1], ["items"], ["basket"], "left_semi"))
             if len(levels) + 1 < max_size:
                 held = scratch.save(held)
             levels.append(scratch.save(_frequent(held, threshold)))
@@ -50,16 +52,28 @@ def _frequent(held: DataFrame, threshold: int) -> DataFrame:
     return held.groupBy("items").agg(F.sum("weight").alias("n")).where(F.col("n") >= threshold)
 
 
-def _grow(held: DataFrame) -> DataFrame:
-    """Within each basket, join up the sets that differ only in their last item."""
+def grow_sets(held: DataFrame) -> DataFrame:
+    """Within each ``basket``, join up the sets of ``items`` that differ only in their last item.
+
+    Those endings are cut into blocks, and the pairs of blocks are dealt out to the tasks before
+    they are expanded, so a huge basket is shared by all of them.
+    """
     stem = F.slice("items", 1, F.size("items") - 1).alias("stem")
     endings = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings")
-    later = F.slice("endings", F.col("place") + 2, F.size("endings"))
+    n_endings, step = F.size("endings"), F.lit(ENDINGS_PER_BLOCK)
+    n_tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         held.groupBy("basket", "weight", stem)
         .agg(endings)
-        .select("*", F.posexplode("endings").alias("place", "first"))
-        .withColumn("second", F.explode(later))
+        .where(n_endings > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), n_endings, step)))
+        .withColumn("later_start", F.explode(F.sequence("start", n_endings, step)))
+        .withColumn("firsts", F.slice("endings", "start", step))
+        .withColumn("endings", F.slice("endings", "later_start", step))
+        .repartition(n_tasks, "basket", "stem", "start", "later_start")
+        .withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("endings"))
+        .where(F.col("first") < F.col("second"))
         .select("basket", "weight", F.concat("stem", F.array("first", "second")).alias("items"))
     )
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatterlens.operators.itemsets import frequent_sets
+from chatterlens.operators.itemsets import frequent_sets, grow_sets
 from chatterlens.operators.joins import PartitionedFacts, lookup_join
 from chatterlens.operators.ordering import with_position, with_running_totals
 from chatterlens.operators.ranking import top_per_group
@@ -52,8 +52,8 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, skew_handling, how):
 
 def test_lookup_join_spreads_a_hot_key_over_the_tasks(skewed, skew_handling):
     joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"], ["id"])
-    placed = rows_of(joined.select("key", F.spark_partition_id()))
-    per_task = Counter(task for key, task in placed if key == 0)
+    placed = rows_of(joined.select("*", F.spark_partition_id()))
+    per_task = Counter(task for key, *_, task in placed if key == 0)
     assert len(per_task) >= 6 and max(per_task.values()) < 350
 
 
@@ -110,3 +110,9 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     n_filled = sum(map(bool, baskets))
     expected = sorted((list(subset), n) for subset, n in subsets.items() if n * 25 >= n_filled)
     assert rows_of(found.select("items", "n")) == expected
+
+
+def test_the_pairs_of_one_huge_basket_are_made_by_all_tasks(spark):
+    held = spark.range(2_000).selectExpr("0 AS basket", "1 AS weight", "array(id) AS items")
+    per_task = dict(rows_of(grow_sets(held).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 1_999_000 and max(per_task.values()) < 500_000
