@@ -52,16 +52,26 @@ def top_scores(
     k: int,
     ties: Ties = "collapse",
     keys: Sequence[str] = (),
+    floor: float | None = None,
 ) -> DataFrame:
     """The ``k`` highest-scoring rows, overall or for each of ``keys``, with ``rank`` from 1.
 
     With ``ties="collapse"`` equal scores share one place, which goes to the row with the
     greatest ``tie_break``. With ``"keep"`` each takes a place, greatest ``tie_break`` first.
+
+    Wide rows are never sorted before they are known to have a winning score. A first pass over
+    the scores alone finds those, unless the caller knows a ``floor`` under which none can win.
     """
     if ties not in ("collapse", "keep"):
         raise ValueError(f"ties must be 'collapse' or 'keep', not {ties!r}")
-    if ties == "collapse":
-        rows = last_per_key(rows, [*keys, score], [tie_break])
+    places = [*keys, score]
+    if floor is not None:
+        rows = rows.where(F.col(score) >= floor)
+    if ties == "collapse" and not rows.drop(*places, tie_break).columns:
+        rows = rows.groupBy(*places).agg(F.max(tie_break).alias(tie_break))
+    elif ties == "collapse":
+        rows = _with_winning_score(rows, score, k, keys) if floor is None else rows
+        rows = last_per_key(rows, places, [tie_break])
     order = [F.desc(score), F.desc(tie_break)]
     if keys:
         return top_per_group(rows, keys, order, k)
@@ -71,6 +81,14 @@ def top_scores(
     return places.select("row.*", (F.col("place") + 1).alias("rank"))
 
 
+def _with_winning_score(rows: DataFrame, score: str, k: int, keys: Sequence[str]) -> DataFrame:
+    scores = rows.select(*keys, score).distinct()
+    if keys:
+        return rows.join(top_per_group(scores, keys, [F.desc(score)], k), scores.columns, "semi")
+    lowest = scores.orderBy(F.desc(score)).limit(k).agg(F.min(score))
+    return rows.where(F.col(score) >= lowest.scalar())
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:

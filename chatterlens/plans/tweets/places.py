@@ -16,6 +16,7 @@ from chatterlens.plans.reports.buckets import activity_bucket, tweet_counts
 from chatterlens.plans.reports.favourites import TOP_TWEETS
 from chatterlens.sources.handles import load_handles
 from chatterlens.sources.profiles import homes, load_profiles, real_profiles, with_home
+from chatterlens.sources.text_files import with_stable_ids
 from chatterlens.sources.tweets import dated_tweets, load_tweets, rankable_tweets, real_tweets
 from chatterlens.storage.scratch import materialise
 
@@ -46,10 +47,14 @@ def rank_all_locations(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
 def best_tweets_by_location(
     tweets: DataFrame, profiles: DataFrame, k: int = TOP_TWEETS
 ) -> DataFrame:
-    """The last line for each of a location's ``k`` highest favourite counts."""
-    lines = rankable_tweets(tweets).select("favs", "line_id", "handle", "text")
-    best = top_scores(with_home(lines, profiles), "favs", "line_id", k, keys=["location"])
-    return best.select("location", "rank", *lines.columns)
+    """The last line for each of a location's ``k`` highest favourite counts.
+
+    The winners are chosen among numbers alone, and only their texts are fetched.
+    """
+    lines = with_stable_ids(rankable_tweets(tweets).select("favs", "line_id", "handle", "text"))
+    scores = with_home(lines, profiles).select("location", "favs", "line_id")
+    best = materialise(top_scores(scores, "favs", "line_id", k, keys=["location"]).drop("favs"))
+    return best.join(lines, "line_id").select("location", "rank", *lines.columns)
 
 
 def favourites_by_location(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
