@@ -1,45 +1,120 @@
-"""Matching a list of search terms against the tokens of a text."""
+"""Matching a table of search terms against the tokens of a text.
+
+A term is a literal to look for inside tokens. If it is not ``case_sensitive`` the text is
+lower-cased but the term is not, so such a term must be in lower case. No text is ever tried against
+the terms one by one, so the work does not grow with their number.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from ahocorasick import Automaton
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chatterlens.functions.text import token_search_pattern
-from chatterlens.functions.values import constant, evaluated_once
+from chatterlens.functions.text import TOKEN_DELIMITERS, tokens
+from chatterlens.operators.batches import whole_text, with_computed
+from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.substrings import find_substrings
+from chatterlens.storage.scratch import materialise
 
 TERM_KEY = ["term", "case_sensitive"]
 
+MAX_BROADCAST_TERMS_SETTING = "spark.chatterlens.maxBroadcastTerms"
+DEFAULT_MAX_BROADCAST_TERMS = 50_000
+MAX_BROADCAST_TERM_LENGTH = 100
 
-class SearchTerm(NamedTuple):
-    """A literal to look for inside tokens.
+Matcher = Callable[[DataFrame, str], DataFrame]
 
-    Ignoring case lower-cases the text but not the term, so such a term must be in lower case.
-    """
+_MATCHES = "_matches array<struct<term: string, case_sensitive: boolean, n_tokens: bigint>>"
+
+
+def match_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """Each row, less its ``text``, once per term in it, with ``n_tokens``, the tokens holding that.
 
-    term: str
-    case_sensitive: bool = True
+    ``terms`` has distinct rows of a non-null ``term`` and ``case_sensitive``. The other columns of
+    ``rows`` should tell them apart, since the counts of rows that agree in all may be added up.
+    """
+    return term_matcher(terms)(rows, text)
 
 
-def match_terms(rows: DataFrame, text: str, terms: Sequence[SearchTerm]) -> DataFrame:
-    """One row per input row and term in its ``text``, with ``n_tokens``, the tokens holding it.
+def term_matcher(terms: DataFrame) -> Matcher:
+    """:func:`match_terms` for a fixed table of terms, to be applied to many batches.
 
-    The terms are constants of the plan, so nothing is joined or shuffled and streams work too.
-    Tokens are only counted where a plain substring test has found the term.
+    Terms within the bounds above are broadcast as an automaton, and then nothing is shuffled. Any
+    larger table stays distributed and is joined to the tokens.
     """
-    searches = constant(
-        [{**term._asdict(), "_pattern": token_search_pattern(term.term)} for term in terms],
-        "array<struct<term string, case_sensitive boolean, _pattern string>>",
-    )
-    searched = F.when(F.col("case_sensitive"), F.col(text)).otherwise(F.col("_lowered"))
-    return (
-        rows.withColumn("_lowered", F.lower(text))
-        .select("*", F.inline(searches))
-        .where(searched.contains(F.col("term")))
-        .withColumn("n_tokens", evaluated_once(F.regexp_count(searched, F.col("_pattern"))))
-        .where(F.col("n_tokens") > 0)
-        .drop("_lowered", "_pattern")
+    conf = terms.sparkSession.conf
+    limit = int(conf.get(MAX_BROADCAST_TERMS_SETTING, str(DEFAULT_MAX_BROADCAST_TERMS)))
+    if_short = F.when(F.length("term") <= MAX_BROADCAST_TERM_LENGTH, F.col("term"))
+    listed = terms.select(if_short.alias("term"), "case_sensitive").take(limit + 1)
+    if len(listed) > limit or any(row.term is None for row in listed):
+        return partial(_match_by_join, materialise(terms))
+    return partial(_match_in_place, _Search(listed))
+
+
+def _match_in_place(search: _Search, rows: DataFrame, text: str) -> DataFrame:
+    both = F.struct(whole_text(text).alias("exact"), F.lower(whole_text(text)).alias("lowered"))
+    matched = with_computed(rows, both, search, _MATCHES)
+    return matched.select(*rows.drop(text).columns, F.inline("_matches"))
+
+
+def _match_by_join(terms: DataFrame, rows: DataFrame, text: str) -> DataFrame:
+    searched = F.when(F.col("case_sensitive"), F.col(text)).otherwise(F.lower(text))
+    each = rows.withColumn("case_sensitive", F.explode(F.lit([True, False]))).select(
+        F.struct(*rows.drop(text).columns).alias("row"),
+        "case_sensitive",
+        F.posexplode(tokens(searched)).alias("place", "token"),
     )
+    needles = terms.select(F.col("term").alias("needle")).where("needle != ''").distinct()
+    with_empty_term = each.drop("token").withColumn("needle", F.lit(""))
+    held = find_substrings(each, "token", "row", needles).unionByName(with_empty_term)
+    found = lookup_join(held.withColumnRenamed("needle", "term"), terms, TERM_KEY, ["row"])
+    counts = found.groupBy("row", *TERM_KEY).agg(F.count("*").alias("n_tokens"))
+    return counts.select("row.*", *TERM_KEY, "n_tokens")
+
+
+class _Search:
+    """Runs each distinct token of a batch once through an Aho-Corasick automaton of the terms."""
+
+    def __init__(self, terms: Sequence[Row]) -> None:
+        self._terms = pa.array([row.term for row in terms], pa.string())
+        self._is_exact = pa.array([row.case_sensitive for row in terms], pa.bool_())
+        self._automata = {True: Automaton(), False: Automaton()}
+        self._in_every_token: dict[bool, list[int]] = {True: [], False: []}
+        for number, (term, is_exact) in enumerate(terms):
+            if term:
+                self._automata[is_exact].add_word(term, number)
+            else:
+                self._in_every_token[is_exact].append(number)
+        for automaton in self._automata.values():
+            automaton.make_automaton()
+
+    def __call__(self, texts: pa.StructArray) -> list[pa.ListArray]:
+        hits = np.concatenate(list(map(self._hits, texts.flatten(), (True, False))))
+        cells, n_tokens = np.unique(hits, return_counts=True)
+        rows, numbers = cells >> 32, cells & 0xFFFFFFFF
+        columns = self._terms.take(numbers), self._is_exact.take(numbers), n_tokens
+        matches = pa.StructArray.from_arrays(columns, [*TERM_KEY, "n_tokens"])
+        return [pa.ListArray.from_arrays(np.searchsorted(rows, range(len(texts) + 1)), matches)]
+
+    def _hits(self, texts: pa.Array, is_exact: bool) -> np.ndarray:
+        """A row's index and a term's, as one number, for each token that holds the term."""
+        for delimiter in TOKEN_DELIMITERS.lstrip(" "):
+            texts = pc.replace_substring(texts, delimiter, " ")
+        split = pc.split_pattern(texts, " ")
+        distinct = split.flatten().dictionary_encode()
+        in_distinct = [self._terms_in(token, is_exact) for token in distinct.dictionary.tolist()]
+        held = pa.array(in_distinct, pa.list_(pa.int64())).take(distinct.indices)
+        rows = pc.list_parent_indices(split).take(pc.list_parent_indices(held))
+        return rows.to_numpy() << 32 | held.flatten().to_numpy()
+
+    def _terms_in(self, token: str, is_exact: bool) -> list[int]:
+        automaton = self._automata[is_exact]
+        found = {number for _, number in automaton.iter(token)} if len(automaton) else ()
+        return [*found, *self._in_every_token[is_exact]] if token else []

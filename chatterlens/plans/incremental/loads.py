@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from chatterlens.storage.store import Store, Update, updating
 
 CATCH_UP_LOADS = 3
+MAX_LINES_PER_LOAD = 10**9
 
 Merge = Callable[[Update, DataFrame], None]
 
@@ -29,22 +29,40 @@ def apply_load(lines: DataFrame, folder: str, merge: Merge) -> Store:
 
 
 def catch_up(lines: DataFrame, folder: str, merge: Merge, n_loads: int = CATCH_UP_LOADS) -> Store:
-    """Apply a backlog oldest first, as up to ``n_loads`` loads, so that a stop loses only one."""
+    """Apply a backlog oldest first in ``n_loads`` loads, or more if it is huge; a stop loses one.
+
+    A load date is applied whole. If ``lines`` holds other rows for it than were applied, as when a
+    further file has landed since, they are refused instead of being passed over.
+    """
     spark = lines.sparkSession
     store = Store(spark, folder)
     store.require_job(merge.__name__)
-    delivered = lines.agg(F.collect_set("load_date")).first()[0]
-    pending = sorted(set(delivered) - set(applied_dates(store)))
-    per_load = max(1, math.ceil(len(pending) / n_loads))
-    for start in range(0, len(pending), per_load):
-        dates = pending[start : start + per_load]
+    identity = F.array(F.count("*"), F.bit_xor(F.xxhash64("file_name", "line_id")))
+    delivered = dict(lines.groupBy(F.col("load_date").cast("string")).agg(identity).collect())
+    applied = store.progress.get("loads", {})
+    if changed := [day for day in applied if delivered.get(day, applied[day]) != applied[day]]:
+        raise ValueError(f"the rows loaded on {', '.join(changed)} differ from those in {folder}")
+    pending = {day: delivered[day][0] for day in sorted(delivered.keys() - applied.keys() - {None})}
+    for days in _in_loads(pending, n_loads):
         with updating(spark, folder, merge.__name__) as update:
-            merge(update, lines.where(F.col("load_date").isin(dates)))
-            update.progress["load_dates"] = sorted(map(str, [*applied_dates(update), *dates]))
-        _log.info("applied the load of %s to %s in %s", dates[0], dates[-1], folder)
+            merge(update, lines.where(F.col("load_date").isin(*map(date.fromisoformat, days))))
+            applied = update.progress["loads"] = applied | {day: delivered[day] for day in days}
+        _log.info("applied the load of %s to %s in %s", days[0], days[-1], folder)
     return Store(spark, folder)
 
 
 def applied_dates(store: Store) -> list[date]:
     """The load dates that a store holds, in order."""
-    return [date.fromisoformat(day) for day in store.progress.get("load_dates", [])]
+    return [date.fromisoformat(day) for day in sorted(store.progress.get("loads", {}))]
+
+
+def _in_loads(n_lines: Mapping[str, int], n_loads: int) -> Iterator[list[str]]:
+    """Runs of consecutive days, each closed once it has its share of the days or enough lines."""
+    load: list[str] = []
+    for day in n_lines:
+        load.append(day)
+        if len(load) * n_loads >= len(n_lines) or sum(map(n_lines.get, load)) >= MAX_LINES_PER_LOAD:
+            yield load
+            load = []
+    if load:
+        yield load

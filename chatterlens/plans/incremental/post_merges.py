@@ -16,11 +16,20 @@ from chatterlens.plans.reports.post_summary import (
 )
 from chatterlens.sources.posts import parse_posts
 from chatterlens.sources.tables import read_table
-from chatterlens.storage.layout import Table, by_column, by_hash
+from chatterlens.storage.layout import Table, by_column
 from chatterlens.storage.scratch import fresh_folder
 from chatterlens.storage.store import Update
 
-USER_TOTALS = Table("user_totals", TOTALS_SCHEMA, by_hash("user_id"))
+
+def _combine_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        *sums("n_posts", "total_length"),
+        F.min("first_post").alias("first_post"),
+        F.max("last_post").alias("last_post"),
+    )
+
+
+USER_TOTALS = Table("user_totals", TOTALS_SCHEMA, combine=_combine_totals)
 SEEN_POSTS = Table("seen_posts", "fingerprint binary, month date", by_column("month"))
 
 
@@ -31,20 +40,12 @@ def merge_user_totals(store: Update, lines: DataFrame) -> None:
     month, so a load is only checked against the months that it touches.
     """
     identity = [fingerprint("line").alias("fingerprint"), utc_month("created").alias("month")]
-    posts = measure_posts(parse_posts(lines), *identity).distinct()
+    posts = store.scratch.save(measure_posts(parse_posts(lines), *identity).distinct())
     unseen = store.insert_new(SEEN_POSTS, posts, ["fingerprint"])
-    store.merge(USER_TOTALS, total_by_user(unseen), _combine_totals)
+    store.append(USER_TOTALS, total_by_user(unseen))
 
 
 def user_post_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-user summary dump by dump, counting redelivered rows once."""
     lines, folder = read_table(spark, data_dir, "post_lines"), fresh_folder(spark, "user_totals")
     return with_average_length(catch_up(lines, folder, merge_user_totals).read(USER_TOTALS))
-
-
-def _combine_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(
-        *sums("n_posts", "total_length"),
-        F.min("first_post").alias("first_post"),
-        F.max("last_post").alias("last_post"),
-    )

@@ -9,22 +9,10 @@ from chatterlens.operators.ranking import last_per_key
 from chatterlens.plans.incremental.loads import applied_dates, catch_up
 from chatterlens.sources.profiles import located_lines, parse_profiles, real_profiles
 from chatterlens.sources.tables import read_table
-from chatterlens.storage.layout import Table, by_hash
+from chatterlens.storage.layout import Table
 from chatterlens.storage.scratch import fresh_folder
 from chatterlens.storage.store import Update
 
-CURRENT_PROFILES = Table(
-    "current_profiles",
-    "handle string, line_id bigint, location string, followers int, following int, "
-    "first_load date, last_load date, n_lines bigint",
-    by_hash("handle"),
-)
-LOCATION_HISTORY = Table(
-    "location_history",
-    "handle string, version int, location string, valid_from date, valid_to date",
-    by_hash("handle"),
-)
-
 
 def merge_current_profiles(store: Update, lines: DataFrame) -> None:
     """Insert new handles and update known ones. Loads may come in any order."""
@@ -32,7 +20,7 @@ def merge_current_profiles(store: Update, lines: DataFrame) -> None:
     changes = located_lines(real_profiles(parse_profiles(lines))).withColumns(
         {"first_load": load_date, "last_load": load_date, "n_lines": F.lit(1)}
     )
-    store.merge(CURRENT_PROFILES, changes, _combine_profiles)
+    store.append(CURRENT_PROFILES, _combine_profiles(changes))
 
 
 def stated_locations(profiles: DataFrame) -> DataFrame:
@@ -71,8 +59,7 @@ def merge_location_history(store: Update, lines: DataFrame) -> None:
     latest = max(applied_dates(store), default=None)
     if latest and not lines.where(F.col("load_date") < latest).isEmpty():
         raise ValueError(f"the history already holds {latest}, so it cannot take an earlier load")
-    changes = location_versions(stated_locations(parse_profiles(lines)))
-    store.merge(LOCATION_HISTORY, changes, location_versions)
+    store.append(LOCATION_HISTORY, location_versions(stated_locations(parse_profiles(lines))))
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +82,16 @@ def _combine_profiles(rows: DataFrame) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
     )
     return combined.select("handle", "current.*", "first_load", "n_lines")
+
+
+CURRENT_PROFILES = Table(
+    "current_profiles",
+    "handle string, line_id bigint, location string, followers int, following int, "
+    "first_load date, last_load date, n_lines bigint",
+    combine=_combine_profiles,
+)
+LOCATION_HISTORY = Table(
+    "location_history",
+    "handle string, version int, location string, valid_from date, valid_to date",
+    combine=location_versions,
+)

@@ -1,95 +1,94 @@
 """Words that are used like a search term, going by the company that they keep.
 
 A word is described by its positive pointwise mutual information with the words around it (Levy,
-Goldberg and Dagan, 2015), and words are compared by the cosine of those descriptions. These are
-sparse tables, so unlike an embedding they need not fit on one machine.
+Goldberg and Dagan, 2015), and a term likewise by the company of the tokens that a search for it
+finds. They are compared by the cosine of those descriptions. These are sparse tables, so unlike an
+embedding they need not fit on one machine, and no word or pair of words is left out for being rare.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import without, words
-from chatterlens.functions.values import constant, sums, total
-from chatterlens.operators.graph.edges import with_end_values
+from chatterlens.functions.values import sums, total
 from chatterlens.operators.joins import lookup_join, with_group_values
 from chatterlens.operators.ranking import top_per_group
+from chatterlens.operators.terms import TERM_KEY, match_terms
 from chatterlens.sources.corpus import load_corpus
 from chatterlens.sources.parameters import load_search_terms
 from chatterlens.storage.scratch import Scratch, materialise
 
-MIN_DEVIATIONS = 1.5
-
 
 def find_related_words(
-    corpus: DataFrame, terms: Iterable[str], k: int = 10, window: int = 3
+    corpus: DataFrame, terms: DataFrame, k: int = 10, window: int = 3, shrinkage: float = 5.0
 ) -> DataFrame:
     """For each term, the ``k`` most similar words that a search for it does not already find.
 
-    A term stands for its words, so one without a word that the corpus uses has no rows. A word's
-    company is the words at most ``window`` places away.
+    A token's company is the words of the tokens at most ``window`` places away. A term that no
+    token holds has no rows. ``shrinkage`` is added both to a pair's meetings and to those expected
+    by chance, which keeps every positive association but makes the rarely seen ones count little.
     """
-    spark = corpus.sparkSession
-    listed = F.explode(constant(sorted(set(terms)), "array<string>")).alias("term")
-    term_words = spark.range(1).select(listed).withColumn("word", F.explode(words("term")))
-    with Scratch(spark) as scratch:
-        described = scratch.save(_describe_words(corpus, window, scratch))
-        searched = scratch.save(_describe_terms(term_words, described, scratch))
-        similar = (
-            lookup_join(described, searched, ["context"], spread_by=["word"])
-            .groupBy("term", "word")
-            .agg(F.sum(F.col("weight") * F.col("term_weight")).alias("product"))
-            .join(described.groupBy("word").agg(_norm().alias("norm")), "word")
-            .withColumn("similarity", F.col("product") / F.col("norm"))
+    with Scratch(corpus.sparkSession) as scratch:
+        company = scratch.save(_company(corpus, window))
+        contexts, measured = scratch.save_measured(
+            company.groupBy("context").agg(F.sum("n").alias("of_context")), n=total("of_context")
         )
+
+        def describe(meetings: DataFrame, key: Sequence[str]) -> DataFrame:
+            counted = scratch.save(meetings.groupBy(*key, "context").agg(*sums("n")))
+            sized = with_group_values(counted, key, ["context"], of_key=F.sum("n"))
+            by_chance = F.col("of_key") / max(measured["n"], 1) * F.col("of_context")
+            weight = F.log((F.col("n") + shrinkage) / (by_chance + shrinkage)).alias("weight")
+            weighted = lookup_join(sized, contexts, ["context"], key)
+            return scratch.save(weighted.select(*key, "context", weight).where("weight > 0"))
+
+        vocabulary = company.select("token").distinct().withColumn("text", F.col("token"))
+        found = match_terms(vocabulary, "text", terms)
+        of_terms = describe(lookup_join(company, found, ["token"], ["context"]), TERM_KEY)
+        of_words = describe(company.withColumn("word", F.explode(words("token"))), ["word"])
         is_found = F.col("word").contains(without(F.lower("term"), "'"))
-        new = similar.join(term_words, ["term", "word"], "left_anti").where(~is_found)
-        best = top_per_group(new, ["term"], [F.desc("similarity"), "word"], k)
-        return materialise(best.select("term", "rank", "word", "similarity"))
+        is_part = F.array_contains(words("term"), F.col("word"))
+        new = _cosines(of_words, of_terms).where(~is_found & ~is_part)
+        best = top_per_group(new, TERM_KEY, [F.desc("similarity"), "word"], k)
+        return materialise(best.select(*TERM_KEY, "rank", "word", "similarity"))
 
 
 def related_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from tweets, posts and free text which words are used like each search term."""
-    terms = (search.term for search in load_search_terms(spark, data_dir))
-    return find_related_words(load_corpus(spark, data_dir), terms)
+    return find_related_words(load_corpus(spark, data_dir), load_search_terms(spark, data_dir))
 
 
-def _describe_words(corpus: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """``word``, ``context`` and ``weight``, where the two meet clearly more often than by chance.
-
-    One is added to the number of chance meetings, so that rare words do not get huge weights.
-    """
+def _company(corpus: DataFrame, window: int) -> DataFrame:
+    """How often (``n``) each ``token`` stood near a token with the word ``context``."""
     ends = ("first", "second")
-    meetings = scratch.save(
-        corpus.select("words", F.posexplode("words").alias("place", "first"))
-        .select("first", F.explode(F.slice("words", F.col("place") + 2, window)).alias("second"))
-        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-        .agg(F.count("*").alias("n"))
-    )
-    parties = meetings.select(F.explode(F.array("src", "dst")).alias("node"), "n")
-    totals, measured = scratch.save_measured(parties.groupBy("node").agg(*sums("n")), n=total("n"))
-    n, by_chance = F.col("n"), F.col("src_n") / max(measured["n"], 1) * F.col("dst_n") + 1
-    repeated = meetings.where((n > 1 + MIN_DEVIATIONS) & (F.col("src") != F.col("dst")))
     both_ways = F.array(
-        F.struct(F.col("src").alias("word"), F.col("dst").alias("context")),
-        F.struct(F.col("dst").alias("word"), F.col("src").alias("context")),
+        F.struct(F.col("src").alias("token"), F.col("dst").alias("other")),
+        F.struct(F.col("dst").alias("token"), F.col("src").alias("other")),
     )
     return (
-        with_end_values(repeated, totals, "n")
-        .where(n > by_chance + MIN_DEVIATIONS * F.sqrt(by_chance))
-        .select(F.inline(both_ways), F.log(n / by_chance).alias("weight"))
+        corpus.select("tokens", F.posexplode("tokens").alias("place", "first"))
+        .select("first", F.explode(F.slice("tokens", F.col("place") + 2, window)).alias("second"))
+        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .agg(F.count("*").alias("n"))
+        .select(F.inline(both_ways), "n")
+        .select("token", F.explode(words("other")).alias("context"), "n")
     )
 
 
-def _describe_terms(term_words: DataFrame, described: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sum of the descriptions of a term's words, scaled to length 1."""
-    summed = described.join(term_words, "word").groupBy("term", "context").agg(*sums("weight"))
-    scaled = with_group_values(scratch.save(summed), ["term"], ["context"], norm=_norm())
-    return scaled.select("term", "context", (F.col("weight") / F.col("norm")).alias("term_weight"))
-
-
-def _norm() -> Column:
-    return F.sqrt(F.sum(F.col("weight") ** 2))
+def _cosines(of_words: DataFrame, of_terms: DataFrame) -> DataFrame:
+    """The ``similarity`` of each word and term that share a context."""
+    norm = F.sqrt(F.sum(F.col("weight") ** 2))
+    scaled = with_group_values(of_terms, TERM_KEY, ["context"], norm=norm).select(
+        *TERM_KEY, "context", (F.col("weight") / F.col("norm")).alias("term_weight")
+    )
+    return (
+        lookup_join(of_words, scaled, ["context"], spread_by=["word"])
+        .groupBy(*TERM_KEY, "word")
+        .agg(F.sum(F.col("weight") * F.col("term_weight")).alias("product"))
+        .join(of_words.groupBy("word").agg(norm.alias("norm")), "word")
+        .withColumn("similarity", F.least(F.col("product") / F.col("norm"), F.lit(1.0)))
+    )

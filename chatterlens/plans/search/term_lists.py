@@ -2,40 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import sums
 from chatterlens.operators.ranking import top_per_group
-from chatterlens.operators.terms import TERM_KEY, SearchTerm, match_terms
+from chatterlens.operators.terms import TERM_KEY, match_terms
 from chatterlens.sources.parameters import load_search_terms
 from chatterlens.sources.profiles import homes, load_profiles
 from chatterlens.sources.tables import read_table
 from chatterlens.sources.tweets import dated_tweets, load_tweets
 
 
-def count_terms(lines: DataFrame, terms: Sequence[SearchTerm]) -> DataFrame:
+def count_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """``n_tokens`` and ``n_lines`` that hold each term; a term without a match has no row."""
-    matches = match_terms(lines, "line", terms)
+    matches = match_terms(lines.select("line_id", "line"), "line", terms)
     return matches.groupBy(*TERM_KEY).agg(*sums("n_tokens"), F.count("*").alias("n_lines"))
 
 
-def top_documents(documents: DataFrame, terms: Sequence[SearchTerm], k: int = 10) -> DataFrame:
+def top_documents(documents: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """For each term, the ``k`` documents with the most tokens that hold it."""
-    matches = match_terms(documents, "text", terms).drop("text")
+    matches = match_terms(documents.select("doc_id", "text"), "text", terms)
     ranked = top_per_group(matches, TERM_KEY, [F.desc("n_tokens"), "doc_id"], k)
-    return ranked.select(*TERM_KEY, "rank", "doc_id", F.col("n_tokens").cast("bigint"))
+    return ranked.select(*TERM_KEY, "rank", "doc_id", "n_tokens")
 
 
-def term_trends(tweets: DataFrame, profiles: DataFrame, terms: Sequence[SearchTerm]) -> DataFrame:
+def term_trends(tweets: DataFrame, profiles: DataFrame, terms: DataFrame) -> DataFrame:
     """Per term, location and week: the matching tweets, and their ``share`` of all tweets.
 
     Tweets are counted per handle, week and term before homes are joined, and the counts of all
     tweets travel with them under a null term. The window thus sees one row per term.
     """
-    weekly = dated_tweets(tweets).select("handle", F.trunc("day", "week").alias("week"), "text")
+    week = F.trunc("day", "week").alias("week")
+    weekly = dated_tweets(tweets).select("line_id", "handle", week, "text")
     counts = (
         match_terms(weekly, "text", terms)
         .unionByName(weekly, allowMissingColumns=True)

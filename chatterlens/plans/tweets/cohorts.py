@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.functions.values import constant
+from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.substrings import find_substrings
 from chatterlens.plans.reports.cohort import (
     activity_by_handle,
     cohort_measures,
@@ -20,25 +20,19 @@ from chatterlens.sources.profiles import load_profiles, real_profiles
 from chatterlens.sources.tweets import load_tweets, real_tweets
 
 
-def compare_cohorts(
-    tweets: DataFrame, profiles: DataFrame, markers: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def compare_cohorts(tweets: DataFrame, profiles: DataFrame, markers: DataFrame) -> DataFrame:
     """One row of members, totals and averages for every cohort, even one without members.
 
     A handle is a member, once, if the raw location of any of its profiles holds one of the
     cohort's markers.
     """
-    cohorts = constant(markers, "map<string, array<string>>")
-    matching = F.map_filter(
-        cohorts, lambda _, own: F.exists(own, lambda marker: F.contains("location_raw", marker))
-    )
-    members = real_profiles(profiles).select(
-        "handle", F.explode(F.map_keys(matching)).alias("cohort")
-    )
+    marks = markers.where(F.col("marker") != "").select("cohort", F.col("marker").alias("needle"))
+    located = real_profiles(profiles).select("handle", "location_raw")
+    found = find_substrings(located, "location_raw", "handle", marks.select("needle").distinct())
+    members = lookup_join(found, marks, ["needle"], ["handle"]).select("handle", "cohort")
     activity = members.distinct().join(activity_by_handle(real_tweets(tweets)), "handle", "left")
-    names = profiles.sparkSession.range(1).select(F.explode(F.map_keys(cohorts)).alias("cohort"))
     return (
-        activity.unionByName(names, allowMissingColumns=True)
+        activity.unionByName(markers.select("cohort"), allowMissingColumns=True)
         .groupBy("cohort")
         .agg(F.count("handle").alias("n_members"), *cohort_measures())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.decoding import clean_post_text
-from chatterlens.functions.text import words
+from chatterlens.functions.text import tokens, words
 from chatterlens.functions.values import evaluated_once
 from chatterlens.sources.posts import load_posts, real_posts
 from chatterlens.sources.tables import read_table
@@ -16,17 +16,18 @@ from chatterlens.sources.tweets import load_tweets, real_tweets
 
 
 def corpus(tweets: DataFrame, posts: DataFrame, text_lines: DataFrame) -> DataFrame:
-    """The ``words`` of every text, with its ``source``: ``tweets``, ``posts`` or ``text``."""
+    """Every text's ``words`` and ``tokens``, and its ``source``: tweets, posts or text."""
     sources = {
         "tweets": (real_tweets(tweets), F.col("text")),
         "posts": (real_posts(posts), clean_post_text("text")),
         "text": (text_lines.dropna(subset=["line"]), F.col("line")),
     }
     texts = [
-        rows.select(F.lit(source).alias("source"), evaluated_once(words(text)).alias("words"))
+        rows.select(F.lit(source).alias("source"), evaluated_once(text).alias("text"))
         for source, (rows, text) in sources.items()
     ]
-    return reduce(DataFrame.unionByName, texts)
+    split = {"words": words("text"), "tokens": tokens("text")}
+    return reduce(DataFrame.unionByName, texts).withColumns(split).drop("text")
 
 
 def load_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

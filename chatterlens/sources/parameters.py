@@ -1,37 +1,18 @@
-"""The hand-kept tables that hold job parameters rather than data."""
+"""The hand-kept tables that hold job parameters rather than data. They may be of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from chatterlens.operators.terms import SearchTerm
 from chatterlens.sources.tables import read_table
 
-MAX_PARAMETER_ROWS = 10_000
 
-
-def load_search_terms(spark: SparkSession, data_dir: str) -> list[SearchTerm]:
+def load_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct search term once. A term without a case setting is case-sensitive."""
-    rows = _parameter_rows(read_table(spark, data_dir, "search_terms").dropna(subset=["term"]))
-    return sorted({SearchTerm(row.term, row.case_sensitive is not False) for row in rows})
-
-
-def load_cohort_markers(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """The markers of each named cohort, without null and empty ones, which mark nobody."""
-    rows = _parameter_rows(read_table(spark, data_dir, "cohort_markers").dropna(subset=["cohort"]))
-    markers: dict[str, set[str]] = {row.cohort: set() for row in rows}
-    for row in rows:
-        if row.marker:
-            markers[row.cohort].add(row.marker)
-    return {cohort: sorted(markers[cohort]) for cohort in sorted(markers)}
+    terms = read_table(spark, data_dir, "search_terms").dropna(subset=["term"])
+    return terms.fillna({"case_sensitive": True}).distinct()
 
 
-def _parameter_rows(table: DataFrame) -> list[Row]:
-    """Parameters become constants of the plan, so an oversized table is refused, never cut."""
-    rows = table.take(MAX_PARAMETER_ROWS + 1)
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(
-            f"a parameter table may hold {MAX_PARAMETER_ROWS} rows; "
-            "match longer lists with operators.substrings.find_substrings"
-        )
-    return rows
+def load_cohort_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct ``marker`` of each named ``cohort``; null and empty ones mark nobody."""
+    return read_table(spark, data_dir, "cohort_markers").dropna(subset=["cohort"]).distinct()

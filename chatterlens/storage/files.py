@@ -28,6 +28,10 @@ class SharedPath:
         """Whether a file or folder has exactly this path."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def last_match(self) -> SharedPath | None:
         """The last path, in name order, that this glob pattern names."""
         matches = self._fs.globStatus(self._path)

@@ -7,27 +7,30 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.times import SECONDS_PER_DAY, utc_day, utc_month
 
-HASH_PARTS = 16
 IDS_PER_PART = 10**15
 
 Division = Callable[[], Column]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its DDL schema and, unless it is tiny, its division into parts.
+    """A stored table: its name, its DDL schema and, if updates are local, its division into parts.
 
+    A table with ``combine`` is kept as appended changes, which that associative function reduces to
+    the current rows whenever they are read or compacted. An update then costs only what it changes.
     The division must not change once a store holds the table.
     """
 
     name: str
     schema: str
     divided_by: Division | None = None
+    combine: Combine | None = None
 
     def part(self) -> Column:
         """The name of the part that a row belongs to."""
@@ -61,9 +64,9 @@ def by_id_range(identifier: str) -> Division:
     return lambda: F.call_function("div", F.col(identifier), F.lit(IDS_PER_PART))
 
 
-def by_hash(key: str) -> Division:
-    """Parts of even size, for a table whose updates have no locality."""
-    return lambda: F.pmod(F.xxhash64(key), F.lit(HASH_PARTS))
+def by_first_of(*divisions: Division) -> Division:
+    """The first of several divisions that has a part for a row."""
+    return lambda: F.coalesce(*(division().cast("string") for division in divisions))
 
 
 def days_near(days: Iterable[str], seconds: int) -> set[str]:

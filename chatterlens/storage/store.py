@@ -1,6 +1,6 @@
 """Parquet tables that are updated part by part, and that change together or not at all.
 
-Data files are never modified. An update writes the parts that it touches to new folders and then
+Data files are never modified. An update writes its changes to new folders and then
 publishes a numbered JSON file listing the current folders of every table, along with how much
 input has been applied. Readers follow the highest number, so a stopped update is invisible and
 can simply be run again. A store has one writer at a time.
@@ -9,7 +9,7 @@ can simply be run again. A store has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.storage.files import SharedPath
-from chatterlens.storage.layout import Table
+from chatterlens.storage.layout import Combine, Table
 from chatterlens.storage.scratch import Scratch
 from chatterlens.storage.tables import conform, empty_table
 
-MAX_FOLDERS_PER_PART = 64
+# So many writes of one tier are compacted into one write of the next. A row is thus rewritten a
+# logarithmic number of times, and a part has a logarithmic number of folders.
+WRITES_PER_TIER = 16
 
 _PART = "part"
 
@@ -48,18 +50,16 @@ class Store:
         """The names of the parts of a table that hold rows."""
         return sorted(self._writes.get(table.name, {}))
 
-    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its parts; other parts are not even listed."""
-        root = f"{self._folder}/{table.name}"
-        folders = [
-            f"{root}/{write}/{_PART}={part}"
-            for part, writes in self._writes.get(table.name, {}).items()
-            if parts is None or part in parts
-            for write in writes
-        ]
-        if not folders:
-            return empty_table(self._spark, table.schema)
-        return self._spark.read.schema(table.schema).parquet(*folders)
+    def read(
+        self, table: Table, parts: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of a table, or only those in some ``parts`` and with some ``keys``.
+
+        Other parts are not even listed, and other keys are dropped before anything is combined.
+        """
+        writes = self._writes.get(table.name, {})
+        chosen = {part: writes[part] for part in writes if parts is None or part in parts}
+        return self._read_writes(table, chosen, keys)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use, for a retention job to remove.
@@ -74,6 +74,20 @@ class Store:
             if write not in current.get(part, [])
         ]
 
+    def _read_writes(
+        self, table: Table, writes: Mapping[str, Sequence[str]], keys: DataFrame | None = None
+    ) -> DataFrame:
+        root = f"{self._folder}/{table.name}"
+        folders = [f"{root}/{write}/{_PART}={part}" for part in writes for write in writes[part]]
+        if not folders:
+            return empty_table(self._spark, table.schema)
+        rows = self._spark.read.schema(table.schema).parquet(*folders)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if table.combine and len(folders) > len(writes):
+            rows = table.combine(rows)
+        return conform(rows, table.schema)
+
 
 class Update(Store):
     """A store being changed. It reads its own writes, which nobody else sees until published."""
@@ -88,11 +102,11 @@ class Update(Store):
         return staged, set(found["parts"])
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
-        """Add rows and return the parts that got some. Much appended parts are compacted."""
-        parts = self._write(table, rows)
-        scattered = {p for p in parts if len(self._writes[table.name][p]) > MAX_FOLDERS_PER_PART}
-        if scattered:
-            self.replace(table, scattered, self.read(table, scattered))
+        """Add rows, already combined among themselves, and return the parts that got some."""
+        parts, tier = self._write(table, rows), 0
+        while full := self._take_full_tier(table, tier):
+            tier += 1
+            self._write(table, self._read_writes(table, full), tier)
         return parts
 
     def replace(self, table: Table, parts: Collection[str], rows: DataFrame) -> None:
@@ -101,19 +115,16 @@ class Update(Store):
             self._writes.get(table.name, {}).pop(part, None)
         self._write(table, rows)
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> set[str]:
+    def merge(self, table: Table, changes: DataFrame, combine: Combine) -> set[str]:
         """Fold ``changes`` into the parts that they touch, and return those parts.
 
         ``combine`` reduces rows of the table's schema to one per key. It is applied first to the
-        changes alone, and then to them and the stored rows, so it must be associative.
+        changes alone, and then to each touched part that had rows, so it must be associative.
         """
-        changes = combine(conform(changes, table.schema))
-        if not self.parts(table):
-            return self.append(table, changes)
-        staged, parts = self.stage(table, conform(changes, table.schema))
-        self.replace(table, parts, combine(self.read(table, parts).unionByName(staged)))
+        stored = self.parts(table)
+        parts = self.append(table, combine(conform(changes, table.schema)))
+        if mixed := parts.intersection(stored):
+            self.replace(table, mixed, combine(self.read(table, mixed)))
         return parts
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -125,15 +136,17 @@ class Update(Store):
     def insert_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append those of ``rows``, unique by ``key``, that are not stored yet, and return them.
 
-        The key must determine the part, because only the parts that rows fall in are searched.
-        Those are first narrowed to the arriving keys, so a small batch does not shuffle them.
+        The key must determine the part, because only the parts that rows fall in are searched. Only
+        their keys are read, and narrowed to the arriving ones, so a small batch does not shuffle
+        them. ``rows`` is read more than once.
         """
-        new, parts = self.stage(table, rows)
-        if parts.intersection(self.parts(table)):
-            known = self.read(table, parts).join(new, list(key), "left_semi")
-            new = self.scratch.save(new.join(known, list(key), "left_anti"))
-        self.append(table, new)
-        return new
+        if self.parts(table):
+            placed = rows.select(*key, table.part().alias(_PART))
+            arriving, found = self.scratch.save_measured(placed, parts=F.collect_set(_PART))
+            known = self.read(table, found["parts"], arriving.drop(_PART)).select(*key)
+            rows = rows.join(self.scratch.save(known), list(key), "left_anti")
+        self.append(table, rows)
+        return rows
 
     def publish(self) -> None:
         """Make every change visible at once, by renaming one small file."""
@@ -144,12 +157,22 @@ class Update(Store):
         )
         pending.rename(self._folder / f"versions/{self.version:012d}.json")
 
-    def _write(self, table: Table, rows: DataFrame) -> set[str]:
+    def _take_full_tier(self, table: Table, tier: int) -> dict[str, list[str]]:
+        """Remove and return each part's writes of a tier, where they are enough to compact."""
+        taken = {}
+        for part, writes in self._writes.get(table.name, {}).items():
+            of_tier = [write for write in writes if write.endswith(f"-{tier}")]
+            if len(of_tier) >= WRITES_PER_TIER:
+                taken[part], writes[:] = of_tier, [w for w in writes if w not in of_tier]
+        return taken
+
+    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> set[str]:
         """The rebalance hint gives a small part one file, and a large part many tasks."""
-        write = uuid.uuid4().hex
+        write = f"{uuid.uuid4().hex}-{tier}"
         target = self._folder / f"{table.name}/{write}"
         divided = conform(rows, table.schema).withColumn(_PART, table.part())
-        divided.hint("rebalance", _PART).write.partitionBy(_PART).parquet(str(target))
+        balanced = divided.hint("rebalance", *([_PART] if table.divided_by else []))
+        balanced.write.partitionBy(_PART).parquet(str(target))
         parts = _parts_in(target)
         for part in parts:
             self._writes.setdefault(table.name, {}).setdefault(part, []).append(write)

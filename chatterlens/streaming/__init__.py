@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored results current as raw lines arrive.
 
 A line counts however late it comes, so no job sets a watermark. Where the state is no larger than
-the result, as for counts per window or user, Spark's state store holds it. Where it is as large as
+the result, as for counts per day or user, Spark's state store holds it. Where it is as large as
 the input, as for lines already seen, it lives in the store, divided by time, and a batch reads only
-the parts that it touches.
+the parts that it touches. Either way a batch appends what it changed and rewrites nothing else.
 """

@@ -2,50 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import word_count
-from chatterlens.functions.times import utc_day
 from chatterlens.functions.values import sums
-from chatterlens.operators.ranking import top_per_group
+from chatterlens.operators.ranking import last_per_key, top_per_group
 from chatterlens.operators.sessions import join_spans, slot_spans
 from chatterlens.plans.reports.buckets import THRESHOLD
 from chatterlens.sources.tweets import dated_tweets, parse_tweets
-from chatterlens.storage.layout import Table, by_column, by_month, days_near
+from chatterlens.storage.layout import Table, by_column, by_month
 from chatterlens.storage.scratch import fresh_folder
 from chatterlens.storage.store import Update
 from chatterlens.streaming.arrivals import replay_table
 from chatterlens.streaming.jobs import StreamJob
 
 SESSION_GAP_SECONDS = 30 * 60
-LONG_SESSION_SECONDS = 12 * 60 * 60
-
-_LONG_PART = "long"
-
 
-def _session_part() -> Column:
-    seconds = F.unix_seconds("session_end") - F.unix_seconds("session_start")
-    first_day = utc_day("session_start").cast("string")
-    return F.when(seconds > LONG_SESSION_SECONDS, _LONG_PART).otherwise(first_day)
-
-
-HANDLE_DAYS = Table(
-    "handle_days",
-    "handle string, day date, n_tweets bigint, earliest array<timestamp>",
-    by_column("day"),
-)
 ALERTS = Table(
-    "alerts", "handle string, day date, crossed_at timestamp, n_tweets bigint", by_month("day")
-)
-SESSIONS = Table(
-    "sessions",
-    "handle string, session_start timestamp, session_end timestamp, n_tweets bigint, "
-    "n_words bigint",
-    _session_part,
+    "alerts",
+    "handle string, day date, crossed_at timestamp, n_tweets bigint",
+    by_month("day"),
+    combine=partial(last_per_key, keys=["handle", "day"], order=["n_tweets"]),
 )
 
 _HANDLE_DAY = ["handle", "day"]
+_HANDLE_DAYS_SCHEMA = "handle string, day date, n_tweets bigint, earliest array<timestamp>"
+_SESSIONS_SCHEMA = (
+    "handle string, session_start timestamp, session_end timestamp, n_tweets bigint, n_words bigint"
+)
 _SESSION_MEASURES = ["n_tweets", "n_words"]
 
 
@@ -62,39 +49,44 @@ def alerts_job(tweet_lines: DataFrame, threshold: int = THRESHOLD) -> StreamJob:
         earliest = F.slice(times, 1, needed).alias("earliest")
         return rows.groupBy(*_HANDLE_DAY).agg(*sums("n_tweets"), earliest)
 
+    handle_days = Table("handle_days", _HANDLE_DAYS_SCHEMA, by_column("day"), combine)
+
     def apply_batch(store: Update, tweets: DataFrame) -> None:
         counts = tweets.groupBy(*_HANDLE_DAY).agg(F.count("*").alias("n_tweets"))
         first = top_per_group(tweets, _HANDLE_DAY, ["created"], needed)
         times = first.select(*_HANDLE_DAY, F.array("created").alias("earliest"))
-        changes = counts.unionByName(times, allowMissingColumns=True)
-        days = store.merge(HANDLE_DAYS, changes, combine)
-        busy = store.read(HANDLE_DAYS, days).where(F.col("n_tweets") > threshold)
-        store.upsert(ALERTS, busy.withColumn("crossed_at", F.array_max("earliest")), _HANDLE_DAY)
+        changes = store.scratch.save(combine(counts.unionByName(times, allowMissingColumns=True)))
+        days = store.append(handle_days, changes)
+        touched = store.read(handle_days, days, keys=changes.select(*_HANDLE_DAY))
+        busy = touched.where(F.col("n_tweets") > threshold)
+        store.append(ALERTS, busy.withColumn("crossed_at", F.array_max("earliest")))
 
     tweets = dated_tweets(parse_tweets(tweet_lines)).select(*_HANDLE_DAY, "created")
     return StreamJob(tweets, apply_batch, ALERTS)
 
 
+def sessions_table(gap_seconds: int = SESSION_GAP_SECONDS) -> Table:
+    """Sessions, of which those that overlap or lie at most ``gap_seconds`` apart are one."""
+    join = partial(join_spans, key="handle", gap_seconds=gap_seconds, measures=_SESSION_MEASURES)
+    return Table("sessions", _SESSIONS_SCHEMA, combine=join)
+
+
 def sessions_job(tweet_lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
     """Keep each handle's sessions, where a pause of more than ``gap_seconds`` begins a new one.
 
-    Sessions are stored under the day on which they start, apart from the few long ones, which
-    share one part. So however late a tweet is, only that part and the days around it can change.
+    A batch adds the sessions of its own tweets and reads nothing, however late they are. The table
+    joins them to the stored ones that they touch, so a reader never sees a superseded session.
     """
+    sessions = sessions_table(gap_seconds)
 
     def apply_batch(store: Update, tweets: DataFrame) -> None:
-        spans, found = store.scratch.save_measured(
-            slot_spans(tweets, "handle", "created", gap_seconds, _SESSION_MEASURES),
-            days=F.collect_set(utc_day("session_start").cast("string")),
-        )
-        parts = {_LONG_PART, *days_near(found["days"], LONG_SESSION_SECONDS + 2 * gap_seconds)}
-        known = store.read(SESSIONS, parts).unionByName(spans)
-        store.replace(SESSIONS, parts, join_spans(known, "handle", gap_seconds, _SESSION_MEASURES))
+        spans = slot_spans(tweets, "handle", "created", gap_seconds, _SESSION_MEASURES)
+        store.append(sessions, sessions.combine(spans))
 
     tweets = dated_tweets(parse_tweets(tweet_lines)).select(
         "handle", "created", F.lit(1).alias("n_tweets"), word_count("text").alias("n_words")
     )
-    return StreamJob(tweets, apply_batch, SESSIONS)
+    return StreamJob(tweets, apply_batch, sessions)
 
 
 def stream_activity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

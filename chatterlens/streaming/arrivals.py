@@ -7,9 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.sources.tables import LINE_SCHEMA, read_table, table_path
+from chatterlens.storage.files import SharedPath
 from chatterlens.storage.scratch import fresh_folder
 
 REPLAY_BATCHES = 3
+MAX_BYTES_PER_BATCH = 64 << 30
 _FILES_PER_BATCH = 4
 _ANY_AGE = "36500d"
 
@@ -30,10 +32,12 @@ def replay_table(
 ) -> DataFrame:
     """A whole stored line table as a stream of about ``n_batches`` batches, to backfill a job.
 
-    A batch is made of whole files. A table is read in place unless it has too few of them, in
-    which case its rows are first copied, unchanged, into smaller files.
+    A large table gets as many more as keep a batch near MAX_BYTES_PER_BATCH. A batch is made of
+    whole files. A table is read in place unless it has too few of them, in which case its rows are
+    first copied, unchanged, into smaller files.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    n_batches = max(n_batches, math.ceil(SharedPath(spark, folder).size() / MAX_BYTES_PER_BATCH))
     if len(table.inputFiles()) < n_batches:
         folder = fresh_folder(spark, name)
         rows_per_file = math.ceil(table.count() / (n_batches * _FILES_PER_BATCH))

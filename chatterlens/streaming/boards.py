@@ -82,11 +82,13 @@ def favourites_board_job(tweet_lines: DataFrame, k: int = TOP_TWEETS) -> StreamJ
     """Keep the last line for each of the ``k`` highest favourite counts.
 
     A line that is not on the board can never win later, so the board is all the state there is.
+    Once it is full, lines under its lowest count are dropped as they are read.
     """
 
     def apply_batch(store: Update, lines: DataFrame) -> None:
-        contenders = store.read(FAVOURITES_BOARD).drop("rank").unionByName(lines)
-        board = top_scores(contenders, "favs", "line_id", k)
+        board = store.read(FAVOURITES_BOARD)
+        floor = dict(board.select("rank", "favs").collect()).get(k)
+        board = top_scores(board.drop("rank").unionByName(lines), "favs", "line_id", k, floor=floor)
         store.replace(FAVOURITES_BOARD, store.parts(FAVOURITES_BOARD), board)
 
     lines = rankable_tweets(parse_tweets(tweet_lines)).select(

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.times import utc_day
-from chatterlens.operators.terms import TERM_KEY, SearchTerm, match_terms
+from chatterlens.functions.values import sums
+from chatterlens.operators.ranking import last_per_key
+from chatterlens.operators.terms import TERM_KEY, term_matcher
 from chatterlens.plans.reports.post_summary import summarise_users
 from chatterlens.sources.parameters import load_search_terms
 from chatterlens.sources.posts import parse_posts, type_label
 from chatterlens.sources.tweets import dated_tweets, parse_tweets
-from chatterlens.storage.layout import Table, by_hash, by_month, by_utc_month
+from chatterlens.storage.layout import Table, by_month, by_utc_month
 from chatterlens.storage.scratch import fresh_folder
+from chatterlens.storage.store import Update
 from chatterlens.streaming.arrivals import replay_table
 from chatterlens.streaming.jobs import StreamJob, upserting
 
@@ -22,30 +25,42 @@ KEYWORD_WINDOWS = Table(
     "keyword_windows",
     "window_start timestamp, term string, case_sensitive boolean, n bigint",
     by_utc_month("window_start"),
+    combine=lambda rows: rows.groupBy("window_start", *TERM_KEY).agg(*sums("n")),
+)
+
+# A running count only grows, so of two rows for one key the one with the greater count is current.
+POST_TYPES = Table(
+    "post_types",
+    "day date, label string, n bigint",
+    by_month("day"),
+    combine=partial(last_per_key, keys=["day", "label"], order=["n"]),
 )
-POST_TYPES = Table("post_types", "day date, label string, n bigint", by_month("day"))
 USER_SUMMARIES = Table(
     "user_summaries",
     "user_id string, n_posts bigint, first_post timestamp, last_post timestamp, avg_length bigint",
-    by_hash("user_id"),
+    combine=partial(last_per_key, keys=["user_id"], order=["n_posts"]),
 )
 
 
 def keyword_windows_job(
     tweet_lines: DataFrame,
-    terms: Sequence[SearchTerm],
+    terms: DataFrame,
     length: str = "60 minutes",
     step: str = "30 minutes",
 ) -> StreamJob:
     """Count the tokens that hold each term, in sliding windows of the time of tweeting."""
+    match_terms = term_matcher(terms)
+
+    def apply_batch(store: Update, tweets: DataFrame) -> None:
+        counts = (
+            match_terms(tweets, "text")
+            .groupBy(F.window("created", length, step), *TERM_KEY)
+            .agg(F.sum("n_tokens").alias("n"))
+        )
+        store.append(KEYWORD_WINDOWS, counts.withColumn("window_start", F.col("window.start")))
+
     tweets = dated_tweets(parse_tweets(tweet_lines)).select("created", "text")
-    counts = (
-        match_terms(tweets, "text", terms)
-        .groupBy(F.window("created", length, step), *TERM_KEY)
-        .agg(F.sum("n_tokens").alias("n"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return upserting(counts, KEYWORD_WINDOWS, ["window_start", *TERM_KEY])
+    return StreamJob(tweets, apply_batch, KEYWORD_WINDOWS)
 
 
 def post_types_job(post_lines: DataFrame) -> StreamJob:
@@ -53,12 +68,12 @@ def post_types_job(post_lines: DataFrame) -> StreamJob:
     day, label = utc_day("created").alias("day"), type_label().alias("label")
     posts = parse_posts(post_lines).select(day, label).dropna()
     counts = posts.groupBy("day", "label").agg(F.count("*").alias("n"))
-    return upserting(counts, POST_TYPES, ["day", "label"])
+    return upserting(counts, POST_TYPES)
 
 
 def user_summaries_job(post_lines: DataFrame) -> StreamJob:
     """Keep the per-user summary of the batch report current."""
-    return upserting(summarise_users(parse_posts(post_lines)), USER_SUMMARIES, ["user_id"])
+    return upserting(summarise_users(parse_posts(post_lines)), USER_SUMMARIES)
 
 
 def stream_keyword_windows(spark: SparkSession, data_dir: str) -> DataFrame:

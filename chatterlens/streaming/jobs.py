@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ class StreamJob:
     apply_batch: Callable[[Update, DataFrame], object]
     result: Table
     output_mode: str = "append"
+    bookkeeping: tuple[str, ...] = ()
 
     def start(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on the store in ``folder``, which also holds its checkpoint.
@@ -53,15 +54,15 @@ class StreamJob:
         )
 
     def drain(self, folder: str) -> DataFrame:
-        """Take in everything that has arrived, and return the stored result."""
+        """Take in all that has arrived, and return the result less its ``bookkeeping`` columns."""
         query = self.start(folder)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return Store(self.rows.sparkSession, folder).read(self.result)
+        return Store(self.rows.sparkSession, folder).read(self.result).drop(*self.bookkeeping)
 
 
-def upserting(aggregate: DataFrame, table: Table, key: Sequence[str]) -> StreamJob:
-    """A job that stores the rows of a streaming aggregate as they change."""
-    return StreamJob(aggregate, lambda store, rows: store.upsert(table, rows, key), table, "update")
+def upserting(aggregate: DataFrame, table: Table) -> StreamJob:
+    """A job that stores a streaming aggregate's changed rows in a table that keeps the latest."""
+    return StreamJob(aggregate, lambda store, rows: store.append(table, rows), table, "update")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.functions.values import fingerprint
 from chatterlens.sources.tables import LINE_SCHEMA
 from chatterlens.sources.tweets import is_tweet, parse_tweets, real_tweets
-from chatterlens.storage.layout import Table, by_month, by_utc_day
+from chatterlens.storage.layout import Table, by_first_of, by_id_range, by_month, by_utc_day
 from chatterlens.storage.scratch import fresh_folder
 from chatterlens.storage.store import Update
 from chatterlens.streaming.arrivals import replay_table
@@ -15,8 +16,9 @@ from chatterlens.streaming.jobs import StreamJob
 
 TWEETS = Table(
     "tweets",
-    "line string, handle string, text string, created timestamp, favs int, tweet_id bigint",
-    by_utc_day("created"),
+    "line string, handle string, text string, created timestamp, favs int, tweet_id bigint, "
+    "digest binary",
+    by_first_of(by_utc_day("created"), by_id_range("tweet_id")),
 )
 QUARANTINE = Table("quarantine", LINE_SCHEMA, by_month("load_date"))
 
@@ -25,9 +27,9 @@ def landing_job(tweet_lines: DataFrame) -> StreamJob:
     """Store each distinct tweet line once, and quarantine the rows that are not tweets.
 
     Identical lines have the same time, so however late a copy comes, only the days of its own
-    batch need to be searched for the original.
+    batch need to be searched for the original's digest. Undated tweets go by their ids instead.
     """
-    return StreamJob(tweet_lines, _land, TWEETS)
+    return StreamJob(tweet_lines, _land, TWEETS, bookkeeping=("digest",))
 
 
 def stream_tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,7 @@ def stream_tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land(store: Update, lines: DataFrame) -> None:
-    store.insert_new(TWEETS, real_tweets(parse_tweets(lines.select("line").distinct())), ["line"])
+    tweets = real_tweets(parse_tweets(lines.select("line", fingerprint("line").alias("digest"))))
+    store.insert_new(TWEETS, tweets.dropDuplicates(["digest", "created", "tweet_id"]), ["digest"])
     not_tweets = parse_tweets(lines).where(~is_tweet()).select(*lines.columns)
     store.append(QUARANTINE, not_tweets.unionByName(lines.where(F.col("line").isNull())))

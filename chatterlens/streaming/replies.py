@@ -30,7 +30,7 @@ QUICK_REPLIES = Table(
 def match_replies(replies: DataFrame, parents: DataFrame, within_seconds: int) -> DataFrame:
     """Pair each reply with its parent, if somebody else wrote that up to ``within_seconds`` before.
 
-    The join is on the parent's id and a time slot, and a much answered tweet is salted.
+    The join is on the parent's id and a time slot, and a much answered tweet is split.
     """
     slot = time_slot("created", within_seconds)
     answers = replies.dropna(subset=["reply_to"]).select(
@@ -59,16 +59,17 @@ def quick_replies_job(tweet_lines: DataFrame, within_seconds: int = SECONDS_PER_
     """Store each quick reply once, as soon as both it and its parent have arrived.
 
     Tweets wait in the store under the day on which they were written, for as long as it takes. A
-    batch is matched, both ways, only against its own days and their neighbours.
+    batch scans its own days and their neighbours once, and takes from them only the tweets that it
+    answers or is answered by.
     """
 
     def apply_batch(store: Update, tweets: DataFrame) -> None:
         arrived = store.scratch.save(tweets.distinct())
         days = store.append(SEEN_TWEETS, arrived)
         nearby = store.read(SEEN_TWEETS, days_near(days, within_seconds))
-        as_replies = match_replies(arrived, nearby, within_seconds)
-        matches = as_replies.unionByName(match_replies(nearby, arrived, within_seconds))
-        store.insert_new(QUICK_REPLIES, matches.distinct(), matches.columns)
+        involved = store.scratch.save(_linked_to(nearby, arrived)).unionByName(arrived)
+        matches = store.scratch.save(match_replies(involved, involved, within_seconds).distinct())
+        store.insert_new(QUICK_REPLIES, matches, matches.columns)
 
     identified = dated_tweets(parse_tweets(tweet_lines)).dropna(subset=["tweet_id"])
     tweets = identified.select("tweet_id", "handle", "created", "reply_to")
@@ -79,3 +80,12 @@ def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving replies to the tweets that they answer within an hour."""
     lines = replay_table(spark, data_dir, "tweet_lines")
     return quick_replies_job(lines).drain(fresh_folder(spark, "quick_replies"))
+
+
+def _linked_to(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored tweets that an arrived one replies to, or that reply to an arrived one."""
+    offered = F.posexplode(F.array("tweet_id", "reply_to")).alias("role", "link")
+    wanted = F.posexplode(F.array("reply_to", "tweet_id")).alias("role", "link")
+    links = arrived.select(wanted).dropna().distinct()
+    roles = stored.select("*", offered)
+    return lookup_join(roles, links, links.columns, ["tweet_id"], "left_semi").drop(*links.columns)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql.types import StructType
 
 from chatterlens.definitions import definition
 from chatterlens.operators.joins import ROWS_PER_SALT_SETTING
+from chatterlens.operators.terms import MAX_BROADCAST_TERMS_SETTING
 from chatterlens.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
+from chatterlens.storage.scratch import application_folder
 
 # Settings under which small inputs take the paths meant for large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     ROWS_PER_SALT_SETTING: "3",
+    MAX_BROADCAST_TERMS_SETTING: "3",
 }
 
 # The definition of the result that each stream keeps current.
@@ -88,11 +92,25 @@ def assert_same_rows(actual: Sequence[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
-    """A result has the columns and the rows of its SQL definition."""
+    """A result has the columns, the kinds of values and the rows of its SQL definition."""
     with _database(data_dir) as database:
         expected = database.execute(definition(name))
         assert result.columns == [column[0] for column in expected.description]
-        assert_same_rows(rows_of(result), expected.fetchall())
+        actual, wanted = rows_of(result), expected.fetchall()
+        assert _value_types(actual) == _value_types(wanted)
+        assert_same_rows(actual, wanted)
+
+
+def assert_result(result: DataFrame, schema: str, expected: Iterable[tuple]) -> None:
+    """A result has exactly the columns and types of a DDL schema, and these rows."""
+    assert result.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+    assert_same_rows(rows_of(result), expected)
+
+
+def stored_tables(spark: SparkSession) -> set[Path]:
+    """The folders with data that this application has in the shared folder."""
+    root = Path(urlparse(application_folder(spark)).path)
+    return {part.parent for part in root.rglob("part-*")}
 
 
 def report_text(folder: Path) -> str:
@@ -128,6 +146,10 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def _value_types(rows: Sequence[tuple]) -> list[set[type]]:
+    return [set(map(type, column)) for column in zip(*rows, strict=True)]
+
+
 def _naive(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.decoding import clean_post_text, normalise_location
 from chatterlens.functions.text import TOKEN_DELIMITERS, alnum_word_count, word_count, words
-from chatterlens.operators.terms import SearchTerm, match_terms
+from chatterlens.operators.terms import match_terms
 from chatterlens.sources.posts import with_attributes
-from tests.support import line_frame, rows_of
+from chatterlens.sources.tables import SCHEMAS
+from tests.support import AS_IF_LARGE, frame, line_frame, rows_of
+from tests.support import settings as session_settings
 
 few_large_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
@@ -120,7 +122,7 @@ def test_words(spark, texts):
 @given(texts_of(*"aaAb.\\ \t\r\f\x0b\xa0🙂"))
 def test_term_counts(spark, texts):
     literals = ["", "a", "aa", "aba", "A", ".", "\\", "a b", "\x0b", "🙂a"]
-    terms = [SearchTerm(literal, exact) for literal in literals for exact in (True, False)]
+    terms = [(literal, exact) for literal in literals for exact in (True, False)]
     expected = []
     for text in texts:
         for term, exact in terms:
@@ -128,4 +130,7 @@ def test_term_counts(spark, texts):
             if n_tokens := sum(term in token for token in tokens):
                 expected.append((text, term, exact, n_tokens))
     lines = line_frame(spark, texts).select("line")
+    terms = frame(spark, terms, SCHEMAS["search_terms"])
     assert rows_of(match_terms(lines, "line", terms)) == sorted(expected)
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(match_terms(lines, "line", terms)) == sorted(expected)

@@ -72,14 +72,23 @@ def test_a_late_tweet_rewrites_only_its_own_day(spark, tmp_path):
     assert [row[2:5] for row in rows_of(before)] == [(1, 1, 1), (1, 1, 0)]
 
 
-def test_a_much_appended_part_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("chatterlens.storage.store.MAX_FOLDERS_PER_PART", 2)
-    table = Table("numbers", "id bigint")
-    for number in range(3):
+def test_a_much_appended_part_is_compacted_tier_by_tier(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chatterlens.storage.store.WRITES_PER_TIER", 2)
+    table = Table("numbers", "id bigint", combine=lambda rows: rows.agg(F.sum("id").alias("id")))
+    for number, n_files in enumerate([1, 1, 2, 1, 2], 1):
         with updating(spark, str(tmp_path), "counting") as update:
-            update.append(table, spark.range(number, number + 1))
-    stored = Store(spark, str(tmp_path)).read(table)
-    assert rows_of(stored) == [(0,), (1,), (2,)] and len(stored.inputFiles()) == 1
+            update.append(table, spark.range(1, 2))
+        stored = Store(spark, str(tmp_path)).read(table)
+        assert rows_of(stored) == [(number,)] and len(stored.inputFiles()) == n_files
+
+
+def test_a_further_file_for_an_applied_date_is_refused(spark, tmp_path):
+    first, merge = line_frame(spark, ["ann,Ann,Port,1,1"]), MERGES["current_profiles"]
+    second = first.withColumn("file_name", F.lit("second.txt"))
+    apply_load(first, str(tmp_path), merge)
+    for lines in (second, first.union(second)):
+        with pytest.raises(ValueError, match="2024-03-04 differ"):
+            apply_load(lines, str(tmp_path), merge)
 
 
 def test_tweets_without_an_id_are_set_aside(spark, odd_data, tmp_path):

@@ -95,7 +95,7 @@ def test_a_late_tweet_in_an_old_file_joins_two_sessions(spark, arrivals, store,
     assert sizes() == [3, 1]
 
 
-def test_a_long_session_grows_without_rewriting_distant_days(spark, arrivals, store, tweet_at):
+def test_a_long_session_grows_without_rewriting_anything(spark, arrivals, store, tweet_at):
     def sessions():
         return activity.sessions_job(watch_folder(spark, str(arrivals))).drain(store)
 
@@ -107,7 +107,7 @@ def test_a_long_session_grows_without_rewriting_distant_days(spark, arrivals, st
     tweet_at(100, 120)
     after = sessions()
     assert [row[3] for row in rows_of(after)] == [241, 1]
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert set(before.inputFiles()) < set(after.inputFiles())
 
 
 def test_an_alert_appears_on_the_eleventh_tweet_and_is_corrected(spark, arrivals, store, tweet_at):
