@@ -112,7 +112,8 @@ class _Salts:
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._hot_keys is None:
             return rows.withColumn("_salt", self._key % 2)
-        marked = rows.withColumn("_key", self._key).join(F.broadcast(self._hot_keys), "_key", "left")
+        keyed = rows.withColumn("_key", self._key)
+        marked = keyed.join(F.broadcast(self._hot_keys), "_key", "left")
         return marked.fillna({"_n_salts": 1}).withColumn("_salt", salt).drop("_key", "_n_salts")
 
 

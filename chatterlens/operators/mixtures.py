@@ -1,110 +1,221 @@
 """A mixture of word distributions, fitted by expectation maximisation (Nigam et al., 2000).
 
-Each document is taken to be about a single topic, which suits short texts. Every pass reads all
-documents without shuffling them; a task sends on only its table of words by topics.
+Each document is taken to be about a single topic, which suits short texts. The documents are dealt
+into blocks once, and the counts of words by topics are a table from which each block gets only the
+rows of its own words. The vocabulary is thus unlimited and never gathered in one place.
+
+A block is judged by the counts of the other blocks alone (Shinozaki and Ostendorf, 2008), so a rare
+word cannot tie its document to the topic that it happened to start in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-_SMOOTHING = 0.1
-
+from chatterlens.functions.values import constant, total
+from chatterlens.operators.batches import share
+from chatterlens.operators.joins import with_group_values
+from chatterlens.storage.scratch import Scratch
 
-def word_ids(words: Column, vocabulary: Sequence[str]) -> Column:
-    """The places in ``vocabulary`` of those of an array's words that it holds."""
-    known = pa.array(vocabulary, pa.string())
+MIN_BLOCKS, WORDS_PER_BLOCK = 8, 1_000_000
 
-    @F.arrow_udf("array<int>")
-    def look_up(documents: pa.Array) -> pa.Array:
-        ids = pc.index_in(documents.flatten(), known)
-        n_found = np.append(0, np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False)))
-        ends = np.append(0, np.cumsum(documents.value_lengths().to_numpy()))
-        return pa.ListArray.from_arrays(pa.array(n_found[ends], pa.int32()), ids.drop_null())
-
-    return look_up(words)
+_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """``counts[word, topic]``: how often each word is expected to occur under each topic."""
-
-    counts: np.ndarray
-
-    def weights(self, ids: Column) -> Column:
-        """The chance of each topic, given a non-empty array of word ids."""
-        posterior, n_topics = self._posterior(), self.counts.shape[1]
-
-        @F.arrow_udf("array<double>")
-        def infer(documents: pa.Array) -> pa.Array:
-            offsets = np.arange(len(documents) + 1, dtype=np.int32) * n_topics
-            return pa.ListArray.from_arrays(offsets, posterior(documents).T.ravel())
-
-        return infer(ids)
-
-    def improved(self, documents: DataFrame) -> Mixture:
-        """The mixture after one pass over ``documents``, whose ``ids`` are not empty."""
-        posterior, (n_words, n_topics) = self._posterior(), self.counts.shape
+    """A fitted mixture, whose tables are read from the scratch folder of the fit.
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((n_words, n_topics))
-            for batch in batches:
-                ids = batch["ids"]
-                words, lengths = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-                for topic, chances in enumerate(posterior(ids)):
-                    counts[:, topic] += np.bincount(words, np.repeat(chances, lengths), n_words)
-            cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
-
-        partial = documents.select("ids").mapInArrow(count, "cell bigint, n double")
-        cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.bincount(cells["cell"], cells["n"], n_words * n_topics)
-        return Mixture(counts.reshape(n_words, n_topics))
-
-    def _posterior(self) -> Callable[[pa.ListArray], np.ndarray]:
-        """A self-contained function from documents to ``chances[topic, document]``."""
-        smoothed = self.counts.T + _SMOOTHING
-        sizes = smoothed.sum(axis=1, keepdims=True)
-        log_words, log_sizes = np.log(smoothed / sizes), np.log(sizes)
-
-        def posterior(documents: pa.ListArray) -> np.ndarray:
-            words, lengths = documents.flatten().to_numpy(), documents.value_lengths().to_numpy()
-            starts = np.cumsum(lengths) - lengths
-            fit = log_sizes + [np.add.reduceat(topic[words], starts) for topic in log_words]
-            chances = np.exp(fit - fit.max(axis=0))
-            return chances / chances.sum(axis=0)
+    ``words`` has each ``word`` with its expected ``counts`` under each topic, and ``sizes`` are
+    their sums. ``documents`` has the chance of each topic as ``weights``, and no ``words``.
+    """
 
-        return posterior
+    words: DataFrame
+    documents: DataFrame
+    sizes: list[float]
+    converged: bool
 
 
 def fit_mixture(
     documents: DataFrame,
-    n_words: int,
     n_topics: int,
     seed: int,
-    max_passes: int = 20,
-    tolerance: float = 0.04,
+    scratch: Scratch,
+    ignored: DataFrame | None = None,
+    merge_from: float | None = None,
+    max_passes: int = 40,
+    tolerance: float = 0.005,
 ) -> Mixture:
-    """Start from random word distributions, and improve on them pass by pass.
+    """Fit documents, each an array of ``words``, from random word distributions.
 
-    It stops when a pass moves under ``tolerance`` of all word occurrences to another topic. The
+    It stops when a pass raises the log-likelihood per word by less than ``tolerance``. Topics that
+    then correlate by ``merge_from`` or more become one and the fit goes on, so ``n_topics`` can be
+    generous. A document with no word but ``ignored`` ones gets the topics' overall shares. The
     result does not depend on the order or the partitioning of ``documents``.
     """
-    mixture = Mixture(np.random.default_rng(seed).exponential(size=(n_words, n_topics)))
-    for _ in range(max_passes):
-        previous, mixture = mixture, mixture.improved(documents)
-        if np.abs(mixture.counts - previous.counts).sum() / 2 <= tolerance * mixture.counts.sum():
-            break
-    return mixture
+    n_occurrences = documents.agg(total(F.size("words"))).first()[0]
+    n_blocks = max(MIN_BLOCKS, math.ceil(n_occurrences / WORDS_PER_BLOCK))
+    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = documents.withColumn("block", F.pmod(F.xxhash64(*documents.columns), F.lit(n_blocks)))
+    blocks = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
+    try:
+        counts = _Counts.at_random(blocks, ignored, n_topics, seed, scratch)
+        likelihood, converged = -math.inf, not counts.n_words
+        for _ in range(max_passes):
+            if converged:
+                break
+            counts, reached = counts.improved(blocks, scratch)
+            converged, likelihood = abs(reached - likelihood) < tolerance, reached
+            if converged and merge_from is not None:
+                n_before, counts = len(counts.sizes), counts.merged(merge_from)
+                converged = len(counts.sizes) == n_before
+        weighted = scratch.save(counts.weights_of(blocks))
+        return Mixture(counts.by_word(), weighted, counts.sizes, converged)
+    finally:
+        blocks.unpersist()
 
 
 def leading_topic(weights: Column) -> Column:
     """The number of the topic with the greatest weight."""
     return (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+
+
+@dataclass(frozen=True)
+class _Counts:
+    """The expected ``counts`` by topic of each ``word`` in each ``block``, and their sums."""
+
+    rows: DataFrame
+    sizes: list[float]
+    n_words: int
+
+    @classmethod
+    def at_random(
+        cls,
+        blocks: DataFrame,
+        ignored: DataFrame | None,
+        n_topics: int,
+        seed: int,
+        scratch: Scratch,
+    ) -> _Counts:
+        def drawn(topic: Column) -> Column:
+            lot = F.pmod(F.xxhash64("word", topic, F.lit(seed)), F.lit(2**30))
+            return -F.log((lot + 1) / 2**30)
+
+        used = blocks.select("block", F.explode("words").alias("word")).distinct()
+        used = used if ignored is None else used.join(ignored, "word", "left_anti")
+        counts = F.transform(F.sequence(F.lit(1), F.lit(n_topics)), drawn).cast("array<float>")
+        rows, measured = scratch.save_measured(
+            used.select("block", "word", counts.alias("counts")), sizes=_summed(n_topics)
+        )
+        return cls(rows, list(measured["sizes"]), rows.select("word").distinct().count())
+
+    def by_word(self) -> DataFrame:
+        return self.rows.groupBy("word").agg(_summed(len(self.sizes)).alias("counts"))
+
+    def improved(self, blocks: DataFrame, scratch: Scratch) -> tuple[_Counts, float]:
+        """The counts after one pass, and the log-likelihood per word that it found.
+
+        All topics count as equally likely here, so that none dies out before it has found a theme.
+        """
+        shared = share(blocks.sparkSession, (np.array(self.sizes), self.n_words))
+
+        def count(documents: pa.Table, words: pa.Table) -> pa.Table:
+            block = _Block(documents, words, *shared.value)
+            chances, likelihood = block.posterior(np.ones(len(block.fits)))
+            counts = [np.bincount(block.words, own[block.owners], len(words)) for own in chances]
+            fit = np.full(len(words), likelihood / max(len(words), 1))
+            columns = words["block"], words["word"], _as_lists(np.float32(counts)), fit
+            return pa.table(list(columns), ["block", "word", "counts", "fit"])
+
+        schema = self.rows.select("block", "word", "counts", F.rand().alias("fit")).schema
+        rows, measured = scratch.save_measured(
+            self._with_blocks(blocks).applyInArrow(count, schema.toNullable()),
+            sizes=_summed(len(self.sizes)),
+            fit=total("fit"),
+        )
+        scratch.release(self.rows)
+        sizes = list(measured["sizes"])
+        return _Counts(rows, sizes, self.n_words), measured["fit"] / sum(sizes)
+
+    def weights_of(self, blocks: DataFrame) -> DataFrame:
+        shared = share(blocks.sparkSession, (np.array(self.sizes), self.n_words))
+
+        def infer(documents: pa.Table, words: pa.Table) -> pa.Table:
+            sizes, n_words = shared.value
+            chances, _ = _Block(documents, words, sizes, n_words).posterior(sizes + _SMOOTHING)
+            return documents.drop(["words", "block"]).append_column("weights", _as_lists(chances))
+
+        weights = F.lit(None).cast("array<double>")
+        schema = blocks.drop("words", "block").withColumn("weights", weights).schema
+        return self._with_blocks(blocks).applyInArrow(infer, schema)
+
+    def merged(self, min_correlation: float) -> _Counts:
+        """Add each topic to a larger one that departs alike from the overall word shares."""
+        overall = F.aggregate("counts", F.lit(0.0), lambda so_far, n: so_far + n)
+        shares = constant([size / sum(self.sizes) for size in self.sizes], "array<double>")
+        n = F.col("overall")
+        excess = F.zip_with("counts", shares, lambda own, part: (own - n * part) / F.sqrt(n + 1))
+        vectors = self.by_word().withColumn("overall", overall).select(array_to_vector(excess))
+        alike = Correlation.corr(vectors.toDF("excess"), "excess").first()[0].toArray()
+        groups: list[list[int]] = []
+        for topic in np.argsort(self.sizes)[::-1].tolist():
+            closeness = [np.nan_to_num(alike[topic, group], nan=1).max() for group in groups]
+            if max(closeness, default=-1) >= min_correlation:
+                groups[np.argmax(closeness)].append(topic)
+            else:
+                groups.append([topic])
+        added = F.array(*(sum(F.col("counts")[topic] for topic in group) for group in groups))
+        sizes = [sum(self.sizes[topic] for topic in group) for group in groups]
+        rows = self.rows.withColumn("counts", added.cast("array<float>"))
+        return _Counts(rows, sizes, self.n_words)
+
+    def _with_blocks(self, blocks: DataFrame) -> PandasCogroupedOps:
+        overall = _summed(len(self.sizes))
+        words = with_group_values(self.rows, ["word"], ["block"], overall=overall)
+        return blocks.groupBy("block").cogroup(words.groupBy("block"))
+
+
+class _Block:
+    """Occurrence ``i`` is of word ``words[i]`` in document ``owners[i]``.
+
+    ``fits[topic, document]`` is the document's log-likelihood by the counts of the other blocks.
+    """
+
+    def __init__(self, documents: pa.Table, words: pa.Table, sizes: np.ndarray, n_words: int):
+        lists = documents["words"].combine_chunks()
+        places = pc.index_in(lists.flatten(), words["word"].combine_chunks())
+        self.words = places.drop_null().to_numpy()
+        self.owners = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
+        own, overall = (
+            pc.list_flatten(words[name]).to_numpy().astype(float).reshape(-1, len(sizes))
+            for name in ("counts", "overall")
+        )
+        other_sizes = (sizes - own.sum(axis=0)).clip(min=0) + _SMOOTHING * max(n_words, 1)
+        logs = np.log(((overall - own).clip(min=0) + _SMOOTHING) / other_sizes)
+        fits = [np.bincount(self.owners, of_topic[self.words], len(lists)) for of_topic in logs.T]
+        self.fits = np.array(fits)
+
+    def posterior(self, prior: np.ndarray) -> tuple[np.ndarray, float]:
+        """``chances[topic, document]``, and the log-likelihood of all the documents."""
+        joint = self.fits + np.log(prior / prior.sum())[:, np.newaxis]
+        evidence = np.logaddexp.reduce(joint, axis=0)
+        return np.exp(joint - evidence), evidence.sum()
+
+
+def _as_lists(by_topic: np.ndarray) -> pa.ListArray:
+    """A list of the values under all topics for each column of a matrix."""
+    offsets = np.arange(by_topic.shape[1] + 1) * len(by_topic)
+    return pa.ListArray.from_arrays(offsets, by_topic.T.ravel())
+
+
+def _summed(n_topics: int) -> Column:
+    return F.expr(f"array({', '.join(f'nvl(sum(counts[{k}]), 0d)' for k in range(n_topics))})")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from chatterlens.functions.values import ColumnOrName
 from chatterlens.storage.scratch import Scratch, materialise
 
+POSITIONS_PER_BLOCK = 1_000
+
 
 def with_position(
     rows: DataFrame,
@@ -61,6 +63,20 @@ def with_running_totals(
     return ranges.join(starts, [*keys, "_range"]).withColumns(so_far).drop("_range", "_row")
 
 
+def first_positions(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once with every ``position`` from 1 to its own ``last``, which must be positive.
+
+    The positions are dealt to the tasks in blocks, since one row may need very many.
+    """
+    start = F.col("_start")
+    block = F.sequence(start, F.least(start + POSITIONS_PER_BLOCK - 1, last))
+    return (
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(POSITIONS_PER_BLOCK))))
+        .repartition(*rows.columns, "_start")
+        .select(*rows.columns, F.explode(block).alias("position"))
+    )
+
+
 def _sorted_ranges(
     rows: DataFrame,
     keys: Sequence[str],

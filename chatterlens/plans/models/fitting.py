@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,7 @@ class ModelFolder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = SharedPath(spark, folder)
         self._folder.require_absent()
+        self._findings: dict[str, bool] = {}
 
     def fit(self, stages: Sequence[Estimator | Transformer], examples: DataFrame) -> PipelineModel:
         """Fit a pipeline, store it, and return it as read back. Without examples it has no stages.
@@ -49,11 +52,18 @@ class ModelFolder:
         if examples.isEmpty():
             _log.warning("no examples to learn %s from", self._folder)
             stages = []
-        Pipeline(stages=list(stages)).fit(examples).save(f"{self._folder}/model")
+        fitted = Pipeline(stages=list(stages)).fit(examples)
+        for stage in fitted.stages:
+            if isinstance(stage, LogisticRegressionModel):
+                self._findings["converged"] = stage.summary.totalIterations < stage.getMaxIter()
+            elif isinstance(stage, KMeansModel):
+                self._findings["converged"] = stage.summary.numIter < stage.getMaxIter()
+        fitted.save(f"{self._folder}/model")
         return load_model(str(self._folder))
 
     def report(self, rows: DataFrame, quality: Quality) -> Learned:
-        """Log the quality and store it beside the model."""
+        """Log and store the quality, along with whether an iterative fit converged."""
+        quality = {**quality, **self._findings}
         (self._folder / QUALITY_FILE).write_json(quality)
         _log.info("the model in %s reaches %s", self._folder, quality)
         return Learned(rows, quality)
@@ -92,4 +102,4 @@ def ranking_quality(scored: DataFrame, truth: Column) -> Quality:
 
 def term_codes(term: ColumnOrName, n_codes: int) -> Column:
     """An aggregate: a group's distinct terms, hashed to under ``n_codes``, which bounds the set."""
-    return F.collect_set(F.pmod(F.hash(term), F.lit(n_codes)))
+    return F.sort_array(F.collect_set(F.pmod(F.hash(term), F.lit(n_codes))))

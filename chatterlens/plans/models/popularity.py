@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import hashtags, mentions, word_count
@@ -43,21 +43,23 @@ def learn_favourites(
     examples = _with_features(tweets, profiles.where(F.col("load_date") < test_from)).select(
         "line_id", split_of(label, F.col("load_date") >= test_from), "favs", *features
     )
+    is_test = F.col("split") == "test"
+
+    def error_of(prediction: Column) -> Column:
+        return F.sqrt(F.avg(F.when(is_test, (prediction - label) ** 2)))
+
     with Scratch(tweets.sparkSession) as scratch:
         examples, training = scratch.save_measured(examples, mean=F.avg(F.when(is_training, label)))
         model = store.fit(stages, examples.where(is_training).withColumn("label", label))
-        predicted = with_prediction(model, examples, default=0.0)
+        quality = Observation()
+        predicted = with_prediction(model, examples, default=0.0).observe(
+            quality,
+            F.count_if(is_test).alias("n_test_rows"),
+            error_of(F.col("prediction")).alias("rmse"),
+            error_of(F.lit(training["mean"])).alias("baseline_rmse"),
+        )
         predicted = materialise(predicted.select("line_id", "split", "favs", "prediction"))
-
-    def error_of(prediction: Column) -> Column:
-        return F.sqrt(F.avg((prediction - label) ** 2))
-
-    quality = predicted.where(F.col("split") == "test").agg(
-        F.count("*").alias("n_test_rows"),
-        error_of(F.col("prediction")).alias("rmse"),
-        error_of(F.lit(training["mean"])).alias("baseline_rmse"),
-    )
-    return store.report(predicted, quality.first().asDict())
+    return store.report(predicted, quality.get)
 
 
 def predict_favourites(model: PipelineModel, tweets: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.operators.joins import lookup_join
 from chatterlens.operators.mixtures import fit_mixture, leading_topic
-from chatterlens.operators.ordering import with_position
+from chatterlens.operators.ordering import first_positions, with_position
 from chatterlens.operators.ranking import top_per_group
 from chatterlens.plans.models.fitting import (
     FIRST_TEST_LOAD,
@@ -33,8 +33,7 @@ TASTES_SCHEMA = "handle string, n_used bigint, taste int"
 RANKINGS_SCHEMA = "taste int, position bigint, hashtag string, score double"
 
 _EVERYONE = -1
-_HASHTAG_CODES = 2**14
-_PLACES_PER_BLOCK = 1_000
+_HASHTAG_CODES = 2**20
 _USE = ["handle", "hashtag"]
 
 
@@ -57,17 +56,18 @@ def learn_recommendations(
         used, taken_up = uses.where("in_training"), uses.where(~F.col("in_training"))
         authors = scratch.save(
             used.groupBy("handle").agg(
-                term_codes("hashtag", _HASHTAG_CODES).alias("ids"), F.count("*").alias("n_used")
+                term_codes("hashtag", _HASHTAG_CODES).alias("words"), F.count("*").alias("n_used")
             )
         )
-        mixture = fit_mixture(authors, _HASHTAG_CODES, n_tastes, SEED)
-        taste = leading_topic(mixture.weights(F.col("ids"))).alias("taste")
-        authors = write_table(authors.select("*", taste), f"{folder}/tastes", TASTES_SCHEMA)
-        rankings = _rank_hashtags(used, authors, n_tastes)
+        mixture = fit_mixture(authors, n_tastes, SEED, scratch, tolerance=0.02)
+        authors = mixture.documents.withColumn("taste", leading_topic(F.col("weights")))
+        authors = write_table(authors, f"{folder}/tastes", TASTES_SCHEMA)
+        rankings = _rank_hashtags(used, authors, n_tastes, scratch)
         rankings = write_table(rankings, f"{folder}/rankings", RANKINGS_SCHEMA)
         picks = scratch.save(_first_unused(rankings, authors, used, k))
         own = picks.where(F.col("taste") != _EVERYONE).select("handle", "rank", "hashtag", "score")
-        return store.report(materialise(own), _hit_rates(picks, authors, taken_up))
+        quality = {**_hit_rates(picks, authors, taken_up), "converged": mixture.converged}
+        return store.report(materialise(own), quality)
 
 
 def hashtag_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,9 @@ def hashtag_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_recommendations(load_tweets(spark, data_dir), folder).rows
 
 
-def _rank_hashtags(used: DataFrame, authors: DataFrame, n_tastes: int) -> DataFrame:
+def _rank_hashtags(
+    used: DataFrame, authors: DataFrame, n_tastes: int, scratch: Scratch
+) -> DataFrame:
     """Every hashtag's ``position`` for each taste, and for everyone together as the baseline.
 
     The score is its users of that taste, plus a fraction that rises with its users overall.
@@ -95,21 +97,13 @@ def _rank_hashtags(used: DataFrame, authors: DataFrame, n_tastes: int) -> DataFr
     alike = F.coalesce(F.try_element_at("by_taste", "taste"), F.lit(0))
     score = alike + F.col("overall") / (F.col("overall") + 1)
     scored = users.select("taste", "hashtag", score.alias("score"))
-    return with_position(scored, [F.desc("score"), "hashtag"], keys=["taste"])
+    return with_position(scored, [F.desc("score"), "hashtag"], ["taste"], scratch)
 
 
 def _first_unused(rankings: DataFrame, authors: DataFrame, used: DataFrame, k: int) -> DataFrame:
-    """Each author's first ``k`` unused hashtags in its taste's ranking, and in everyone's.
-
-    The places to look at are dealt to the tasks in blocks, since one author may need very many.
-    """
-    first, last = F.col("first"), F.col("n_used") + k
-    block = F.sequence(first, F.least(first + _PLACES_PER_BLOCK - 1, last))
-    places = (
-        authors.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
-        .repartition("handle", "first")
-        .withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
-        .select("handle", "taste", F.explode(block).alias("position"))
+    """Each author's first ``k`` unused hashtags in its taste's ranking, and in everyone's."""
+    places = first_positions(authors, F.col("n_used") + k).select(
+        "handle", F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste"), "position"
     )
     candidates = lookup_join(places, rankings, ["taste", "position"], spread_by=["handle"])
     unused = candidates.join(used, _USE, "left_anti")

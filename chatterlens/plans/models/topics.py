@@ -2,62 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import prose, words
-from chatterlens.functions.values import constant, evaluated_once
-from chatterlens.operators.mixtures import Mixture, fit_mixture, leading_topic, word_ids
+from chatterlens.functions.values import concat_in_order, constant
+from chatterlens.operators.mixtures import Mixture, fit_mixture, leading_topic
+from chatterlens.operators.ranking import top_per_group
 from chatterlens.plans.models.fitting import SEED, Learned, ModelFolder
 from chatterlens.sources.profiles import load_profiles, with_home
 from chatterlens.sources.tweets import load_tweets, real_tweets
 from chatterlens.storage.scratch import Scratch, fresh_folder
-from chatterlens.storage.tables import empty_table, write_table
+from chatterlens.storage.tables import write_table
 
-TOPICS_SCHEMA = "topic int, word string, probability double"
+TOPICS_SCHEMA = "topic int, word string, probability double, peculiarity double"
 MIXES_SCHEMA = "location string, topic int, leading_words string, share double, n_tweets bigint"
 
+LEADING_WORDS = 8
+SAME_THEME_CORRELATION = 0.25
+
 
 def learn_topics(
     tweets: DataFrame,
     profiles: DataFrame,
     folder: str,
-    n_topics: int = 20,
-    vocabulary_size: int = 4_000,
+    max_topics: int = 32,
     max_word_share: float = 0.05,
 ) -> Learned:
     """One row per location and topic, with the topic's leading words.
 
-    ``share`` is the topic's mean weight in the location's tweets, and ``n_tweets`` counts those
-    that it leads. Tweets without a word of the vocabulary say nothing about topics and are not
-    counted. ``<folder>/topics`` gets each topic's whole word distribution. The quality is the
-    information in bits that a word gives about its tweet's topic.
+    The fit starts with ``max_topics`` and merges those that find the same theme. Every word counts
+    but stop words and those in over ``max_word_share`` of the tweets, and a tweet with no other
+    word has the overall mix. ``share`` is the topic's mean weight in the location's tweets, and
+    ``n_tweets`` counts those that it leads. ``<folder>/topics`` gets each topic's whole word
+    distribution. The quality is the information in bits that a word gives about its tweet's topic.
     """
-    spark = tweets.sparkSession
-    store = ModelFolder(spark, folder)
+    store = ModelFolder(tweets.sparkSession, folder)
     distinct_words = F.array_distinct(words(prose("text"))).alias("words")
-    with Scratch(spark) as scratch:
+    with Scratch(tweets.sparkSession) as scratch:
         texts, measured = scratch.save_measured(
             real_tweets(tweets).select("line_id", "handle", distinct_words), n=F.count("*")
         )
-        vocabulary = _vocabulary(texts, vocabulary_size, max_word_share * measured["n"])
-        if not vocabulary:
-            return store.report(empty_table(spark, MIXES_SCHEMA), {"bits_per_word": None})
-        ids = evaluated_once(word_ids(F.col("words"), vocabulary)).alias("ids")
-        documents = scratch.save(texts.select("line_id", "handle", ids).where(F.size("ids") > 0))
-        mixture = fit_mixture(documents, len(vocabulary), n_topics, SEED)
-        topics = spark.createDataFrame(_distributions(mixture, vocabulary))
-        write_table(topics, f"{folder}/topics", TOPICS_SCHEMA)
-        leading = constant(_leading_words(mixture, vocabulary), "array<string>")[F.col("topic")]
-        mixes = _location_mixes(with_home(documents, profiles), mixture)
-        mixes = mixes.withColumn("leading_words", leading)
-        stored = write_table(mixes, f"{folder}/mixes", MIXES_SCHEMA)
-    return store.report(stored, {"bits_per_word": _information(mixture)})
+        ignored = _uninformative_words(texts, max_word_share * measured["n"])
+        mixture = fit_mixture(texts, max_topics, SEED, scratch, ignored, SAME_THEME_CORRELATION)
+        topics = write_table(_distributions(mixture), f"{folder}/topics", TOPICS_SCHEMA)
+        mixes = _location_mixes(with_home(mixture.documents, profiles))
+        named = mixes.join(F.broadcast(_leading_words(topics)), "topic", "left")
+        stored = write_table(named, f"{folder}/mixes", MIXES_SCHEMA)
+    quality = {"bits_per_word": _information(topics, mixture), "converged": mixture.converged}
+    return store.report(stored, quality)
 
 
 def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,40 +60,45 @@ def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_topics(tweets, profiles, fresh_folder(spark, "topic_model")).rows
 
 
-def _vocabulary(texts: DataFrame, size: int, max_tweets: float) -> list[str]:
-    """The ``size`` commonest words, apart from stop words and words too common to mark a topic."""
+def _uninformative_words(texts: DataFrame, max_tweets: float) -> DataFrame:
     stop_words = [w.replace("'", "") for w in StopWordsRemover.loadDefaultStopWords("english")]
     is_stop_word = F.array_contains(constant(stop_words, "array<string>"), F.col("word"))
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where(F.when(F.col("count").between(2, max_tweets), ~is_stop_word))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(size)]
+    return counts.where((F.col("count") > max_tweets) | is_stop_word).select("word")
 
 
-def _distributions(mixture: Mixture, vocabulary: Sequence[str]) -> pa.Table:
-    word, topic = np.indices(mixture.counts.shape).reshape(2, -1)
-    probability = (mixture.counts / np.maximum(mixture.counts.sum(axis=0), 1e-300)).ravel()
-    return pa.table({"topic": topic, "word": np.take(vocabulary, word), "probability": probability})
+def _distributions(mixture: Mixture) -> DataFrame:
+    """A word's ``probability`` in a topic, and as ``peculiarity`` the topic's in the word."""
+    overall = F.aggregate("counts", F.lit(0.0), lambda so_far, n: so_far + n).alias("overall")
+    size = constant(mixture.sizes, "array<double>")[F.col("topic")]
+    return (
+        mixture.words.select("*", overall)
+        .select("word", "overall", F.posexplode("counts").alias("topic", "n"))
+        .where(F.col("n") > 0)
+        .withColumn("probability", F.col("n") / size)
+        .withColumn("peculiarity", F.col("n") / F.col("overall"))
+    )
 
 
-def _leading_words(mixture: Mixture, vocabulary: Sequence[str], n_words: int = 8) -> list[str]:
+def _leading_words(topics: DataFrame) -> DataFrame:
     """For each topic, the words that are both frequent in it and peculiar to it, best first."""
-    peculiarity = mixture.counts / mixture.counts.sum(axis=1, keepdims=True)
-    best = np.argsort(-mixture.counts * peculiarity**2, axis=0, kind="stable")[:n_words]
-    return [" ".join(vocabulary[word] for word in topic) for topic in best.T]
+    worth = F.col("probability") * F.col("peculiarity") ** 2
+    listed = F.trim(concat_in_order(F.concat("word", F.lit(" ")), "rank")).alias("leading_words")
+    best = top_per_group(topics, ["topic"], [F.desc(worth), "word"], LEADING_WORDS)
+    return best.groupBy("topic").agg(listed)
 
 
-def _information(mixture: Mixture) -> float:
-    joint = mixture.counts / mixture.counts.sum()
-    independent = np.outer(joint.sum(axis=1), joint.sum(axis=0))
-    occurs = (joint > 0) & (independent > 0)
-    return float(joint[occurs] @ np.log2(joint[occurs] / independent[occurs]))
+def _information(topics: DataFrame, mixture: Mixture) -> float | None:
+    n_words = sum(mixture.sizes) or 1
+    share = constant([size / n_words for size in mixture.sizes], "array<double>")[F.col("topic")]
+    bits = F.log2(F.col("peculiarity") / share)
+    return topics.agg(F.sum(share * F.col("probability") * bits)).first()[0]
 
 
-def _location_mixes(located: DataFrame, mixture: Mixture) -> DataFrame:
-    weights = located.select("location", mixture.weights(F.col("ids")).alias("weights"))
+def _location_mixes(located: DataFrame) -> DataFrame:
     return (
-        weights.withColumn("leader", leading_topic(F.col("weights")))
-        .select("location", "leader", F.posexplode_outer("weights").alias("topic", "weight"))
+        located.withColumn("leader", leading_topic(F.col("weights")))
+        .select("location", "leader", F.posexplode("weights").alias("topic", "weight"))
         .groupBy("location", "topic")
         .agg(
             F.avg("weight").alias("share"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import mentions
@@ -76,11 +76,12 @@ class MentionGraph:
 
     def edges(self) -> DataFrame:
         """A stored table with one edge from each author to each handle that it mentions."""
-        return self.scratch.save(self._edges())
+        return self.scratch.save(self._edges(self._tweets))
 
-    def links(self) -> DataFrame:
-        """A stored table that links two handles if either mentions the other."""
-        return self.scratch.save(as_links(self._edges()))
+    def links(self, counts: Column | None = None) -> DataFrame:
+        """A stored table linking two handles if one mentions the other in a tweet that counts."""
+        tweets = self._tweets if counts is None else self._tweets.where(counts)
+        return self.scratch.save(as_links(self._edges(tweets)))
 
     def to_nodes(self, rows: DataFrame) -> DataFrame:
         """Those of the rows, one per ``handle``, that are in the graph, by ``node`` instead."""
@@ -94,8 +95,8 @@ class MentionGraph:
             rows = named.drop(label).withColumnRenamed("name", label)
         return rows.join(self._numbers, "node").select("handle", *columns)
 
-    def _edges(self) -> DataFrame:
-        pairs = mentions_of_others(self._tweets).drop("created").distinct()
+    def _edges(self, tweets: DataFrame) -> DataFrame:
+        pairs = mentions_of_others(tweets).drop("created").distinct()
         authors = self._numbers.toDF("author", "src")
         others = self._numbers.toDF("mentioned", "dst")
         pairs = lookup_join(pairs, authors, ["author"], ["mentioned"])

@@ -20,6 +20,7 @@ from chatterlens.sources.posts import (
     TAGS,
     TAGS_EDIT,
     is_type,
+    listed_tags,
     load_posts,
     thread_events,
 )
@@ -32,7 +33,6 @@ STATE_SCHEMA = (
 )
 
 _ORDER = ["created", "line_id"]
-_TAG = "&lt;([^&]+)&gt;"
 
 
 def current_state(posts: DataFrame) -> DataFrame:
@@ -141,10 +141,9 @@ def _waits(events: DataFrame) -> DataFrame:
 
 def _events_with_tags(posts: DataFrame, *type_ids: str) -> DataFrame:
     """A stored table of the lines of some types, and of those that set a thread's ``tags``."""
-    tags = F.array_distinct(F.regexp_extract_all("text", F.lit(_TAG), 1))
     sets_tags = is_type(TAGS, TAGS_EDIT)
     relevant = posts.where(sets_tags | is_type(*type_ids))
-    return materialise(thread_events(relevant, F.when(sets_tags, tags).alias("tags")))
+    return materialise(thread_events(relevant, F.when(sets_tags, listed_tags()).alias("tags")))
 
 
 def _latest_tags(events: DataFrame) -> DataFrame:

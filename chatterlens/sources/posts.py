@@ -99,6 +99,11 @@ def is_type(*type_ids: str) -> Column:
     return F.col("type_id").isin(*type_ids)
 
 
+def listed_tags() -> Column:
+    """The distinct tags in the still escaped ``text`` of a line that sets them."""
+    return F.array_distinct(F.regexp_extract_all("text", F.lit("&lt;([^&]+)&gt;"), 1))
+
+
 def type_label() -> Column:
     """``Question`` or ``Response``; null for every other type."""
     return first_true({"Question": is_type(QUESTION), "Response": is_type(RESPONSE)})

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -14,18 +16,22 @@ from pyspark.sql import functions as F
 
 from chatterlens.plans.models import (
     classifiers,
+    contacts,
     popularity,
     recommendations,
     related_words,
     returning,
     segments,
+    tag_suggestions,
     topics,
 )
 from chatterlens.plans.models.fitting import FIRST_TEST_LOAD, QUALITY_FILE, load_model
-from chatterlens.sources.posts import load_posts
+from chatterlens.sources.posts import load_posts, parse_posts
 from chatterlens.sources.profiles import load_profiles, parse_profiles
+from chatterlens.sources.tables import SCHEMAS
 from chatterlens.sources.tweets import load_tweets, parse_tweets
-from tests.support import frame, line_frame, rows_of, sql_rows
+from tests import brute_force
+from tests.support import assert_same_rows, frame, line_frame, rows_of, sql_rows
 
 THEMES = {
     "sea": "boat sail wave harbour anchor tide".split(),
@@ -212,6 +218,7 @@ def test_recommendations(spark, data_dir, sample, folder):
             "n_testable": len(taken_up),
             "hit_rate": hits / len(taken_up),
             "baseline_hit_rate": baseline / len(taken_up),
+            "converged": True,
         }
     )
     assert data_dir != sample or hits >= 1.5 * baseline
@@ -222,9 +229,9 @@ def test_topics_recover_planted_themes(spark, folder):
     rng = Random(5)
     posted = [("ann", "sea")] * 90 + [("ann", "farm")] * 30 + [("bob", "farm")] * 80
     lines = [f"{h},the @cy {' '.join(rng.sample(THEMES[theme], 4))},,,," for h, theme in posted]
-    tweets = parse_tweets(line_frame(spark, [*lines, "ann,🙂 123,,,,", "ann,short", None]))
+    tweets = parse_tweets(line_frame(spark, [*lines, "ann,short", None]))
     profiles = parse_profiles(line_frame(spark, ["ann,Port,,1,1", "bob,Field,,1,1"]))
-    learned = topics.learn_topics(tweets, profiles, folder, n_topics=2, max_word_share=0.9)
+    learned = topics.learn_topics(tweets, profiles, folder, max_word_share=0.9)
     theme_of = {frozenset(words): theme for theme, words in THEMES.items()}
     mixes = {
         (place, theme_of[frozenset(leading.split()[:6])]): (round(share, 2), n_tweets)
@@ -239,20 +246,135 @@ def test_topics_recover_planted_themes(spark, folder):
     assert learned.quality["bits_per_word"] == pytest.approx(0.99, abs=0.01)
 
 
-def test_topic_mixes_add_up(spark, samples):
-    rows = topics.tweet_topics(spark, str(samples / "sf0.01")).toPandas()
-    assert rows.topic.nunique() == rows.leading_words.nunique() == 20
+def test_a_theme_of_words_rarer_than_thousands_of_others_is_found(spark, folder):
+    rng, names = Random(7), ["".join(letters) for letters in product("bcdfgklmn", repeat=4)]
+    common, rare = names[:4_200], names[4_200:4_500]
+    texts = [rng.sample(common, 60) for _ in range(3_000)]
+    texts += [rng.sample(rare, 12) for _ in range(150)]
+    uses = Counter(word for text in texts for word in text)
+    assert max(uses[word] for word in rare) < min(uses[word] for word in common)
+    tweets = parse_tweets(line_frame(spark, [f"ann,{' '.join(text)},,,," for text in texts]))
+    profiles = parse_profiles(line_frame(spark, ["ann,Port,,1,1"]))
+    rows = topics.learn_topics(tweets, profiles, folder, max_topics=4).rows.collect()
+    (found,) = (row.n_tweets for row in rows if set(row.leading_words.split()) <= set(rare))
+    assert found == 150
+
+
+def test_topics_are_distinct_and_account_for_every_located_tweet(spark, sample):
+    rows = topics.tweet_topics(spark, sample).toPandas()
+    homes = dict(sql_rows(sample, "homes", "handle, location"))
+    located = Counter(homes[h] for (h,) in sql_rows(sample, "real_tweets", "handle") if h in homes)
+    assert rows.groupby("location").n_tweets.sum().to_dict() == located
     assert np.allclose(rows.groupby("location").share.sum(), 1)
+    leading = [set(words.split()) for words in rows.groupby("topic").leading_words.first()]
+    assert len(leading) >= 10 and all(len(a & b) <= 1 for a, b in combinations(leading, 2))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_related_words_recover_planted_themes(spark):
-    rng = Random(6)
-    texts = [["the", *rng.sample(words, 4)] for words in THEMES.values() for _ in range(150)]
-    corpus = frame(spark, zip([*texts, [], ["alone"]]), "words array<string>")
-    related = defaultdict(set)
-    found = related_words.find_related_words(corpus, ["Boat", "hay!", "", "🙂", "unknown"], k=5)
-    for term, _, word, similarity in rows_of(found):
+    rng, themes = Random(6), [[*THEMES["sea"], "c++"], [*THEMES["farm"], "c"]]
+    texts = [["the", *rng.sample(words, 4)] for words in themes for _ in range(150)]
+    once = [["élumi", "quartz"], ["zinc", "quartz"], [], ["alone"]]
+    corpus = frame(spark, zip([*texts, *once]), "tokens array<string>")
+    terms = [(term, False) for term in ("c++", "hay", "élumi", "Boat", "🙂")]
+    terms, related = frame(spark, terms, SCHEMAS["search_terms"]), defaultdict(set)
+    for term, _, _, word, similarity in rows_of(related_words.find_related_words(corpus, terms, 6)):
         assert 0 < similarity <= 1
         related[term].add(word)
-    assert related == {"Boat": set(THEMES["sea"][1:]), "hay!": set(THEMES["farm"][:-1])}
+    assert related == {
+        "c++": set(THEMES["sea"]),
+        "hay": {*THEMES["farm"][:-1], "c"},
+        "élumi": {"zinc"},
+    }
+
+
+def test_held_out_authors_inform_no_cohort_score(spark, odd_data, tmp_path):
+    tweets, profiles = load_tweets(spark, odd_data), load_profiles(spark, odd_data)
+    first = classifiers.learn_cohort(tweets, profiles, f"{tmp_path}/first").rows
+    held_out = F.col("handle").isin([row.handle for row in first.where("split = 'test'").collect()])
+    second = classifiers.learn_cohort(
+        tweets.withColumn("text", F.when(held_out, "other words").otherwise(F.col("text"))),
+        profiles.withColumn("line", F.when(held_out, "GA").otherwise(F.col("line"))),
+        f"{tmp_path}/second",
+    ).rows
+    assert not first.where(held_out).isEmpty()
+    assert_same_values(first.where(~held_out), second, "handle", "score")
+
+
+def test_held_out_dumps_inform_no_type_score(spark, odd_data, tmp_path):
+    posts, held_out = load_posts(spark, odd_data), F.col("load_date") >= classifiers.FIRST_TEST_DUMP
+    changes = {name: F.when(held_out, "1").otherwise(F.col(name)) for name in ("type_id", "text")}
+    first = classifiers.learn_post_types(posts, f"{tmp_path}/first").rows
+    second = classifiers.learn_post_types(posts.withColumns(changes), f"{tmp_path}/second").rows
+    assert not first.where("split = 'test'").isEmpty()
+    assert_same_values(first.where("split = 'train'"), second, "line_id", "score")
+
+
+def test_held_out_loads_inform_no_recommendation(spark, odd_data, tmp_path):
+    tweets = load_tweets(spark, odd_data)
+    early = tweets.where(F.col("load_date") < FIRST_TEST_LOAD)
+    first = recommendations.learn_recommendations(tweets, f"{tmp_path}/first", n_tastes=3)
+    second = recommendations.learn_recommendations(early, f"{tmp_path}/second", n_tastes=3)
+    assert first.quality["n_testable"] and rows_of(first.rows) == rows_of(second.rows)
+
+
+def ranked_lists(result) -> dict:
+    """Each key's suggestions in order, whose ranks must be gapless and whose scores never rise."""
+    lists = defaultdict(dict)
+    for key, rank, suggestion, score in rows_of(result):
+        assert rank == len(lists[key]) + 1 and score <= min(lists[key].values(), default=1e300)
+        lists[key][suggestion] = score
+    return lists
+
+
+def test_contact_suggestions(spark, data_dir, sample, folder):
+    tweets, profiles = load_tweets(spark, data_dir), load_profiles(spark, data_dir)
+    learned = contacts.learn_contacts(tweets, profiles, folder)
+    nodes = {handle for (handle,) in sql_rows(data_dir, "real_profiles", "handle")}
+    old, later = defaultdict(set), defaultdict(set)
+    for *pair, day in sql_rows(data_dir, "real_tweets", "handle, unnest(mentions), load_date"):
+        if nodes.issuperset(pair) and pair[0] != pair[1]:
+            for a, b in brute_force.both_ways([tuple(pair)]):
+                (old if day < FIRST_TEST_LOAD else later)[a].add(b)
+    picks, popular = ranked_lists(learned.rows), sorted(old, key=lambda h: (-len(old[h]), h))
+    assert set(picks) <= set(old)
+    hits = baseline = 0
+    for handle, known in old.items():
+        strangers = [h for h in popular[: len(known) + 6] if h != handle and h not in known][:5]
+        assert len(picks[handle]) == len(strangers)
+        assert all(h in old and h != handle and h not in known for h in picks[handle])
+        hits += len(later[handle].intersection(picks[handle]))
+        baseline += len(later[handle].intersection(strangers))
+    assert learned.quality == {"hits": hits, "baseline_hits": baseline}
+    assert data_dir != sample or hits >= 1.2 * baseline
+
+
+def test_tag_suggestions(spark, data_dir, sample, folder):
+    learned = tag_suggestions.learn_tags(load_posts(spark, data_dir), folder)
+    columns = "created, line_id, post_id, text, type_id, load_date"
+    lines = sql_rows(data_dir, "parsed_posts", columns)
+    trained, asked, tags = set(), set(), defaultdict(set)
+    for _, _, post_id, text, type_id, day in (line for line in lines if None not in line[:4]):
+        trained |= {post_id} if day < classifiers.FIRST_TEST_DUMP else set()
+        asked |= {post_id} if type_id == "1" else set()
+        if type_id in ("3", "6"):
+            tags[post_id] = set(re.findall("&lt;([^&]+)&gt;", text))
+    picks = ranked_lists(learned.rows)
+    assert set(picks) == asked - trained
+    hits = sum(len(tags[post_id].intersection(own)) for post_id, own in picks.items())
+    assert learned.quality["hits"] == hits
+    if data_dir == sample:
+        assert hits >= 2 * learned.quality["baseline_hits"]
+        assert {len(own) for own in picks.values()} == {5}
+
+
+def test_tags_follow_the_words_and_not_the_held_out_tags(spark, folder):
+    def thread(post_id, theme, tag):
+        start = f'<row PostId="{post_id}" CreationDate="2023-01-01T00:00:00.0" PostHistoryTypeId'
+        return f'{start}="1" Text="{THEMES[theme][0]}" />', f'{start}="3" Text="&lt;{tag}&gt;" />'
+
+    threads = [thread(n, theme, theme) for n, theme in enumerate(["sea"] * 12 + ["farm"] * 14)]
+    posts = parse_posts(line_frame(spark, sum([*threads, thread(99, "sea", "secret")], ())))
+    early = F.when(F.col("post_id") < 99, date(2023, 1, 1)).otherwise(F.col("load_date"))
+    suggested = tag_suggestions.learn_tags(posts.withColumn("load_date", early), folder).rows
+    assert_same_rows(rows_of(suggested.drop("score")), [(99, 1, "sea"), (99, 2, "farm")])
