@@ -11,11 +11,13 @@ from chatterlens.plans.incremental import post_merges, profile_merges, tweet_mer
 from chatterlens.plans.ingest import audits, quarantine, text_folders, typed_tables
 from chatterlens.plans.models import (
     classifiers,
+    contacts,
     popularity,
     recommendations,
     related_words,
     returning,
     segments,
+    tag_suggestions,
     topics,
 )
 from chatterlens.plans.network import conversations, mentions
@@ -50,6 +52,7 @@ _ANALYSES = (
     runner.all_reports_run,
     post_summary.user_post_report,
     locations.location_bin_texts,
+    locations.location_report,
     text_folders.text_folder_scan,
     typed_tables.ingest_tweets,
     typed_tables.ingest_profiles,
@@ -115,6 +118,8 @@ _ANALYSES = (
     returning.user_return_model,
     topics.tweet_topics,
     related_words.related_search_words,
+    contacts.contact_suggestions,
+    tag_suggestions.question_tag_suggestions,
     landing.stream_tweet_ingest,
     counts.stream_keyword_windows,
     counts.stream_post_type_counts,

@@ -56,7 +56,7 @@ def run_activity_buckets(
     spark: SparkSession, tweets: Paths, profiles: Paths, output: str
 ) -> Report:
     """Write the handles above and below ten tweets to one named output each, in handle order."""
-    report = ReportWriter(spark, "activity_buckets", output)
+    report = ReportWriter(spark, "activity_buckets", output, tweets=tweets, profiles=profiles)
     parsed = parse_tweets(read_lines(spark, tweets))
     handles = materialise(bucket_handles(parsed, with_handle(read_lines(spark, profiles))))
     fields = ["handle", F.format_string(DETAILS, "details", "tweet_count")]

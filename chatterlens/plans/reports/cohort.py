@@ -43,7 +43,10 @@ def activity_by_handle(tweets: DataFrame, *keys: str) -> DataFrame:
 
 
 def member_activity(tweets: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
-    """The activity of the members who tweeted, multiplied by their listings."""
+    """The activity of the members who tweeted, multiplied by their listings.
+
+    Words are counted before the join, so that no text is shuffled however large the cohort is.
+    """
     weighted = {name: F.col(name) * F.col("n_listings") for name in ("n_tweets", "n_words")}
     activity = activity_by_handle(tweets, *keys).join(members, "handle")
     return activity.withColumns(weighted).drop("n_listings")
@@ -68,7 +71,7 @@ def measure_cohort(tweets: DataFrame, members: DataFrame) -> DataFrame:
 
 def run_cohort_activity(spark: SparkSession, tweets: Paths, profiles: Paths, output: str) -> Report:
     """Write the sentence for the Georgia cohort. Without tweets its averages read ``null``."""
-    report = ReportWriter(spark, "cohort_activity", output)
+    report = ReportWriter(spark, "cohort_activity", output, tweets=tweets, profiles=profiles)
     members = cohort_members(with_handle(read_lines(spark, profiles)))
     activity = materialise(measure_cohort(parse_tweets(read_lines(spark, tweets)), members))
     report.write(activity, [F.format_string(SENTENCE, "avg_tweets", "avg_words")])

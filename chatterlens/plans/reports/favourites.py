@@ -57,7 +57,7 @@ def pair_with_profiles(
 
 def run_top_favourited(spark: SparkSession, tweets: Paths, profiles: Paths, output: str) -> Report:
     """Write ``user_line<TAB>tweet_line`` in profile order, and count the malformed tweet lines."""
-    report = ReportWriter(spark, "top_favourited", output)
+    report = ReportWriter(spark, "top_favourited", output, tweets=tweets, profiles=profiles)
     parsed = report.count_faults(parse_tweets(read_lines(spark, tweets)), tweet_faults())
     winners = materialise(most_favourited(parsed))
     pairs = materialise(pair_with_profiles(winners, with_handle(read_lines(spark, profiles))))

@@ -28,7 +28,9 @@ def run_keyword_count(
     spark: SparkSession, text: Paths, word: str, output: str, case_sensitive: bool = True
 ) -> Report:
     """Write ``word<TAB>n``, and report the count as the counter ``matching_tokens``."""
-    report = ReportWriter(spark, "keyword_count", output)
+    report = ReportWriter(
+        spark, "keyword_count", output, text=text, word=word, case_sensitive=case_sensitive
+    )
     counted = materialise(count_keyword(read_lines(spark, text), word, case_sensitive))
     report.write(counted, ["word", "n"])
     found = counted.first()

@@ -5,18 +5,22 @@ Every line of a handle that has a home counts here, even a blank or short one.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import sanitise
 from chatterlens.functions.values import concat_in_order
+from chatterlens.operators.joins import lookup_join
 from chatterlens.operators.ordering import with_position
 from chatterlens.operators.ranking import Ties, top_scores
 from chatterlens.sources.handles import with_handle
-from chatterlens.sources.profiles import homes, parse_profiles, profile_faults, with_home
+from chatterlens.sources.profiles import homes, parse_profiles, profile_faults
 from chatterlens.sources.tables import Paths, read_lines, tweet_and_profile_paths
+from chatterlens.sources.text_files import with_stable_ids
 from chatterlens.storage.reports import Report, ReportWriter
-from chatterlens.storage.scratch import fresh_folder, materialise
+from chatterlens.storage.scratch import Scratch, fresh_folder, materialise
 
 TOP_LOCATIONS = 5
 LINES_PER_PIECE = 1_000
@@ -25,65 +29,93 @@ LINES_PER_PIECE = 1_000
 RANKING_OUTPUT, BINS_OUTPUT = "Top5", "bins"
 
 
+def count_by_location(tweets: DataFrame, known_homes: DataFrame) -> DataFrame:
+    """``n_tweets`` of each ``location``. Only counts per handle are shuffled for the join."""
+    located = tweets.groupBy("handle").count().join(known_homes, "handle")
+    return located.groupBy("location").agg(F.sum("count").alias("n_tweets"))
+
+
 def rank_locations(
     tweets: DataFrame, profiles: DataFrame, k: int = TOP_LOCATIONS, ties: Ties = "collapse"
 ) -> DataFrame:
-    """``location`` and ``n_tweets`` of the ``k`` busiest locations; the greatest name wins a tie.
-
-    Lines are counted per handle ahead of the join, so only those counts are shuffled.
-    """
-    located = tweets.groupBy("handle").count().join(homes(profiles), "handle")
-    counts = located.groupBy("location").agg(F.sum("count").alias("n_tweets"))
-    return top_scores(counts, "n_tweets", "location", k, ties).select("location", "n_tweets")
+    """``location`` and ``n_tweets`` of the ``k`` busiest; the greatest name wins a tie."""
+    return _busiest(count_by_location(tweets, homes(profiles)), k, ties)
 
 
-def bin_lines(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
+def bin_lines(tweets: DataFrame, known_homes: DataFrame) -> DataFrame:
     """``line_id``, ``location`` and the sanitised ``text`` of each whole line."""
     lines = tweets.select("line_id", "handle", sanitise("line").alias("text"))
-    return with_home(lines, profiles).select("line_id", "location", "text")
+    located = lookup_join(lines, known_homes, ["handle"], spread_by=["line_id"])
+    return located.select("line_id", "location", "text")
 
 
-def concatenate_bins(binned: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Each bin as ``:line:line...`` in input order, cut into numbered pieces.
+def assign_pieces(binned: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """A stored table of each line's ``location`` and ``piece``, found without its text."""
+    with Scratch(binned.sparkSession) as scratch:
+        numbered = with_position(binned.drop("text"), ["line_id"], ["location"], scratch)
+        piece = F.ceil(F.col("position") / lines_per_piece).cast("int").alias("piece")
+        return materialise(numbered.select("line_id", "location", piece))
 
-    A whole bin would not fit in one string. Its lines are numbered in parallel, and only the
-    lines of one piece are ever gathered.
+
+def concatenate_bins(tweets: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each piece of :func:`assign_pieces` as ``:line:line...``, ordered by location and piece.
+
+    A whole bin would not fit in one string, so only the lines of one piece are ever gathered. The
+    shuffle that gathers them is also the one that orders the pieces.
     """
-    numbered = with_position(binned, ["line_id"], keys=["location"])
-    piece = F.ceil(F.col("position") / lines_per_piece).cast("int").alias("piece")
-    return numbered.groupBy("location", piece).agg(
-        F.count("*").cast("int").alias("n_lines"),
-        concat_in_order(F.concat(F.lit(":"), "text"), "position").alias("bin_text"),
+    texts = tweets.select("line_id", F.concat(F.lit(":"), sanitise("line")).alias("text"))
+    return (
+        assigned.join(texts, "line_id")
+        .repartitionByRange("location", "piece")
+        .groupBy("location", "piece")
+        .agg(
+            F.count("*").cast("int").alias("n_lines"),
+            concat_in_order("text", "line_id").alias("bin_text"),
+        )
+        .sortWithinPartitions("location", "piece")
     )
 
 
 def run_top_locations(spark: SparkSession, tweets: Paths, profiles: Paths, output: str) -> Report:
     """Write ``location<TAB>n_tweets`` to the output ``Top5``, lowest count first."""
-    report = ReportWriter(spark, "top_locations", output)
-    ranking = materialise(rank_locations(*_read_inputs(spark, report, tweets, profiles)))
-    report.write(ranking, ["location", "n_tweets"], ["n_tweets"], RANKING_OUTPUT)
-    return report.publish(ranking)
+    job = _LocationJob(spark, "top_locations", tweets, profiles, output)
+    return job.report.publish(job.write_ranking(count_by_location(job.tweets, job.homes)))
 
 
 def run_location_bins(spark: SparkSession, tweets: Paths, profiles: Paths, output: str) -> Report:
     """Write ``location<TAB>text`` per line to the output ``bins``, where a record is one bin."""
-    report = ReportWriter(spark, "location_bins", output)
-    binned = materialise(bin_lines(*_read_inputs(spark, report, tweets, profiles)))
-    order = ["location", "line_id"]
-    report.write(binned, ["location", "text"], order, BINS_OUTPUT, record_key="location")
-    return report.publish(binned)
+    job = _LocationJob(spark, "location_bins", tweets, profiles, output)
+    return job.report.publish(job.write_lines(count_by_location(job.tweets, job.stored_homes)))
+
+
+def run_locations(spark: SparkSession, tweets: Paths, profiles: Paths, output: str) -> Report:
+    """Write both of those outputs from one set of homes and totals; the rows are the ranking."""
+    job = _LocationJob(spark, "locations", tweets, profiles, output)
+    with Scratch(spark) as scratch:
+        totals = scratch.save(count_by_location(job.tweets, job.stored_homes))
+        job.write_lines(totals)
+        return job.report.publish(job.write_ranking(totals))
 
 
 def run_location_bin_texts(
     spark: SparkSession, tweets: Paths, profiles: Paths, output: str
 ) -> Report:
     """Write ``location<TAB>bin_text`` and two blank lines per piece to the output ``bins``."""
-    report = ReportWriter(spark, "location_bin_texts", output)
-    binned = bin_lines(*_read_inputs(spark, report, tweets, profiles))
-    pieces = materialise(concatenate_bins(binned))
-    fields = ["location", F.concat("bin_text", F.lit("\n\n"))]
-    report.write(pieces, fields, ["location", "piece"], BINS_OUTPUT)
-    return report.publish(pieces)
+    job = _LocationJob(spark, "location_bin_texts", tweets, profiles, output)
+    pieces, _ = job.write_pieces()
+    return job.report.publish(pieces)
+
+
+def run_location_report(spark: SparkSession, tweets: Paths, profiles: Paths, output: str) -> Report:
+    """Write the bins in pieces and the ranking; the rows are the records of either ``output``."""
+    job = _LocationJob(spark, "location_report", tweets, profiles, output)
+    pieces, totals = job.write_pieces()
+    n_tweets = F.col("n_lines").cast("bigint").alias("n_tweets")
+    in_bins = F.lit(BINS_OUTPUT).alias("output")
+    bins = pieces.select(in_bins, "location", "piece", n_tweets, "bin_text")
+    in_ranking = {"output": F.lit(RANKING_OUTPUT), "piece": F.lit(1)}
+    top = job.write_ranking(totals).withColumns(in_ranking)
+    return job.report.publish(bins.unionByName(top, allowMissingColumns=True))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +136,47 @@ def location_bin_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_location_bin_texts(spark, *tweet_and_profile_paths(data_dir), output).rows
 
 
-def _read_inputs(
-    spark: SparkSession, report: ReportWriter, tweets: Paths, profiles: Paths
-) -> tuple[DataFrame, DataFrame]:
-    """The tweet lines and the parsed profiles, whose faults go to the report's counters."""
-    parsed = report.count_faults(parse_profiles(read_lines(spark, profiles)), profile_faults())
-    return with_handle(read_lines(spark, tweets)), parsed
+def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the location bins and the five busiest locations in one job."""
+    output = fresh_folder(spark, "location_report")
+    return run_location_report(spark, *tweet_and_profile_paths(data_dir), output).rows
+
+
+class _LocationJob:
+    """The inputs of a location report, and the outputs that can be written from them."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, tweets: Paths, profiles: Paths, output: str
+    ) -> None:
+        self.report = ReportWriter(spark, name, output, tweets=tweets, profiles=profiles)
+        self.tweets = with_handle(read_lines(spark, tweets))
+        parsed = parse_profiles(read_lines(spark, profiles))
+        self.homes = homes(self.report.count_faults(parsed, profile_faults()))
+
+    @cached_property
+    def stored_homes(self) -> DataFrame:
+        return materialise(self.homes)
+
+    def write_ranking(self, totals: DataFrame) -> DataFrame:
+        ranking = materialise(_busiest(totals))
+        self.report.write(ranking, ["location", "n_tweets"], ["n_tweets"], RANKING_OUTPUT)
+        return ranking
+
+    def write_lines(self, totals: DataFrame) -> DataFrame:
+        """The text goes from the export through one sort to the output, with no copy between."""
+        binned, order = bin_lines(self.tweets, self.stored_homes), ["location", "line_id"]
+        self.report.write(binned, ["location", "text"], order, BINS_OUTPUT, totals.count())
+        return binned
+
+    def write_pieces(self) -> tuple[DataFrame, DataFrame]:
+        """The pieces, and each location's total, which needs no further look at the exports."""
+        tweets = with_stable_ids(self.tweets)
+        assigned = assign_pieces(bin_lines(tweets, self.homes))
+        pieces = concatenate_bins(tweets, assigned)
+        fields = ["location", F.concat("bin_text", F.lit("\n\n"))]
+        self.report.write(pieces, fields, output=BINS_OUTPUT)
+        return pieces, assigned.groupBy("location").agg(F.count("*").alias("n_tweets"))
+
+
+def _busiest(totals: DataFrame, k: int = TOP_LOCATIONS, ties: Ties = "collapse") -> DataFrame:
+    return top_scores(totals, "n_tweets", "location", k, ties).select("location", "n_tweets")

@@ -56,7 +56,7 @@ def summary_sentence() -> Column:
 
 def run_user_post_summary(spark: SparkSession, posts: Paths, output: str) -> Report:
     """Write one sentence per user in byte order of the id, and count the malformed lines."""
-    report = ReportWriter(spark, "user_post_summary", output)
+    report = ReportWriter(spark, "user_post_summary", output, posts=posts)
     parsed = report.count_faults(parse_posts(read_lines(spark, posts)), post_faults())
     summary = materialise(summarise_users(parsed))
     report.write(summary, [summary_sentence()], order=["user_id"])

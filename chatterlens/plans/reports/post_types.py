@@ -18,7 +18,7 @@ def count_post_types(posts: DataFrame) -> DataFrame:
 
 def run_post_type_counts(spark: SparkSession, posts: Paths, output: str) -> Report:
     """Write ``label<TAB>n`` in label order, and count the malformed lines."""
-    report = ReportWriter(spark, "post_type_counts", output)
+    report = ReportWriter(spark, "post_type_counts", output, posts=posts)
     parsed = report.count_faults(parse_posts(read_lines(spark, posts)), post_faults())
     counts = materialise(count_post_types(parsed))
     report.write(counts, ["label", "n"], order=["label"])

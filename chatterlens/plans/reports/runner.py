@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -65,13 +65,16 @@ JOBS = {
     "cohort_activity": ReportJob(cohort.run_cohort_activity, _EXPORTS),
     "activity_buckets": ReportJob(buckets.run_activity_buckets, _EXPORTS),
     "top_favourited": ReportJob(favourites.run_top_favourited, _EXPORTS),
+    "locations": ReportJob(locations.run_locations, _EXPORTS),
     "top_locations": ReportJob(locations.run_top_locations, _EXPORTS),
     "location_bins": ReportJob(locations.run_location_bins, _EXPORTS),
     "location_bin_texts": ReportJob(locations.run_location_bin_texts, _EXPORTS),
+    "location_report": ReportJob(locations.run_location_report, _EXPORTS),
 }
 
-# A full run writes the bins once, line by line; their concatenated layout is asked for by name.
-FULL_RUN = tuple(name for name in JOBS if name != "location_bin_texts")
+# A full run has one location job. Its single outputs and its other layout are asked for by name.
+_ON_REQUEST = ("top_locations", "location_bins", "location_bin_texts", "location_report")
+FULL_RUN = tuple(name for name in JOBS if name not in _ON_REQUEST)
 
 _ACCOUNT = pa.schema([("output", pa.string()), ("n_records", pa.int64())])
 
@@ -87,9 +90,9 @@ def run_reports(
     """Run ``jobs``, each into ``<output>/<job>``, and list every output with its ``n_records``.
 
     Nothing is written until the arguments and inputs of all the jobs have been checked. An existing
-    report is refused unless ``resume`` is set; then complete ones are kept, with the counts of
-    their receipts, and unfinished ones are done again. Running ``at_once`` jobs side by side keeps
-    the cluster busy during each one's small final stages.
+    report is refused unless ``resume`` is set; then complete ones that were made with the same
+    arguments are kept, with the counts of their receipts, and unfinished ones are done again.
+    Running ``at_once`` jobs side by side keeps the cluster busy during their small final stages.
     """
     for name in jobs:
         _check(spark, name, arguments)
@@ -97,6 +100,9 @@ def run_reports(
     unfinished = [name for name, receipt in receipts.items() if receipt is None]
     for name in unfinished:
         SharedPath(spark, f"{output}/{name}").require_absent()
+    for name, receipt in receipts.items():
+        if receipt and _as_lists(receipt.arguments) != _as_lists(JOBS[name].select(arguments)):
+            raise ValueError(f"{output}/{name} was made with other arguments: {receipt.arguments}")
     _log.info("%d of %d reports are still to be written", len(unfinished), len(receipts))
 
     def run(name: str) -> Receipt:
@@ -127,6 +133,14 @@ def all_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports(spark, arguments, fresh_folder(spark, "reports"))
 
 
+def _as_lists(arguments: Mapping[str, object]) -> dict[str, list]:
+    """A form in which one path equals a list of just that path."""
+    return {
+        name: list(value) if isinstance(value, list | tuple) else [value]
+        for name, value in arguments.items()
+    }
+
+
 def _check(spark: SparkSession, name: str, arguments: ReportArguments) -> None:
     if name not in JOBS:
         raise ValueError(f"unknown report {name!r}; choose from {', '.join(JOBS)}")

@@ -27,7 +27,7 @@ def count_user_words(tweets: DataFrame, handle: str) -> DataFrame:
 
 def run_user_word_count(spark: SparkSession, tweets: Paths, handle: str, output: str) -> Report:
     """Write ``handle<TAB>n_words``."""
-    report = ReportWriter(spark, "user_word_count", output)
+    report = ReportWriter(spark, "user_word_count", output, tweets=tweets, handle=handle)
     counted = materialise(count_user_words(parse_tweets(read_lines(spark, tweets)), handle))
     report.write(counted, ["handle", "n_words"])
     return report.publish(counted)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Receipt:
-    """The records written to each output of a report, and what the job counted on the way."""
+    """The records in each output of a report, what its job counted, and what it was made from."""
 
     records: dict[str, int]
     counters: dict[str, int]
+    arguments: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,14 @@ class Report:
 
 
 class ReportWriter:
-    """Gathers the outputs of the job ``name``. An existing ``folder`` is refused at once."""
+    """Gathers the outputs of the job ``name``. An existing ``folder`` is refused at once.
 
-    def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
+    ``arguments`` are the job's inputs and parameters, for the receipt.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, **arguments: Any) -> None:
         self._name = name
+        self._arguments = arguments
         self._folder = SharedPath(spark, folder)
         self._folder.require_absent()
         self._unfinished = SharedPath(spark, f"{self._folder}.unfinished-{uuid.uuid4().hex}")
@@ -62,26 +68,25 @@ class ReportWriter:
         fields: Sequence[ColumnOrName],
         order: Sequence[ColumnOrName] = (),
         output: str | None = None,
-        record_key: str | None = None,
+        n_records: int | None = None,
     ) -> None:
         """Write one line of tab-separated ``fields`` per row.
 
         The files are written in parallel and, read in name order, follow ``order``. A named
-        ``output`` gets its own subfolder. With a ``record_key``, the lines that share a value
-        of that column count as one record.
+        ``output`` gets its own subfolder. Each line is a record, unless the caller counts them
+        otherwise and gives ``n_records``.
         """
         written = Observation()
         ordered = rows.orderBy(*order) if order else rows
         lines = ordered.select(F.concat_ws("\t", *fields)).observe(written, F.count("*").alias("n"))
         lines.write.text(str(self._unfinished / output if output else self._unfinished))
-        n_records = rows.select(record_key).distinct().count() if record_key else written.get["n"]
-        self._records[output or self._name] = n_records
+        self._records[output or self._name] = written.get["n"] if n_records is None else n_records
 
     def publish(self, rows: DataFrame, **counters: int) -> Report:
         """Mark the report complete and move it to its folder."""
         for faults in self._faults:
             counters.update(faults.values())
-        receipt = Receipt(self._records, counters)
+        receipt = Receipt(self._records, counters, self._arguments)
         (self._unfinished / RECEIPT_FILE).write_json(asdict(receipt))
         self._unfinished.rename(self._folder)
         _log.info("%s written to %s: %s", self._name, self._folder, receipt)

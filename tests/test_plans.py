@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chatterlens.catalog import ANALYSES
+from chatterlens.operators.terms import MAX_BROADCAST_TERMS_SETTING, match_terms
 from chatterlens.plans.reports.favourites import most_favourited, pair_with_profiles
 from chatterlens.plans.reports.keyword import count_keyword
 from chatterlens.plans.reports.locations import rank_locations
 from chatterlens.plans.reports.post_summary import summarise_users
 from chatterlens.plans.search.vocabulary import lines_with_word, store_index
 from chatterlens.sources.handles import load_handles
+from chatterlens.sources.parameters import load_search_terms
 from chatterlens.sources.posts import load_posts
 from chatterlens.sources.profiles import load_profiles
 from chatterlens.sources.tables import read_table
 from chatterlens.sources.tweets import dated_tweets, load_tweets
-from tests.support import line_frame, physical_plan, rows_of
+from tests.support import line_frame, physical_plan, rows_of, settings, stored_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,3 +76,74 @@ def test_an_index_search_is_pushed_into_the_stored_index(spark, tmp_path, capsys
     assert rows_of(found) == [("input.txt", 1), ("input.txt", 2)]
     found.explain("formatted")
     assert "EqualTo(word,cant)" in capsys.readouterr().out
+
+
+def test_listed_terms_are_matched_in_one_pass_without_a_shuffle_or_a_regex(spark, odd_data):
+    lines, terms = read_table(spark, odd_data, "text_lines"), load_search_terms(spark, odd_data)
+    with settings(spark, {MAX_BROADCAST_TERMS_SETTING: "100"}):
+        plan = physical_plan(match_terms(lines, "line", terms))
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|regexp", plan)
+
+
+@pytest.fixture
+def written_steps(monkeypatch):
+    """The name and the input columns of each step of each plan that a test writes out."""
+    steps = []
+
+    def visit(node):
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        for child in children:
+            steps.append((node.nodeName(), set(child.schema().fieldNames()), child.toString()))
+            visit(child)
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plan = writer._df._jdf.queryExecution().executedPlan()
+            visit(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return steps
+
+
+@pytest.mark.parametrize("name", ["top_favourited", "stream_top_favourited"])
+def test_tweets_are_sorted_only_after_a_cut_by_score(spark, odd_data, written_steps, name):
+    ANALYSES[name](spark, odd_data)
+    sorts = [plan for step, _, plan in written_steps if step == "Sort"]
+    of_tweets = [plan for plan in sorts if re.search(r"split\(line|ExistingRDD", plan)]
+    assert of_tweets and all(re.search(r"(favs#\d+|END) >= ", plan) for plan in of_tweets)
+
+
+def test_each_locations_winners_are_chosen_without_their_texts(spark, odd_data, written_steps):
+    ANALYSES["top_tweets_per_location"](spark, odd_data)
+    steps = [(step, columns) for step, columns, _ in written_steps if "favs" in columns]
+    assert steps and not any("text" in names or step == "SortAggregate" for step, names in steps)
+
+
+@pytest.mark.parametrize("name", ["location_bins", "location_bin_texts", "location_report"])
+def test_binned_text_is_shuffled_only_to_join_and_to_sort(spark, odd_data, written_steps, name):
+    ANALYSES[name](spark, odd_data)
+    shuffles = [columns for step, columns, _ in written_steps if step == "Exchange"]
+    assert sum(bool(columns & {"text", "line", "bin_text", "buf"}) for columns in shuffles) == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "mention_edges",
+        "mention_influence",
+        "mention_components",
+        "mention_triangles",
+        "mention_communities",
+        "cohort_reach",
+        "location_inference",
+        "handle_occurrences",
+    ],
+)
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, odd_data, name):
+    before = stored_tables(spark)
+    read = ANALYSES[name](spark, odd_data).inputFiles()
+    assert stored_tables(spark) - before <= {Path(urlparse(file).path).parent for file in read}

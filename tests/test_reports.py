@@ -8,7 +8,7 @@ import pytest
 
 from chatterlens.plans.reports import buckets, cohort, favourites, keyword, locations, user_words
 from chatterlens.plans.reports.runner import JOBS, ReportArguments, run_reports
-from chatterlens.sources.profiles import parse_profiles
+from chatterlens.sources.profiles import homes, parse_profiles
 from chatterlens.sources.tables import read_lines
 from chatterlens.sources.tweets import parse_tweets
 from chatterlens.storage.reports import ReportWriter, read_receipt
@@ -99,6 +99,12 @@ OUTPUTS = {
         "St__Louis_MO\t:bob,at 1030 sharp,x,7,x,x\n\n\n"
     ),
 }
+OUTPUTS |= {
+    "locations/Top5": OUTPUTS["top_locations/Top5"],
+    "locations/bins": OUTPUTS["location_bins/bins"],
+    "location_report/Top5": OUTPUTS["top_locations/Top5"],
+    "location_report/bins": OUTPUTS["location_bin_texts/bins"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +147,7 @@ def test_receipts_count_records_and_faults(spark, published):
     receipts = {name: read_receipt(spark, str(published / name)) for name in JOBS}
     assert receipts["activity_buckets"].records == {"abovetentweets": 0, "belowtentweets": 8}
     assert receipts["location_bins"].records == {"bins": 5}
+    assert receipts["locations"].records == {"bins": 5, "Top5": 2}
     counted = {
         name: {counter: n for counter, n in receipt.counters.items() if n}
         for name, receipt in receipts.items()
@@ -192,6 +199,14 @@ def test_a_stopped_run_resumes(spark, arguments, tmp_path, monkeypatch):
     assert report_text(tmp_path / below) == OUTPUTS[below]
 
 
+def test_resuming_keeps_only_reports_made_with_the_same_arguments(spark, arguments, published):
+    same = replace(arguments, tweets=(arguments.tweets,))
+    assert run_reports(spark, same, str(published), list(JOBS), resume=True).count() == 15
+    for changes in ({"word": "cat"}, {"case_sensitive": False}, {"profiles": arguments.tweets}):
+        with pytest.raises(ValueError, match="other arguments"):
+            run_reports(spark, replace(arguments, **changes), str(published), resume=True)
+
+
 @pytest.mark.parametrize(
     ("word", "case_sensitive", "expected"),
     [("the", False, [("the", 6)]), ("The", False, []), ("", True, [("", 7)]), ("of T", True, [])],
@@ -237,7 +252,8 @@ def test_kept_ties_and_author_matching(tweets, profiles):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_bin_is_cut_into_pieces(tweets, profiles):
-    pieces = locations.concatenate_bins(locations.bin_lines(tweets, profiles), lines_per_piece=2)
+    assigned = locations.assign_pieces(locations.bin_lines(tweets, homes(profiles)), 2)
+    pieces = locations.concatenate_bins(tweets, assigned)
     assert rows_of(pieces.where("location = 'Atlanta_GA'").drop("location")) == [
         (1, 2, ":ann,I cant wait,x,5,x,x:ann,hello, big world,x,9,x,x"),
         (2, 1, ":ann,short,row"),
