@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.values import unused_name
+from chatterlens.functions.values import total, unused_name
 from chatterlens.llm.labelled import labelled_sample
 from chatterlens.llm.sentences import Sentences
 from chatterlens.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -37,7 +37,8 @@ from chatterlens.storage.scratch import Scratch
 
 THRESHOLD = 0.3
 
-_CANDIDATES_PER_LANDMARK = 16
+_CANDIDATES_PER_LANDMARK = 32
+_MIN_TOXIC_DOCUMENTS = 3
 _SENTENCES_PER_BLOCK = 128
 
 Sentence = tuple[str, ...]
@@ -50,13 +51,13 @@ class ToxicityTraining:
     At most ``max_labelled`` documents are used. Each of the ``n_rounds`` takes from them at most
     ``max_sentences`` sentences of either label, and adds ``n_lookalikes`` harmless words as
     landmarks to the first ``n_landmarks`` telling ones. ``cost`` weighs a sentence on the wrong
-    side of the margin. Each toxic sentence also counts with a letter put into its worst word.
+    side of the margin. The worst word of each toxic sentence is also learnt misspelt.
     """
 
     max_labelled: int = 20_000
     max_sentences: int = 3_000
     n_rounds: int = 3
-    n_landmarks: int = 160
+    n_landmarks: int = 96
     n_lookalikes: int = 96
     cost: float = 2.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -113,9 +114,10 @@ def fit_toxicity_model(
     sample = labelled_sample(documents, labels, training.max_labelled)
     sample = sample.groupBy("text").agg(F.min("doc_id").alias("id"), F.max("label").alias("label"))
     with Scratch(documents.sparkSession) as scratch:
-        sample, measured = scratch.save_measured(sample, toxic_share=F.avg("label"))
-        share = measured["toxic_share"] or 0.0
-        telling = _telling_words(sample, share, training.n_landmarks)
+        sample, measured = scratch.save_measured(sample, n=F.count("*"), n_toxic=total("label"))
+        share = measured["n_toxic"] / max(measured["n"], 1)
+        support = min(_MIN_TOXIC_DOCUMENTS, measured["n_toxic"])
+        telling = _telling_words(sample, share, support, training.n_landmarks)
         model = ToxicityModel(Landmarks(training.kernel, telling), np.array([*telling.values()]))
         if not telling:
             with np.errstate(divide="ignore"):
@@ -149,8 +151,10 @@ def drop_toxic(
     return score_toxicity(documents, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _telling_words(sample: DataFrame, toxic_share: float, n_words: int) -> dict[str, float]:
-    """Words that mark toxic documents, each with a first weight.
+def _telling_words(
+    sample: DataFrame, toxic_share: float, support: int, n_words: int
+) -> dict[str, float]:
+    """Words that mark at least ``support`` toxic documents, each with a first weight.
 
     They are chosen greedily, and a document counts half as much for each chosen word that it
     holds. The innocent words of one often-copied toxic text thus do not crowd out rarer insults.
@@ -161,7 +165,7 @@ def _telling_words(sample: DataFrame, toxic_share: float, n_words: int) -> dict[
         worded.select("id", "label", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.expr("collect_list(id) FILTER (WHERE label = 1) toxic_ids"))
-        .where(lift > 0)
+        .where((lift > 0) & (F.size("toxic_ids") >= support))
         .select("word", (lift**2).alias("purity"), "toxic_ids")
         .orderBy(F.desc(F.col("purity") * F.size("toxic_ids")), "word")
         .take(_CANDIDATES_PER_LANDMARK * n_words)
@@ -209,15 +213,20 @@ def _lookalikes(model: ToxicityModel, clean: Sequence[Sentence], n_words: int) -
     return [word for _, word in suspected]
 
 
-def _misspelt(model: ToxicityModel, toxic: Sequence[Sentence]) -> list[Sentence]:
-    """Each sentence with one character inserted into its worst word."""
+def _misspelt(
+    model: ToxicityModel, toxic: Sequence[Sentence], clean: Sequence[Sentence]
+) -> list[Sentence]:
+    """Each toxic sentence's worst word with a letter inserted, in a clean sentence.
+
+    In its own sentence, the machine could learn the words around it instead.
+    """
     words = sorted(set(chain.from_iterable(toxic)))
     margins = dict(zip(words, model.word_margins(words), strict=True))
     rng, misspelt = Random(0), []
-    for sentence in toxic:
-        *others, worst = sorted(sentence, key=margins.get)
+    for worst in (max(sentence, key=margins.get) for sentence in toxic):
         place = rng.randrange(1, max(len(worst), 2))
-        misspelt.append((*others, worst[:place] + rng.choice(ascii_lowercase) + worst[place:]))
+        disguised = worst[:place] + rng.choice(ascii_lowercase) + worst[place:]
+        misspelt.append((*rng.choice(clean), disguised))
     return misspelt
 
 
@@ -230,7 +239,7 @@ def _refitted(
 ) -> ToxicityModel:
     landmarks = Landmarks(training.kernel, [*model.landmarks.words, *new_landmarks])
     to_features = landmarks.nystrom_map()
-    sentences = [*clean, *toxic, *_misspelt(model, toxic)]
+    sentences = [*clean, *toxic, *_misspelt(model, toxic, clean)]
     features = np.zeros((len(sentences), to_features.shape[1]), np.float32)
     for first in range(0, len(sentences), _SENTENCES_PER_BLOCK):
         block = sentences[first : first + _SENTENCES_PER_BLOCK]
@@ -244,7 +253,8 @@ def _refitted(
 
 def _calibrated(model: ToxicityModel, worst: pa.Table, max_sentences: int) -> ToxicityModel:
     """Misspelt sentences count here too, or their lower margins would be taken for clean ones."""
-    misspelt = _misspelt(model, _sentences(worst, 1, max_sentences))
+    clean, toxic = (_sentences(worst, label, max_sentences) for label in (0, 1))
+    misspelt = _misspelt(model, toxic, [(), *clean])
     margins, _ = model.worst_sentences(pa.array(map(" ".join, misspelt), pa.string()))
     slope, intercept = fit_sigmoid(
         np.append(worst["margin"], margins), np.append(worst["label"], np.ones(len(margins)))
