@@ -71,12 +71,13 @@ class PieceEncoder:
         self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISATION)
         spans_words = any(b" " in text.lstrip(b" ") for text in spelt)
         by_word = trainer.get(_MODEL_TYPE) == _BPE and not spans_words
-        self._encode = WordwiseEncoder(self._segment) if by_word else self._segment
+        self._by_word = WordwiseEncoder() if by_word else None
 
     def __call__(self, texts: pa.Array) -> list[pa.ListArray]:
         sources = texts.cast(pa.large_binary()).to_pylist()
         normalised, alignments = zip(*map(self._normalise, sources), strict=True)
-        all_ids, bounds = self._encode(pa.array(normalised, pa.large_binary()))
+        plain, segment = pa.array(normalised, pa.large_binary()), self._segment
+        all_ids, bounds = self._by_word(plain, segment) if self._by_word else segment(plain)
         ids = np.split(all_ids.view(np.int32), bounds[1:-1])
         edges = [
             origins[offsets_of(self._piece_widths(text, own_ids))]

@@ -48,11 +48,11 @@ class WordwiseEncoder:
     nor from an ASCII letter into one of the ``marks`` that may end a word.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Encoded], marks: str = "") -> None:
-        self._encode = encode
+    def __init__(self, marks: str = "") -> None:
         self._is_mark = np.isin(range(256), list(marks.encode()))
 
-    def __call__(self, texts: pa.Array) -> Encoded:
+    def __call__(self, texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+        """``encode`` gets the words that are not remembered, and must be the same in every call."""
         data, bounds = string_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = _spaces_after_words(data)
@@ -63,7 +63,7 @@ class WordwiseEncoder:
         keys = self._cache.keys_of(words.dictionary)
         is_known, known = self._cache.get(keys)
         missing = np.flatnonzero(~is_known)
-        fresh = self._encode(words.dictionary.take(missing))
+        fresh = encode(words.dictionary.take(missing))
         self._cache.put(keys[missing], fresh)
         places = np.where(is_known, is_known.cumsum(), is_known.sum() + (~is_known).cumsum()) - 1
         distinct = [_strings(ids, ends * ID_TYPE.itemsize) for ids, ends in (known, fresh)]
@@ -84,14 +84,16 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._encoder: Callable[[pa.Array], Encoded] = self._encode_each
-        if _splits_at_spaces(json.loads(definition)):
-            vocabulary = self._tokenizer.get_vocab()
-            self._widths = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
-            self._encoder = WordwiseEncoder(self._encode_words, _MARKS)
+        vocabulary = self._tokenizer.get_vocab()
+        self._widths = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
+        can_cut = _splits_at_spaces(json.loads(definition))
+        self._by_word = WordwiseEncoder(_MARKS) if can_cut else None
 
     def __call__(self, texts: pa.Array) -> Encoded:
-        ids, bounds = self._encoder(texts)
+        if self._by_word:
+            ids, bounds = self._by_word(texts, self._encode_words)
+        else:
+            ids, bounds = self._encode_each(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _encode_each(self, texts: pa.Array) -> Encoded:
