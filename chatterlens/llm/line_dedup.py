@@ -161,7 +161,7 @@ def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _lines_with_earlier_match(
     sets: DataFrame, texts: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
-    """Rounds go on until each line is matched or has tried all earlier lines under its words."""
+    """Steps go on until each line is matched or has tried all earlier lines under its words."""
     promising = scratch.save(_promising_postings(sets, threshold))
     places, measured = scratch.save_measured(
         sets.select("line", *_PLACE).join(promising, "line", "left_semi"), n=F.count("*")

@@ -48,7 +48,7 @@ Sentence = tuple[str, ...]
 class ToxicityTraining:
     """The settings of a fit.
 
-    At most ``max_labelled`` documents are used. Each of the ``n_rounds`` takes from them at most
+    At most ``max_labelled`` documents are used. Each of the ``n_passes`` takes from them at most
     ``max_sentences`` sentences of either label, and adds ``n_lookalikes`` harmless words as
     landmarks to the first ``n_landmarks`` telling ones. ``cost`` weighs a sentence on the wrong
     side of the margin. The worst word of each toxic sentence is also learnt misspelt.
@@ -56,7 +56,7 @@ class ToxicityTraining:
 
     max_labelled: int = 20_000
     max_sentences: int = 3_000
-    n_rounds: int = 3
+    n_passes: int = 3
     n_landmarks: int = 96
     n_lookalikes: int = 96
     cost: float = 2.0
@@ -123,12 +123,12 @@ def fit_toxicity_model(
             with np.errstate(divide="ignore"):
                 return replace(model, intercept=float(np.log(share) - np.log1p(-share)))
         clean: list[Sentence] = [()]
-        for round_number in range(training.n_rounds):
+        for pass_number in range(training.n_passes):
             worst = _worst_sentences(sample, model)
             by_margin = worst.sort_by([("margin", "descending")])
             hardest = _sentences(by_margin, 0, training.max_sentences)
             clean = list(dict.fromkeys([*clean, *hardest]))
-            lookalikes = _lookalikes(model, hardest, training.n_lookalikes) if round_number else []
+            lookalikes = _lookalikes(model, hardest, training.n_lookalikes) if pass_number else []
             toxic = _sentences(worst, 1, training.max_sentences)
             model = _refitted(model, lookalikes, toxic, clean, training)
         return _calibrated(model, _worst_sentences(sample, model), training.max_sentences)
