@@ -71,11 +71,10 @@ def _slot(hashed: Column, n_bits: int) -> Column:
 def _count_table(hashes: DataFrame, n_bits: int, scratch: Scratch) -> Column:
     """An array with the rough logarithm of one more than the number of hashes in each slot."""
     every_slot = hashes.sparkSession.range(1 << n_bits).select(F.col("id").cast("int"))
-    slots = every_slot.union(hashes.select(_slot(hashes[0], n_bits)))
-    level = F.least(3 * F.log2("count"), F.lit(127)).cast("tinyint").alias("level")
+    counts = hashes.groupBy(_slot(hashes[0], n_bits).alias("id")).count()
+    level = F.least(4 * F.log1p(F.zeroifnull("count")), F.lit(127)).cast("tinyint").alias("level")
     pages = (
-        slots.groupBy("id")
-        .count()
+        every_slot.join(counts, "id", "left")
         .groupBy(F.shiftright("id", 14).alias("page"))
         .agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"].alias("levels"))
     )
