@@ -129,7 +129,7 @@ def test_term_counts(spark, texts):
             tokens = runs(text if exact else text.lower(), lambda c: c not in TOKEN_DELIMITERS)
             if n_tokens := sum(term in token for token in tokens):
                 expected.append((text, term, exact, n_tokens))
-    lines = line_frame(spark, texts).select("line")
+    lines = line_frame(spark, texts).selectExpr("line AS name", "line")
     terms = frame(spark, terms, SCHEMAS["search_terms"])
     assert rows_of(match_terms(lines, "line", terms)) == sorted(expected)
     with session_settings(spark, AS_IF_LARGE):

@@ -65,9 +65,10 @@ def test_a_late_tweet_rewrites_only_its_own_day(spark, tmp_path):
     after = apply(5, 1).read(tweet_merges.DAILY_ACTIVITY)
     untouched = set(before.inputFiles()) & set(after.inputFiles())
     assert {Path(file).parent.name for file in untouched} == {"part=2024-03-02"}
-    (superseded,) = Store(spark, str(tmp_path)).superseded_folders()
-    assert superseded.endswith("part=2024-03-01")
-    assert all(Path(superseded).parent.name not in f for f in set(after.inputFiles()) - untouched)
+    superseded = [Path(folder) for folder in Store(spark, str(tmp_path)).superseded_folders()]
+    assert {folder.name for folder in superseded} == {"part=2024-03-01"}
+    (rewritten,) = set(after.inputFiles()) - untouched
+    assert all(folder.parent.name not in rewritten for folder in superseded)
     assert [row[2:5] for row in rows_of(after)] == [(2, 2, 2), (1, 1, 0)]
     assert [row[2:5] for row in rows_of(before)] == [(1, 1, 1), (1, 1, 0)]
 
