@@ -38,7 +38,7 @@ def match_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """Each row, less its ``text``, once per term in it, with ``n_tokens``, the tokens holding that.
 
     ``terms`` has distinct rows of a non-null ``term`` and ``case_sensitive``. The other columns of
-    ``rows`` should tell them apart, since the counts of rows that agree in all may be added up.
+    ``rows`` must tell them apart, as a row id does.
     """
     return term_matcher(terms)(rows, text)
 

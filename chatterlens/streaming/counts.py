@@ -59,7 +59,7 @@ def keyword_windows_job(
         )
         store.append(KEYWORD_WINDOWS, counts.withColumn("window_start", F.col("window.start")))
 
-    tweets = dated_tweets(parse_tweets(tweet_lines)).select("created", "text")
+    tweets = dated_tweets(parse_tweets(tweet_lines)).select("line_id", "created", "text")
     return StreamJob(tweets, apply_batch, KEYWORD_WINDOWS)
 
 
