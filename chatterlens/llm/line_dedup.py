@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.values import evaluated_once, unused_name
 from chatterlens.llm.set_overlaps import exact_fraction, reaches
-from chatterlens.llm.text_columns import has_words, lines_of, words_of
+from chatterlens.llm.text_columns import has_words, lines_of, with_plain_spaces, words_of_line
 from chatterlens.operators.joins import lookup_join
 from chatterlens.operators.ordering import with_position
 from chatterlens.operators.ranking import first_per_key
@@ -34,7 +34,9 @@ FIRST_PARTNERS, PARTNER_GROWTH = 4, 16
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "number"]
-_POSTING = ["line", "size", "rest", "low_bits", "high_bits"]
+
+# One bitmap of 64 bits tells unlike sets apart up to about this size; larger ones get a second.
+_SMALL_SET = 80
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -64,6 +66,10 @@ def _version() -> Column:
     return F.shiftleft(F.octet_length("text").cast("bigint"), 32) + F.crc32("text")
 
 
+def _words() -> Column:
+    return words_of_line(F.lower(with_plain_spaces(F.col("content"))))
+
+
 def _slot(hashed: Column, n_bits: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - n_bits).cast("int")
 
@@ -95,7 +101,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
         level = F.col("commonness")[_slot(hashed, n_bits)].cast("bigint")
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    hashes = F.transform(words_of(F.col("content"), lower=True), lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
     keyed = (
         texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))
         .withColumn("commonness", _count_table(counted, n_bits, scratch))
@@ -108,37 +114,40 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
         *_PLACE,
         F.xxhash64("keys").alias("digest"),
         size.alias("size"),
-        _bitmap("(~key >> 6) & 1L").alias("low_bits"),
-        _bitmap("(key >> 6) & 1L").alias("high_bits"),
+        _bitmap("1L").alias("bits"),
+        F.when(size > _SMALL_SET, _bitmap("(key >> 6) & 1L")).alias("half_bits"),
         F.transform(F.slice("keys", 1, may_be_missing + 1), lambda k: F.hash(k)).alias("prefix"),
     )
-    firsts = first_per_key(sets, ["digest", "low_bits", "high_bits"], _PLACE).drop("digest")
+    firsts = first_per_key(sets, ["digest", "bits"], _PLACE).drop("digest")
     return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
-def _bitmap(in_half: str) -> Column:
-    """One half of 128 bits, of which each key flips one.
+def _bitmap(flips: str) -> Column:
+    """64 bits, one of which is flipped by each ``key`` for which the SQL ``flips`` is 1.
 
-    Two sets differ in at least as many members as their bitmaps differ in bits.
+    Two sets differ in at least as many of those keys as their bitmaps differ in bits.
     """
-    return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ (({in_half}) << int(key & 63L)))")
+    return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ (({flips}) << int(key & 63L)))")
 
 
-def _may_be_similar(threshold: Fraction) -> Column:
-    """The filters for two postings of one word; ``rest`` counts a set's words from that one on.
+def _largest_partner(threshold: Fraction) -> Column:
+    """The size of the largest set that can be similar if it shares no word before ``depth``.
 
-    A similar pair passes them at least under the first word that it shares.
+    At depth 0 this is the length filter, and further on the positional filter.
     """
+    numerator, denominator = threshold.as_integer_ratio()
+    most_shared = (F.col("size") - F.col("depth")).cast("bigint")
+    return F.floor(most_shared * (numerator + denominator) / numerator) - F.col("size")
+
+
+def _may_be_similar(threshold: Fraction) -> Column:
+    """The filters for two postings of a word. A similar pair passes under its first shared word."""
     size, other_size = F.col("size").cast("bigint"), F.col("other_size").cast("bigint")
-    smaller, larger = F.least(size, other_size), F.greatest(size, other_size)
-    differing = sum(
-        F.bit_count(F.col(bits).bitwiseXOR(F.col(f"other_{bits}")))
-        for bits in ("low_bits", "high_bits")
-    )
-    by_length = smaller * threshold.denominator >= larger * threshold.numerator
-    by_position = reaches(threshold, F.least("rest", "other_rest").cast("bigint"), size, other_size)
+    in_all = F.col("bits").bitwiseXOR(F.col("other_bits"))
+    in_half = F.zeroifnull(F.col("half_bits").bitwiseXOR(F.col("other_half_bits")))
+    differing = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half))
     by_bitmap = reaches(threshold, F.shiftright(size + other_size - differing, 1), size, other_size)
-    return by_length & by_position & by_bitmap
+    return (other_size <= F.col("largest")) & (size <= F.col("other_largest")) & by_bitmap
 
 
 def _as_partners(postings: DataFrame) -> DataFrame:
@@ -150,8 +159,9 @@ def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     A semi-join stops at the first such partner. It leaves a small share of all postings.
     """
-    postings = sets.select("*", F.posexplode("prefix").alias("depth", "word"))
-    postings = postings.withColumn("rest", F.col("size") - F.col("depth")).select("word", *_POSTING)
+    postings = sets.select("*", F.posexplode("prefix").alias("depth", "word")).select(
+        "word", "line", "size", _largest_partner(threshold).alias("largest"), "bits", "half_bits"
+    )
     is_partner = (F.col("word") == F.col("other_word")) & (F.col("line") != F.col("other_line"))
     partners = _as_partners(postings)
     return postings.join(partners, is_partner & _may_be_similar(threshold), "left_semi")
@@ -197,7 +207,7 @@ def _words_of_lines(
         .where(_count_table(places.select(hashed), n_bits, scratch)[_slot(hashed, n_bits)] > 0)
         .dropDuplicates(_PLACE)
         .join(places, _PLACE)
-        .select("line", F.array_distinct(words_of(F.col("content"), lower=True)).alias("words"))
+        .select("line", F.array_distinct(_words()).alias("words"))
     )
 
 

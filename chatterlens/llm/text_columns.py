@@ -12,15 +12,20 @@ WHITE_SPACE = " \t\n\v\f\r"
 _SELDOM_USED = "\t\v\f\r"
 
 
-def words_of(text: Column, lower: bool = False) -> Column:
-    """The runs of anything but ASCII white space, in order.
+def words_of(text: Column) -> Column:
+    """The runs of anything but ASCII white space, in order."""
+    return words_of_line(F.replace(with_plain_spaces(text), F.lit("\n"), F.lit(" ")))
 
-    Spark splits at a single character without a regex, which is several times faster.
-    """
+
+def with_plain_spaces(text: Column) -> Column:
+    """A text whose only white space is spaces and line feeds."""
     spaced = F.translate(text, _SELDOM_USED, " " * len(_SELDOM_USED))
-    plain = F.when(contains_any(text, _SELDOM_USED), spaced).otherwise(text)
-    one_line = F.replace(F.lower(plain) if lower else plain, F.lit("\n"), F.lit(" "))
-    return F.array_remove(F.split(one_line, " "), "")
+    return F.when(contains_any(text, _SELDOM_USED), spaced).otherwise(text)
+
+
+def words_of_line(line: Column) -> Column:
+    """The words of a line with plain spaces, at which Spark splits far faster than at a regex."""
+    return F.array_remove(F.split(line, " "), "")
 
 
 def has_words(text: Column) -> Column:
