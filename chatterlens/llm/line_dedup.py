@@ -147,7 +147,8 @@ def _may_be_similar(threshold: Fraction) -> Column:
     in_half = F.zeroifnull(F.col("half_bits").bitwiseXOR(F.col("other_half_bits")))
     differing = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half))
     by_bitmap = reaches(threshold, F.shiftright(size + other_size - differing, 1), size, other_size)
-    return (other_size <= F.col("largest")) & (size <= F.col("other_largest")) & by_bitmap
+    by_size = (other_size <= F.col("largest")) & (size <= F.col("other_largest"))
+    return by_size & by_bitmap & (F.col("line") != F.col("other_line"))
 
 
 def _as_partners(postings: DataFrame) -> DataFrame:
@@ -162,9 +163,8 @@ def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("*", F.posexplode("prefix").alias("depth", "word")).select(
         "word", "line", "size", _largest_partner(threshold).alias("largest"), "bits", "half_bits"
     )
-    is_partner = (F.col("word") == F.col("other_word")) & (F.col("line") != F.col("other_line"))
-    partners = _as_partners(postings)
-    return postings.join(partners, is_partner & _may_be_similar(threshold), "left_semi")
+    is_partner = (F.col("word") == F.col("other_word")) & _may_be_similar(threshold)
+    return postings.join(_as_partners(postings), is_partner, "left_semi")
 
 
 def _lines_with_earlier_match(
