@@ -26,7 +26,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, scratch: Scratch) -
         levels.append(scratch.save(groups.withColumnRenamed("src", "node")))
         remaining = between_groups(links, levels[-1]).distinct()
         remaining, measured = scratch.save_measured(remaining, n_links=F.count("*"))
-        scratch.release(links)
+        if len(levels) > 2:
+            scratch.release(links)
         if not measured["n_links"]:
             break
         links, step = remaining, len(levels)
