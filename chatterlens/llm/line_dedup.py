@@ -51,7 +51,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     ordered by their checksums.
     """
     threshold = exact_fraction(similarity)
-    texts = documents.select("doc_id", _version().alias("version"), "text").dropna()
+    texts = documents.dropna(subset="doc_id").select("doc_id", _version().alias("version"), "text")
     spark = documents.sparkSession
     with Scratch(spark) as scratch, shuffles_released(spark):
         sets = scratch.save(_first_of_each_set(texts, threshold, scratch))
@@ -66,8 +66,8 @@ def _version() -> Column:
     return F.shiftleft(F.octet_length("text").cast("bigint"), 32) + F.crc32("text")
 
 
-def _words() -> Column:
-    return words_of_line(F.lower(with_plain_spaces(F.col("content"))))
+def _words(line: str) -> Column:
+    return words_of_line(F.lower(with_plain_spaces(F.col(line))))
 
 
 def _slot(hashed: Column, n_bits: int) -> Column:
@@ -101,7 +101,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
         level = F.col("commonness")[_slot(hashed, n_bits)].cast("bigint")
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
+    hashes = F.transform(_words("content"), lambda word: F.xxhash64(word))
     keyed = (
         texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))
         .withColumn("commonness", _count_table(counted, n_bits, scratch))
@@ -136,35 +136,36 @@ def _largest_partner(threshold: Fraction) -> Column:
     At depth 0 this is the length filter, and further on the positional filter.
     """
     numerator, denominator = threshold.as_integer_ratio()
-    most_shared = (F.col("size") - F.col("depth")).cast("bigint")
-    return F.floor(most_shared * (numerator + denominator) / numerator) - F.col("size")
+    size = F.col("size").cast("bigint")
+    most_shared = size - F.col("depth")
+    return F.floor(most_shared * (numerator + denominator) / numerator) - size
+
+
+def _both(name: str) -> tuple[Column, Column]:
+    """A column on either side of a join of ``ours`` to ``theirs``."""
+    return F.col(f"ours.{name}"), F.col(f"theirs.{name}")
 
 
 def _may_be_similar(threshold: Fraction) -> Column:
     """The filters for two postings of a word. A similar pair passes under its first shared word."""
-    size, other_size = F.col("size").cast("bigint"), F.col("other_size").cast("bigint")
-    in_all = F.col("bits").bitwiseXOR(F.col("other_bits"))
-    in_half = F.zeroifnull(F.col("half_bits").bitwiseXOR(F.col("other_half_bits")))
+    size, other_size = (side.cast("bigint") for side in _both("size"))
+    (largest, other_largest), (line, other_line) = _both("largest"), _both("line")
+    in_all, in_half = (F.zeroifnull(a.bitwiseXOR(b)) for a, b in map(_both, ("bits", "half_bits")))
     differing = F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half))
     by_bitmap = reaches(threshold, F.shiftright(size + other_size - differing, 1), size, other_size)
-    by_size = (other_size <= F.col("largest")) & (size <= F.col("other_largest"))
-    return by_size & by_bitmap & (F.col("line") != F.col("other_line"))
-
-
-def _as_partners(postings: DataFrame) -> DataFrame:
-    return postings.toDF(*(f"other_{name}" for name in postings.columns))
+    return (other_size <= largest) & (size <= other_largest) & by_bitmap & (line != other_line)
 
 
 def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix words under which a line passes the filters with some other line.
 
-    A semi-join stops at the first such partner. It leaves a small share of all postings.
+    A semi-join stops at the first such partner. Its two sides are alike, so they share a shuffle.
     """
     postings = sets.select("*", F.posexplode("prefix").alias("depth", "word")).select(
         "word", "line", "size", _largest_partner(threshold).alias("largest"), "bits", "half_bits"
     )
-    is_partner = (F.col("word") == F.col("other_word")) & _may_be_similar(threshold)
-    return postings.join(_as_partners(postings), is_partner, "left_semi")
+    is_partner = (F.col("ours.word") == F.col("theirs.word")) & _may_be_similar(threshold)
+    return postings.alias("ours").join(postings.alias("theirs"), is_partner, "left_semi")
 
 
 def _lines_with_earlier_match(
@@ -175,20 +176,20 @@ def _lines_with_earlier_match(
     places, measured = scratch.save_measured(
         sets.select("line", *_PLACE).join(promising, "line", "left_semi"), n=F.count("*")
     )
-    words = scratch.save(_words_of_lines(places, measured["n"], texts, scratch))
+    contents = scratch.save(_contents_of_lines(places, measured["n"], texts, scratch))
     ranked = with_position(promising.join(places, "line"), _PLACE, ["word"], scratch)
     ranked = untried = scratch.save(ranked.drop(*_PLACE))
     matched = ranked.select("line").limit(0)
     position, tried, reach = F.col("position"), 0, FIRST_PARTNERS
     while True:
-        partners = _as_partners(ranked.where(position.between(tried + 1, reach)))
-        partners = partners.withColumnRenamed("other_word", "word")
+        later = untried.where(position > tried + 1).alias("ours")
+        partners = ranked.where(position.between(tried + 1, reach)).alias("theirs")
         pairs = (
-            lookup_join(untried.where(position > tried + 1), partners, ["word"], ["line"])
-            .where((F.col("other_position") < position) & _may_be_similar(threshold))
-            .select("line", "other_line")
+            lookup_join(later, partners, ["word"], ["line"])
+            .where((F.col("theirs.position") < F.col("ours.position")) & _may_be_similar(threshold))
+            .select("ours.line", F.col("theirs.line").alias("other_line"))
         )
-        found = scratch.save(_verified(pairs.distinct(), words, threshold))
+        found = scratch.save(_verified(pairs.distinct(), contents, threshold))
         matched = matched.union(found)
         left = untried.where(position > reach + 1).join(found, "line", "left_anti")
         untried, measured = scratch.save_measured(left, n_left=F.count("*"))
@@ -197,28 +198,31 @@ def _lines_with_earlier_match(
         tried, reach = reach, reach * PARTNER_GROWTH
 
 
-def _words_of_lines(
+def _contents_of_lines(
     places: DataFrame, n_places: int, texts: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The distinct ``words`` of some lines; a table of hashes spares most others a shuffle."""
+    """The ``content`` of some lines; a table of hashes spares most others a shuffle."""
     n_bits, hashed = min((8 * n_places + 1).bit_length(), MAX_TABLE_BITS), F.xxhash64(*_PLACE)
     return (
         texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))
         .where(_count_table(places.select(hashed), n_bits, scratch)[_slot(hashed, n_bits)] > 0)
         .dropDuplicates(_PLACE)
         .join(places, _PLACE)
-        .select("line", F.array_distinct(_words()).alias("words"))
+        .select("line", "content")
     )
 
 
-def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of each pair that is truly similar."""
-    pairs = lookup_join(pairs, words.toDF("other_line", "other_words"), ["other_line"], ["line"])
+    others = contents.toDF("other_line", "other_content")
+    pairs = lookup_join(pairs, others, ["other_line"], ["line"])
+    pairs = lookup_join(pairs, contents, ["line"], ["other_line"])
+    sets = F.array(*(F.array_distinct(_words(line)) for line in ("content", "other_content")))
+    ours, theirs = F.col("sets")[0], F.col("sets")[1]
     overlap, size, other_size = (
-        F.size(each).cast("bigint")
-        for each in (F.array_intersect("words", "other_words"), "words", "other_words")
+        F.size(words).cast("bigint") for words in (F.array_intersect(ours, theirs), ours, theirs)
     )
-    tested = lookup_join(pairs, words, ["line"], ["other_line"])
+    tested = pairs.select("line", evaluated_once(sets).alias("sets"))
     return tested.where(reaches(threshold, overlap, size, other_size)).select("line").distinct()
 
 

@@ -65,6 +65,21 @@ def test_the_query_on_sample_documents_runs_no_python(spark, samples, monkeypatc
     assert "AS commonness" not in all_plans, "the word counts must not be copied into each row"
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_prefixes_are_shuffled_once_for_both_sides_of_their_join(spark, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def run_first(scratch, rows):
+        if "posexplode(prefix" in physical_plan(rows):
+            rows.collect()
+            plans.append(physical_plan(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", run_first)
+    remove_repeated_lines(documents(spark, ["a b c d e", "a b c d e f"]))
+    assert len(plans) == 1 and "ReusedExchange" in plans[0]
+
+
 def test_odd_rows(spark):
     copies = [(20, "ONE\n\nfresh\n"), (21, f"{LONG_TEXT} and more"), (None, "one")]
     odd = with_clashing_columns(frame(spark, [*ODD_ROWS, *copies], DOCUMENTS))
