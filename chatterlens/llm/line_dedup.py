@@ -7,17 +7,19 @@ pairs that cannot be similar, and the rest are verified on their words.
 
 One earlier match is enough to remove a line. Lines therefore try the earliest lines under each word
 first and stop once matched, so a large group of similar lines is never expanded into all its pairs.
-Everything runs on built-in Spark functions.
+By default everything runs on built-in Spark functions.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import evaluated_once, unused_name
+from chatterlens.llm.line_sets import describe_lines
 from chatterlens.llm.set_overlaps import exact_fraction, reaches
 from chatterlens.llm.text_columns import has_words, lines_of, with_plain_spaces, words_of_line
 from chatterlens.operators.joins import lookup_join
@@ -39,7 +41,9 @@ _PLACE = [*_DOCUMENT, "number"]
 _SMALL_SET = 80
 
 
-def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, similarity: float = 0.8, use_numpy: bool = False
+) -> DataFrame:
     """Take from ``text`` each line whose Jaccard ``similarity`` to an earlier line is this or more.
 
     Lines are ordered by ``doc_id`` and then by their place in the text, and the earlier line counts
@@ -49,12 +53,16 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     null one has no lines. A row with a null id has no place in the order and is unchanged too.
     Identical rows are one document and get the same result; different texts under one id are
     ordered by their checksums.
+
+    With ``use_numpy``, Python workers count and order the words, for the same result sooner.
     """
     threshold = exact_fraction(similarity)
     texts = documents.dropna(subset="doc_id").select("doc_id", _version().alias("version"), "text")
     spark = documents.sparkSession
     with Scratch(spark) as scratch, shuffles_released(spark):
-        sets = scratch.save(_first_of_each_set(texts, threshold, scratch))
+        n_bits = min(max(texts.count().bit_length(), 12), MAX_TABLE_BITS)
+        describe = describe_lines if use_numpy else partial(_describe_lines, scratch=scratch)
+        sets = scratch.save(_first_of_each_set(describe(texts, threshold, n_bits)))
         matched = _lines_with_earlier_match(sets, texts, threshold, scratch)
         survivors = sets.join(matched, "line", "left_anti").groupBy(*_DOCUMENT)
         survivors = materialise(survivors.agg(F.collect_list("number").alias("numbers")))
@@ -88,13 +96,14 @@ def _count_table(hashes: DataFrame, n_bits: int, scratch: Scratch) -> Column:
     return scratch.save(pages).agg(F.flatten(in_order)).scalar()
 
 
-def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The earliest line with each set of words, under a short id, ``line``.
+def _describe_lines(
+    texts: DataFrame, threshold: Fraction, n_bits: int, scratch: Scratch
+) -> DataFrame:
+    """For each line with a word: the ``digest``, ``size``, bitmaps and ``prefix`` of its set.
 
     A word's key is its hash behind its commonness, so sorting the keys puts rare words first. Any
     fixed order of words keeps the join exact, so they are counted as they stand between spaces.
     """
-    n_bits = min(max(texts.count().bit_length(), 12), MAX_TABLE_BITS)
     counted = texts.select(F.explode(F.split("text", " "))).select(F.xxhash64("col"))
 
     def key(hashed: Column) -> Column:
@@ -110,7 +119,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
     )
     size, (numerator, denominator) = F.size("keys"), (1 - threshold).as_integer_ratio()
     may_be_missing = (size.cast("bigint") * numerator / denominator).cast("int")
-    sets = keyed.where(size > 0).select(
+    return keyed.where(size > 0).select(
         *_PLACE,
         F.xxhash64("keys").alias("digest"),
         size.alias("size"),
@@ -118,6 +127,10 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
         F.when(size > _SMALL_SET, _bitmap("(key >> 6) & 1L")).alias("half_bits"),
         F.transform(F.slice("keys", 1, may_be_missing + 1), lambda k: F.hash(k)).alias("prefix"),
     )
+
+
+def _first_of_each_set(sets: DataFrame) -> DataFrame:
+    """The earliest line with each digest, under a short id, ``line``."""
     firsts = first_per_key(sets, ["digest", "bits"], _PLACE).drop("digest")
     return firsts.withColumn("line", F.monotonically_increasing_id())
 

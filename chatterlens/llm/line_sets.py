@@ -1,0 +1,141 @@
+"""The word sets of lines, prepared for the similarity join with NumPy.
+
+This is the quicker of the two ways to take the step that touches every word of the corpus; Spark
+interprets its array lambdas one element at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from chatterlens.llm.words import scramble
+from chatterlens.operators.batches import (
+    offsets_of,
+    run_starts,
+    share,
+    slices,
+    string_bytes,
+    whole_text,
+    with_computed,
+)
+
+_SETS_SCHEMA = (
+    "sets array<struct<number: int, digest: bigint, size: int, bits: bigint, half_bits: bigint, "
+    "prefix: array<int>>>"
+)
+_COUNTERS_PER_PAGE = 1 << 16
+
+# One sortable number holds a line's place in a run of lines, a word's commonness and its hash.
+_LINE_BITS, _LEVEL_BITS, _HASH_BITS = 16, 7, 41
+_BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def describe_lines(texts: DataFrame, threshold: Fraction, n_bits: int) -> DataFrame:
+    """Each row, less its ``text``, once per line with a word, and that line's description.
+
+    Words are ordered by their counts over all texts, which are kept in ``2 ** n_bits`` counters.
+    """
+    lowered = F.lower(whole_text())
+    describe = partial(_describe, _commonness(texts.select(lowered), n_bits), threshold)
+    described = with_computed(texts, lowered, describe, _SETS_SCHEMA)
+    return described.select(*texts.drop("text").columns, F.inline("sets"))
+
+
+def _commonness(texts: DataFrame, n_bits: int) -> np.ndarray:
+    """The rough logarithm of each counter, in a byte. Tasks add up their counts page by page."""
+    n_counters = share(texts.sparkSession, 1 << n_bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_counters.value, np.uint32)
+        for part in (part for batch in batches for part in slices(batch[0])):
+            np.add.at(counts, _Lines(part).slots(len(counts)), np.uint32(1))
+        for first in range(0, len(counts), _COUNTERS_PER_PAGE):
+            page = counts[first : first + _COUNTERS_PER_PAGE].tobytes()
+            yield pa.record_batch({"page": [first], "data": [page]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            counts = np.frombuffer(row["data"], np.uint32).astype(float)
+            totals[row["page"]] = totals.get(row["page"], 0) + counts
+        for page, counts in totals.items():
+            levels = (4 * np.log1p(counts)).clip(max=(1 << _LEVEL_BITS) - 1).astype(np.uint8)
+            yield pa.record_batch({"page": [page], "data": [levels.tobytes()]})
+
+    schema = "page bigint, data binary"
+    pages = texts.mapInArrow(count, schema).repartition("page").mapInArrow(add_up, schema)
+    levels = b"".join(data for _, data in sorted(pages.collect()))
+    return np.frombuffer(levels.ljust(1 << n_bits, b"\0"), np.uint8)
+
+
+class _Lines:
+    """The lines with a word of some texts.
+
+    Line ``i`` is line ``numbers[i]`` of text ``rows[i]``, and its words' ``hashes`` lie between
+    ``bounds[i]`` and ``bounds[i + 1]``.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, text_bounds = string_bytes(pc.binary_replace_slice(texts, 1 << 40, 1 << 40, "\n"))
+        is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+        starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+        self.hashes = _hash_words(data, starts, ends)
+        line_ends = np.flatnonzero(data == ord("\n"))
+        n_words = np.diff(np.searchsorted(starts, line_ends), prepend=0)
+        filled = np.flatnonzero(n_words)
+        self.bounds = offsets_of(n_words[filled])
+        self.rows = np.searchsorted(text_bounds, line_ends[filled], "right") - 1
+        self.numbers = filled - np.searchsorted(line_ends, text_bounds)[self.rows]
+
+    def slots(self, n_counters: int) -> np.ndarray:
+        return self.hashes.view(np.int64) & (n_counters - 1)
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A word of up to 16 bytes is known by its length and its first and last eight."""
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    lengths = ends - starts
+    heads = eights[starts] & _BYTE_MASKS.take(lengths, mode="clip")
+    hashes = scramble(scramble(heads) + lengths.view(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scramble(hashes[longer] ^ eights[ends[longer] - 8])
+    for word in np.flatnonzero(lengths > 16).tolist():
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes
+
+
+def _describe(levels: np.ndarray, threshold: Fraction, texts: pa.Array) -> list[pa.ListArray]:
+    lines = _Lines(texts)
+    places = np.arange(len(lines.rows), dtype=np.uint64) << (64 - _LINE_BITS)
+    commonness = levels.take(lines.slots(len(levels))).astype(np.uint64) << _HASH_BITS
+    keys = places.repeat(np.diff(lines.bounds)) | commonness | lines.hashes >> (64 - _HASH_BITS)
+    for run in np.split(keys, lines.bounds[:: 1 << _LINE_BITS]):
+        run.sort()
+    distinct = run_starts(keys)
+    keys, bounds = keys[distinct], np.searchsorted(distinct, lines.bounds)
+    firsts, sizes = bounds[:-1], np.diff(bounds)
+
+    numerator, denominator = (1 - threshold).as_integer_ratio()
+    prefix_bounds = offsets_of(sizes * numerator // denominator + 1)
+    shifts = (firsts - prefix_bounds[:-1]).repeat(np.diff(prefix_bounds))
+    prefixes = keys[shifts + np.arange(len(shifts))].astype(np.int32)
+    bits = np.uint64(1) << (keys & 63)
+    columns = {
+        "number": lines.numbers.astype(np.int32),
+        "digest": np.add.reduceat(lines.hashes, lines.bounds[:-1]).view(np.int64),
+        "size": sizes.astype(np.int32),
+        "bits": np.bitwise_xor.reduceat(bits, firsts).view(np.int64),
+        "half_bits": np.bitwise_xor.reduceat(bits * (keys >> 6 & 1), firsts).view(np.int64),
+        "prefix": pa.ListArray.from_arrays(prefix_bounds, prefixes),
+    }
+    sets = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return [pa.ListArray.from_arrays(np.searchsorted(lines.rows, range(len(texts) + 1)), sets)]

@@ -113,7 +113,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the lines that share 80% of their words with an earlier line."""
-    return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_lines(texts, use_numpy=True)
 
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:

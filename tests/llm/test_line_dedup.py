@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chatterlens.llm.line_dedup import remove_repeated_lines
-from chatterlens.llm.queries import texts_without_repeated_lines
+from chatterlens.llm.queries import read_documents, texts_without_repeated_lines
 from chatterlens.storage.scratch import Scratch
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -39,8 +39,9 @@ def expected_rows(texts: list[str], similarity: str = "0.8") -> list[tuple]:
 
 
 @pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("use_numpy", [False, True])
 @pytest.mark.parametrize("similarity", ["0.8", "0.55"])
-def test_dense_groups_and_small_vocabularies(spark, similarity):
+def test_dense_groups_and_small_vocabularies(spark, similarity, use_numpy):
     rng = Random(1)
     short, long = prose(rng, 30), prose(rng, 600)
     lines = [
@@ -50,14 +51,21 @@ def test_dense_groups_and_small_vocabularies(spark, similarity):
     ]
     lines = [" ".join(words) for words in rng.sample(lines, len(lines))]
     texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
-    cleaned = remove_repeated_lines(documents(spark, texts), float(similarity))
+    cleaned = remove_repeated_lines(documents(spark, texts), float(similarity), use_numpy)
     assert rows_of(cleaned) == expected_rows(texts, similarity)
 
 
-def test_the_query_on_sample_documents_runs_no_python(spark, samples, monkeypatch):
+def test_the_query_on_sample_documents(spark, samples):
+    cleaned = texts_without_repeated_lines(spark, str(samples / "sf0.001"))
+    texts = pq.read_table(samples / "sf0.001/documents.parquet").sort_by("doc_id")["text"]
+    assert rows_of(cleaned) == expected_rows(texts.to_pylist())
+
+
+def test_by_default_no_python_runs(spark, samples, monkeypatch):
     plans, save = [], Scratch.save
     monkeypatch.setattr(Scratch, "save", lambda s, r: plans.append(physical_plan(r)) or save(s, r))
-    cleaned = texts_without_repeated_lines(spark, str(samples / "sf0.001"))
+    sample = read_documents(spark, str(samples / "sf0.001")).select("doc_id", "text")
+    cleaned = remove_repeated_lines(sample)
     texts = pq.read_table(samples / "sf0.001/documents.parquet").sort_by("doc_id")["text"]
     assert rows_of(cleaned) == expected_rows(texts.to_pylist())
     all_plans = "".join([*plans, physical_plan(cleaned)])
@@ -80,10 +88,11 @@ def test_the_prefixes_are_shuffled_once_for_both_sides_of_their_join(spark, monk
     assert len(plans) == 1 and "ReusedExchange" in plans[0]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_odd_rows(spark, use_numpy):
     copies = [(20, "ONE\n\nfresh\n"), (21, f"{LONG_TEXT} and more"), (None, "one")]
     odd = with_clashing_columns(frame(spark, [*ODD_ROWS, *copies], DOCUMENTS))
-    cleaned = remove_repeated_lines(odd)
+    cleaned = remove_repeated_lines(odd, use_numpy=use_numpy)
     assert cleaned.columns == odd.columns
     changed = [(20, "\nfresh\n", 1), (21, "", 1), (None, "one", 0)]
     expected = frame(spark, [(*row, 0) for row in ODD_ROWS] + changed, f"{DOCUMENTS}, n bigint")
