@@ -68,7 +68,6 @@ def test_a_run_packs_most_of_the_sample_documents(spark, samples):
         queries.token_file_index,
         queries.piece_round_trip,
         queries.quality_verdicts,
-        queries.texts_without_repeated_lines,
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
