@@ -78,8 +78,8 @@ class ToxicityModel:
 
     def word_margins(self, words: Sequence[str]) -> list[float]:
         """What each word adds to the margin of its sentence."""
-        weights = self.weights.astype(np.float32)
-        return np.concatenate([rows @ weights for rows in self.landmarks.in_blocks(words)]).tolist()
+        blocks = self.landmarks.in_blocks(words)
+        return np.concatenate([rows.astype(float) @ self.weights for rows in blocks]).tolist()
 
     def scores(self, texts: pa.Array) -> list[np.ndarray]:
         """The score of each text."""
