@@ -1,19 +1,22 @@
 """Handles that a handle has not talked with yet but is likely to.
 
 A new link either closes a triangle or goes to somebody popular. A stranger's score mixes the chance
-of reaching it by a walk of two steps with its share of all links. A fixed number of walks leaves by
-each link, so a hub's neighbours are never all paired, and no handle is scored against all others:
-one with ``d`` links finds ``k`` strangers in the first ``d + k + 1`` places by popularity.
+of reaching it by a walk of two steps with its share of all links. The best ``k`` are exact, and are
+found by the threshold algorithm (Fagin et al., 2003): each handle reads its neighbours' neighbours,
+the most popular first, only until nobody unread can beat its ``k``-th score. Of the strangers that
+no walk reaches, only the ``k`` most popular can win.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import total
+from chatterlens.operators.graph.edges import with_end_values
 from chatterlens.operators.joins import lookup_join
 from chatterlens.operators.ordering import first_positions, with_position
 from chatterlens.operators.ranking import top_per_group
@@ -27,9 +30,14 @@ from chatterlens.storage.tables import write_table
 
 SUGGESTIONS_SCHEMA = "handle string, rank int, suggested string, score double"
 
-WALKS_PER_LINK = 32
 WALK_SHARE = 0.25
 
+# How far the rankings are read at first, and how fast that grows. No result depends on either.
+_FIRST_DEPTH, _DEPTH_GROWTH = 16, 8
+
+# Chances are whole multiples of 1 / _CERTAIN, so that sums and ties do not depend on row order.
+_CERTAIN = 1 << 62
+
 _PAIR = ["node", "suggested"]
 
 
@@ -50,12 +58,10 @@ def learn_contacts(
         graph = MentionGraph(tweets, profile_handles(profiles), scratch)
         is_old = F.col("load_date") < test_from
         old, later = graph.links(is_old), graph.links(~is_old)
-        candidates = _candidates(old, k, scratch)
-        strangers = scratch.save(candidates.join(old.toDF(*_PAIR), _PAIR, "left_anti"))
-        picks, baseline = (
-            top_per_group(strangers, ["node"], [F.desc(measure), "suggested"], k)
-            for measure in ("score", "its_degree")
-        )
+        degrees = old.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+        degrees, measured = scratch.save_measured(degrees, volume=total("degree"))
+        baseline = _popular_strangers(old, degrees, k, scratch)
+        picks = _Search(old, degrees, measured["volume"], k, scratch).best_strangers(baseline)
         quality = {
             name: chosen.join(later.toDF(*_PAIR), _PAIR).count()
             for name, chosen in (("hits", picks), ("baseline_hits", baseline))
@@ -71,39 +77,118 @@ def contact_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_contacts(tweets, profiles, fresh_folder(spark, "contact_model")).rows
 
 
-def _candidates(links: DataFrame, k: int, scratch: Scratch) -> DataFrame:
-    """Each ``node`` with the most popular others and those its walks reach, and their ``score``."""
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    degrees, measured = scratch.save_measured(degrees, volume=total("degree"))
+def _popular_strangers(links: DataFrame, degrees: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """A node with ``d`` links finds ``k`` strangers in the first ``d + k + 1`` places by degree."""
     ranking = with_position(degrees, [F.desc("degree"), "node"], scratch=scratch)
-    ranking = ranking.select("position", F.col("node").alias("suggested"))
+    ranking = ranking.withColumnsRenamed({"node": "suggested", "degree": "its_degree"})
     places = first_positions(degrees, F.col("degree") + k + 1).drop("degree")
-    popular = lookup_join(places, ranking, ["position"], ["node"]).where("node != suggested")
-    pairs = (
-        popular.unionByName(_walks(links, degrees, scratch), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(total("chance").alias("chance"))
-    )
-    pairs = lookup_join(pairs, degrees, ["node"], ["suggested"])
-    pairs = lookup_join(pairs, degrees.toDF("suggested", "its_degree"), ["suggested"], ["node"])
-    by_walk = F.col("chance") / F.col("degree")
-    by_popularity = F.col("its_degree") / max(measured["volume"], 1)
-    return pairs.withColumn("score", WALK_SHARE * by_walk + (1 - WALK_SHARE) * by_popularity)
-
-
-def _walks(links: DataFrame, degrees: DataFrame, scratch: Scratch) -> DataFrame:
-    """Where each walk from a ``node`` ends, and the ``chance`` of its second step.
-
-    Each node's neighbours stand in a shuffled ring, and walks go from each to the next few.
+    strangers = _strangers(lookup_join(places, ranking, ["position"], ["node"]), links)
+    first = top_per_group(strangers, ["node"], ["position"], k)
+    return scratch.save(first.select(*_PAIR, "its_degree"))
+
+
+class _Search:
+    """The best ``k`` strangers of each node, in a graph whose degrees add up to ``volume``.
+
+    A *step* leads from a ``node`` to a neighbour ``via``, and has the ``chance`` of each walk that
+    starts with it. The *ranking* of ``via`` lists where those walks end, by falling degree.
     """
-    rings = with_position(links, [F.xxhash64("src", "dst"), "dst"], ["src"], scratch)
-    steps = F.sequence(F.lit(1), F.least(F.col("degree") - 1, F.lit(WALKS_PER_LINK)))
-    onward = (
-        lookup_join(rings, degrees.where("degree > 1").toDF("src", "degree"), ["src"], ["dst"])
-        .withColumn("step", F.explode(steps))
-        .withColumn("position", (F.col("position") + F.col("step") - 1) % F.col("degree") + 1)
-        .withColumnRenamed("dst", "node")
-    )
-    return lookup_join(onward, rings, ["src", "position"], ["node"]).select(
-        "node", F.col("dst").alias("suggested"), (1 / F.col("degree")).alias("chance")
-    )
+
+    def __init__(
+        self, links: DataFrame, degrees: DataFrame, volume: int, k: int, scratch: Scratch
+    ) -> None:
+        self._links, self._volume, self._k, self._scratch = links, max(volume, 1), k, scratch
+        ends = scratch.save(with_end_values(links, degrees, "degree"))
+        self._steps = ends.selectExpr(
+            "src AS node",
+            "dst AS via",
+            "dst_degree AS length",
+            f"{_CERTAIN} DIV src_degree DIV dst_degree AS chance",
+        )
+        onward = ends.selectExpr("src AS via", "dst AS suggested", "dst_degree AS its_degree")
+        order = [F.desc("its_degree"), "suggested"]
+        self._rankings = scratch.save(with_position(onward, order, ["via"], scratch))
+
+    def best_strangers(self, popular: DataFrame) -> DataFrame:
+        """``node``, ``rank``, ``suggested`` and ``score``, given the most ``popular`` strangers."""
+        steps, leaders, depth, settled = self._steps, popular, _FIRST_DEPTH, []
+        while True:
+            unread = self._best_unread(steps, depth)
+            best = self._best_read(steps, leaders, unread, depth)
+            unsettled, measured = self._scratch.save_measured(
+                self._unsettled(best, unread), n=F.count("*")
+            )
+            if not measured["n"]:
+                return reduce(DataFrame.unionByName, settled, best).drop("its_degree")
+            settled.append(best.join(unsettled, "node", "left_anti"))
+            leaders = best.join(unsettled, "node", "left_semi").select(*_PAIR, "its_degree")
+            steps = self._scratch.save(lookup_join(steps, unsettled, ["node"], ["via"]))
+            depth *= _DEPTH_GROWTH
+
+    def _best_unread(self, steps: DataFrame, depth: int) -> DataFrame:
+        """The most chance that the places beyond ``depth`` add to a stranger, and their first."""
+        following = self._rankings.where(F.col("position") == depth + 1)
+        first = F.min_by("suggested", F.struct(-F.col("its_degree"), "suggested"))
+        return (
+            lookup_join(steps, following, ["via"], ["node"])
+            .groupBy("node")
+            .agg(
+                total("chance").alias("unread_chance"),
+                F.max("its_degree").alias("unread_degree"),
+                first.alias("first_unread"),
+            )
+        )
+
+    def _best_read(
+        self, steps: DataFrame, leaders: DataFrame, unread: DataFrame, depth: int
+    ) -> DataFrame:
+        """The best of the ``leaders`` and the first ``depth`` places, scored over all their walks.
+
+        Walks through later places are looked up for each stranger that could win with them.
+        """
+        places = first_positions(steps, F.least("length", F.lit(depth)))
+        walks = lookup_join(places, self._rankings, ["via", "position"], ["node"])
+        read = _added_up(walks, leaders.withColumn("chance", F.lit(0)))
+        read = self._scratch.save(_strangers(read, self._links))
+        last = self._top(read).where(F.col("rank") == self._k)
+        limits = last.select("node", F.col("score").alias("floor")).join(unread, "node", "left")
+        at_most = self._score(F.expr("chance + coalesce(unread_chance, 0)"), F.col("its_degree"))
+        contenders = self._scratch.save(
+            lookup_join(read, limits, ["node"], ["suggested"], "left")
+            .where(F.col("floor").isNull() | (at_most >= F.col("floor")))
+            .select(*read.columns)
+        )
+        unfinished = steps.where(F.col("length") > depth)
+        possible = lookup_join(contenders.select(*_PAIR), unfinished, ["node"], ["suggested"])
+        beyond = self._rankings.where(F.col("position") > depth)
+        other_walks = lookup_join(possible, beyond, ["via", "suggested"], ["node"])
+        best = self._scratch.save(self._top(_added_up(contenders, other_walks)).drop("chance"))
+        self._scratch.release(read, contenders)
+        return best
+
+    def _unsettled(self, best: DataFrame, unread: DataFrame) -> DataFrame:
+        """The nodes whose last pick may lose to somebody unread, by score or on a tie.
+
+        A node with fewer than ``k`` picks has every stranger already, by popularity.
+        """
+        at_most = self._score(F.col("unread_chance"), F.col("unread_degree"))
+        wins_tie = (at_most == F.col("score")) & (F.col("first_unread") < F.col("suggested"))
+        last = best.where(F.col("rank") == self._k).join(unread, "node")
+        return last.where((at_most > F.col("score")) | wins_tie).select("node")
+
+    def _top(self, pairs: DataFrame) -> DataFrame:
+        scored = pairs.withColumn("score", self._score(F.col("chance"), F.col("its_degree")))
+        return top_per_group(scored, ["node"], [F.desc("score"), "suggested"], self._k)
+
+    def _score(self, chance: Column, degree: Column) -> Column:
+        return WALK_SHARE * (chance / _CERTAIN) + (1 - WALK_SHARE) * (degree / self._volume)
+
+
+def _added_up(*walks: DataFrame) -> DataFrame:
+    keys = [*_PAIR, "its_degree"]
+    together = reduce(DataFrame.unionByName, (rows.select(*keys, "chance") for rows in walks))
+    return together.groupBy(*keys).agg(total("chance").alias("chance"))
+
+
+def _strangers(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    return pairs.where("node != suggested").join(links.toDF(*_PAIR), _PAIR, "left_anti")

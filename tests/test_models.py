@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 from itertools import combinations, product
 from random import Random
 
@@ -349,6 +350,33 @@ def test_contact_suggestions(spark, data_dir, sample, folder):
     assert data_dir != sample or hits >= 1.2 * baseline
 
 
+def test_contact_suggestions_count_every_walk_through_hubs(spark, folder):
+    # Made-up mentions: overlapping hubs, a star of ties, and twins that stand last in three hubs.
+    rng = Random(1)
+    pairs = [(f"u{n:03}", f"hub{hub}") for hub in range(3) for n in rng.sample(range(200), 140)]
+    pairs += [(f"leaf{n:02}", "star") for n in range(60)]
+    pairs += [(f"{club}{n:02}", f"{club}x") for club in "abc" for n in range(20)]
+    for club, n, gap in product("abc", range(20), (1, 2)):
+        pairs.append((f"{club}{n:02}", f"{club}{(n + gap) % 20:02}"))
+    pairs += [(twin, f"{club}x") for twin in ("twin1", "twin2") for club in "abc"]
+    known = defaultdict(set)
+    for a, b in brute_force.both_ways(pairs):
+        known[a].add(b)
+
+    def score(a: str, b: str) -> Fraction:
+        walks = sum(Fraction(1, len(known[a]) * len(known[via])) for via in known[a] & known[b])
+        return (walks + 3 * Fraction(len(known[b]), 2 * len(pairs))) / 4
+
+    expected = []
+    for a in known:
+        best = sorted((-score(a, b), b) for b in known.keys() - known[a] - {a})[:5]
+        expected += [(a, rank, b, float(-value)) for rank, (value, b) in enumerate(best, 1)]
+    tweets = parse_tweets(line_frame(spark, [f"{a},@{b},,,," for a, b in pairs]))
+    profiles = parse_profiles(line_frame(spark, known))
+    assert ("twin1", "twin2") in {(a, b) for a, _, b, _ in expected}
+    assert_same_rows(rows_of(contacts.learn_contacts(tweets, profiles, folder).rows), expected)
+
+
 def test_tag_suggestions(spark, data_dir, sample, folder):
     learned = tag_suggestions.learn_tags(load_posts(spark, data_dir), folder)
     columns = "created, line_id, post_id, text, type_id, load_date"
