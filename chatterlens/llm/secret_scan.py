@@ -8,9 +8,11 @@ identifiers. The bytes that this adds, per character of the string, are its *nov
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -61,6 +63,15 @@ IDENTIFIERS = """
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.~!#$%^&*-]*[A-Za-z0-9+/_]=*")
 _PLAIN_WORDS = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)(?:[-_./](?:[A-Z]?[a-z]+|[A-Z]+))*=?")
+_VALUE_BELOW = re.compile(r"""[:=][ \t"'`(\[{|>+\\-]*\r?\n\s*""")
+_KEY_MARKER = re.compile(r"-----? ?(BEGIN|END) [A-Z0-9 ]*KEY(?: BLOCK)? ?-----?")
+# Base64 that fills a line; or, where the line ends were lost, a long run and the block's last.
+_KEY_LINE = re.compile(
+    r"""(?:\n|\\n)[ \t"'#*>]*([A-Za-z0-9+/=]+)(?=[ \t\r]*$|["'\\])"""
+    r"|([A-Za-z0-9+/=]{40,})| ([A-Za-z0-9+/=]+) ?\Z",
+    re.M,
+)
+_CUT_OFF_KEY = re.compile(r".*(?:\n\s*(?:[A-Za-z-]+: .*|[A-Za-z0-9+/=]+[ \t\r]*$))*", re.M)
 _KIND_ORDER = {kind: place for place, kind in enumerate([*KNOWN_SHAPES, NOVEL])}
 
 
@@ -78,8 +89,10 @@ class SecretScanner:
     """The settings of a scan.
 
     A candidate has ``min_length`` characters or more, is not just words, and starts on the line
-    of a sensitive word, within ``reach`` characters after it. It is compared with ``surroundings``
-    characters on either side, and reported from ``min_novelty`` bytes per character.
+    of a sensitive word, within ``reach`` characters after it. If a ``:`` or ``=`` there leaves the
+    line open, the reach starts anew at the next text below. A key block is sensitive from BEGIN to
+    END, however long. A candidate is compared with ``surroundings`` characters on either side, and
+    reported from ``min_novelty`` bytes per character.
     """
 
     min_novelty: float = 0.7
@@ -103,26 +116,57 @@ class SecretScanner:
         for kind, start, end in _known_shapes(text):
             found.append(Secret(kind, start, end, self._novelty(text, start, end, compressor)))
             known[start:end] = b"\1" * (end - start)
-        for start, end in self._candidates(text):
-            if not all(known[start:end]):
+        blocks = list(_key_blocks(text))
+        for block in blocks:
+            for line in self._key_lines(text, *block, compressor):
+                if not all(known[line.start : line.end]):
+                    found.append(line)
+                    known[line.start : line.end] = b"\1" * (line.end - line.start)
+        for start, end in self._candidates(text, blocks):
+            # The n of an escaped line end does not make the key line after it a new string.
+            escaped = text[start - 1 : start + 1] == "\\n"
+            if not all(known[start + escaped : end]):
                 novelty = self._novelty(text, start, end, compressor)
                 if novelty >= self.min_novelty:
                     found.append(Secret(NOVEL, start, end, novelty))
         return sorted(found, key=lambda secret: (secret.start, _KIND_ORDER[secret.kind]))
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+    def _key_lines(
+        self, text: str, start: int, end: int, compressor: zstandard.ZstdCompressor
+    ) -> list[Secret]:
+        """One novel line gives away all of a key, with its regular head and its short tail."""
+        spans = (line.span(line.lastindex) for line in _KEY_LINE.finditer(text, start, end))
+        lines = [Secret(NOVEL, *span, self._novelty(text, *span, compressor)) for span in spans]
+        novel = (text[line.start : line.end] for line in lines if line.novelty >= self.min_novelty)
+        return lines if any(map(self._could_be_secret, novel)) else []
+
+    def _candidates(self, text: str, blocks: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
         """Reads each stretch of the text once, however many sensitive words precede it."""
-        same_length_lower = text.encode("ascii", "replace").decode().lower()
         read_to = 0
-        for context in SENSITIVE_CONTEXT.finditer(same_length_lower):
-            in_reach = text[context.end() : context.end() + self.reach].partition("\n")[0]
-            read_to, limit = max(read_to, context.end()), context.end() + len(in_reach)
+        for start, limit in heapq.merge(self._reaches(text), blocks):
+            read_to = max(read_to, start)
             while begun := _CANDIDATE.search(text, read_to, limit):
                 string = _CANDIDATE.match(text, begun.start())
                 read_to = string.end()
-                if len(string[0]) >= self.min_length and not _PLAIN_WORDS.fullmatch(string[0]):
+                if self._could_be_secret(string[0]):
                     yield string.span()
 
+    def _reaches(self, text: str) -> Iterator[tuple[int, int]]:
+        """The stretch after each sensitive word in which a candidate may start."""
+
+        def limit_from(start: int) -> int:
+            return start + len(text[start : start + self.reach].partition("\n")[0])
+
+        same_length_lower = text.encode("ascii", "replace").decode().lower()
+        for context in SENSITIVE_CONTEXT.finditer(same_length_lower):
+            start, limit = context.end(), limit_from(context.end())
+            sign = max(text.rfind(":", start, limit), text.rfind("=", start, limit))
+            below = sign >= 0 and _VALUE_BELOW.match(text, sign)
+            yield start, limit_from(below.end()) if below else limit
+
+    def _could_be_secret(self, string: str) -> bool:
+        return len(string) >= self.min_length and not _PLAIN_WORDS.fullmatch(string)
+
     def _novelty(
         self, text: str, start: int, end: int, compressor: zstandard.ZstdCompressor
     ) -> float:
@@ -181,6 +225,15 @@ class _Scan:
         return self.placeholder.join([*kept, text[done:]])
 
 
+def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """The body of each key: up to its END or, without one, as far as its lines look like a key."""
+    for marker, following in pairwise([*_KEY_MARKER.finditer(text), None]):
+        if marker[1] == "BEGIN":
+            body = marker.end(), following.start() if following else len(text)
+            closed = following and following[1] == "END"
+            yield body if closed else _CUT_OFF_KEY.match(text, *body).span()
+
+
 def _known_shapes(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, min_length) in KNOWN_SHAPES.items():
         for match in pattern.finditer(text):

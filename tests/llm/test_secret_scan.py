@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from base64 import b64encode
 from hashlib import sha256
 from random import Random
 from string import ascii_letters, digits
+from textwrap import wrap
 
 import pytest
 
@@ -40,6 +42,11 @@ def found(text: str) -> list[tuple[str, str]]:
         (f"auth {RANDOM} and again auth {RANDOM}.", [("novel", RANDOM)] * 2),
         (f"the build id is {RANDOM}", []),
         (f"the key\n{RANDOM}", []),
+        (f"api_key:\n{RANDOM}", [("novel", RANDOM)]),
+        (f"secret_value = (\r\n\r\n{' ' * 60}'{RANDOM}')", [("novel", RANDOM)]),
+        (f"token: >-\n  {RANDOM}", [("novel", RANDOM)]),
+        (f"api_key: none\n{RANDOM}", []),
+        (f"api_key:\nnone\n{RANDOM}", []),
     ],
 )
 def test_spans(text, expected):
@@ -61,6 +68,19 @@ def test_random_credentials_are_novel_in_any_surroundings(surroundings):
         assert found(f"{surroundings} bearer {secret} {surroundings}") == [("novel", secret)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n    ", "\\n", " "])
+@pytest.mark.parametrize("last", ["-----END PRIVATE KEY-----", ""])
+def test_every_line_of_a_key_block_is_found(line_end, last):
+    # A made-up key with a regular first line and a short last one.
+    body = wrap(b64encode(bytes(48) + Random(3).randbytes(48 * 50 + 4)).decode(), 64)
+    block = line_end.join(["-----BEGIN PRIVATE KEY-----", *body, last])
+    assert found(f"{block}\nthe build id is {RANDOM}") == [("novel", line) for line in body]
+
+
+def test_a_placeholder_in_a_key_block_is_no_secret():
+    assert found(f"-----BEGIN PRIVATE KEY-----\n{'x0' * 32}\nTODO\n-----END PRIVATE KEY-----") == []
+
+
 def test_many_sensitive_words_do_not_make_the_scan_quadratic():
     assert found("key" * 300_000) == []
 
