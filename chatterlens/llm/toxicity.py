@@ -50,8 +50,9 @@ class ToxicityTraining:
 
     At most ``max_labelled`` documents are used. Each of the ``n_passes`` takes from them at most
     ``max_sentences`` sentences of either label, and adds ``n_lookalikes`` harmless words as
-    landmarks to the first ``n_landmarks`` telling ones. ``cost`` weighs a sentence on the wrong
-    side of the margin. The worst word of each toxic sentence is also learnt misspelt.
+    landmarks to the telling ones: the first ``n_landmarks``, and as many more as it takes to cover
+    the toxic documents. ``cost`` weighs a sentence on the wrong side of the margin. The worst word
+    of each toxic sentence is also learnt misspelt.
     """
 
     max_labelled: int = 20_000
@@ -117,7 +118,9 @@ def fit_toxicity_model(
         sample, measured = scratch.save_measured(sample, n=F.count("*"), n_toxic=total("label"))
         share = measured["n_toxic"] / max(measured["n"], 1)
         support = min(_MIN_TOXIC_DOCUMENTS, measured["n_toxic"])
-        telling = _telling_words(sample, share, support, training.n_landmarks)
+        marking = scratch.save(_marking_words(sample, share, support))
+        telling = _telling_words(marking, training.n_landmarks)
+        telling |= _covering_words(marking, [*telling])
         model = ToxicityModel(Landmarks(training.kernel, telling), np.array([*telling.values()]))
         if not telling:
             with np.errstate(divide="ignore"):
@@ -151,25 +154,27 @@ def drop_toxic(
     return score_toxicity(documents, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _telling_words(
-    sample: DataFrame, toxic_share: float, support: int, n_words: int
-) -> dict[str, float]:
-    """Words that mark at least ``support`` toxic documents, each with a first weight.
-
-    They are chosen greedily, and a document counts half as much for each chosen word that it
-    holds. The innocent words of one often-copied toxic text thus do not crowd out rarer insults.
-    """
+def _marking_words(sample: DataFrame, toxic_share: float, support: int) -> DataFrame:
+    """``word``, ``purity`` and ``toxic_ids`` of those that mark ``support`` toxic texts or more."""
     worded = with_computed(sample, F.col("text"), _distinct_words, "words array<string>")
     lift = F.size("toxic_ids") / (F.col("n") + toxic_share) - toxic_share
-    candidates = (
+    return (
         worded.select("id", "label", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.expr("collect_list(id) FILTER (WHERE label = 1) toxic_ids"))
         .where((lift > 0) & (F.size("toxic_ids") >= support))
         .select("word", (lift**2).alias("purity"), "toxic_ids")
-        .orderBy(F.desc(F.col("purity") * F.size("toxic_ids")), "word")
-        .take(_CANDIDATES_PER_LANDMARK * n_words)
     )
+
+
+def _telling_words(marking: DataFrame, n_words: int) -> dict[str, float]:
+    """The ``n_words`` marking words that tell most, each with a first weight.
+
+    They are chosen greedily, and a document counts half as much for each chosen word that it
+    holds. The innocent words of one often-copied toxic text thus do not crowd out rarer insults.
+    """
+    by_gain = marking.orderBy(F.desc(F.col("purity") * F.size("toxic_ids")), "word")
+    candidates = by_gain.take(_CANDIDATES_PER_LANDMARK * n_words)
     worth = dict.fromkeys(chain.from_iterable(row.toxic_ids for row in candidates), 1.0)
     queue = [(-row.purity * len(row.toxic_ids), place) for place, row in enumerate(candidates)]
     chosen: dict[str, float] = {}
@@ -185,6 +190,27 @@ def _telling_words(
     return chosen
 
 
+def _covering_words(marking: DataFrame, chosen: Sequence[str]) -> dict[str, float]:
+    """The purest word of each toxic document that ``chosen`` does not cover, with a first weight.
+
+    A word covers a document if it is at least half as pure as the purest there, so a common word
+    that merely leans toxic does not stand in for a rare insult.
+    """
+    gain = (F.col("purity") * F.size("toxic_ids")).alias("gain")
+    uncovered = (
+        marking.select("word", "purity", gain, "toxic_ids")
+        .select("word", "purity", "gain", F.explode("toxic_ids").alias("id"))
+        .groupBy("id")
+        .agg(
+            F.max(F.struct("purity", "gain", "word")).alias("purest"),
+            F.max(F.when(F.col("word").isin(*chosen), F.col("purity")).otherwise(0)).alias("held"),
+        )
+        .where(F.col("held") < F.col("purest.purity") / 2)
+    )
+    words = uncovered.select("purest.word", "purest.gain").distinct().collect()
+    return {row.word: row.gain**0.5 for row in sorted(words)}
+
+
 def _distinct_words(texts: pa.Array) -> list[pa.ListArray]:
     sentences = Sentences.of(texts)
     entries = np.sort(sentences.rows[sentences.owners] << 32 | sentences.codes)

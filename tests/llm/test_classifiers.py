@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -132,6 +133,20 @@ def test_disguised_insults_are_caught(toxicity_model, insult):
     assert scores[0] < 0.3 <= scores[1]
 
 
+def test_rare_insults_are_learnt_however_many_there_are(spark):
+    # Made-up insults of random letters. "you" is in every toxic text, and in many clean ones.
+    rng = Random(5)
+    insults = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(300)]
+    ends = [f"you {insult}" for insult in insults * 4 + insults[:100]] + ["you", ""] * 1500
+    texts = [" ".join([*prose(rng, 6), end]) for end in ends]
+    labels = frame(spark, enumerate(int(" " in end) for end in ends), LABELS)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    clean = [" ".join([*prose(rng, 6), "you"]) for _ in insults]
+    toxic = [f"{text} {insult}" for text, insult in zip(clean, insults, strict=True)]
+    flagged = [np.count_nonzero(model.scores(pa.array(each))[0] >= 0.3) for each in (clean, toxic)]
+    assert flagged == [0, len(insults)]
+
+
 def test_only_toxic_rows_are_dropped_even_for_a_last_word(spark, toxicity_model):
     odd = odd_documents(spark)
     toxic = documents(spark, [f"{LONG_TEXT} nitwit", f"{LONG_TEXT.replace('.', '')} numskull"])
