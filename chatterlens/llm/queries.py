@@ -34,14 +34,18 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list the secrets of each document, as ``kind:start:end``."""
+    """Count and list each document's whole matches as ``kind:start:end``, by start and kind."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def sortable(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        place = F.array_position(F.lit([*KNOWN_SHAPES, NOVEL]), kind)
+        return F.struct(start, place, F.concat_ws(":", kind, start, secret["end"]).alias("span"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")
 
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")

@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from chatterlens.functions.values import unused_name
 from chatterlens.operators.batches import whole_text, with_computed
 
-SECRETS_SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
+SECRETS_SCHEMA = (
+    "secrets array<struct<"
+    "kind: string, start: bigint, end: bigint, novelty: double, match_start: bigint>>"
+)
 NOVEL = "novel"
 
 # Shapes that are always reported: a pattern whose last group is the secret, and its least length.
@@ -76,12 +79,17 @@ _KIND_ORDER = {kind: place for place, kind in enumerate([*KNOWN_SHAPES, NOVEL])}
 
 
 class Secret(NamedTuple):
-    """A secret's place in code points, the end excluded."""
+    """A secret's place in code points, the end excluded.
+
+    The match that found it runs from ``match_start`` to the same end. That of an assignment takes
+    in the name and the sign before the value; any other is just the secret.
+    """
 
     kind: str
     start: int
     end: int
     novelty: float
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -113,8 +121,9 @@ class SecretScanner:
     def _secrets(self, text: str, compressor: zstandard.ZstdCompressor) -> list[Secret]:
         found = []
         known = bytearray(len(text))
-        for kind, start, end in _known_shapes(text):
-            found.append(Secret(kind, start, end, self._novelty(text, start, end, compressor)))
+        for kind, match_start, start, end in _known_shapes(text):
+            novelty = self._novelty(text, start, end, compressor)
+            found.append(Secret(kind, start, end, novelty, match_start))
             known[start:end] = b"\1" * (end - start)
         blocks = list(_key_blocks(text))
         for block in blocks:
@@ -128,7 +137,7 @@ class SecretScanner:
             if not all(known[start + escaped : end]):
                 novelty = self._novelty(text, start, end, compressor)
                 if novelty >= self.min_novelty:
-                    found.append(Secret(NOVEL, start, end, novelty))
+                    found.append(Secret(NOVEL, start, end, novelty, start))
         return sorted(found, key=lambda secret: (secret.start, _KIND_ORDER[secret.kind]))
 
     def _key_lines(
@@ -136,7 +145,9 @@ class SecretScanner:
     ) -> list[Secret]:
         """One novel line gives away all of a key, with its regular head and its short tail."""
         spans = (line.span(line.lastindex) for line in _KEY_LINE.finditer(text, start, end))
-        lines = [Secret(NOVEL, *span, self._novelty(text, *span, compressor)) for span in spans]
+        lines = [
+            Secret(NOVEL, *span, self._novelty(text, *span, compressor), span[0]) for span in spans
+        ]
         novel = (text[line.start : line.end] for line in lines if line.novelty >= self.min_novelty)
         return lines if any(map(self._could_be_secret, novel)) else []
 
@@ -179,7 +190,7 @@ class SecretScanner:
 
 
 def with_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``novelty`` of each, by start.
+    """Add ``secrets``: the fields of each :class:`Secret` in the text, by start.
 
     The kinds are ``assign`` (the value given to a password, token or key), ``access`` (a cloud
     access key), ``hex`` (a long hexadecimal run) and ``novel``. Spans of different kinds may
@@ -234,9 +245,9 @@ def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
             yield body if closed else _CUT_OFF_KEY.match(text, *body).span()
 
 
-def _known_shapes(text: str) -> Iterator[tuple[str, int, int]]:
+def _known_shapes(text: str) -> Iterator[tuple[str, int, int, int]]:
     for kind, (pattern, min_length) in KNOWN_SHAPES.items():
         for match in pattern.finditer(text):
             start, end = match.span(pattern.groups)
             if end - start >= min_length:
-                yield kind, start, end
+                yield kind, match.start(), start, end

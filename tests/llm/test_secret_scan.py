@@ -103,8 +103,17 @@ def test_odd_rows_pass_through(spark):
 def test_the_query_lists_and_digests_the_spans(spark, tmp_path):
     rows = [(1, f"token={HEX} key {RANDOM}"), (2, None)]
     result = secret_spans(spark, write_data_folder(tmp_path, {"documents": rows}))
-    known = "assign:6:30,hex:6:30"
+    known = "assign:0:30,hex:6:30"
     assert rows_of(result) == [
         (1, 1, 0, 1, sha256(known.encode()).hexdigest(), f"{known},novel:35:55", 1),
         (2, 0, 0, 0, sha256().hexdigest(), "", 0),
     ]
+
+
+def test_an_assignment_is_listed_from_its_name_and_sorted_by_that(spark, tmp_path):
+    rows = [(1, "🙂 Api_Key' : \"abc.d=\" token=short"), (2, f"{ACCESS}TOKEN={ACCESS}")]
+    result = secret_spans(spark, write_data_folder(tmp_path, {"documents": rows}))
+    listed = ["assign:2:20", "access:0:25,assign:20:46,access:26:46"]
+    assert rows_of(result.select("doc_id", "spans", "base_sha256")) == [
+        (n, spans, sha256(spans.encode()).hexdigest()) for n, spans in enumerate(listed, 1)
+    ]
