@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import total
@@ -25,15 +25,17 @@ from chatterlens.plans.network.mentions import MentionGraph
 from chatterlens.sources.handles import load_handles
 from chatterlens.sources.profiles import profile_handles
 from chatterlens.sources.tweets import load_tweets
-from chatterlens.storage.scratch import Scratch, fresh_folder
+from chatterlens.storage.scratch import Scratch, fresh_folder, shuffles_released
 from chatterlens.storage.tables import write_table
 
 SUGGESTIONS_SCHEMA = "handle string, rank int, suggested string, score double"
 
 WALK_SHARE = 0.25
 
-# How far the rankings are read at first, and how fast that grows. No result depends on either.
-_FIRST_DEPTH, _DEPTH_GROWTH = 16, 8
+# How far long rankings are read at first, how fast that grows, and in what portions the work is
+# dealt. No result depends on any of them.
+_FIRST_DEPTH, _DEPTH_GROWTH = 8, 8
+_PLACES_PER_PAGE, _WALKS_PER_PART = 64, 1_000_000
 
 # Chances are whole multiples of 1 / _CERTAIN, so that sums and ties do not depend on row order.
 _CERTAIN = 1 << 62
@@ -53,8 +55,9 @@ def learn_contacts(
     The suggestions go to ``<folder>/suggestions``. Later loads give the hits, which are reported
     beside those of suggesting the strangers with the most links.
     """
-    store = ModelFolder(tweets.sparkSession, folder)
-    with Scratch(tweets.sparkSession) as scratch:
+    spark = tweets.sparkSession
+    store = ModelFolder(spark, folder)
+    with Scratch(spark) as scratch, shuffles_released(spark):
         graph = MentionGraph(tweets, profile_handles(profiles), scratch)
         is_old = F.col("load_date") < test_from
         old, later = graph.links(is_old), graph.links(~is_old)
@@ -63,7 +66,7 @@ def learn_contacts(
         baseline = _popular_strangers(old, degrees, k, scratch)
         picks = _Search(old, degrees, measured["volume"], k, scratch).best_strangers(baseline)
         quality = {
-            name: chosen.join(later.toDF(*_PAIR), _PAIR).count()
+            name: chosen.join(later.toDF(*_PAIR).hint("merge"), _PAIR).count()
             for name, chosen in (("hits", picks), ("baseline_hits", baseline))
         }
         named = graph.to_handles(picks, "suggested")
@@ -91,104 +94,167 @@ class _Search:
     """The best ``k`` strangers of each node, in a graph whose degrees add up to ``volume``.
 
     A *step* leads from a ``node`` to a neighbour ``via``, and has the ``chance`` of each walk that
-    starts with it. The *ranking* of ``via`` lists where those walks end, by falling degree.
+    starts with it. The *ranking* of ``via`` lists where those walks end, by falling degree. A pass
+    reads the short rankings whole, and the first ``depth`` places of the long ones.
     """
 
     def __init__(
         self, links: DataFrame, degrees: DataFrame, volume: int, k: int, scratch: Scratch
     ) -> None:
-        self._links, self._volume, self._k, self._scratch = links, max(volume, 1), k, scratch
+        self._volume, self._k, self._scratch = max(volume, 1), k, scratch
         ends = scratch.save(with_end_values(links, degrees, "degree"))
         self._steps = ends.selectExpr(
             "src AS node",
             "dst AS via",
+            "src_degree AS degree",
             "dst_degree AS length",
             f"{_CERTAIN} DIV src_degree DIV dst_degree AS chance",
         )
-        onward = ends.selectExpr("src AS via", "dst AS suggested", "dst_degree AS its_degree")
+        onward = ends.selectExpr(
+            "src AS via", "src_degree AS length", "dst AS suggested", "dst_degree AS its_degree"
+        )
         order = [F.desc("its_degree"), "suggested"]
         self._rankings = scratch.save(with_position(onward, order, ["via"], scratch))
 
     def best_strangers(self, popular: DataFrame) -> DataFrame:
         """``node``, ``rank``, ``suggested`` and ``score``, given the most ``popular`` strangers."""
-        steps, leaders, depth, settled = self._steps, popular, _FIRST_DEPTH, []
+        scratch, steps, depth, settled = self._scratch, self._steps, _FIRST_DEPTH, []
+        leaders = popular.withColumn("score", self._score(F.lit(0), F.col("its_degree")))
         while True:
-            unread = self._best_unread(steps, depth)
-            best = self._best_read(steps, leaders, unread, depth)
-            unsettled, measured = self._scratch.save_measured(
-                self._unsettled(best, unread), n=F.count("*")
+            limits = scratch.save(self._limits(steps, leaders, depth))
+            contenders = scratch.save(self._contenders(steps, leaders, limits, depth))
+            crowded = scratch.save(_crowded(contenders, limits))
+            best = scratch.save(self._best(contenders, crowded, steps, depth))
+            unsettled, measured = scratch.save_measured(
+                self._unsettled(best, limits).union(crowded).distinct(), n=F.count("*")
             )
+            scratch.release(limits, contenders, crowded)
             if not measured["n"]:
                 return reduce(DataFrame.unionByName, settled, best).drop("its_degree")
             settled.append(best.join(unsettled, "node", "left_anti"))
-            leaders = best.join(unsettled, "node", "left_semi").select(*_PAIR, "its_degree")
-            steps = self._scratch.save(lookup_join(steps, unsettled, ["node"], ["via"]))
+            leaders = best.join(unsettled, "node", "left_semi")
+            steps = scratch.save(lookup_join(steps, unsettled, ["node"], ["via"], "left_semi"))
             depth *= _DEPTH_GROWTH
 
-    def _best_unread(self, steps: DataFrame, depth: int) -> DataFrame:
-        """The most chance that the places beyond ``depth`` add to a stranger, and their first."""
-        following = self._rankings.where(F.col("position") == depth + 1)
+    def _limits(self, steps: DataFrame, leaders: DataFrame, depth: int) -> DataFrame:
+        """Each node's ``floor``, which its picks reach, and what its unread places can hold."""
+        following = self._rankings.where(_is_long(depth) & (F.col("position") == depth + 1))
         first = F.min_by("suggested", F.struct(-F.col("its_degree"), "suggested"))
-        return (
-            lookup_join(steps, following, ["via"], ["node"])
+        unread = (
+            lookup_join(steps.where(_is_long(depth)), following, ["via"], ["node"], "left")
             .groupBy("node")
             .agg(
+                F.count("*").alias("n_long"),
                 total("chance").alias("unread_chance"),
+                F.max("chance").alias("best_chance"),
                 F.max("its_degree").alias("unread_degree"),
                 first.alias("first_unread"),
             )
         )
+        read = steps.groupBy("node", "degree").agg(F.sum(_n_read(depth)).alias("n_read"))
+        floors = leaders.groupBy("node").agg(F.min("score").alias("floor"))
+        return read.join(floors.hint("merge"), "node").join(unread.hint("merge"), "node", "left")
+
+    def _walks(self, steps: DataFrame, depth: int) -> DataFrame:
+        """The walks that a pass reads. Steps meet pages of places, so the join moves no walk."""
+        page = F.ceil(F.col("position") / _PLACES_PER_PAGE).alias("position")
+        pages = (
+            self._rankings.where(F.col("position") <= _n_read(depth))
+            .groupBy("via", page)
+            .agg(F.collect_list(F.struct("suggested", "its_degree")).alias("places"))
+        )
+        wanted = first_positions(steps, F.ceil(_n_read(depth) / _PLACES_PER_PAGE))
+        met = lookup_join(wanted, pages.hint("merge"), ["via", "position"], ["node"])
+        return met.select("node", "degree", "chance", F.inline("places"))
 
-    def _best_read(
-        self, steps: DataFrame, leaders: DataFrame, unread: DataFrame, depth: int
+    def _contenders(
+        self, steps: DataFrame, leaders: DataFrame, limits: DataFrame, depth: int
     ) -> DataFrame:
-        """The best of the ``leaders`` and the first ``depth`` places, scored over all their walks.
+        """The leaders and the strangers read that can still win, with the ``chance`` read.
 
-        Walks through later places are looked up for each stranger that could win with them.
+        The walks are shuffled once, by node and ``part``; a node with many has many parts.
         """
-        places = first_positions(steps, F.least("length", F.lit(depth)))
-        walks = lookup_join(places, self._rankings, ["via", "position"], ["node"])
-        read = _added_up(walks, leaders.withColumn("chance", F.lit(0)))
-        read = self._scratch.save(_strangers(read, self._links))
-        last = self._top(read).where(F.col("rank") == self._k)
-        limits = last.select("node", F.col("score").alias("floor")).join(unread, "node", "left")
-        at_most = self._score(F.expr("chance + coalesce(unread_chance, 0)"), F.col("its_degree"))
-        contenders = self._scratch.save(
-            lookup_join(read, limits, ["node"], ["suggested"], "left")
-            .where(F.col("floor").isNull() | (at_most >= F.col("floor")))
-            .select(*read.columns)
+        n_parts = F.ceil(F.col("degree") * depth * _DEPTH_GROWTH / _WALKS_PER_PART)
+        parts = limits.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        own = limits.select("node", "degree").hint("merge")
+        led = leaders.join(own, "node").selectExpr(*_PAIR, "degree", "its_degree", "0L AS chance")
+        # A link outweighs all the walks between its ends, so only strangers add up to 0 or more.
+        linked = steps.selectExpr(
+            "node", "degree", "via AS suggested", "length AS its_degree", f"-{_CERTAIN} AS chance"
         )
-        unfinished = steps.where(F.col("length") > depth)
-        possible = lookup_join(contenders.select(*_PAIR), unfinished, ["node"], ["suggested"])
-        beyond = self._rankings.where(F.col("position") > depth)
+        read = (
+            reduce(DataFrame.unionByName, [self._walks(steps, depth), led, linked])
+            .where("node != suggested")
+            .select(*_PAIR, "its_degree", "chance", F.pmod("suggested", n_parts).alias("part"))
+            .repartition("node", "part")
+            .groupBy(*_PAIR, "part", "its_degree")
+            .agg(F.sum("chance").alias("chance"))
+            .where("chance >= 0")
+        )
+        chance, its_degree = F.col("chance"), F.col("its_degree")
+        at_most = self._score(chance + _most_unread(its_degree), its_degree).alias("at_most")
+        by_score = Window.partitionBy("node", "part").orderBy(F.desc("score"))
+        so_far = by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            read.join(parts.hint("shuffle_hash"), ["node", "part"])
+            .where(at_most >= F.col("floor"))
+            .select(*read.columns, at_most, self._score(chance, its_degree).alias("score"))
+            .withColumn("last", F.nth_value("score", self._k).over(so_far))
+            .where("last IS NULL OR at_most >= last")
+            .select(*_PAIR, "its_degree", "chance")
+        )
+
+    def _best(
+        self, contenders: DataFrame, crowded: DataFrame, steps: DataFrame, depth: int
+    ) -> DataFrame:
+        """The best contenders, whose unread walks are looked up unless the node is ``crowded``."""
+        asked = contenders.select(*_PAIR).join(crowded, "node", "left_anti")
+        unfinished = steps.where(_is_long(depth)).hint("merge")
+        possible = lookup_join(unfinished, asked, ["node"], ["via"])
+        beyond = self._rankings.where(F.col("position") > _n_read(depth)).hint("merge")
         other_walks = lookup_join(possible, beyond, ["via", "suggested"], ["node"])
-        best = self._scratch.save(self._top(_added_up(contenders, other_walks)).drop("chance"))
-        self._scratch.release(read, contenders)
-        return best
+        scored = (
+            contenders.unionByName(other_walks.select(*contenders.columns))
+            .groupBy(*_PAIR, "its_degree")
+            .agg(self._score(total("chance"), F.col("its_degree")).alias("score"))
+        )
+        return top_per_group(scored, ["node"], [F.desc("score"), "suggested"], self._k)
 
-    def _unsettled(self, best: DataFrame, unread: DataFrame) -> DataFrame:
+    def _unsettled(self, best: DataFrame, limits: DataFrame) -> DataFrame:
         """The nodes whose last pick may lose to somebody unread, by score or on a tie.
 
         A node with fewer than ``k`` picks has every stranger already, by popularity.
         """
-        at_most = self._score(F.col("unread_chance"), F.col("unread_degree"))
+        at_most = self._score(_most_unread(F.col("unread_degree")), F.col("unread_degree"))
         wins_tie = (at_most == F.col("score")) & (F.col("first_unread") < F.col("suggested"))
-        last = best.where(F.col("rank") == self._k).join(unread, "node")
+        last = best.where(F.col("rank") == self._k).join(limits.hint("merge"), "node")
         return last.where((at_most > F.col("score")) | wins_tie).select("node")
 
-    def _top(self, pairs: DataFrame) -> DataFrame:
-        scored = pairs.withColumn("score", self._score(F.col("chance"), F.col("its_degree")))
-        return top_per_group(scored, ["node"], [F.desc("score"), "suggested"], self._k)
-
     def _score(self, chance: Column, degree: Column) -> Column:
         return WALK_SHARE * (chance / _CERTAIN) + (1 - WALK_SHARE) * (degree / self._volume)
 
 
-def _added_up(*walks: DataFrame) -> DataFrame:
-    keys = [*_PAIR, "its_degree"]
-    together = reduce(DataFrame.unionByName, (rows.select(*keys, "chance") for rows in walks))
-    return together.groupBy(*keys).agg(total("chance").alias("chance"))
+def _is_long(depth: int) -> Column:
+    return F.col("length") > depth * _DEPTH_GROWTH
+
+
+def _n_read(depth: int) -> Column:
+    return F.when(_is_long(depth), depth).otherwise(F.col("length"))
+
+
+def _most_unread(degree: Column) -> Column:
+    """The most chance that unread walks bring a stranger, each through another of its links."""
+    by_links = F.least(degree, "n_long") * F.col("best_chance")
+    return F.zeroifnull(F.least("unread_chance", by_links))
+
+
+def _crowded(contenders: DataFrame, limits: DataFrame) -> DataFrame:
+    """The nodes for which reading on costs less than seeking each contender in each ranking."""
+    counts = contenders.groupBy("node").count().join(limits.hint("merge"), "node")
+    n_lookups = F.col("count") * F.col("n_long")
+    return counts.where(n_lookups > F.col("n_read") * _DEPTH_GROWTH).select("node")
 
 
 def _strangers(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    return pairs.where("node != suggested").join(links.toDF(*_PAIR), _PAIR, "left_anti")
+    known = links.toDF(*_PAIR).hint("merge")
+    return pairs.where("node != suggested").join(known, _PAIR, "left_anti")
