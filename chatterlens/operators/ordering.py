@@ -66,7 +66,8 @@ def with_running_totals(
 def first_positions(rows: DataFrame, last: Column) -> DataFrame:
     """Each row once with every ``position`` from 1 to its own ``last``, which must be positive.
 
-    The positions are dealt to the tasks in blocks, since one row may need very many.
+    The positions are dealt to the tasks in blocks, since one row may need very many. Spark takes
+    the result to be as small as ``rows``, so the next join is told not to broadcast it.
     """
     start = F.col("_start")
     block = F.sequence(start, F.least(start + POSITIONS_PER_BLOCK - 1, last))
@@ -74,6 +75,7 @@ def first_positions(rows: DataFrame, last: Column) -> DataFrame:
         rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(POSITIONS_PER_BLOCK))))
         .repartition(*rows.columns, "_start")
         .select(*rows.columns, F.explode(block).alias("position"))
+        .hint("merge")
     )
 
 

@@ -3,6 +3,9 @@
 Authors are clustered by the hashtags that they use, and each cluster ranks every hashtag. No
 author is scored against all hashtags and no hashtags are paired: one who has used ``u`` hashtags
 is sure to find its best ``k`` unused ones in the first ``u + k`` places of its cluster's ranking.
+
+Tables with rows per author are joined by merging. They compress so well on disk that Spark would
+otherwise broadcast millions of their rows through the driver.
 """
 
 from __future__ import annotations
@@ -84,7 +87,7 @@ def _rank_hashtags(
     The score is its users of that taste, plus a fraction that rises with its users overall.
     """
     users = (
-        lookup_join(used, authors, ["handle"], spread_by=["hashtag"])
+        lookup_join(used, authors.hint("merge"), ["handle"], spread_by=["hashtag"])
         .groupBy("hashtag", "taste")
         .count()
         .groupBy("hashtag")
@@ -106,7 +109,7 @@ def _first_unused(rankings: DataFrame, authors: DataFrame, used: DataFrame, k: i
         "handle", F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste"), "position"
     )
     candidates = lookup_join(places, rankings, ["taste", "position"], spread_by=["handle"])
-    unused = candidates.join(used, _USE, "left_anti")
+    unused = candidates.join(used.hint("merge"), _USE, "left_anti")
     return top_per_group(unused, ["handle", "taste"], ["position"], k)
 
 
@@ -114,10 +117,10 @@ def _hit_rates(picks: DataFrame, authors: DataFrame, taken_up: DataFrame) -> Qua
     """Of the known authors who took up a hashtag, the share who were recommended one of them."""
     is_baseline = F.col("taste") == _EVERYONE
     testable = (
-        taken_up.join(picks, _USE, "left")
+        taken_up.join(picks.hint("merge"), _USE, "left")
         .groupBy("handle")
         .agg(F.count_if(~is_baseline).alias("own"), F.count_if(is_baseline).alias("baseline"))
-        .join(authors, "handle", "left_semi")
+        .join(authors.hint("merge"), "handle", "left_semi")
     )
     rates = testable.agg(
         F.count("*").alias("n_testable"),
