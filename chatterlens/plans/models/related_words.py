@@ -8,19 +8,28 @@ embedding they need not fit on one machine, and no word or pair of words is left
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import without, words
 from chatterlens.functions.values import sums, total
-from chatterlens.operators.joins import lookup_join, with_group_values
+from chatterlens.operators.batches import run_starts, share
+from chatterlens.operators.joins import lookup_join
+from chatterlens.operators.meetings import Postings, coded_blocks, count_meetings, sparse_entries
+from chatterlens.operators.ordering import with_position
 from chatterlens.operators.ranking import top_per_group
 from chatterlens.operators.terms import TERM_KEY, match_terms
 from chatterlens.sources.corpus import load_corpus
 from chatterlens.sources.parameters import load_search_terms
-from chatterlens.storage.scratch import Scratch, materialise
+from chatterlens.storage.scratch import Scratch, materialise, shuffles_released
+
+ENTRIES_PER_TILE = 4_000_000
+
+_COSINES_SCHEMA = "word_key bigint, term_key bigint, similarity double"
 
 
 def find_related_words(
@@ -32,27 +41,34 @@ def find_related_words(
     token holds has no rows. ``shrinkage`` is added both to a pair's meetings and to those expected
     by chance, which keeps every positive association but makes the rarely seen ones count little.
     """
-    with Scratch(corpus.sparkSession) as scratch:
-        company = scratch.save(_company(corpus, window))
-        contexts, measured = scratch.save_measured(
-            company.groupBy("context").agg(F.sum("n").alias("of_context")), n=total("of_context")
-        )
-
-        def describe(meetings: DataFrame, key: Sequence[str]) -> DataFrame:
-            counted = scratch.save(meetings.groupBy(*key, "context").agg(*sums("n")))
-            sized = with_group_values(counted, key, ["context"], of_key=F.sum("n"))
-            by_chance = F.col("of_key") / max(measured["n"], 1) * F.col("of_context")
-            weight = F.log((F.col("n") + shrinkage) / (by_chance + shrinkage)).alias("weight")
-            weighted = lookup_join(sized, contexts, ["context"], key)
-            return scratch.save(weighted.select(*key, "context", weight).where("weight > 0"))
-
-        vocabulary = company.select("token").distinct().withColumn("text", F.col("token"))
-        found = match_terms(vocabulary, "text", terms)
-        of_terms = describe(lookup_join(company, found, ["token"], ["context"]), TERM_KEY)
-        of_words = describe(company.withColumn("word", F.explode(words("token"))), ["word"])
+    spark = corpus.sparkSession
+    with Scratch(spark) as scratch, shuffles_released(spark):
+        texts, tokens = coded_blocks(corpus, window, scratch)
+        distinct = scratch.save(tokens.groupBy("token").agg(*sums("n_near")))
+        spelled = distinct.withColumn("word", F.explode(words("token")))
+        found = match_terms(distinct.selectExpr("token", "token AS text"), "text", terms)
+
+        # Words are numbered from 1 upwards, the commonest context first, and terms from -1 down.
+        contexts = spelled.groupBy("word").agg(*sums("n_near"))
+        contexts = with_position(contexts, [F.desc("n_near"), "word"], scratch=scratch)
+        vocabulary = scratch.save(contexts.withColumnRenamed("position", "key"))
+        searched = with_position(terms.select(*TERM_KEY).distinct(), TERM_KEY, scratch=scratch)
+        key, parts = (-F.col("position")).alias("key"), words("term").alias("parts")
+        searched = scratch.save(searched.select(*TERM_KEY, key, parts))
+
+        of_words = lookup_join(spelled, vocabulary, ["word"], ["token"]).select("token", "key")
+        of_terms = lookup_join(found, searched, TERM_KEY, ["token"]).select("token", "key")
+        keys = of_words.union(of_terms).groupBy("token").agg(F.collect_list("key").alias("keys"))
+        labels = lookup_join(tokens, keys, ["token"], ["block"]).select("block", "code", "keys")
+        company = count_meetings(texts, labels, window)
+        cosines = _cosines(company, _Weighting.of(vocabulary, shrinkage), scratch)
+        for names, own, other in (
+            (vocabulary, "word_key", "term_key"),
+            (searched, "term_key", "word_key"),
+        ):
+            cosines = lookup_join(cosines, names.withColumnRenamed("key", own), [own], [other])
         is_found = F.col("word").contains(without(F.lower("term"), "'"))
-        is_part = F.array_contains(words("term"), F.col("word"))
-        new = _cosines(of_words, of_terms).where(~is_found & ~is_part)
+        new = cosines.where(~is_found & ~F.array_contains("parts", F.col("word")))
         best = top_per_group(new, TERM_KEY, [F.desc("similarity"), "word"], k)
         return materialise(best.select(*TERM_KEY, "rank", "word", "similarity"))
 
@@ -62,33 +78,72 @@ def related_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_related_words(load_corpus(spark, data_dir), load_search_terms(spark, data_dir))
 
 
-def _company(corpus: DataFrame, window: int) -> DataFrame:
-    """How often (``n``) each ``token`` stood near a token with the word ``context``."""
-    ends = ("first", "second")
-    both_ways = F.array(
-        F.struct(F.col("src").alias("token"), F.col("dst").alias("other")),
-        F.struct(F.col("dst").alias("token"), F.col("src").alias("other")),
-    )
-    return (
-        corpus.select("tokens", F.posexplode("tokens").alias("place", "first"))
-        .select("first", F.explode(F.slice("tokens", F.col("place") + 2, window)).alias("second"))
-        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-        .agg(F.count("*").alias("n"))
-        .select(F.inline(both_ways), "n")
-        .select("token", F.explode(words("other")).alias("context"), "n")
-    )
+@dataclass(frozen=True)
+class _Weighting:
+    """Turns counts into descriptions. The contexts from ``firsts[i]`` on have ``totals[i]`` each.
+
+    Distinct totals that add up to ``n_meetings`` at most are fewer than the root of twice that,
+    so this stays small however large the vocabulary is.
+    """
+
+    firsts: np.ndarray
+    totals: np.ndarray
+    n_meetings: int
+    shrinkage: float
 
+    @classmethod
+    def of(cls, vocabulary: DataFrame, shrinkage: float) -> _Weighting:
+        levels = vocabulary.groupBy("n_near").agg(F.min("key").alias("key"), F.sum("n_near"))
+        totals, firsts, shares = (c.to_numpy() for c in levels.toArrow().sort_by("key").columns)
+        return cls(firsts, totals, max(shares.sum(), 1), shrinkage)
 
-def _cosines(of_words: DataFrame, of_terms: DataFrame) -> DataFrame:
-    """The ``similarity`` of each word and term that share a context."""
-    norm = F.sqrt(F.sum(F.col("weight") ** 2))
-    scaled = with_group_values(of_terms, TERM_KEY, ["context"], norm=norm).select(
-        *TERM_KEY, "context", (F.col("weight") / F.col("norm")).alias("term_weight")
+    def describe(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, context and weight of each positive entry; a row's weights have length 1."""
+        owners, contexts, n = sparse_entries(rows)
+        of_context = self.totals[np.searchsorted(self.firsts, contexts, "right") - 1]
+        by_chance = np.bincount(owners, n)[owners] / self.n_meetings * of_context
+        weights = np.log((n + self.shrinkage) / (by_chance + self.shrinkage))
+        owners, contexts, weights = (values[weights > 0] for values in (owners, contexts, weights))
+        return owners, contexts, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+
+def _cosines(company: DataFrame, weighting: _Weighting, scratch: Scratch) -> DataFrame:
+    """The ``similarity`` of each word and term that share a context.
+
+    Words and terms are each dealt into groups of bounded size, and a task compares two groups.
+    """
+    shared = share(company.sparkSession, weighting)
+
+    def compare(of_words: pa.Table, of_terms: pa.Table) -> pa.Table:
+        word, contexts, weights = shared.value.describe(of_words)
+        term, term_contexts, term_weights = shared.value.describe(of_terms)
+        postings = Postings(contexts, max(c.max(initial=0) for c in (contexts, term_contexts)) + 1)
+        word_keys, term_keys = of_words["key"].to_numpy(), of_terms["key"].to_numpy()
+        tables = []
+        for entries in np.split(np.arange(len(term)), run_starts(term)[1:]):
+            ours, theirs = postings.matches(term_contexts[entries])
+            products = np.bincount(word[theirs], term_weights[entries][ours] * weights[theirs])
+            alike = np.flatnonzero(products)
+            columns = {
+                "word_key": word_keys[alike],
+                "term_key": np.repeat(term_keys[term[entries[:1]]], len(alike)),
+                "similarity": np.minimum(products[alike], 1.0),
+            }
+            tables.append(pa.table(columns))
+        return pa.concat_tables(tables)
+
+    sides = {"word_group": F.col("key") > 0, "term_group": F.col("key") < 0}
+    company, n_entries = scratch.save_measured(
+        company, **{side: total(F.when(is_own, F.size("gaps"))) for side, is_own in sides.items()}
     )
-    return (
-        lookup_join(of_words, scaled, ["context"], spread_by=["word"])
-        .groupBy(*TERM_KEY, "word")
-        .agg(F.sum(F.col("weight") * F.col("term_weight")).alias("product"))
-        .join(of_words.groupBy("word").agg(norm.alias("norm")), "word")
-        .withColumn("similarity", F.least(F.col("product") / F.col("norm"), F.lit(1.0)))
+
+    def group(side: str, own: str) -> Column:
+        last = n_entries[side] // ENTRIES_PER_TILE
+        every = F.explode(F.sequence(F.lit(0), F.lit(last)))
+        return (F.pmod(F.hash("key"), F.lit(last + 1)) if side == own else every).alias(side)
+
+    of_words, of_terms = (
+        company.where(is_own).select("*", *(group(side, own) for side in sides)).groupBy(*sides)
+        for own, is_own in sides.items()
     )
+    return scratch.save(of_words.cogroup(of_terms).applyInArrow(compare, _COSINES_SCHEMA))
