@@ -73,7 +73,7 @@ def _stride(start: DataFrame, outgoing: PartitionedFacts, base: float, damping:
     for _ in range(STEPS_PER_STRIDE):
         shares = scores.select(
             F.col("node").alias("src"), F.try_divide("score", "out_degree").alias("share")
-        )
+        ).hint("shuffle_hash")
         received = outgoing.join(shares).select(F.col("dst").alias("node"), "share")
         scores = (
             start.unionByName(received, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from chatterlens.functions.values import constant
 ROWS_PER_SALT_SETTING = "spark.chatterlens.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
+SALTS_PER_PARTITION = 5
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -61,12 +62,18 @@ class PartitionedFacts:
     On entry its hot keys are salted, and it is cached partitioned and sorted by key and salt, so
     each join moves only the lookup. ``facts`` should be a stored table: the share of a lost
     executor is then rebuilt from it.
+
+    Adaptive execution cannot merge cached partitions, and every step pays for each of them with a
+    task and its shuffle files. So there are only as many as the rows or the cores call for.
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> None:
         self._keys = [*on, "_salt"]
         self._salts = _Salts(facts, on)
-        n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark = facts.sparkSession
+        n_filled = facts.count() // (SALTS_PER_PARTITION * _rows_per_salt(spark))
+        n_wanted = max(n_filled, spark.sparkContext.defaultParallelism)
+        n_partitions = min(n_wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
         dealt = self._salts.dealt(facts, spread_by).repartition(n_partitions, *self._keys)
         self._facts = dealt.sortWithinPartitions(*self._keys)
 
@@ -91,7 +98,7 @@ class _Salts:
 
     def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
         spark = facts.sparkSession
-        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        rows_per_salt = _rows_per_salt(spark)
         max_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(max_salts))
         self._key = _key_hash(facts, on)
@@ -117,6 +124,10 @@ class _Salts:
         return marked.fillna({"_n_salts": 1}).withColumn("_salt", salt).drop("_key", "_n_salts")
 
 
+def _rows_per_salt(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
 def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
     """Equal for equal keys on either side of a join, even if the lookup's have other types."""
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in on))

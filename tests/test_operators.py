@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatterlens.operators.itemsets import frequent_sets, grow_sets
-from chatterlens.operators.joins import PartitionedFacts, lookup_join
+from chatterlens.operators.joins import ROWS_PER_SALT_SETTING, PartitionedFacts, lookup_join
 from chatterlens.operators.ordering import with_position, with_running_totals
 from chatterlens.operators.ranking import top_per_group
 from chatterlens.operators.substrings import find_substrings
@@ -67,6 +67,16 @@ def test_partitioned_facts_are_spread_once_and_never_shuffled_again(spark, skewe
     assert len(placed) == 2_000 and len(per_task) >= 6 and max(per_task.values()) < 350
 
 
+def test_few_facts_get_no_more_partitions_than_there_are_cores(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1_000).withColumn("key", F.col("id"))
+    roomy = {"spark.sql.shuffle.partitions": str(10 * n_cores), ROWS_PER_SALT_SETTING: "1000"}
+    with settings(spark, roomy), PartitionedFacts(rows, ["key"], ["id"]) as facts:
+        joined = facts.join(spark.range(1_000).toDF("key").hint("shuffle_hash"))
+        tasks = rows_of(joined.select(F.spark_partition_id()))
+    assert len(tasks) == 1_000 and len(set(tasks)) <= n_cores
+
+
 def test_positions_and_running_totals_equal_a_window(skewed):
     in_order = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = skewed.withColumn("position", F.row_number().over(in_order))
