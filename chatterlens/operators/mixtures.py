@@ -6,29 +6,36 @@ rows of its own words. The vocabulary is thus unlimited and never gathered in on
 
 A block is judged by the counts of the other blocks alone (Shinozaki and Ostendorf, 2008), so a rare
 word cannot tie its document to the topic that it happened to start in.
+
+Blocks are kept together in bundles, and a block's own counts are stored with its bundle. A pass
+thus shuffles only one sum for each word of a bundle, however many of its blocks use the word.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.values import constant, total
 from chatterlens.operators.batches import share
 from chatterlens.operators.joins import with_group_values
-from chatterlens.storage.scratch import Scratch
+from chatterlens.storage.scratch import Buckets, Scratch, joined_within_buckets
 
 MIN_BLOCKS, WORDS_PER_BLOCK = 8, 1_000_000
+MAX_BLOCKS_PER_BUNDLE = 16
 
 _SMOOTHING = 0.1
+_KEY = ["bundle", "word", "block"]
 
 
 @dataclass(frozen=True)
@@ -64,21 +71,24 @@ def fit_mixture(
     """
     n_occurrences = documents.agg(total(F.size("words"))).first()[0]
     n_blocks = max(MIN_BLOCKS, math.ceil(n_occurrences / WORDS_PER_BLOCK))
-    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = _bundle_names(documents.sparkSession, n_blocks)
+    buckets = Buckets(len(names), "bundle")
     blocks = documents.withColumn("block", F.pmod(F.xxhash64(*documents.columns), F.lit(n_blocks)))
-    blocks = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
+    blocks = blocks.withColumn("bundle", constant(names, "array<long>")[F.col("block") % buckets.n])
+    blocks = blocks.repartition(*buckets).sortWithinPartitions("bundle").persist()
     try:
-        counts = _Counts.at_random(blocks, ignored, n_topics, seed, scratch)
-        likelihood, converged = -math.inf, not counts.n_words
-        for _ in range(max_passes):
-            if converged:
-                break
-            counts, reached = counts.improved(blocks, scratch)
-            converged, likelihood = abs(reached - likelihood) < tolerance, reached
-            if converged and merge_from is not None:
-                n_before, counts = len(counts.sizes), counts.merged(merge_from)
-                converged = len(counts.sizes) == n_before
-        weighted = scratch.save(counts.weights_of(blocks))
+        with joined_within_buckets(documents.sparkSession):
+            counts = _Counts.at_random(blocks, buckets, ignored, n_topics, seed, scratch)
+            likelihood, converged = -math.inf, not counts.n_words
+            for _ in range(max_passes):
+                if converged:
+                    break
+                counts, reached = counts.improved(blocks, scratch)
+                converged, likelihood = abs(reached - likelihood) < tolerance, reached
+                if converged and merge_from is not None:
+                    n_before, counts = len(counts.sizes), counts.merged(merge_from)
+                    converged = len(counts.sizes) == n_before
+            weighted = scratch.save(counts.weights_of(blocks))
         return Mixture(counts.by_word(), weighted, counts.sizes, converged)
     finally:
         blocks.unpersist()
@@ -96,11 +106,13 @@ class _Counts:
     rows: DataFrame
     sizes: list[float]
     n_words: int
+    buckets: Buckets
 
     @classmethod
     def at_random(
         cls,
         blocks: DataFrame,
+        buckets: Buckets,
         ignored: DataFrame | None,
         n_topics: int,
         seed: int,
@@ -110,13 +122,12 @@ class _Counts:
             lot = F.pmod(F.xxhash64("word", topic, F.lit(seed)), F.lit(2**30))
             return -F.log((lot + 1) / 2**30)
 
-        used = blocks.select("block", F.explode("words").alias("word")).distinct()
+        used = blocks.select("bundle", "block", F.explode("words").alias("word")).distinct()
         used = used if ignored is None else used.join(ignored, "word", "left_anti")
         counts = F.transform(F.sequence(F.lit(1), F.lit(n_topics)), drawn).cast("array<float>")
-        rows, measured = scratch.save_measured(
-            used.select("block", "word", counts.alias("counts")), sizes=_summed(n_topics)
-        )
-        return cls(rows, list(measured["sizes"]), rows.select("word").distinct().count())
+        rows = used.repartition(*buckets).select("bundle", "block", "word", counts.alias("counts"))
+        rows, measured = scratch.save_measured(rows, buckets, sizes=_summed(n_topics))
+        return cls(rows, list(measured["sizes"]), rows.select("word").distinct().count(), buckets)
 
     def by_word(self) -> DataFrame:
         return self.rows.groupBy("word").agg(_summed(len(self.sizes)).alias("counts"))
@@ -128,34 +139,42 @@ class _Counts:
         """
         shared = share(blocks.sparkSession, (np.array(self.sizes), self.n_words))
 
-        def count(documents: pa.Table, words: pa.Table) -> pa.Table:
+        def count_block(documents: pa.Table, words: pa.Table) -> pa.Table:
             block = _Block(documents, words, *shared.value)
             chances, likelihood = block.posterior(np.ones(len(block.fits)))
             counts = [np.bincount(block.words, own[block.owners], len(words)) for own in chances]
             fit = np.full(len(words), likelihood / max(len(words), 1))
-            columns = words["block"], words["word"], _as_lists(np.float32(counts)), fit
-            return pa.table(list(columns), ["block", "word", "counts", "fit"])
+            columns = [*words.select(_KEY).columns, _as_lists(np.float32(counts)), fit]
+            return pa.table(columns, [*_KEY, "counts", "fit"])
 
-        schema = self.rows.select("block", "word", "counts", F.rand().alias("fit")).schema
+        def count(documents: pa.Table, words: pa.Table) -> pa.Table:
+            return pa.concat_tables(starmap(count_block, _unbundled(documents, words)))
+
+        schema = self.rows.select(*_KEY, "counts", F.rand().alias("fit")).schema
         rows, measured = scratch.save_measured(
             self._with_blocks(blocks).applyInArrow(count, schema.toNullable()),
+            self.buckets,
             sizes=_summed(len(self.sizes)),
             fit=total("fit"),
         )
         scratch.release(self.rows)
         sizes = list(measured["sizes"])
-        return _Counts(rows, sizes, self.n_words), measured["fit"] / sum(sizes)
+        return _Counts(rows, sizes, self.n_words, self.buckets), measured["fit"] / sum(sizes)
 
     def weights_of(self, blocks: DataFrame) -> DataFrame:
         shared = share(blocks.sparkSession, (np.array(self.sizes), self.n_words))
 
-        def infer(documents: pa.Table, words: pa.Table) -> pa.Table:
+        def infer_block(documents: pa.Table, words: pa.Table) -> pa.Table:
             sizes, n_words = shared.value
             chances, _ = _Block(documents, words, sizes, n_words).posterior(sizes + _SMOOTHING)
-            return documents.drop(["words", "block"]).append_column("weights", _as_lists(chances))
+            return documents.drop(dropped).append_column("weights", _as_lists(chances))
+
+        def infer(documents: pa.Table, words: pa.Table) -> pa.Table:
+            return pa.concat_tables(starmap(infer_block, _unbundled(documents, words)))
 
+        dropped = ["words", "block", "bundle"]
         weights = F.lit(None).cast("array<double>")
-        schema = blocks.drop("words", "block").withColumn("weights", weights).schema
+        schema = blocks.drop(*dropped).withColumn("weights", weights).schema
         return self._with_blocks(blocks).applyInArrow(infer, schema)
 
     def merged(self, min_correlation: float) -> _Counts:
@@ -176,12 +195,34 @@ class _Counts:
         added = F.array(*(sum(F.col("counts")[topic] for topic in group) for group in groups))
         sizes = [sum(self.sizes[topic] for topic in group) for group in groups]
         rows = self.rows.withColumn("counts", added.cast("array<float>"))
-        return _Counts(rows, sizes, self.n_words)
+        return _Counts(rows, sizes, self.n_words, self.buckets)
 
     def _with_blocks(self, blocks: DataFrame) -> PandasCogroupedOps:
-        overall = _summed(len(self.sizes))
-        words = with_group_values(self.rows, ["word"], ["block"], overall=overall)
-        return blocks.groupBy("block").cogroup(words.groupBy("block"))
+        """Each bundle's documents and counts; a word's first row there has its ``overall`` too."""
+        summed, first = _summed(len(self.sizes)), F.min("block").alias("block")
+        bundled = self.rows.groupBy("bundle", "word").agg(summed.alias("counts"), first)
+        totals = with_group_values(bundled, ["word"], ["bundle"], overall=summed).drop("counts")
+        words = self.rows.join(totals.repartition(*self.buckets).hint("merge"), _KEY, "left")
+        return blocks.groupBy("bundle").cogroup(words.groupBy("bundle"))
+
+
+def _bundle_names(spark: SparkSession, n_blocks: int) -> list[int]:
+    """A number for each bundle, chosen so that no two are hashed to the same bucket."""
+    n_cores = spark.sparkContext.defaultParallelism
+    n_bundles = min(n_cores * math.ceil(n_blocks / (n_cores * MAX_BLOCKS_PER_BUNDLE)), n_blocks)
+    by_bucket = spark.range(32 * n_bundles).groupBy(F.pmod(F.hash("id"), F.lit(n_bundles)))
+    return sorted(name for _, name in by_bucket.agg(F.min("id")).collect())
+
+
+def _unbundled(documents: pa.Table, words: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The documents of each block, and its words with both ``counts`` and ``overall``."""
+    totals = words.select(["word", "overall"]).drop_null().combine_chunks()
+    for block in pc.unique(documents["block"]):
+        is_own = pc.and_(pc.equal(words["block"], block), words["word"].is_valid())
+        own = words.drop("overall").filter(is_own)
+        overall = totals["overall"].take(pc.index_in(own["word"], totals["word"]))
+        its_documents = documents.filter(pc.equal(documents["block"], block))
+        yield its_documents, own.append_column("overall", overall)
 
 
 class _Block:

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +19,7 @@ from chatterlens.storage.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ALL_JOIN_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -51,6 +52,25 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def joined_within_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let Spark join tables without a shuffle if both are laid out by just one of the join keys."""
+    before = spark.conf.get(ALL_JOIN_KEYS_SETTING)
+    spark.conf.set(ALL_JOIN_KEYS_SETTING, "false")
+    try:
+        yield
+    finally:
+        if before != "false":
+            spark.conf.set(ALL_JOIN_KEYS_SETTING, before)
+
+
+class Buckets(NamedTuple):
+    """The layout that ``repartition(n, key)`` gives. Rows stored so are read back in it."""
+
+    n: int
+    key: str
+
+
 class Scratch(SharedPath):
     """A folder for the steps of one computation, made on entry and removed on exit.
 
@@ -68,18 +88,25 @@ class Scratch(SharedPath):
     def __exit__(self, *exception: object) -> None:
         self._fs.delete(self._path, True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back."""
         folder = self / uuid.uuid4().hex
-        table = _write_and_read(self._spark, rows, str(folder))
+        if buckets:
+            table = _write_and_read_buckets(self._spark, rows, str(folder), buckets)
+        else:
+            table = _write_and_read(self._spark, rows, str(folder))
         self._saved[table] = folder
         return table
 
-    def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save_measured(
+        self, rows: DataFrame, buckets: Buckets | None = None, **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """As :meth:`save`, also returning named aggregates computed during the same write."""
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        return self.save(rows.observe(observation, *named)), observation.get
+        observed = rows.observe(observation, *named)
+        table = self.save(observed, buckets) if buckets else self.save(observed)
+        return table, observation.get
 
     def release(self, *tables: DataFrame) -> None:
         """Remove those of the tables that :meth:`save` returned, once no later step reads them."""
@@ -93,6 +120,18 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _write_and_read_buckets(
+    spark: SparkSession, rows: DataFrame, path: str, buckets: Buckets
+) -> DataFrame:
+    """Only a catalog table has buckets. This one is external, so its files outlive its name."""
+    name = f"chatterlens_{uuid.uuid4().hex}"
+    rows.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """Only a one-machine session may leave it unset, and then gets one that goes when it exits."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
