@@ -38,6 +38,10 @@ _PLACE = [*_DOCUMENT, "number"]
 # One bitmap of 64 bits tells unlike sets apart up to about this size; larger ones get a second.
 _SMALL_SET = 80
 
+# Spark interprets a lambda anew for each element, but compiles plain expressions. So many of a
+# set's keys are therefore spelled out in its bitmap, in blocks, and a lambda takes all the others.
+_COMPILED_KEYS, _KEYS_PER_BLOCK = 128, 16
+
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Take from ``text`` each line whose Jaccard ``similarity`` to an earlier line is this or more.
@@ -66,8 +70,18 @@ def _version() -> Column:
     return F.shiftleft(F.octet_length("text").cast("bigint"), 32) + F.crc32("text")
 
 
+def _normalised(line: str) -> Column:
+    return F.lower(with_plain_spaces(F.col(line)))
+
+
 def _words(line: str) -> Column:
-    return words_of_line(F.lower(with_plain_spaces(F.col(line))))
+    return words_of_line(_normalised(line))
+
+
+def _word_hashes(line: str) -> Column:
+    """The distinct hashes of a normalised line's words; empty pieces are dropped as one number."""
+    hashes = F.transform(F.split(line, " "), lambda piece: F.xxhash64(piece))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _slot(hashed: Column, n_bits: int) -> Column:
@@ -99,23 +113,28 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
 
     def key(hashed: Column) -> Column:
         level = F.col("commonness")[_slot(hashed, n_bits)].cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        packed = F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        # No key is null, and once Spark knows that, it sorts them as plain numbers.
+        return F.coalesce(packed, F.lit(0))
 
-    hashes = F.transform(_words("content"), lambda word: F.xxhash64(word))
+    # Spark interprets all that a lambda's input is made of, so the steps between them stand apart.
     keyed = (
         texts.select(*_DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("number", "content"))
+        .select(*_PLACE, evaluated_once(_normalised("content")).alias("content"))
+        .select(*_PLACE, _word_hashes("content").alias("hashes"))
+        .select(*_PLACE, evaluated_once(F.col("hashes")).alias("hashes"))
+        .where(F.size("hashes") > 0)
         .withColumn("commonness", _count_table(counted, n_bits, scratch))
-        .select(*_PLACE, F.sort_array(F.transform(F.array_distinct(hashes), key)).alias("keys"))
-        .select(*_PLACE, evaluated_once(F.col("keys")).alias("keys"))
+        .select(*_PLACE, F.sort_array(F.transform("hashes", key)).alias("keys"))
     )
     size, (numerator, denominator) = F.size("keys"), (1 - threshold).as_integer_ratio()
     may_be_missing = (size.cast("bigint") * numerator / denominator).cast("int")
-    sets = keyed.where(size > 0).select(
+    sets = keyed.select(
         *_PLACE,
         F.xxhash64("keys").alias("digest"),
         size.alias("size"),
         _bitmap("1L").alias("bits"),
-        F.when(size > _SMALL_SET, _bitmap("(key >> 6) & 1L")).alias("half_bits"),
+        F.when(size > _SMALL_SET, _bitmap("({key} >> 6) & 1L")).alias("half_bits"),
         F.transform(F.slice("keys", 1, may_be_missing + 1), lambda k: F.hash(k)).alias("prefix"),
     )
     firsts = first_per_key(sets, ["digest", "bits"], _PLACE).drop("digest")
@@ -123,21 +142,32 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, scratch: Scratch)
 
 
 def _bitmap(flips: str) -> Column:
-    """64 bits, one of which is flipped by each ``key`` for which the SQL ``flips`` is 1.
+    """64 bits, one of which is flipped by each ``{key}`` for which the SQL ``flips`` is 1.
 
     Two sets differ in at least as many of those keys as their bitmaps differ in bits.
     """
-    return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ (({flips}) << int(key & 63L)))")
+
+    def bit(key: str) -> str:
+        return f"(({flips.format(key=key)}) << int({key} & 63L))"
+
+    def block(start: int) -> str:
+        keys = (f"get(keys, {start + offset})" for offset in range(_KEYS_PER_BLOCK))
+        bits = " ^ ".join(f"coalesce({bit(key)}, 0L)" for key in keys)
+        return f"if(size(keys) > {start}, {bits}, 0L)"
+
+    others = f"slice(keys, {_COMPILED_KEYS + 1}, size(keys))"
+    rest = f"aggregate({others}, 0L, (bits, key) -> bits ^ {bit('key')})"
+    return F.expr(" ^ ".join([*map(block, range(0, _COMPILED_KEYS, _KEYS_PER_BLOCK)), rest]))
 
 
-def _largest_partner(threshold: Fraction) -> Column:
+def _largest_partner(threshold: Fraction, depth: Column) -> Column:
     """The size of the largest set that can be similar if it shares no word before ``depth``.
 
     At depth 0 this is the length filter, and further on the positional filter.
     """
     numerator, denominator = threshold.as_integer_ratio()
     size = F.col("size").cast("bigint")
-    most_shared = size - F.col("depth")
+    most_shared = size - depth
     return F.floor(most_shared * (numerator + denominator) / numerator) - size
 
 
@@ -156,14 +186,29 @@ def _may_be_similar(threshold: Fraction) -> Column:
     return (other_size <= largest) & (size <= other_largest) & by_bitmap & (line != other_line)
 
 
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line under its prefix words, which are told apart by a band: a size's number of bits.
+
+    Two sets meet in the band of the larger one. A line is thus listed in its own band and in those
+    up to its largest partner's, and is never compared with the far longer or far shorter ones.
+    """
+    word, size = F.hash("word", "band"), F.col("size")
+    largest = _largest_partner(threshold, F.col("depth"))
+    first, last = (F.length(F.bin(n)) for n in (size, _largest_partner(threshold, F.lit(0))))
+    return (
+        sets.withColumn("band", F.explode(F.sequence(first, last)))
+        .select("*", F.posexplode("prefix").alias("depth", "word"))
+        .where(F.greatest(size, largest) >= F.expr("1L << (band - 1)"))
+        .select(word.alias("word"), "line", "size", largest.alias("largest"), "bits", "half_bits")
+    )
+
+
 def _promising_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix words under which a line passes the filters with some other line.
 
     A semi-join stops at the first such partner. Its two sides are alike, so they share a shuffle.
     """
-    postings = sets.select("*", F.posexplode("prefix").alias("depth", "word")).select(
-        "word", "line", "size", _largest_partner(threshold).alias("largest"), "bits", "half_bits"
-    )
+    postings = _postings(sets, threshold)
     is_partner = (F.col("ours.word") == F.col("theirs.word")) & _may_be_similar(threshold)
     return postings.alias("ours").join(postings.alias("theirs"), is_partner, "left_semi")
 

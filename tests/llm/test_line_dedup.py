@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from fractions import Fraction
+from math import ceil
 from random import Random
 
 import pyarrow.parquet as pq
@@ -80,6 +82,44 @@ def test_the_prefixes_are_shuffled_once_for_both_sides_of_their_join(spark, monk
     assert len(plans) == 1 and "ReusedExchange" in plans[0]
 
 
+def test_long_and_short_lines_are_listed_apart_under_a_shared_word(spark, monkeypatch):
+    sizes_by_word, save = defaultdict(set), Scratch.save
+
+    def note_postings(scratch, rows):
+        saved = save(scratch, rows)
+        if "posexplode(prefix" in physical_plan(rows):
+            for posting in saved.collect():
+                sizes_by_word[posting["word"]].add(posting["size"])
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", note_postings)
+    texts = [" ".join(["rare", *50 * [f"w{n}" for n in range(size)]]) for size in (9, 10, 99, 100)]
+    assert rows_of(remove_repeated_lines(documents(spark, texts))) == expected_rows(texts)
+    assert {tuple(sorted(sizes)) for sizes in sizes_by_word.values()} == {(10, 11), (100, 101)}
+
+
+def test_sets_and_bitmaps_are_built_outside_interpreted_lambdas(spark, monkeypatch):
+    plans, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda s, r: plans.append(physical_plan(r)) or save(s, r))
+    remove_repeated_lines(documents(spark, ["a b c d e"]))
+    (plan,) = (plan for plan in plans if "AS digest" in plan)
+    assert "array_distinct" in plan
+    assert not re.search(r"(transform\(|Generate .*)array_distinct|aggregate\(keys", plan)
+
+
+@pytest.mark.parametrize("similarity", ["0.8", "0.2"])
+def test_pairs_on_the_threshold_are_found_at_every_length(spark, similarity):
+    texts = []
+    for size in [*range(1, 170), 255, 256, 257, 319, 320, 512]:
+        least = ceil(size * Fraction(similarity))
+        for pair in ((size, least), (least, size), (size, least - 1)):
+            words = [f"p{len(texts)}w{n}" for n in range(size)]
+            texts.append("\n".join(" " + " \t".join(words[:n]) for n in pair))
+    cleaned = remove_repeated_lines(documents(spark, texts), float(similarity))
+    expected = [(n, *expected_rows([text], similarity)[0][1:]) for n, text in enumerate(texts)]
+    assert rows_of(cleaned) == expected
+
+
 def test_odd_rows(spark):
     copies = [(20, "ONE\n\nfresh\n"), (21, f"{LONG_TEXT} and more"), (None, "one")]
     odd = with_clashing_columns(frame(spark, [*ODD_ROWS, *copies], DOCUMENTS))
